@@ -1,0 +1,17 @@
+"""Turning row-level rules into rows that name what is wrong."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def finding(broken: Column, column_name: str, problem: str, *details: Column) -> Column:
+    """A struct that names the column and its problem where ``broken`` is true, else null."""
+    names = F.lit(column_name).alias("column_name"), F.lit(problem).alias("problem")
+    return F.when(broken, F.struct(*names, *details))
+
+
+def gather(findings: Iterable[Column]) -> Column:
+    """The findings that apply to a row, as an array that is empty for a sound row."""
+    return F.array_compact(F.array(*findings))
