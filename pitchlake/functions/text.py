@@ -28,14 +28,11 @@ def parse_numeral(text: Column, data_type: str) -> Column:
     """A decimal numeral rounded half away from zero to ``data_type``; null if unreadable or too large.
 
     Plain values go straight to the cast. The rest is stripped and checked first, because the cast
-    accepts foreign digits and gives up on values such as ``0e50`` that simply round to zero.
+    accepts foreign digits and fails on extreme exponents.
     """
     numeral = F.regexp_extract(text, _PADDED_NUMERAL, 1)
-    checked = (
-        F.when(text.rlike(_PLAIN_NUMERAL), text)
-        .when(F.abs(numeral.try_cast("double")) < 1e-20, "0")
-        .otherwise(numeral)
-    )
+    size = F.abs(numeral.try_cast("double"))
+    checked = F.when(text.rlike(_PLAIN_NUMERAL), text).when(size < 1e-20, "0").when(size < 1e20, numeral)
     if data_type.startswith("decimal"):
         return checked.try_cast(data_type)
     return checked.try_cast("decimal(19,0)").try_cast(data_type)

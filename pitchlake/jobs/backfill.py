@@ -61,7 +61,7 @@ def backfill_feed(
     """Load the cleaned pitches of all revisions from ``start`` to ``end`` into the pitches table.
 
     A chunk replaces its own dates and then leaves a marker, by which a later run skips it. A chunk that
-    fails is reported and left for that run; the others go on.
+    fails, or has nothing to load yet, is left for that run; the others go on.
     """
     feed = scan_pitch_feed(spark, source, spread_by=["game_date"])
     warehouse = Warehouse.for_writing(spark, target)
@@ -77,7 +77,8 @@ def backfill_feed(
         except _SPARK_FAILURES as error:
             report.failed[chunk] = str(error)
             log.error("chunk %s to %s failed: %s", *chunk, error)
-        else:
+            continue
+        if rows:
             marker.touch()
             report.loaded.append(chunk)
             log.info("chunk %s to %s: %d pitches", *chunk, rows)

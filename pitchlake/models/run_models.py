@@ -20,7 +20,7 @@ _NEGLIGIBLE_REWARD = 1e-13
 
 def _far_future(chances: np.ndarray) -> np.ndarray:
     """Where the chain stands after a vast number of steps that every possible period divides."""
-    power, steps = np.eye(len(chances)), math.lcm(*range(1, len(chances) + 1)) << 32
+    power, steps = np.eye(len(chances)), math.lcm(*range(1, len(chances) + 1)) << 64
     for bit in bin(steps)[2:]:
         power = power @ power @ chances if bit == "1" else power @ power
         power /= power.sum(axis=1, keepdims=True)

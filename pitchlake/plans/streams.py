@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators.reconciliation import summarize_games
 from pitchlake.session import scratch_folder
-from pitchlake.sources.warehouse import scan_table, table_path
+from pitchlake.sources.warehouse import table_path
 from pitchlake.streaming import dashboards, feed
 from pitchlake.streaming.runner import StreamJob
 
@@ -36,7 +36,7 @@ def stream_plate_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count late rows, missing ids and unregistered players per hour of the streamed feed."""
-    return feed.watch_feed_health(_catch_up(spark, data_dir, "pitch_feed"), scan_table(spark, data_dir, "players"))
+    return feed.watch_feed_health(_catch_up(spark, data_dir, "pitch_feed"), stored=data_dir)
 
 
 def stream_batting_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_same_as(self, other: "Location") -> bool:
+        """Whether both name one place, however their paths are spelled."""
+        return self._files.makeQualified(self._path).equals(other._files.makeQualified(other._path))
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -11,7 +11,7 @@ from pitchlake.operators.plate_appearances import classify_result, derive_at_bat
 from pitchlake.operators.relational import filter_valid_rows, summed
 from pitchlake.schemas import AT_BAT_KEY, FEED_COLUMNS, FEED_IDS
 from pitchlake.session import materialize
-from pitchlake.sources.warehouse import Warehouse
+from pitchlake.sources.warehouse import Warehouse, scan_table
 from pitchlake.streaming.runner import StreamJob
 from pitchlake.vocabulary import FEED_TO_PITCH_COLUMNS
 
@@ -120,14 +120,18 @@ def assemble_plate_appearances(job: StreamJob) -> DataFrame:
     return table.read_or_empty()
 
 
-def watch_feed_health(job: StreamJob, players: DataFrame) -> DataFrame:
-    """Keep ``feed_health``, the hourly counts of late, repulled and unidentified rows, and return it."""
+def watch_feed_health(job: StreamJob, stored: str | None = None) -> DataFrame:
+    """Keep ``feed_health``, the hourly counts of late, repulled and unidentified rows, and return it.
+
+    Each batch is checked against the players table as it then stands in ``stored``, by default the target.
+    """
     table = job.table("feed_health", HEALTH_COLUMNS)
 
     def add_up(hours: DataFrame) -> DataFrame:
         return hours.groupBy("hour_start").agg(*summed(*HEALTH_COUNTS))
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        players = scan_table(job.spark, stored or job.target, "players")
         table.write(job.accumulate(batch_id, feed_health(batch, players), add_up), "replace")
 
     job.run(job.read(FEED_COLUMNS).select(*FEED_IDS, "game_date", "revision", "landed_at"), update)
