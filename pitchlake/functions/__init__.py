@@ -1 +1,5 @@
-"""Column expressions, all made of Spark's built-in functions."""
+"""Column expressions, all made of Spark's built-in functions.
+
+They take their operands as SQL text, a column name or any expression. A formula then reaches the JVM in
+one call instead of one per operator, which would otherwise outweigh the work on small tables.
+"""

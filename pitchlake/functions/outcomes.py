@@ -3,52 +3,25 @@
 from collections.abc import Mapping
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from pitchlake.vocabulary import FREE_PASSES, HIT_BASES, HITS, ON_BASE_RESULTS, WHIFFS, WOBA_WEIGHTS
+from pitchlake.functions.expressions import codes, translate
+from pitchlake.vocabulary import FREE_PASSES, HIT_BASES, HITS, ON_BASE_RESULTS, SWINGS, WHIFFS, WOBA_WEIGHTS
 
+# SQL conditions on a plate appearance; null where its result is unknown.
+REACHED_BASE = f"(result IN {codes(ON_BASE_RESULTS)})"
+IS_FREE_PASS = f"(result IN {codes(FREE_PASSES)})"
 
-def translate(code: Column, meanings: Mapping, default: object) -> Column:
-    """Look a code up in a short mapping; unknown and null codes give ``default``."""
-    table = F.create_map(*(F.lit(item) for pair in meanings.items() for item in pair))
-    return F.coalesce(F.try_element_at(table, code), F.lit(default))
-
-
-def result_is(*results: str) -> Column:
-    """Whether the plate appearance ended in one of ``results``; null if its result is unknown."""
-    return F.col("result").isin(*results)
-
-
-def reached_base() -> Column:
-    """A hit, a walk or a hit-by-pitch; never null."""
-    return result_is(*ON_BASE_RESULTS).eqNullSafe(True)
-
-
-def is_free_pass() -> Column:
-    """A walk or a hit-by-pitch."""
-    return result_is(*FREE_PASSES)
+# SQL conditions on a pitch; null where its outcome is unknown.
+IS_SWING = f"(pitch_result IN {codes(SWINGS)})"
+IS_WHIFF = f"(pitch_result IN {codes(WHIFFS)})"
+ALLOWED_HIT = f"(hit_type IN {codes(HITS)})"
 
 
 def total_bases() -> Column:
     """One to four for a hit, else zero."""
-    return translate(F.col("result"), HIT_BASES, 0)
+    return translate("result", HIT_BASES, 0)
 
 
 def woba_hundredths(weights: Mapping[str, int] = WOBA_WEIGHTS) -> Column:
     """The result's weight in the weighted on-base average, in hundredths."""
-    return translate(F.col("result"), weights, 0)
-
-
-def pitch_result_is(*results: str) -> Column:
-    """Whether the pitch ended in one of ``results``; null if its result is unknown."""
-    return F.col("pitch_result").isin(*results)
-
-
-def is_whiff() -> Column:
-    """The batter swung at the pitch and missed."""
-    return pitch_result_is(*WHIFFS)
-
-
-def allowed_hit() -> Column:
-    """The pitch ended its plate appearance with a hit; never null."""
-    return F.col("hit_type").isin(*HITS).eqNullSafe(True)
+    return translate("result", weights, 0)

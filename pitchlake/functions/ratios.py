@@ -2,65 +2,66 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
 
+def _scaled(numerator: str, denominator: str, places: int) -> str:
+    halves = f"(({numerator}) * {2 * 10**places}L DIV nullif({denominator}, 0))"
+    return f"({halves} - {halves} DIV 2)"
 
-def _column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
 
-
-def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
-    """Integer division that cuts toward zero and never passes through a double."""
-    return F.call_function("div", _column(dividend), F.lit(divisor))
-
-
-def scaled_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 3) -> Column:
+def scaled_ratio(numerator: str, denominator: str, places: int = 3) -> Column:
     """The ratio as a whole number of ``10 ** -places``, rounded half away from zero.
 
-    Both sides must be bigint or decimal. The result is null on a zero denominator.
+    Both sides must be integers or decimals. The result is null on a zero denominator.
     """
-    divisor = F.nullif(_column(denominator), F.lit(0))
-    halves = whole_quotient(_column(numerator) * (2 * 10**places), divisor)
-    return halves - whole_quotient(halves, 2)
+    return F.expr(_scaled(numerator, denominator, places))
 
 
-def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 3) -> Column:
+def ratio(numerator: str, denominator: str, places: int = 3) -> Column:
     """The ratio as a double, rounded half away from zero; null on a zero denominator."""
-    return scaled_ratio(numerator, denominator, places) / 10**places
+    return F.expr(f"{_scaled(numerator, denominator, places)} / {10**places}")
 
 
-def ratio_sum(first: tuple[ColumnOrName, ColumnOrName], second: tuple[ColumnOrName, ColumnOrName]) -> Column:
+def ratio_sum(first: tuple[str, str], second: tuple[str, str]) -> Column:
     """The sum of two ``(numerator, denominator)`` fractions, rounded once.
 
     The cross products are decimals because they outgrow a bigint at about 50 million rows per group.
     """
-    a, b, c, d = (_column(term).cast("decimal(16,0)") for term in (*first, *second))
-    return ratio(a * d + c * b, b * d)
+    a, b, c, d = (f"CAST({term} AS DECIMAL(16, 0))" for term in (*first, *second))
+    return ratio(f"{a} * {d} + {c} * {b}", f"{b} * {d}")
+
+
+def share(condition: str) -> Column:
+    """Aggregate: the part of a group's rows for which the condition is true."""
+    return ratio(f"count_if({condition})", "count(*)")
 
 
 def share_within(count: str, group: Sequence[str]) -> Column:
     """A row's part of its group's total ``count``. It uses a window, so apply it to aggregated rows."""
-    return ratio(count, F.sum(count).over(Window.partitionBy(*group)))
+    return ratio(count, f"sum({count}) OVER (PARTITION BY {', '.join(group)})")
+
+
+def _wide_sum(measure: str) -> str:
+    return f"sum(CAST({measure} AS DECIMAL(8, 2)))"
 
 
-def exact_sum(measure: ColumnOrName) -> Column:
+def exact_sum(measure: str) -> Column:
     """Aggregate: the sum of a two-place measure as a decimal(18,2), which Spark adds up as a long."""
-    return F.sum(_column(measure).cast("decimal(8,2)"))
+    return F.expr(_wide_sum(measure))
 
 
-def exact_mean(measure: ColumnOrName) -> Column:
+def exact_mean(measure: str) -> Column:
     """Aggregate: the mean of a two-place measure's non-null values, rounded to one place."""
-    return ratio(exact_sum(measure), F.count(measure), places=1)
+    return ratio(_wide_sum(measure), f"count({measure})", places=1)
 
 
-def difference(left: ColumnOrName, right: ColumnOrName, places: int = 3) -> Column:
+def difference(left: str, right: str, places: int = 3) -> Column:
     """The difference of two rounded rates, cleared of binary noise."""
-    return F.round(_column(left) - _column(right), places)
+    return F.expr(f"round(({left}) - ({right}), {places})")
 
 
-def from_thousandths(thousandths: ColumnOrName) -> Column:
+def from_thousandths(thousandths: str) -> Column:
     """A whole number of thousandths as a decimal(18,3)."""
-    return (_column(thousandths).cast("decimal(19,0)") / 1000).cast("decimal(18,3)")
+    return F.expr(f"CAST(({thousandths}) * 0.001BD AS DECIMAL(18, 3))")

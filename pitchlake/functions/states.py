@@ -1,10 +1,8 @@
 """The game situation of a plate appearance: runners, outs, inning and score."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from pitchlake.functions.ratios import whole_quotient
-from pitchlake.schemas import RUNNER_FLAGS
+from pitchlake.functions.expressions import codes, named
 from pitchlake.vocabulary import BASE_STATES, INNING_OVER
 
 # What each runner and each out adds to a state number, and the state after the third out.
@@ -14,45 +12,26 @@ END_STATE = 3 * ONE_OUT
 LATE_INNING = 7
 CLOSE_MARGIN = 2
 
+# SQL conditions for the pressure situations, which overlap; null where nulls leave one unknown.
+SITUATIONS = {
+    "risp": "(runner_on_2b OR runner_on_3b)",
+    "late_close": f"(inning >= {LATE_INNING} AND abs(double(try_subtract(home_score, away_score))) <= {CLOSE_MARGIN})",
+    "two_out": "(outs_before = 2)",
+    "bases_loaded": "(runner_on_1b AND runner_on_2b AND runner_on_3b)",
+}
 
-def occupied_bases() -> Column:
-    """The runners as a position in ``BASE_STATES``. One unknown flag makes the bases count as empty."""
-    first, second, third = (F.col(flag).cast("int") for flag in RUNNER_FLAGS)
-    return F.coalesce(first * FIRST_BASE + second * SECOND_BASE + third * THIRD_BASE, F.lit(0))
+# A row with possible outs is in one of 24 states, numbered from 0; any other row has a null number.
+# One unknown runner flag makes the bases count as empty.
+HAS_STATE = "(outs_before >= 0 AND outs_before <= 2)"
+_RUNNERS = f"int(runner_on_1b) * {FIRST_BASE} + int(runner_on_2b) * {SECOND_BASE} + int(runner_on_3b) * {THIRD_BASE}"
+STATE_NUMBER = f"if({HAS_STATE}, int(outs_before) * {ONE_OUT} + coalesce({_RUNNERS}, 0), NULL)"
 
 
-def base_state_name(bases: Column) -> Column:
-    """The name of a position in ``BASE_STATES``, such as ``1_3`` for runners on first and third."""
-    return F.get(F.lit(list(BASE_STATES)), bases)
+def base_state_name(state: str) -> str:
+    """SQL for the name of a state number's runners, such as ``1_3`` for first and third."""
+    return f"if({state} = {END_STATE}, '{INNING_OVER}', array{codes(BASE_STATES)}[({state}) % {ONE_OUT}])"
 
 
-def has_state() -> Column:
-    """Whether the outs are possible ones, which places the row in one of the 24 base and out states."""
-    return F.col("outs_before").between(0, 2)
-
-
-def state_number() -> Column:
-    """The base and out state as a number from 0 to 23, eight per out; null if the row has none."""
-    return F.when(has_state(), F.col("outs_before").cast("int") * ONE_OUT + occupied_bases())
-
-
-def state_columns(state: Column, prefix: str = "") -> list[Column]:
+def state_columns(state: str = "state", prefix: str = "") -> list[Column]:
     """Spell a state number out as ``base_state`` and ``outs``."""
-    name = F.when(state == END_STATE, INNING_OVER).otherwise(base_state_name(state % ONE_OUT))
-    return [name.alias(f"{prefix}base_state"), whole_quotient(state, ONE_OUT).alias(f"{prefix}outs")]
-
-
-def in_scoring_position() -> Column:
-    """A runner stands on second or third base."""
-    return F.col("runner_on_2b") | F.col("runner_on_3b")
-
-
-def is_late_and_close() -> Column:
-    """The seventh inning or later, with the sides at most two runs apart."""
-    lead = F.try_subtract("home_score", "away_score")
-    return (F.col("inning") >= LATE_INNING) & lead.between(-CLOSE_MARGIN, CLOSE_MARGIN)
-
-
-def bases_loaded() -> Column:
-    """Runners stand on all three bases."""
-    return F.col("runner_on_1b") & F.col("runner_on_2b") & F.col("runner_on_3b")
+    return named(**{f"{prefix}base_state": base_state_name(state), f"{prefix}outs": f"{state} DIV {ONE_OUT}"})

@@ -4,8 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"\p{IsWhite_Space}"
+_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMERAL = r"\A[-.0-9]++\z"
-_PADDED_NUMERAL = rf"\A{_SPACE}*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){_SPACE}*+\z"
+_ANY_NUMERAL = rf"\A{_SPACE}*+{_DIGITS}(?:[eE][+-]?[0-9]++)?{_SPACE}*+\z"
+# Spark's cast takes exponents of a few digits. A longer one makes a value zero or too large for any type.
+_CASTABLE_NUMERAL = rf"\A{_SPACE}*+({_DIGITS}(?:[eE][+-]?0*[0-9]{{1,5}})?){_SPACE}*+\z"
+_VANISHING_NUMERAL = rf"\A{_SPACE}*+(?={_DIGITS}[eE])(?:[-+.0]++.[+-]?[0-9]++|[^eE]++.-0*+[0-9]{{6,}}){_SPACE}*+\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Possessive quantifiers keep the regex engine from recursing on long fields.
@@ -14,51 +18,58 @@ _CSV_FIELD = rf'\G,("{_INSIDE_QUOTES}(?:"[^,]*+)?|[^,]*+)'
 _OPEN_QUOTE = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
-def strip(text: Column) -> Column:
-    """The text without surrounding Unicode white space; ``trim`` would only remove blanks."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+def stripped(text: str) -> str:
+    """SQL for the text without surrounding Unicode white space; ``trim`` would only remove blanks."""
+    return rf"regexp_replace({text}, r'\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z', '')"
 
 
-def is_numeral(text: Column) -> Column:
-    """Whether the text is a decimal numeral: ASCII digits with an optional sign, point and exponent."""
-    return text.rlike(_PADDED_NUMERAL)
+def is_numeral(text: str) -> str:
+    """SQL for whether the text is a decimal numeral: ASCII digits with optional sign, point and exponent."""
+    return f"{text} RLIKE r'{_ANY_NUMERAL}'"
 
 
-def parse_numeral(text: Column, data_type: str) -> Column:
-    """A decimal numeral rounded half away from zero to ``data_type``; null if unreadable or too large.
+def numeral(text: str, data_type: str) -> str:
+    """SQL for a decimal numeral rounded half away from zero to ``data_type``; null if unreadable or too large.
 
     Plain values go straight to the cast. The rest is stripped and checked first, because the cast
     accepts foreign digits and fails on extreme exponents.
     """
-    numeral = F.regexp_extract(text, _PADDED_NUMERAL, 1)
-    size = F.abs(numeral.try_cast("double"))
-    checked = F.when(text.rlike(_PLAIN_NUMERAL), text).when(size < 1e-20, "0").when(size < 1e20, numeral)
+    checked = f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMERAL}' THEN {text}
+                       WHEN {text} RLIKE r'{_VANISHING_NUMERAL}' THEN '0'
+                       ELSE regexp_extract({text}, r'{_CASTABLE_NUMERAL}', 1) END"""
     if data_type.startswith("decimal"):
-        return checked.try_cast(data_type)
-    return checked.try_cast("decimal(19,0)").try_cast(data_type)
+        return f"try_cast({checked} AS {data_type})"
+    # Most whole numbers in the feed are a single digit, which needs neither a regex nor a decimal.
+    return f"""if(octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9', ascii({text}) - ascii('0'),
+                  try_cast(try_cast({checked} AS DECIMAL(19, 0)) AS {data_type}))"""
 
 
-def parse_iso_date(text: Column) -> Column:
+def parse_numeral(text: str, data_type: str) -> Column:
+    """``numeral`` as a column."""
+    return F.expr(numeral(text, data_type))
+
+
+def parse_iso_date(text: str) -> Column:
     """A real date spelled exactly as yyyy-MM-dd, else null."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.expr(f"if({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS DATE), NULL)")
 
 
-def text_lines(body: Column) -> Column:
+def text_lines(body: str) -> Column:
     """The non-empty lines of a file that may start with a byte-order mark and use LF or CRLF."""
-    return F.array_remove(F.split(body, r"\A\x{FEFF}|\r?\n"), "")
+    return F.expr(rf"array_remove(split(replace(trim(LEADING '\U0000FEFF' FROM {body}), '\r\n', '\n'), '\n'), '')")
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: str) -> Column:
     """The unquoted fields of one CSV line, however many it has; ``from_csv`` needs their number fixed."""
-
-    def unquote(field: Column) -> Column:
-        opened = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-        return F.when(field.startswith('"'), F.replace(opened, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(line, ","))
+    fields = f"regexp_extract_all(',' || {line}, r'{_CSV_FIELD}', 1)"
+    unquoted = rf"""replace(regexp_replace(field, r'\A"({_INSIDE_QUOTES})"', '$1'), '""', '"')"""
+    return F.expr(
+        f"""if(contains({line}, '"'),
+               transform({fields}, field -> if(startswith(field, '"'), {unquoted}, field)),
+               split({line}, ','))"""
+    )
 
 
-def has_open_quote(line: Column) -> Column:
+def has_open_quote(line: str) -> Column:
     """Whether a CSV line ends inside a quoted field."""
-    return line.contains('"') & line.rlike(_OPEN_QUOTE)
+    return F.expr(f"""contains({line}, '"') AND {line} RLIKE r'{_OPEN_QUOTE}'""")

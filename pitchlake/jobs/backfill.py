@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators.cleaning import clean_pitches
 from pitchlake.operators.deliveries import tag_chunks
+from pitchlake.operators.keys import share_out_ids
+from pitchlake.session import in_parallel
 from pitchlake.sources.feed import CHUNK_DAYS, scan_pitch_feed
 from pitchlake.sources.storage import Location
 from pitchlake.sources.warehouse import Warehouse
@@ -32,8 +34,8 @@ class Chunk(NamedTuple):
 class BackfillReport:
     """The chunks that one run loaded, found finished by an earlier run, or failed on, with the error."""
 
-    loaded: list[Chunk] = field(default_factory=list)
-    finished_earlier: list[Chunk] = field(default_factory=list)
+    loaded: set[Chunk] = field(default_factory=set)
+    finished_earlier: set[Chunk] = field(default_factory=set)
     failed: dict[Chunk, str] = field(default_factory=dict)
 
 
@@ -56,30 +58,43 @@ def _chunks_with_rows(feed: DataFrame, start: date, end: date, chunk_days: int)
 
 
 def backfill_feed(
-    spark: SparkSession, source: str, target: str, start: date, end: date, chunk_days: int = CHUNK_DAYS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    start: date,
+    end: date,
+    chunk_days: int = CHUNK_DAYS,
+    chunks_at_once: int = 8,
 ) -> BackfillReport:
     """Load the cleaned pitches of all revisions from ``start`` to ``end`` into the pitches table.
 
     A chunk replaces its own dates and then leaves a marker, by which a later run skips it. A chunk that
     fails, or has nothing to load yet, is left for that run; the others go on.
     """
-    feed = scan_pitch_feed(spark, source, spread_by=["game_date"])
+    feed = scan_pitch_feed(spark, source)
     warehouse = Warehouse.for_writing(spark, target)
-    report = BackfillReport()
-    for chunk in _chunks_with_rows(feed, start, end, chunk_days):
-        marker = Location(spark, f"{target}/_backfill/{chunk.start}_{chunk.end}.done")
-        if marker.exists():
-            report.finished_earlier.append(chunk)
-            continue
+    pitches, report = clean_pitches(feed), BackfillReport()
+
+    def marker(chunk: Chunk) -> Location:
+        return Location(spark, f"{target}/_backfill/{chunk.start}_{chunk.end}.done")
+
+    def load(chunk: Chunk, first_free_id: int) -> None:
         try:
-            pitches = clean_pitches(feed.where(F.col("game_date").between(*chunk)))
-            rows = warehouse.replace_dates(pitches, "pitches", dates=(), by_date=True)
+            in_chunk = pitches.where(F.col("game_date").between(*chunk))
+            rows = warehouse.replace_dates(in_chunk, "pitches", by_date=True, first_free_id=first_free_id)
         except _SPARK_FAILURES as error:
             report.failed[chunk] = str(error)
             log.error("chunk %s to %s failed: %s", *chunk, error)
-            continue
+            return
+        log.info("chunk %s to %s: %d pitches", *chunk, rows)
         if rows:
-            marker.touch()
-            report.loaded.append(chunk)
-            log.info("chunk %s to %s: %d pitches", *chunk, rows)
+            marker(chunk).touch()
+            report.loaded.add(chunk)
+
+    chunks = _chunks_with_rows(feed, start, end, chunk_days)
+    report.finished_earlier.update(chunk for chunk in chunks if marker(chunk).exists())
+    pending = [chunk for chunk in chunks if chunk not in report.finished_earlier]
+    for first in range(0, len(pending), chunks_at_once):
+        ids = share_out_ids(warehouse.first_free_id("pitches"), chunks_at_once)
+        in_parallel(spark, lambda work: load(*work), zip(pending[first : first + chunks_at_once], ids))
     return report

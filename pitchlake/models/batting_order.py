@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.outcomes import is_free_pass, result_is, total_bases
+from pitchlake.functions.outcomes import IS_FREE_PASS, total_bases
 from pitchlake.functions.states import END_STATE, ONE_OUT
 from pitchlake.operators.lineups import BATTER_IN_GAME, team_slots
 from pitchlake.operators.runs import transitions
@@ -40,7 +40,8 @@ _LEAST_GAIN = 1e-9
 
 
 def _outcome() -> Column:
-    return F.when(is_free_pass(), FREE_PASS).when(result_is("strikeout"), STRIKEOUT).otherwise(total_bases())
+    struck_out = F.col("result") == "strikeout"
+    return F.when(F.expr(IS_FREE_PASS), FREE_PASS).when(struck_out, STRIKEOUT).otherwise(total_bases())
 
 
 def plain_moves() -> np.ndarray:

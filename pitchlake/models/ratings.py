@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pitchlake.functions.outcomes import reached_base
-from pitchlake.operators.relational import stack, summed
+from pitchlake.functions.expressions import named, summed
+from pitchlake.functions.outcomes import REACHED_BASE
+from pitchlake.operators.relational import stack
 from pitchlake.operators.skew import HotKeys, find_hot_keys
 from pitchlake.session import full_parallelism, materialize
 
@@ -98,7 +99,7 @@ def opponent_adjusted_on_base(
     """Each batter's and pitcher's on-base rate, raw and corrected for the strength of their opponents."""
     overall = Observation()
     matchups = at_bats.groupBy("pitcher_id", "batter_id").agg(
-        F.count("*").alias("meetings"), F.count_if(reached_base()).alias("on_base")
+        *named(meetings="count(*)", on_base=f"count_if({REACHED_BASE})")
     )
     matchups = materialize(matchups.observe(overall, F.try_divide(F.sum("on_base"), F.sum("meetings")).alias("mean")))
     problem = _RidgeProblem(

@@ -4,62 +4,50 @@ import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.text import parse_numeral
+from pitchlake.functions.expressions import named
+from pitchlake.functions.text import numeral
 from pitchlake.operators.cleaning import TEXT_NUMBERS
 from pitchlake.operators.relational import filter_valid_rows, require_min_sample
 from pitchlake.operators.skew import find_hot_keys, look_up
 from pitchlake.session import in_parallel, materialize
 from pitchlake.vocabulary import COMMON_PITCH_TYPES
 
-# What a pitch is told by, with how much each varies among one pitcher's pitches of one type.
-_SCATTER = {"mph": 1.1, "rpm": 75.0, "arm_side_feet": 0.12, "rise_feet": 0.12}
-_IMPOSSIBLE_MAGNITUDE = 1e5
-# A wild measurement costs a type no more than five standard deviations would.
-_WORST_MISFIT = 25.0
+# What a pitch is told by, each in units of its usual scatter among one pitcher's pitches of one type.
+# Sideways movement is mirrored for left-handers; movement that is NaN or absurd is null.
+_FLIGHT = {
+    "speed": f"double({numeral('release_speed', TEXT_NUMBERS['release_speed'])}) / 1.1",
+    "spin": "release_spin_rate / 75",
+    "run": "if(abs(pfx_x) < 100, pfx_x, NULL) * CASE p_throws WHEN 'R' THEN -1 WHEN 'L' THEN 1 END / 0.12",
+    "rise": "if(abs(pfx_z) < 100, pfx_z, NULL) / 0.12",
+}
+# Across pitchers, a type scatters twice as widely as it does for one of them.
+_LEAGUE_VARIANCE = 4.0
 # How many pitches of an unknown repertoire every pitcher is credited with, beside those they were seen to throw.
 _UNSEEN_PITCHES = 3.0
 _LEAGUE_REPERTOIRE_TYPES = 32
+# A wild measurement costs a type no more than five standard deviations would.
+_WORST_MISFIT = 25.0
 
 
-def _with_flight(feed: DataFrame) -> DataFrame:
-    """Add the measures in ``_SCATTER``, null where unusable; sideways movement is mirrored for left-handers."""
-    arm_side = F.when(F.col("p_throws") == "R", -1).when(F.col("p_throws") == "L", 1)
-    measures = {
-        "mph": parse_numeral(F.col("release_speed"), TEXT_NUMBERS["release_speed"]).cast("double"),
-        "rpm": F.col("release_spin_rate").cast("double"),
-        "arm_side_feet": F.when(F.abs("pfx_x") < _IMPOSSIBLE_MAGNITUDE, F.col("pfx_x") * arm_side),
-        "rise_feet": F.when(F.abs("pfx_z") < _IMPOSSIBLE_MAGNITUDE, F.col("pfx_z")),
-    }
-    return feed.withColumns(measures)
-
-
-def _candidate(pitch_type: Column, log_weight: Column, means: list[Column], spreads: list[Column]) -> Column:
-    return F.struct(
-        pitch_type.alias("pitch_type"),
-        log_weight.alias("log_weight"),
-        F.array(*means).cast("array<double>").alias("means"),
-        F.array(*spreads).alias("spreads"),
-    )
-
-
-def _league_candidate(kind: Row, pitches: int) -> Column:
-    spreads = [math.hypot(scatter * 1.5, kind[f"{name}_spread"] or 0.0) for name, scatter in _SCATTER.items()]
-    log_weight = math.log(_UNSEEN_PITCHES * kind.pitches / pitches)
-    return _candidate(
-        F.lit(kind.pitch_type), F.lit(log_weight), [F.lit(kind[name]) for name in _SCATTER], list(map(F.lit, spreads))
-    )
+def _league_repertoire(thrown: DataFrame) -> list[Column]:
+    """The types that any pitcher may throw, with their centres and the logarithm of their weights."""
+    centres = {name: f"sum({name} * pitches) / sum(if({name} IS NULL, NULL, pitches))" for name in _FLIGHT}
+    types = thrown.groupBy("pitch_type").agg(*named(pitches="sum(pitches)", **centres))
+    usual = types.orderBy(F.desc("pitches"), "pitch_type").take(_LEAGUE_REPERTOIRE_TYPES)
+    # A wider bell is also a lower one.
+    scale = sum(kind.pitches for kind in usual) * _LEAGUE_VARIANCE ** (len(_FLIGHT) / 2) / _UNSEEN_PITCHES
+    entries = ({**kind.asDict(), "log_weight": math.log(kind.pitches / scale)} for kind in usual)
+    return [F.struct(*(F.lit(value).alias(name) for name, value in entry.items())) for entry in entries]
 
 
-def _scored(candidate: Column) -> Column:
-    score = candidate["log_weight"]
-    for index, name in enumerate(_SCATTER):
-        spread = candidate["spreads"][index]
-        misfit = F.least(F.pow((F.col(name) - candidate["means"][index]) / spread, 2), F.lit(_WORST_MISFIT))
-        score = score - F.when(F.isnull(name), 0.0).otherwise(misfit / 2 + F.log(spread))
-    return F.struct(score.alias("score"), candidate["pitch_type"].alias("pitch_type"))
+def _best_fit(repertoire: str, variance: float) -> str:
+    """SQL for the ``score`` and ``pitch_type`` of the repertoire's most likely type."""
+    gaps = (f"({name} - kind.{name})" for name in _FLIGHT)
+    misfit = " + ".join(f"least(coalesce({gap} * {gap} / {variance}D, 0), {_WORST_MISFIT}D)" for gap in gaps)
+    return f"array_max(transform({repertoire}, kind -> struct(kind.log_weight - ({misfit}) / 2 AS score, kind.pitch_type)))"
 
 
 def classify_pitch_types(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -70,51 +58,31 @@ def classify_pitch_types(history: DataFrame, feed: DataFrame) -> DataFrame:
     pitchers and new pitches. Missing measures are left out of the comparison.
     """
     thrown = materialize(
-        _with_flight(filter_valid_rows(history, not_null=["pitch_type"]))
+        filter_valid_rows(history, not_null=["pitch_type"])
         .groupBy("pitcher", "pitch_type")
-        .agg(F.count("*").alias("pitches"), *(F.avg(name).alias(name) for name in _SCATTER))
-    )
-    league = (
-        thrown.groupBy("pitch_type")
-        .agg(
-            F.sum("pitches").alias("pitches"),
-            *(_weighted_mean(F.col(name)).alias(name) for name in _SCATTER),
-            *(_weighted_spread(F.col(name)).alias(f"{name}_spread") for name in _SCATTER),
-        )
-        .orderBy(F.desc("pitches"), "pitch_type")
-        .take(_LEAGUE_REPERTOIRE_TYPES)
+        .agg(*named(pitches="count(*)", **{name: f"avg({measure})" for name, measure in _FLIGHT.items()}))
     )
+    league = _league_repertoire(thrown)
     if not league:
         return feed.withColumn("predicted_type", F.lit(None).cast("string"))
-    usual = F.array(*(_league_candidate(kind, sum(other.pitches for other in league)) for kind in league))
-    # The centre of a rarely thrown type is itself uncertain, which widens its spread.
-    spreads = [scatter * F.sqrt(1 + 1 / F.col("pitches")) for scatter in _SCATTER.values()]
-    own = _candidate(F.col("pitch_type"), F.log("pitches"), list(map(F.col, _SCATTER)), spreads)
-    repertoires = thrown.groupBy("pitcher").agg(F.collect_list(own).alias("repertoire"))
+    own = named(repertoire=f"collect_list(struct(pitch_type, ln(pitches) AS log_weight, {', '.join(_FLIGHT)}))")
+    repertoires = filter_valid_rows(thrown, not_null=list(_FLIGHT)).groupBy("pitcher").agg(*own)
     # Feed rows have no id. Their place in the scan, which is the same on a retry, spreads a hot pitcher.
-    placed = _with_flight(feed).withColumn("_place", F.monotonically_increasing_id())
-    best = F.array_max(F.transform(F.coalesce(F.concat("repertoire", usual), usual), _scored))
-    return look_up(placed, repertoires, ["pitcher"], "_place", hot=find_hot_keys(feed, ["pitcher"])).select(
-        *feed.columns, best["pitch_type"].alias("predicted_type")
+    placed = feed.select("*", *named(_place="monotonically_increasing_id()", **_FLIGHT))
+    # No league type scores above zero, so they are only tried where the pitcher's own do not.
+    best = f"if(own.score >= 0, own, greatest(own, {_best_fit('league', _LEAGUE_VARIANCE)}))"
+    return (
+        look_up(placed, repertoires, ["pitcher"], spread_by="_place", hot=find_hot_keys(feed, ["pitcher"]))
+        .withColumns({"own": F.expr(_best_fit("repertoire", 1.0)), "league": F.array(*league)})
+        .selectExpr(*feed.columns, f"{best}.pitch_type AS predicted_type")
     )
 
 
-def _weighted_mean(value: Column) -> Column:
-    return F.sum(value * F.col("pitches")) / F.sum(F.when(value.isNotNull(), F.col("pitches")))
-
-
-def _weighted_spread(value: Column) -> Column:
-    return F.sqrt(F.abs(_weighted_mean(value * value) - F.pow(_weighted_mean(value), 2)))
-
-
 def pitch_mixes(pitches: DataFrame, min_pitches: int = 50) -> DataFrame:
     """Each pitcher's ``pitch_mix``: the shares of ``COMMON_PITCH_TYPES`` among all their typed pitches."""
-    shares = (F.count_if(F.col("pitch_type") == kind) / F.count("*") for kind in COMMON_PITCH_TYPES)
-    mixes = (
-        filter_valid_rows(pitches, not_null=["pitch_type"])
-        .groupBy("pitcher_id")
-        .agg(F.count("*").alias("typed_pitches"), F.array(*shares).alias("pitch_mix"))
-    )
+    shares = ", ".join(f"count_if(pitch_type = '{kind}') / count(*)" for kind in COMMON_PITCH_TYPES)
+    typed = filter_valid_rows(pitches, not_null=["pitch_type"])
+    mixes = typed.groupBy("pitcher_id").agg(*named(typed_pitches="count(*)", pitch_mix=f"array({shares})"))
     return require_min_sample(mixes, "typed_pitches", min_pitches)
 
 

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.outcomes import result_is
+from pitchlake.functions.expressions import named
 from pitchlake.functions.states import END_STATE, state_columns
 from pitchlake.operators.relational import literal_table
 from pitchlake.operators.runs import HALF_INNING, plays_of_full_innings, transitions
@@ -68,7 +68,7 @@ def markov_run_expectancy(at_bats: DataFrame) -> DataFrame:
     expected, chance = total_reward(plays, runs.sum(axis=1)), total_reward(until_first_run, scoring.sum(axis=1))
     rows = [(state, int(count), expected[state], chance[state]) for state, count in enumerate(leaving) if count]
     columns = {"state": "int", "transitions": "bigint", "expected_runs": "double", "score_chance": "double"}
-    return literal_table(at_bats.sparkSession, rows, columns).select(*state_columns(F.col("state")), "*").drop("state")
+    return literal_table(at_bats.sparkSession, rows, columns).select(*state_columns(), "*").drop("state")
 
 
 def _solve_normal_equations(equations: Sequence[Sequence[int]]) -> list[float] | None:
@@ -92,11 +92,10 @@ def fit_linear_weights(at_bats: DataFrame, results: Sequence[str] = ON_BASE_RESU
     innings = (
         plays_of_full_innings(at_bats, ["result"])
         .groupBy(*HALF_INNING)
-        .agg(F.sum("runs").alias("runs"), *(F.count_if(result_is(name)).alias(name) for name in results))
-        .withColumn("intercept", F.lit(1))
+        .agg(*named(intercept="1", runs="sum(runs)", **{name: f"count_if(result = '{name}')" for name in results}))
     )
     pairs = list(combinations_with_replacement([*terms, "runs"], 2))
-    sums = innings.agg(*(F.sum(F.col(left) * F.col(right)) for left, right in pairs)).first()
+    sums = innings.agg(*(F.expr(f"sum(`{left}` * `{right}`)") for left, right in pairs)).first()
     products = {frozenset(pair): total or 0 for pair, total in zip(pairs, sums)}
     occurrences = {term: products[frozenset(("intercept", term))] for term in terms}
     fitted = [term for term in terms if occurrences[term]]

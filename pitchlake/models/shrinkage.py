@@ -9,8 +9,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.outcomes import reached_base, result_is
-from pitchlake.functions.states import in_scoring_position
+from pitchlake.functions.expressions import named
+from pitchlake.functions.outcomes import REACHED_BASE
+from pitchlake.functions.states import SITUATIONS
 from pitchlake.operators.batting import woba_points
 from pitchlake.operators.relational import require_min_sample
 from pitchlake.operators.skew import find_hot_keys, look_up
@@ -88,7 +89,7 @@ def fit_beta_prior(players: DataFrame, successes: str, trials: str) -> BetaPrior
 def shrunk_risp_averages(at_bats: DataFrame) -> DataFrame:
     """Each batter's average with runners in scoring position, pulled toward a prior learned from all."""
     batters = materialize(
-        at_bats.where(in_scoring_position())
+        at_bats.where(SITUATIONS["risp"])
         .groupBy("batter_id")
         .agg(F.count("*").alias("risp_pa"), F.count_if("is_hit").alias("risp_hits"))
     )
@@ -103,11 +104,8 @@ def shrunk_risp_averages(at_bats: DataFrame) -> DataFrame:
 
 
 def _outcome_counts(at_bats: DataFrame, *by: str) -> DataFrame:
-    return at_bats.groupBy(*by).agg(
-        F.count("*").alias("plate_appearances"),
-        F.count_if(reached_base()).alias("times_on_base"),
-        F.count_if(result_is("strikeout")).alias("strikeouts"),
-    )
+    outcomes = {"times_on_base": f"count_if({REACHED_BASE})", "strikeouts": "count_if(result = 'strikeout')"}
+    return at_bats.groupBy(*by).agg(*named(plate_appearances="count(*)", **outcomes))
 
 
 def _odds(chance: Column | float) -> Column | float:
@@ -163,7 +161,7 @@ def bootstrap_woba_intervals(at_bats: DataFrame, min_pa: int = 50, resamples: in
     batters = at_bats.groupBy("batter_id").agg(
         F.count("*").alias("plate_appearances"),
         woba_points(),
-        F.array(*(F.count_if(result_is(result)) for result in WOBA_WEIGHTS)).alias("result_counts"),
+        F.array(*(F.count_if(F.col("result") == result) for result in WOBA_WEIGHTS)).alias("result_counts"),
     )
     woba = F.col("woba_points") / (F.col("plate_appearances") * 100)
     return (

@@ -11,10 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.outcomes import allowed_hit, is_whiff, pitch_result_is
+from pitchlake.functions.outcomes import ALLOWED_HIT, IS_SWING, IS_WHIFF
 from pitchlake.operators.relational import filter_valid_rows, literal_table
 from pitchlake.session import materialize
-from pitchlake.vocabulary import CHASE_ZONES, COMMON_PITCH_TYPES, IN_PLAY, SWINGS
+from pitchlake.vocabulary import CHASE_ZONES, COMMON_PITCH_TYPES, IN_PLAY
 
 _ZONE_CENTRE_FEET = 2.5
 _USUAL_FEET_OFF_CENTRE = 0.8
@@ -54,9 +54,9 @@ _SMOOTHING = ((14.0, 10.0, 2.0), (7.0, 5.0, 8.0), (3.0, 2.5, 30.0))
 
 def _swings(pitches: DataFrame) -> DataFrame:
     feet_off = F.hypot("plate_x", F.col("plate_z") - _ZONE_CENTRE_FEET)
-    return pitches.where(pitch_result_is(*SWINGS)).select(
+    return pitches.where(IS_SWING).select(
         "pitch_id",
-        is_whiff().alias("whiff"),
+        F.expr(IS_WHIFF).alias("whiff"),
         F.coalesce(F.array_position(F.lit(list(COMMON_PITCH_TYPES)), F.col("pitch_type")), F.lit(0)).alias("kind"),
         F.col("zone").isin(*CHASE_ZONES).eqNullSafe(True).alias("chased"),
         _OFF_CENTRE.cell(F.coalesce(feet_off, F.lit(_USUAL_FEET_OFF_CENTRE))).alias("off_centre"),
@@ -91,9 +91,9 @@ def predict_whiffs(history: DataFrame, pitches: DataFrame) -> DataFrame:
 
 
 def _batted_balls(pitches: DataFrame) -> DataFrame:
-    measured = filter_valid_rows(pitches.where(pitch_result_is(IN_PLAY)), ["exit_velocity", "launch_angle"])
+    measured = filter_valid_rows(pitches.where(F.col("pitch_result") == IN_PLAY), ["exit_velocity", "launch_angle"])
     cell = _EXIT_SPEED.cell(F.col("exit_velocity")) * _LAUNCH_ANGLE.size + _LAUNCH_ANGLE.cell(F.col("launch_angle"))
-    return measured.select("pitch_id", "batter_id", allowed_hit().alias("is_hit"), cell.alias("cell"))
+    return measured.select("pitch_id", "batter_id", F.expr(f"{ALLOWED_HIT} IS TRUE").alias("is_hit"), cell.alias("cell"))
 
 
 def expected_hits_from_contact(history: DataFrame, pitches: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.outcomes import reached_base, result_is, total_bases, woba_hundredths
+from pitchlake.functions.expressions import named, summed
+from pitchlake.functions.outcomes import REACHED_BASE, total_bases, woba_hundredths
 from pitchlake.functions.ratios import ratio, ratio_sum
-from pitchlake.operators.relational import filter_valid_rows, order_report, require_min_sample, summed
+from pitchlake.operators.relational import filter_valid_rows, order_report, require_min_sample
 from pitchlake.operators.skew import look_up
 from pitchlake.vocabulary import WOBA_WEIGHTS
 
@@ -24,30 +25,26 @@ _ROLLUP_LEVELS = {"team": "team_id", "division": "division", "league": "league",
 
 def add_batting_values(at_bats: DataFrame) -> DataFrame:
     """Add each plate appearance's ``total_bases`` and ``on_base``, which is 1 or 0."""
-    return at_bats.withColumns({"total_bases": total_bases(), "on_base": reached_base().cast("int")})
+    return at_bats.withColumns({"total_bases": total_bases(), "on_base": F.expr(f"if({REACHED_BASE}, 1, 0)")})
 
 
-def batting_totals(at_bats: DataFrame, by: Sequence[str] = ("batter_id",), *extra: Column) -> DataFrame:
+def batting_totals(at_bats: DataFrame, by: Sequence[str] = ("batter_id",), extra: Sequence[Column] = ()) -> DataFrame:
     """The counts in ``TOTALS`` per group, followed by any ``extra`` aggregates."""
-    return (
-        add_batting_values(at_bats)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("plate_appearances"),
-            F.count_if("is_hit").alias("hits"),
-            F.count_if(result_is("home_run")).alias("home_runs"),
-            F.count_if(result_is("walk")).alias("walks"),
-            F.count_if(result_is("strikeout")).alias("strikeouts"),
-            F.sum("total_bases").alias("total_bases"),
-            F.sum("on_base").alias("times_on_base"),
-            *extra,
-        )
+    counts = named(
+        plate_appearances="count(*)",
+        hits="count_if(is_hit)",
+        home_runs="count_if(result = 'home_run')",
+        walks="count_if(result = 'walk')",
+        strikeouts="count_if(result = 'strikeout')",
+        total_bases="sum(total_bases)",
+        times_on_base="sum(on_base)",
     )
+    return add_batting_values(at_bats).groupBy(*by).agg(*counts, *extra)
 
 
 def batting_rates(totals: DataFrame) -> DataFrame:
     """Add the rates in ``RATES``. Only walks are taken off the at-bats; hit-by-pitch and sacrifices stay."""
-    at_bats = F.col("plate_appearances") - F.col("walks")
+    at_bats = "plate_appearances - walks"
     on_base, slugging = ("times_on_base", "plate_appearances"), ("total_bases", at_bats)
     return totals.withColumns(
         {
@@ -79,18 +76,18 @@ def woba_points(weights: Mapping[str, int] = WOBA_WEIGHTS) -> Column:
 
 def woba_rate() -> Column:
     """The weighted on-base average of a row that has ``woba_points`` and ``plate_appearances``."""
-    return ratio("woba_points", F.col("plate_appearances") * 100)
+    return ratio("woba_points", "plate_appearances * 100")
 
 
 def woba(at_bats: DataFrame, by: Sequence[str], weights: Mapping[str, int] = WOBA_WEIGHTS) -> DataFrame:
     """The weighted on-base average per group, with ``weights`` in hundredths per result."""
-    totals = at_bats.groupBy(*by).agg(F.count("*").alias("plate_appearances"), woba_points(weights))
+    totals = at_bats.groupBy(*by).agg(*named(plate_appearances="count(*)"), woba_points(weights))
     return totals.withColumn("woba", woba_rate())
 
 
 def with_season(at_bats: DataFrame) -> DataFrame:
     """The dated rows, with the year of their date as ``season_year``."""
-    return filter_valid_rows(at_bats, not_null=["game_date"]).withColumn("season_year", F.year("game_date"))
+    return filter_valid_rows(at_bats.withColumn("season_year", F.year("game_date")), not_null=["season_year"])
 
 
 def batter_woba(at_bats: DataFrame, min_pa: int = MIN_PLATE_APPEARANCES) -> DataFrame:
@@ -111,14 +108,12 @@ def batter_woba(at_bats: DataFrame, min_pa: int = MIN_PLATE_APPEARANCES) -> Data
 
 def platoon_splits(at_bats: DataFrame, players: DataFrame, min_pa: int = MIN_PLATE_APPEARANCES) -> DataFrame:
     """Each batter's line against left-handers, right-handers and pitchers whose hand is unknown."""
-    hands = players.where(F.col("throws").isin("L", "R")).select(F.col("player_id").alias("pitcher_id"), "throws")
-    faced = look_up(at_bats, hands, ["pitcher_id"], spread_by="at_bat_id")
-    faced = faced.withColumn("pitcher_hand", F.coalesce("throws", F.lit("unknown")))
+    hands = players.where("throws IN ('L', 'R')").selectExpr("player_id AS pitcher_id", "throws AS pitcher_hand")
+    faced = look_up(at_bats, hands, ["pitcher_id"], spread_by="at_bat_id").fillna({"pitcher_hand": "unknown"})
     totals = batting_totals(faced, ["batter_id", "pitcher_hand"])
-    sides = players.select(F.col("player_id").alias("batter_id"), "bats")
     return (
         batting_rates(require_min_sample(totals, "plate_appearances", min_pa))
-        .join(sides, "batter_id", "left")
+        .join(players.selectExpr("player_id AS batter_id", "bats"), "batter_id", "left")
         .select("batter_id", "pitcher_hand", "bats", "plate_appearances", "hits", *SLASH_LINE, "strikeout_rate")
     )
 
@@ -128,9 +123,9 @@ def team_batting_rollup(at_bats: DataFrame, games: DataFrame, teams: DataFrame)
 
     Plate appearances are reduced to two rows per game before they meet the other tables.
     """
-    sides = batting_totals(at_bats.where(F.col("half_inning").isin("top", "bot")), ["game_id", "half_inning"])
-    batting_team = F.when(F.col("half_inning") == "top", F.col("away_team_id")).otherwise(F.col("home_team_id"))
-    by_team = sides.join(games, "game_id").groupBy(batting_team.alias("team_id")).agg(*summed(*TOTALS))
+    sides = batting_totals(at_bats.where("half_inning IN ('top', 'bot')"), ["game_id", "half_inning"])
+    batting_team = named(team_id="if(half_inning = 'top', away_team_id, home_team_id)")
+    by_team = sides.join(games, "game_id").groupBy(*batting_team).agg(*summed(*TOTALS))
     hierarchy = list(reversed(_ROLLUP_LEVELS.values()))
     level = F.get(F.lit(list(_ROLLUP_LEVELS)), F.bit_count(F.grouping_id()))
     totals = (
@@ -138,14 +133,12 @@ def team_batting_rollup(at_bats: DataFrame, games: DataFrame, teams: DataFrame)
         .groupingSets([hierarchy[: depth + 1] for depth in range(len(hierarchy))], *hierarchy)
         .agg(level.alias("level"), *summed(*TOTALS))
     )
-    return batting_rates(totals).select(
-        "level", *hierarchy, "plate_appearances", "hits", "home_runs", *SLASH_LINE
-    )
+    return batting_rates(totals).select("level", *hierarchy, "plate_appearances", "hits", "home_runs", *SLASH_LINE)
 
 
 def result_breakdown(at_bats: DataFrame) -> DataFrame:
     """Plate appearances per result, most frequent first."""
-    counts = at_bats.groupBy("result").agg(F.count("*").alias("plate_appearances"))
+    counts = at_bats.groupBy("result").agg(*named(plate_appearances="count(*)"))
     return order_report(counts, ["-plate_appearances", "result"])
 
 
@@ -155,21 +148,21 @@ def opponents_faced(at_bats: DataFrame, sketch_bits: int = 14) -> DataFrame:
     The monthly HyperLogLog sketches are merged for the whole history, so the rows are read once and a
     batter's state stays at ``2 ** sketch_bits`` registers. The default's standard error is under 1%.
     """
-    monthly = (
-        filter_valid_rows(at_bats, not_null=["game_date"])
-        .groupBy("batter_id", F.trunc("game_date", "month").alias("month"))
-        .agg(
-            F.count("*").alias("plate_appearances"),
-            F.hll_sketch_agg("pitcher_id", sketch_bits).alias("pitchers"),
-            F.hll_sketch_agg("game_id", sketch_bits).alias("games"),
-        )
+    sketches = named(
+        plate_appearances="count(*)",
+        pitchers=f"hll_sketch_agg(pitcher_id, {sketch_bits:d})",
+        games=f"hll_sketch_agg(game_id, {sketch_bits:d})",
+    )
+    estimates = named(
+        plate_appearances="sum(plate_appearances)",
+        pitchers_faced="hll_sketch_estimate(hll_union_agg(pitchers))",
+        games_played="hll_sketch_estimate(hll_union_agg(games))",
     )
     return (
-        monthly.withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
+        filter_valid_rows(at_bats, not_null=["game_date"])
+        .groupBy("batter_id", F.trunc("game_date", "month").alias("month"))
+        .agg(*sketches)
+        .selectExpr("*", "explode(array(date_format(month, 'yyyy-MM'), 'all')) AS period")
         .groupBy("batter_id", "period")
-        .agg(
-            *summed("plate_appearances"),
-            F.hll_sketch_estimate(F.hll_union_agg("pitchers")).alias("pitchers_faced"),
-            F.hll_sketch_estimate(F.hll_union_agg("games")).alias("games_played"),
-        )
+        .agg(*estimates)
     )

@@ -1,11 +1,11 @@
 """From raw feed rows to typed pitches. Every step is a projection or filter, and skips absent columns."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.text import parse_numeral, strip
+from pitchlake.functions.text import numeral, stripped
 from pitchlake.operators.relational import filter_valid_rows
 from pitchlake.schemas import FEED_COLUMNS, FEED_IDS, PITCHES, RUNNER_FLAGS
 from pitchlake.vocabulary import FEED_TO_PITCH_COLUMNS
@@ -18,47 +18,40 @@ TEXT_NUMBERS = {
 }
 
 
-def _rewrite(rows: DataFrame, names: Iterable[str], rule: Callable[[str], Column]) -> DataFrame:
-    present = set(rows.columns)
-    return rows.withColumns({name: rule(name) for name in names if name in present})
-
-
-def has_feed_ids() -> Column:
-    """Whether a raw feed row names its game, batter and pitcher, and so survives cleaning."""
-    game, batter, pitcher = (F.col(name).isNotNull() for name in FEED_IDS)
-    return game & batter & pitcher
+def _rewrite(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items() if name in rows.columns})
 
 
 def select_feed_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Keep the known feed columns under their stored names, after the untouched columns in ``keep``."""
-    present = {name: stored for name, stored in FEED_TO_PITCH_COLUMNS.items() if name in raw.columns}
-    return raw.select(*keep, *present).toDF(*keep, *present.values())
+    renamed = (f"{name} AS {stored}" for name, stored in FEED_TO_PITCH_COLUMNS.items() if name in raw.columns)
+    return raw.selectExpr(*keep, *renamed)
 
 
 def flag_runners(pitches: DataFrame) -> DataFrame:
     """Turn the runner ids into flags; the feed marks an empty base with null or NaN."""
-    return _rewrite(pitches, RUNNER_FLAGS, lambda name: F.isnotnull(name) & ~F.isnan(name))
+    return _rewrite(pitches, {name: f"{name} IS NOT NULL AND NOT isnan({name})" for name in RUNNER_FLAGS})
 
 
 def normalize_half_inning(pitches: DataFrame) -> DataFrame:
-    """Lower-case the half-inning and strip the white space around it."""
-    return _rewrite(pitches, ["half_inning"], lambda name: F.lower(strip(F.col(name))))
+    """Lower-case the half-inning and strip the white space around it; the two usual spellings skip the regex."""
+    unusual = f"lower({stripped('half_inning')})"
+    normal = f"CASE half_inning WHEN 'Top' THEN 'top' WHEN 'Bot' THEN 'bot' ELSE {unusual} END"
+    return _rewrite(pitches, {"half_inning": normal})
 
 
 def coerce_numerics(pitches: DataFrame) -> DataFrame:
     """Read the numbers that arrive as text; an unreadable or oversized value becomes null."""
     types = {FEED_TO_PITCH_COLUMNS[raw]: data_type for raw, data_type in TEXT_NUMBERS.items()}
-    return _rewrite(pitches, types, lambda name: parse_numeral(F.col(name).cast("string"), types[name]))
+    return _rewrite(pitches, {name: numeral(f"string({name})", data_type) for name, data_type in types.items()})
 
 
 def parse_game_date(pitches: DataFrame) -> DataFrame:
     """Make ``game_date`` a date. It decides where a row is stored, so a malformed one fails the job."""
-    if dict(pitches.dtypes).get("game_date", "date") == "date":
+    if dict(pitches.dtypes).get("game_date") == "date":
         return pitches
-    given = F.col("game_date")
-    complaint = F.raise_error(F.concat(F.lit("malformed game_date: "), given.cast("string")))
-    parsed = F.coalesce(given.try_cast("date"), F.when(given.isNotNull(), complaint))
-    return pitches.withColumn("game_date", parsed)
+    complaint = "if(game_date IS NULL, NULL, raise_error('malformed game_date: ' || game_date))"
+    return _rewrite(pitches, {"game_date": f"coalesce(try_cast(game_date AS DATE), {complaint})"})
 
 
 def drop_missing_ids(pitches: DataFrame) -> DataFrame:

@@ -4,87 +4,92 @@ Spark's CSV reader applies one column order to all files and cannot tell a faile
 Here a file is a row with a ``body``; it is cut into lines, and the lines are parsed across the cluster.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.ratios import whole_quotient
-from pitchlake.functions.text import csv_fields, has_open_quote, parse_iso_date, parse_numeral, text_lines
+from pitchlake.functions.expressions import codes, named
+from pitchlake.functions.text import csv_fields, has_open_quote, numeral, parse_iso_date, text_lines
 from pitchlake.operators.cleaning import clean_pitches
 from pitchlake.operators.skew import look_up
 from pitchlake.schemas import FEED_COLUMNS, REQUIRED_FEED_COLUMNS
+from pitchlake.session import full_parallelism
 from pitchlake.vocabulary import FEED_TO_PITCH_COLUMNS
 
-_KEPT = list(FEED_TO_PITCH_COLUMNS)
 _LINES_PER_SLICE = 1_000
 
 # Whole numbers that the typed feed already holds as numbers; its runner ids are doubles only to carry NaN.
-_WHOLE_NUMBERS = {
+_NUMBERS = {
     name: "int" if FEED_COLUMNS[name] == "int" else "bigint"
-    for name in _KEPT
+    for name in FEED_TO_PITCH_COLUMNS
     if FEED_COLUMNS[name] in ("int", "bigint", "double")
 }
+_TEXTS = [name for name in FEED_TO_PITCH_COLUMNS if name not in _NUMBERS]
 
 
-def _field(name: str) -> Column:
-    """The record's text in the named column; null if it is empty or the file has no such column."""
-    return F.nullif(F.get("fields", F.col("positions")[_KEPT.index(name)]), F.lit(""))
+def _record_lines(files: DataFrame) -> DataFrame:
+    """One row per line after the header, with the places of the wanted columns in its file; -1 if absent."""
+    place_of = "name -> int(array_position(header, name)) - 1"
+    return (
+        files.select("file_id", text_lines("body").alias("lines"))
+        .withColumn("header", F.coalesce(csv_fields("get(lines, 0)"), F.array()))
+        .selectExpr(
+            "file_id",
+            "bigint(array_size(header)) AS header_columns",
+            f"array_size(array_except(array{codes(REQUIRED_FEED_COLUMNS)}, header)) AS absent_columns",
+            f"transform(array{codes(_NUMBERS)}, {place_of}) AS number_places",
+            f"transform(array{codes(_TEXTS)}, {place_of}) AS text_places",
+            "slice(lines, 2, array_size(lines)) AS records",
+        )
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (lines_before, line)")
+        # A long file is dealt out in slices, so that no task has to parse all of it.
+        .repartition(full_parallelism(files.sparkSession), "file_id", F.expr(f"lines_before DIV {_LINES_PER_SLICE}"))
+    )
 
 
 def parse_records(files: DataFrame) -> DataFrame:
-    """One row per record with its feed columns as text; a file without records keeps one row of nulls.
+    """One row per record in the feed's columns; a file without records keeps one row of nulls.
 
     ``line_no`` counts a file's records from 1. A record that is ``malformed`` keeps its ``raw_line``.
+    An empty field is null, and so is a column that the file lacks.
     """
-    header = F.col("header")
-    positions = F.transform(F.lit(_KEPT), lambda name: F.array_position(header, name).cast("int") - 1)
-    lines = (
-        files.select("file_id", text_lines(F.col("body")).alias("lines"))
-        .withColumn("header", F.coalesce(csv_fields(F.get("lines", 0)), F.array()))
+    records = (
+        _record_lines(files)
+        .withColumn("fields", csv_fields("line"))
         .select(
-            "file_id",
-            F.array_size(header).cast("bigint").alias("header_columns"),
-            F.array_size(F.array_except(F.lit(list(REQUIRED_FEED_COLUMNS)), header)).alias("absent_columns"),
-            positions.alias("positions"),
-            F.slice("lines", 2, F.array_size("lines")).alias("records"),
+            "*",
+            (F.expr("array_size(fields) != header_columns") | has_open_quote("line")).alias("malformed"),
+            *named(
+                numbers=f"transform(number_places, place -> {numeral('get(fields, place)', 'bigint')})",
+                texts="transform(text_places, place -> nullif(get(fields, place), ''))",
+            ),
         )
-        .select("*", F.posexplode_outer("records").alias("offset", "line"))
-        .drop("records")
-        # A long file is dealt out in slices, so that no task has to parse all of it.
-        .repartition("file_id", whole_quotient("offset", _LINES_PER_SLICE))
-    )
-    line = F.col("line")
-    malformed = (F.array_size("fields") != F.col("header_columns")) | has_open_quote(line)
-    return (
-        lines.withColumn("fields", csv_fields(line))
-        .withColumn("malformed", malformed)
-        .select(
+        .selectExpr(
             "file_id",
             "header_columns",
             "absent_columns",
-            (F.col("offset") + 1).alias("line_no"),
+            "lines_before + 1 AS line_no",
             "malformed",
-            F.when(F.col("malformed"), line).alias("raw_line"),
-            *(_field(name).alias(name) for name in _KEPT),
+            "if(malformed, line, NULL) AS raw_line",
+            *(f"try_cast(numbers[{index}] AS {_NUMBERS[name]}) AS {name}" for index, name in enumerate(_NUMBERS)),
+            *(f"texts[{index}] AS {name}" for index, name in enumerate(_TEXTS)),
         )
     )
+    day = parse_iso_date("game_date")
+    return records.withColumns({"game_date": day, "bad_date": F.isnotnull("game_date") & day.isNull()})
 
 
 def audit_feed_files(records: DataFrame) -> DataFrame:
     """One row per file: whether it is ``ok``, ``empty``, has ``missing_columns`` or holds a ``bad_date``."""
-    day = F.col("game_date")
-    bad_date = ~F.col("malformed") & day.isNotNull() & parse_iso_date(day).isNull()
-    status = (
-        F.when(F.count("line_no") == 0, "empty")
-        .when(F.max("absent_columns") > 0, "missing_columns")
-        .when(F.max(bad_date), "bad_date")
-        .otherwise("ok")
-    )
-    return records.groupBy("file_id").agg(
-        status.alias("status"),
-        F.max("header_columns").alias("header_columns"),
-        F.count("line_no").alias("records"),
-        F.count_if("malformed").alias("malformed_records"),
+    figures = named(
+        status="""CASE WHEN count(line_no) = 0 THEN 'empty'
+                       WHEN max(absent_columns) > 0 THEN 'missing_columns'
+                       WHEN bool_or(bad_date AND NOT malformed) THEN 'bad_date'
+                       ELSE 'ok' END""",
+        header_columns="max(header_columns)",
+        records="count(line_no)",
+        malformed_records="count_if(malformed)",
     )
+    return records.groupBy("file_id").agg(*figures)
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
@@ -94,8 +99,6 @@ def malformed_records(records: DataFrame) -> DataFrame:
 
 def pitches_of_usable_files(records: DataFrame, audit: DataFrame) -> DataFrame:
     """The well-formed records of the files that passed the audit, as cleaned pitches with their ``file_id``."""
-    skipped = audit.where(F.col("status") != "ok").select("file_id")
-    usable = look_up(records.where(~F.col("malformed")), skipped, ["file_id"], "line_no", how="left_anti")
-    numbers = {name: parse_numeral(F.col(name), data_type) for name, data_type in _WHOLE_NUMBERS.items()}
-    typed = usable.withColumns({**numbers, "game_date": F.col("game_date").try_cast("date")})
-    return clean_pitches(typed, keep=["file_id"])
+    skipped = audit.where("status != 'ok'").select("file_id")
+    usable = look_up(records.where("NOT malformed"), skipped, ["file_id"], spread_by="line_no", how="left_anti")
+    return clean_pitches(usable, keep=["file_id"])

@@ -11,9 +11,11 @@ from pitchlake.schemas import PITCH_KEY, TABLES
 
 AT_BATS_PER_GAME = 1_000
 PITCHES_PER_AT_BAT = 100
-# The highest round game id whose pitch ids still fit a bigint.
+# About the highest game id whose pitch ids still fit a bigint.
 MAX_GAME_ID = 90_000_000_000_000
 
+_IDS_PER_TASK = 2**33
+
 
 def _child_id(parent_id: Column, position: str, capacity: int) -> Column:
     return F.when(F.col(position).between(0, capacity - 1), parent_id * capacity + F.col(position))
@@ -37,6 +39,14 @@ def assign_pitch_keys(pitches: DataFrame) -> DataFrame:
     return assign_keys(delivered).select(*PITCH_KEY, "at_bat_id", "pitch_id", "feed_rows")
 
 
+def share_out_ids(first_free: int, writers: int) -> list[int]:
+    """Starting points for ``fill_ids`` that keep simultaneous writers to one table apart.
+
+    Each gets its own part of the ids that Spark reserves for a task: a billion each for eight writers.
+    """
+    return [first_free + writer * (_IDS_PER_TASK // writers) for writer in range(writers)]
+
+
 def fill_ids(rows: DataFrame, key: str, first_free: int) -> DataFrame:
     """Give rows with a null ``key`` distinct ids from ``first_free`` up, with gaps between tasks.
 

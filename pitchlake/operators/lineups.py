@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlake.functions.expressions import codes, summed
 from pitchlake.functions.ratios import difference
 from pitchlake.operators import batting
-from pitchlake.operators.relational import filter_valid_rows, require_min_sample, summed
+from pitchlake.operators.relational import filter_valid_rows, require_min_sample
 from pitchlake.vocabulary import BATTING_SLOTS
 
 BATTER_IN_GAME = ["game_id", "batter_id"]
 
 
 def _batting_entries(lineups: DataFrame) -> DataFrame:
-    return lineups.where(F.col("batting_order").isin(*BATTING_SLOTS)).withColumnRenamed("player_id", "batter_id")
+    return lineups.where(f"batting_order IN {codes(BATTING_SLOTS)}").withColumnRenamed("player_id", "batter_id")
 
 
 def batting_slots(lineups: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def team_slots(lineups: DataFrame) -> DataFrame:
 
 
 def _slot_totals(at_bats: DataFrame, slots: DataFrame, by: Sequence[str]) -> DataFrame:
-    lines = batting.batting_totals(at_bats, BATTER_IN_GAME, batting.woba_points())
+    lines = batting.batting_totals(at_bats, BATTER_IN_GAME, [batting.woba_points()])
     return lines.join(slots, BATTER_IN_GAME).groupBy(*by).agg(*summed(*batting.TOTALS, "woba_points"))
 
 

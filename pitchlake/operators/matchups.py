@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.outcomes import allowed_hit, is_whiff, pitch_result_is
-from pitchlake.functions.ratios import difference, exact_mean, ratio, share_within
+from pitchlake.functions.expressions import codes, named
+from pitchlake.functions.outcomes import ALLOWED_HIT, IS_WHIFF
+from pitchlake.functions.ratios import difference, exact_mean, ratio, share, share_within
 from pitchlake.operators.relational import filter_valid_rows, order_report, require_min_sample
 from pitchlake.vocabulary import BALLS, CALLED_STRIKE, IN_PLAY, ZONES
 
@@ -22,34 +23,33 @@ _CELLS_PER_FOOT = 2
 def classify_pitches(pitches: DataFrame) -> DataFrame:
     """Add flags for what became of each pitch. A foul, or an unknown result, sets none of them."""
     flags = {
-        "is_swinging_strike": is_whiff(),
-        "is_called_strike": pitch_result_is(CALLED_STRIKE),
-        "is_ball": pitch_result_is(*BALLS),
-        "is_in_play": pitch_result_is(IN_PLAY),
-        "is_hit": allowed_hit(),
-        "is_home_run": F.col("hit_type") == "home_run",
+        "is_swinging_strike": IS_WHIFF,
+        "is_called_strike": f"pitch_result = '{CALLED_STRIKE}'",
+        "is_ball": f"pitch_result IN {codes(BALLS)}",
+        "is_in_play": f"pitch_result = '{IN_PLAY}'",
+        "is_hit": ALLOWED_HIT,
+        "is_home_run": "hit_type = 'home_run'",
     }
-    return pitches.withColumns({name: flag.eqNullSafe(True) for name, flag in flags.items()})
+    return pitches.withColumns({name: F.expr(f"({applies}) IS TRUE") for name, applies in flags.items()})
 
 
 def matchup_totals(pitches: DataFrame, by: Sequence[str] = MATCHUP) -> DataFrame:
     """Outcome counts and mean measurements per group; pitches with a null in ``by`` are left out."""
-    return (
-        classify_pitches(filter_valid_rows(pitches, not_null=by))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("pitches_thrown"),
-            F.count_if("is_swinging_strike").alias("swinging_strikes"),
-            F.count_if("is_called_strike").alias("called_strikes"),
-            F.count_if("is_ball").alias("balls"),
-            F.count_if("is_in_play").alias("balls_in_play"),
-            F.count_if("is_hit").alias("hits_allowed"),
-            F.count_if("is_home_run").alias("home_runs_allowed"),
-            exact_mean("velocity_mph").alias("avg_velocity"),
-            exact_mean("exit_velocity").alias("avg_exit_velo_allowed"),
-            exact_mean("launch_angle").alias("avg_launch_angle"),
-        )
+    counts = named(
+        pitches_thrown="count(*)",
+        swinging_strikes="count_if(is_swinging_strike)",
+        called_strikes="count_if(is_called_strike)",
+        balls="count_if(is_ball)",
+        balls_in_play="count_if(is_in_play)",
+        hits_allowed="count_if(is_hit)",
+        home_runs_allowed="count_if(is_home_run)",
     )
+    means = (
+        exact_mean("velocity_mph").alias("avg_velocity"),
+        exact_mean("exit_velocity").alias("avg_exit_velo_allowed"),
+        exact_mean("launch_angle").alias("avg_launch_angle"),
+    )
+    return classify_pitches(filter_valid_rows(pitches, not_null=by)).groupBy(*by).agg(*counts, *means)
 
 
 def pitch_rates(totals: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def pitch_rates(totals: DataFrame) -> DataFrame:
         {
             "whiff_rate": ratio("swinging_strikes", "pitches_thrown"),
             "called_strike_rate": ratio("called_strikes", "pitches_thrown"),
-            "total_strike_rate": ratio(F.col("swinging_strikes") + F.col("called_strikes"), "pitches_thrown"),
+            "total_strike_rate": ratio("swinging_strikes + called_strikes", "pitches_thrown"),
             "babip_allowed": ratio("hits_allowed", "balls_in_play"),
         }
     )
@@ -92,17 +92,18 @@ def best_pitch_against_batter(pitches: DataFrame, min_pitches: int = MIN_PITCHES
         F.desc("total_strike_rate"), "hits_allowed", F.desc("pitches_thrown"), "pitch_type"
     )
     whole_pair = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    compared = _qualified_rates(pitches, MATCHUP, min_pitches).select(
-        *MATCHUP,
-        "pitches_thrown",
-        "total_strike_rate",
-        "whiff_rate",
-        F.count("*").over(whole_pair).alias("types_compared"),
-        F.lead("pitch_type").over(pair).alias("runner_up"),
-        difference("total_strike_rate", F.lead("total_strike_rate").over(pair)).alias("margin"),
-        F.row_number().over(pair).alias("place"),
+    compared = _qualified_rates(pitches, MATCHUP, min_pitches).withColumns(
+        {
+            "place": F.row_number().over(pair),
+            "types_compared": F.count("*").over(whole_pair),
+            "runner_up": F.lead("pitch_type").over(pair),
+            "runner_up_rate": F.lead("total_strike_rate").over(pair),
+        }
+    )
+    margin = difference("total_strike_rate", "runner_up_rate").alias("margin")
+    return compared.where("place = 1").select(
+        *MATCHUP, "pitches_thrown", "total_strike_rate", "whiff_rate", "types_compared", "runner_up", margin
     )
-    return compared.where(F.col("place") == 1).drop("place")
 
 
 def zone_matchups(
@@ -116,17 +117,13 @@ def zone_matchups(
 
 def batter_zone_grid(pitches: DataFrame, min_pitches: int = MIN_PITCHES) -> DataFrame:
     """One row per batter with their whiff rate in each zone, null where they saw too few pitches."""
-    seen = F.count("*")
     zones = (
-        pitches.where(F.col("zone").isin(*ZONES))
+        pitches.where(f"zone IN {codes(ZONES)}")
         .groupBy("batter_id", "zone")
-        .agg(seen.alias("seen"), F.when(seen >= min_pitches, ratio(F.count_if(is_whiff()), seen)).alias("rate"))
-    )
-    zone, rate = F.col("zone"), F.col("rate")
-    return zones.groupBy("batter_id").agg(
-        F.sum("seen").alias("pitches_seen"),
-        *(F.max(F.when(zone == number, rate)).alias(f"zone_{number}") for number in ZONES),
+        .agg(*named(seen="count(*)"), share(IS_WHIFF).alias("rate"))
     )
+    grid = {f"zone_{zone}": f"max(if(zone = {zone} AND seen >= {min_pitches:d}, rate, NULL))" for zone in ZONES}
+    return zones.groupBy("batter_id").agg(*named(pitches_seen="sum(seen)", **grid))
 
 
 def plate_location_heat_map(pitches: DataFrame, by: Sequence[str] = ("pitch_type",)) -> DataFrame:
@@ -135,22 +132,17 @@ def plate_location_heat_map(pitches: DataFrame, by: Sequence[str] = ("pitch_type
     ``smoothed_whiff_rate`` pools a cell with its eight neighbours. Each cell's totals are handed to the
     nine cells around it and summed again, which takes no self-join.
     """
-    located = pitches.withColumns(
-        {f"cell_{axis}": F.floor(F.col(f"plate_{axis}") * _CELLS_PER_FOOT).cast("int") for axis in "xz"}
-    )
-    steps = F.lit([-1, 0, 1])
-    own = (F.col("step_x") == 0) & (F.col("step_z") == 0)
-    counts = ("pitches_thrown", "swinging_strikes", "called_strikes")
+    located = pitches.selectExpr("*", *(f"int(floor(plate_{axis} * {_CELLS_PER_FOOT})) AS {axis}" for axis in "xz"))
+    own_counts = {
+        name: f"sum(if(cell_x = x AND cell_z = z, {name}, NULL))"
+        for name in ("pitches_thrown", "swinging_strikes", "called_strikes")
+    }
     cells = (
-        matchup_totals(located, [*by, "cell_x", "cell_z"])
-        .withColumn("step_x", F.explode(steps))
-        .withColumn("step_z", F.explode(steps))
-        .withColumns({f"cell_{axis}": F.col(f"cell_{axis}") + F.col(f"step_{axis}") for axis in "xz"})
+        matchup_totals(located, [*by, "x", "z"])
+        .selectExpr("*", "explode(sequence(x - 1, x + 1)) AS cell_x")
+        .selectExpr("*", "explode(sequence(z - 1, z + 1)) AS cell_z")
         .groupBy(*by, "cell_x", "cell_z")
-        .agg(
-            *(F.sum(F.when(own, F.col(name))).alias(name) for name in counts),
-            ratio(F.sum("swinging_strikes"), F.sum("pitches_thrown")).alias("smoothed_whiff_rate"),
-        )
+        .agg(*named(**own_counts), ratio("sum(swinging_strikes)", "sum(pitches_thrown)").alias("smoothed_whiff_rate"))
     )
     return filter_valid_rows(cells, not_null=["pitches_thrown"]).select(
         *by,

@@ -5,28 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchlake.functions.outcomes import is_whiff, pitch_result_is
-from pitchlake.functions.ratios import difference, exact_mean, exact_sum, ratio, share_within, whole_quotient
+from pitchlake.functions.expressions import codes, named, summed
+from pitchlake.functions.outcomes import IS_WHIFF
+from pitchlake.functions.ratios import difference, exact_mean, exact_sum, ratio, share, share_within
 from pitchlake.operators.batting import SLASH_LINE, batting_rates, batting_totals
 from pitchlake.operators.matchups import MIN_PITCHES, matchup_totals, pitch_rates
 from pitchlake.operators.plate_appearances import latest_at_bats
-from pitchlake.operators.relational import (
-    filter_valid_rows,
-    latest_per_key,
-    order_report,
-    require_min_sample,
-    summed,
-)
+from pitchlake.operators.relational import filter_valid_rows, latest_per_key, order_report, require_min_sample
 from pitchlake.operators.skew import look_up
 from pitchlake.schemas import AT_BAT_KEY, PITCH_KEY
 from pitchlake.session import materialize
 from pitchlake.vocabulary import BALLS, BATTING_SLOTS, FASTBALLS, STRIKES
 
 
-def _whiff_rate() -> Column:
-    return ratio(F.count_if(is_whiff()), F.count("*")).alias("whiff_rate")
-
-
 def _in_plate_appearance() -> WindowSpec:
     return Window.partitionBy(*AT_BAT_KEY).orderBy("pitch_number")
 
@@ -57,12 +48,8 @@ def speed_percentiles(pitches: DataFrame, percents: Sequence[int] = (10, 50, 90,
     ranked = histogram.withColumns(
         {"measured": F.sum("count").over(group), "at_or_below": F.sum("count").over(group.orderBy("speed"))}
     )
-
-    def percentile(percent: int) -> Column:
-        reached = F.col("at_or_below") * 100 >= F.col("measured") * percent
-        return F.min(F.when(reached, F.col("speed"))).cast("double").alias(f"p{percent}")
-
-    return ranked.groupBy("pitch_type", "measure", "measured").agg(*map(percentile, percents))
+    percentiles = {f"p{p}": f"double(min(if(at_or_below * 100 >= measured * {p:d}, speed, NULL)))" for p in percents}
+    return ranked.groupBy("pitch_type", "measure", "measured").agg(*named(**percentiles))
 
 
 def pitcher_arsenal(pitches: DataFrame, min_pitches: int = MIN_PITCHES) -> DataFrame:
@@ -71,23 +58,19 @@ def pitcher_arsenal(pitches: DataFrame, min_pitches: int = MIN_PITCHES) -> DataF
     ``velocity_standing`` is the share of pitchers who throw that type no faster. It is read off a
     histogram of the rounded speeds, since a window per type would put most pitchers in one task.
     """
+    usage = share_within("pitches_thrown", ["pitcher_id"]).alias("usage_share")
     types = pitch_rates(matchup_totals(pitches, ["pitcher_id", "pitch_type"])).select(
-        "pitcher_id",
-        "pitch_type",
-        "pitches_thrown",
-        share_within("pitches_thrown", ["pitcher_id"]).alias("usage_share"),
-        "whiff_rate",
-        "avg_velocity",
+        "pitcher_id", "pitch_type", "pitches_thrown", usage, "whiff_rate", "avg_velocity"
     )
     arsenal = materialize(require_min_sample(types, "pitches_thrown", min_pitches))
-    speed = ["pitch_type", "avg_velocity"]
-    same_type = Window.partitionBy("pitch_type")
-    no_faster = F.sum("count").over(same_type.orderBy("avg_velocity"))
+    speed, same_type = ["pitch_type", "avg_velocity"], Window.partitionBy("pitch_type")
     standings = (
         filter_valid_rows(arsenal, not_null=speed)
         .groupBy(*speed)
         .count()
-        .select(*speed, ratio(no_faster, F.sum("count").over(same_type)).alias("velocity_standing"))
+        .withColumn("no_faster", F.sum("count").over(same_type.orderBy("avg_velocity")))
+        .withColumn("measured", F.sum("count").over(same_type))
+        .select(*speed, ratio("no_faster", "measured").alias("velocity_standing"))
     )
     return look_up(arsenal, standings, speed, spread_by="pitcher_id").select(*types.columns, "velocity_standing")
 
@@ -97,14 +80,14 @@ def count_splits(pitches: DataFrame) -> DataFrame:
     earlier = _in_plate_appearance().rowsBetween(Window.unboundedPreceding, -1)
 
     def tally(results: Sequence[str], most: int) -> Column:
-        return F.least(F.count_if(pitch_result_is(*results)).over(earlier), F.lit(most)).cast("int")
+        return F.least(F.expr(f"count_if(pitch_result IN {codes(results)})").over(earlier), F.lit(most)).cast("int")
 
     totals = (
         latest_pitches(pitches, ["pitch_type", "pitch_result"])
         .withColumns({"balls": tally(BALLS, most=3), "strikes": tally(STRIKES, most=2)})
         .transform(filter_valid_rows, not_null=["pitch_type"])
         .groupBy("balls", "strikes", "pitch_type")
-        .agg(F.count("*").alias("pitches_thrown"), _whiff_rate())
+        .agg(*named(pitches_thrown="count(*)"), share(IS_WHIFF).alias("whiff_rate"))
     )
     usage = share_within("pitches_thrown", ["balls", "strikes"]).alias("usage_share")
     return totals.select("balls", "strikes", "pitch_type", "pitches_thrown", usage, "whiff_rate")
@@ -112,19 +95,17 @@ def count_splits(pitches: DataFrame) -> DataFrame:
 
 def pitch_sequence_pairs(pitches: DataFrame) -> DataFrame:
     """Which pitch type directly follows which, with the second pitch's whiff rate and change of speed."""
-    sequence = _in_plate_appearance()
-    follows_directly = F.lag("pitch_number").over(sequence) + 1 == F.col("pitch_number")
     totals = (
         latest_pitches(pitches, ["pitch_type", "pitch_result", "velocity_mph"])
-        .withColumns(
-            {
-                "previous_type": F.when(follows_directly, F.lag("pitch_type").over(sequence)),
-                "change": F.col("velocity_mph") - F.lag("velocity_mph").over(sequence),
-            }
+        .transform(filter_valid_rows, not_null=["pitch_type"])
+        .withColumn("earlier", F.lag(F.struct("pitch_number", "pitch_type", "velocity_mph")).over(_in_plate_appearance()))
+        .where("earlier.pitch_number + 1 = pitch_number")
+        .groupBy(*named(previous_type="earlier.pitch_type"), "pitch_type")
+        .agg(
+            *named(pairs="count(*)"),
+            share(IS_WHIFF).alias("whiff_rate"),
+            exact_mean("velocity_mph - earlier.velocity_mph").alias("avg_velocity_change"),
         )
-        .transform(filter_valid_rows, not_null=["previous_type", "pitch_type"])
-        .groupBy("previous_type", "pitch_type")
-        .agg(F.count("*").alias("pairs"), _whiff_rate(), exact_mean("change").alias("avg_velocity_change"))
     )
     follow_share = share_within("pairs", ["previous_type"]).alias("follow_share")
     return totals.select("previous_type", "pitch_type", "pairs", follow_share, "whiff_rate", "avg_velocity_change")
@@ -137,20 +118,19 @@ def pitcher_velocity_trends(pitches: DataFrame, baseline_days: int = 15) -> Data
     """
     outings = materialize(
         filter_valid_rows(pitches, not_null=["velocity_mph", "game_date"])
-        .where(F.col("pitch_type").isin(*FASTBALLS))
+        .where(f"pitch_type IN {codes(FASTBALLS)}")
         .groupBy("pitcher_id", "game_id", "game_date")
-        .agg(F.count("*").alias("fastballs"), exact_sum("velocity_mph").alias("velocity_sum"))
+        .agg(*named(fastballs="count(*)"), exact_sum("velocity_mph").alias("velocity_sum"))
     )
     day = ["pitcher_id", "game_date"]
     before = Window.partitionBy("pitcher_id").orderBy(F.unix_date("game_date")).rangeBetween(-baseline_days, -1)
-    thrown_before = F.coalesce(F.sum("fastballs").over(before), F.lit(0))
     baselines = (
         outings.groupBy(*day)
         .agg(*summed("fastballs", "velocity_sum"))
         .select(
             *day,
-            thrown_before.alias("baseline_fastballs"),
-            ratio(F.sum("velocity_sum").over(before), thrown_before, places=1).alias("baseline_velocity"),
+            F.coalesce(F.sum("fastballs").over(before), F.lit(0)).alias("baseline_fastballs"),
+            F.sum("velocity_sum").over(before).alias("baseline_sum"),
         )
     )
     trends = look_up(outings, baselines, day, spread_by="game_id").select(
@@ -160,24 +140,22 @@ def pitcher_velocity_trends(pitches: DataFrame, baseline_days: int = 15) -> Data
         "fastballs",
         ratio("velocity_sum", "fastballs", places=1).alias("avg_velocity"),
         "baseline_fastballs",
-        "baseline_velocity",
+        ratio("baseline_sum", "baseline_fastballs", places=1).alias("baseline_velocity"),
     )
     return trends.withColumn("velocity_change", difference("avg_velocity", "baseline_velocity", places=1))
 
 
 def times_through_order(at_bats: DataFrame) -> DataFrame:
     """What each pitcher allows to the first nine batters of a game, the second nine, and all later ones."""
-    lineup_size, last_turn = len(BATTING_SLOTS), 3
-    faced_before = F.row_number().over(Window.partitionBy("game_id", "pitcher_id").orderBy("at_bat_number")) - 1
-    turn = F.least(whole_quotient("faced_before", lineup_size) + 1, F.lit(last_turn))
+    lineup, last_turn = len(BATTING_SLOTS), 3
+    outing = Window.partitionBy("game_id", "pitcher_id").orderBy("at_bat_number")
     faced = (
         latest_at_bats(at_bats, ["pitcher_id", "result", "is_hit"])
-        .withColumn("faced_before", faced_before)
-        .withColumn("time_through", turn.cast("int"))
+        .withColumn("faced_before", F.row_number().over(outing) - 1)
+        .selectExpr("*", f"int(least(faced_before DIV {lineup} + 1, {last_turn})) AS time_through")
     )
     # A game opens each turn once, so counting openings counts distinct games.
-    opens_turn = F.col("faced_before") == (F.col("time_through") - 1) * lineup_size
-    totals = batting_totals(faced, ["pitcher_id", "time_through"], F.count_if(opens_turn).alias("games"))
-    return batting_rates(totals).select(
+    games = named(games=f"count_if(faced_before = (time_through - 1) * {lineup})")
+    return batting_rates(batting_totals(faced, ["pitcher_id", "time_through"], games)).select(
         "pitcher_id", "time_through", "games", "plate_appearances", "hits", "home_runs", *SLASH_LINE, "strikeout_rate"
     )

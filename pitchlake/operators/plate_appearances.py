@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.outcomes import result_is, translate
+from pitchlake.functions.expressions import codes, translate
 from pitchlake.operators.cleaning import clean_pitches
 from pitchlake.operators.relational import filter_valid_rows, latest_per_key
 from pitchlake.schemas import AT_BAT_KEY, AT_BATS, PITCHES
@@ -18,23 +18,20 @@ _AFTER_EVERY_PITCH = 2**31
 _RESULTS_WITHOUT_RBI = ("gdp", OTHER_RESULT)
 
 
-def last_value(name: str, order: Sequence[Column]) -> Column:
+def last_value(name: str, order: Sequence[str]) -> Column:
     """Aggregate: the column's last non-null value by ``order``; the greater value wins a tie."""
-    return F.max(F.when(F.isnotnull(name), F.struct(*order, name)))[name].alias(name)
+    return F.expr(f"max(if({name} IS NULL, NULL, struct({', '.join(order)}, {name}))).{name} AS {name}")
 
 
-def last_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str]
-) -> DataFrame:
+def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per non-null key, with the last non-null value of each column taken separately."""
-    keyed = filter_valid_rows(rows, not_null=keys)
-    return keyed.groupBy(*keys).agg(*(last_value(name, order) for name in columns))
+    return filter_valid_rows(rows, not_null=keys).groupBy(*keys).agg(*(last_value(name, order) for name in columns))
 
 
-def pitch_order(pitches: DataFrame) -> list[Column]:
+def pitch_order(pitches: DataFrame) -> list[str]:
     """The order of a plate appearance's pitches: by number, unnumbered last, then by revision if known."""
-    by_number = F.coalesce("pitch_number", F.lit(_AFTER_EVERY_PITCH))
-    return [by_number, F.col("revision")] if "revision" in pitches.columns else [by_number]
+    by_number = f"coalesce(pitch_number, {_AFTER_EVERY_PITCH})"
+    return [by_number, "revision"] if "revision" in pitches.columns else [by_number]
 
 
 def roll_up_pitches(pitches: DataFrame, keys: Sequence[str] = AT_BAT_KEY) -> DataFrame:
@@ -47,8 +44,8 @@ def classify_result(at_bats: DataFrame) -> DataFrame:
     """Add ``result`` and ``is_hit`` from the raw event in ``hit_type``, if there is such a column."""
     if "hit_type" not in at_bats.columns:
         return at_bats
-    classified = at_bats.withColumn("result", translate(F.col("hit_type"), EVENT_RESULTS, OTHER_RESULT))
-    return classified.withColumn("is_hit", result_is(*HITS))
+    classified = at_bats.withColumn("result", translate("hit_type", EVENT_RESULTS, OTHER_RESULT))
+    return classified.withColumn("is_hit", F.expr(f"result IN {codes(HITS)}"))
 
 
 def derive_at_bats(pitches: DataFrame, keys: Sequence[str] = AT_BAT_KEY) -> DataFrame:
@@ -58,8 +55,8 @@ def derive_at_bats(pitches: DataFrame, keys: Sequence[str] = AT_BAT_KEY) -> Data
     ``derive_runs_scored`` works them out from the scores.
     """
     at_bats = classify_result(roll_up_pitches(pitches, keys))
-    widened = {name: F.col(name).cast("bigint") for name, data_type in at_bats.dtypes if data_type == "int"}
-    return at_bats.withColumns({**widened, "runs_scored": F.lit(0).cast("bigint"), "is_rbi": F.lit(False)})
+    typed = (f"CAST({name} AS {AT_BATS.columns[name]}) AS {name}" for name in at_bats.columns)
+    return at_bats.selectExpr(*typed, "0L AS runs_scored", "false AS is_rbi")
 
 
 def at_bats_from_feed(raw: DataFrame) -> DataFrame:
@@ -76,8 +73,8 @@ def derive_runs_scored(at_bats: DataFrame) -> DataFrame:
     in_game = Window.partitionBy("game_id").orderBy("at_bat_number")
     away, home = (F.lead(score).over(in_game) - F.col(score) for score in ("away_score", "home_score"))
     runs = F.when(F.col("half_inning") == "top", away).when(F.col("half_inning") == "bot", home)
-    batted_in = (F.col("runs_scored") > 0) & ~result_is(*_RESULTS_WITHOUT_RBI)
-    return at_bats.withColumn("runs_scored", runs).withColumn("is_rbi", batted_in.eqNullSafe(True))
+    batted_in = F.expr(f"(runs_scored > 0 AND result NOT IN {codes(_RESULTS_WITHOUT_RBI)}) IS TRUE")
+    return at_bats.withColumn("runs_scored", runs).withColumn("is_rbi", batted_in)
 
 
 def latest_at_bats(at_bats: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,10 +4,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchlake.functions.expressions import named, packed
 from pitchlake.schemas import Table, ddl
 
 
@@ -36,18 +37,13 @@ def union_chunks(spark: SparkSession, frames: Sequence[DataFrame]) -> DataFrame:
 
 def stack_tables(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """Stack frames behind a first column that says which one each row came from."""
-    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    return stack(rows.selectExpr(f"'{name}' AS {label}", "*") for name, rows in frames.items())
 
 
 def conform_to_schema(rows: DataFrame, table: Table) -> DataFrame:
     """Give rows the table's columns, order and types. Absent columns take their default; nulls stay null."""
-    present = dict(rows.dtypes)
-    changed = {
-        name: (F.col(name) if name in present else F.lit(table.defaults.get(name))).cast(data_type)
-        for name, data_type in table.columns.items()
-        if present.get(name) != data_type
-    }
-    return rows.withColumns(changed).select(*table.columns)
+    sources = {**dict.fromkeys(table.columns, "NULL"), **table.defaults, **{name: name for name in rows.columns}}
+    return rows.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in table.columns.items()))
 
 
 def filter_valid_rows(
@@ -57,14 +53,9 @@ def filter_valid_rows(
 
     Unlike ``dropna``, these conditions are pushed down to the Parquet scan.
     """
-    conditions = [F.col(name).isNotNull() for name in not_null]
-    conditions += [F.col(name).between(*bounds) for name, bounds in (ranges or {}).items()]
-    return reduce(lambda kept, condition: kept.where(condition), conditions, rows)
-
-
-def summed(*names: str) -> list[Column]:
-    """Aggregates that add finer totals up to coarser ones under the same names."""
-    return [F.sum(name).alias(name) for name in names]
+    for name, bounds in (ranges or {}).items():
+        rows = rows.where(F.col(name).between(*bounds))
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in not_null)) if not_null else rows
 
 
 def require_min_sample(totals: DataFrame, column: str, minimum: int) -> DataFrame:
@@ -74,8 +65,7 @@ def require_min_sample(totals: DataFrame, column: str, minimum: int) -> DataFram
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str, columns: Sequence[str]) -> DataFrame:
     """The keys and ``columns`` of each key's highest ``version``; copies are merged before the shuffle."""
-    latest = F.max_by(F.struct(*columns), version).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+    return rows.groupBy(*keys).agg(F.max_by(packed(columns), version).alias("_latest")).selectExpr(*keys, "_latest.*")
 
 
 def order_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,4 +82,4 @@ def top_k(report: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
 
 def count_loaded(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its ``row_count``."""
-    return stack_tables({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
+    return stack_tables({name: rows.agg(*named(row_count="count(*)")) for name, rows in tables.items()})

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.ratios import from_thousandths, ratio, scaled_ratio, share_within
-from pitchlake.functions.states import END_STATE, has_state, state_columns, state_number
+from pitchlake.functions.expressions import named
+from pitchlake.functions.ratios import from_thousandths, ratio, scaled_ratio, share, share_within
+from pitchlake.functions.states import END_STATE, HAS_STATE, STATE_NUMBER, state_columns
 from pitchlake.operators.lineups import BATTER_IN_GAME, batting_slots
 from pitchlake.operators.plate_appearances import latest_at_bats
 from pitchlake.operators.relational import filter_valid_rows, order_report
@@ -17,34 +18,28 @@ HALF_INNING = ("game_id", "inning", "half_inning")
 
 def encode_base_out_state(at_bats: DataFrame) -> DataFrame:
     """The rows with zero to two outs, with their ``state`` number, ``base_state`` and ``outs``."""
-    numbered = at_bats.where(has_state()).withColumn("state", state_number())
-    return numbered.select("*", *state_columns(F.col("state")))
+    return at_bats.where(HAS_STATE).selectExpr("*", f"{STATE_NUMBER} AS state").select("*", *state_columns())
 
 
 def _runs_by_state(rows: DataFrame, runs: str) -> DataFrame:
-    totals = (
-        filter_valid_rows(rows, not_null=["state"])
-        .groupBy("state")
-        .agg(
-            F.count("*").alias("situations"),
-            F.sum(runs).alias("total_runs"),
-            ratio(F.sum(runs), F.count(runs)).alias("avg_runs_expected"),
-            F.max(runs).alias("max_runs_scored"),
-            ratio(F.count_if(F.col(runs) > 0), F.count("*")).alias("pct_scored"),
-        )
+    totals = rows.groupBy("state").agg(
+        *named(situations="count(*)", total_runs=f"sum({runs})"),
+        ratio(f"sum({runs})", f"count({runs})").alias("avg_runs_expected"),
+        F.max(runs).alias("max_runs_scored"),
+        share(f"{runs} > 0").alias("pct_scored"),
     )
-    return totals.select(*state_columns(F.col("state")), "*").drop("state")
+    return totals.select(*state_columns(), "*").drop("state")
 
 
 def base_out_totals(at_bats: DataFrame) -> DataFrame:
     """Per state, the runs scored on the plate appearance itself. Unknown runs stay out of the mean."""
-    return _runs_by_state(encode_base_out_state(at_bats), "runs_scored").select(
+    return _runs_by_state(encode_base_out_state(at_bats), "runs_scored").selectExpr(
         "base_state",
         "outs",
         "situations",
         "avg_runs_expected",
         "pct_scored",
-        F.col("max_runs_scored").cast("double"),
+        "double(max_runs_scored) AS max_runs_scored",
         "total_runs",
     )
 
@@ -66,40 +61,47 @@ def plays_of_full_innings(at_bats: DataFrame, columns: Sequence[str] = ()) -> Da
     A game's last half-inning is left out, because it may have stopped early. Each play has its ``state``,
     the ``next_state``, its own ``runs``, and the ``rest``: the runs from it to the half-inning's end.
     """
-    described = at_bats.withColumns({"state": state_number(), "runs": F.coalesce("runs_scored", F.lit(0))})
-    half = F.struct("inning", "half_inning")
+    described = at_bats.selectExpr("*", f"{STATE_NUMBER} AS state", "coalesce(runs_scored, 0) AS runs")
+    # Spark sums a frame that grows in linear time but one that shrinks in quadratic, so the order is backwards.
     backwards = Window.partitionBy(*HALF_INNING).orderBy(F.desc("at_bat_number"))
+    from_end = backwards.rowsBetween(Window.unboundedPreceding, 0)
     return (
         latest_at_bats(described, ["inning", "half_inning", "state", "runs", *columns])
         .transform(filter_valid_rows, not_null=["inning", "half_inning"])
-        .withColumn("_last_half", F.max_by(half, "at_bat_number").over(Window.partitionBy("game_id")))
-        .where(half != F.col("_last_half"))
-        .drop("_last_half")
+        .withColumn("_game_end", F.max("at_bat_number").over(Window.partitionBy("game_id")))
         .withColumns(
             {
+                "_inning_end": F.first("at_bat_number").over(from_end),
                 "next_state": F.lag("state", default=END_STATE).over(backwards),
-                "rest": F.sum("runs").over(backwards.rowsBetween(Window.unboundedPreceding, 0)),
+                "rest": F.sum("runs").over(from_end),
             }
         )
+        .where("_inning_end < _game_end")
+        .drop("_inning_end", "_game_end")
     )
 
 
+def plays_with_state(at_bats: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The plays of full half-innings that start from one of the 24 states."""
+    return filter_valid_rows(plays_of_full_innings(at_bats, columns), not_null=["state"])
+
+
 def transitions(at_bats: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The plays of full half-innings whose states before and after are both known."""
-    return filter_valid_rows(plays_of_full_innings(at_bats, columns), not_null=["state", "next_state"])
+    return filter_valid_rows(plays_with_state(at_bats, columns), not_null=["next_state"])
 
 
 def run_expectancy_to_inning_end(at_bats: DataFrame) -> DataFrame:
     """The run expectancy matrix: the runs that follow each state until the half-inning ends."""
-    return _runs_by_state(plays_of_full_innings(at_bats), "rest")
+    return _runs_by_state(plays_with_state(at_bats), "rest")
 
 
 def base_out_transitions(at_bats: DataFrame) -> DataFrame:
     """How often a plate appearance leads from one state to another, and the runs that score on the way."""
-    moves = transitions(at_bats).groupBy("state", "next_state")
-    return moves.agg(F.count("*").alias("transitions"), F.sum("runs").alias("runs")).select(
-        *state_columns(F.col("state")),
-        *state_columns(F.col("next_state"), prefix="next_"),
+    moves = transitions(at_bats).groupBy("state", "next_state").agg(*named(transitions="count(*)", runs="sum(runs)"))
+    return moves.select(
+        *state_columns(),
+        *state_columns("next_state", prefix="next_"),
         "transitions",
         share_within("transitions", ["state"]).alias("probability"),
         ratio("runs", "transitions").alias("avg_runs"),
@@ -107,45 +109,38 @@ def base_out_transitions(at_bats: DataFrame) -> DataFrame:
 
 
 def run_contribution(plays: DataFrame, by: str) -> DataFrame:
-    """The runs that the plays of each ``by`` group added: runs scored plus the change in run expectancy.
+    """The runs that each ``by`` group of ``plays_with_state`` added: runs scored plus the change in expectancy.
 
     Plays that look alike are counted first. The matrix and the values both come from those counts, so
     the games are put in order only once. Expectancies are whole thousandths, which keeps the sums exact.
     """
-    moves = materialize(
-        filter_valid_rows(plays, not_null=["state"])
-        .groupBy(by, "state", "next_state", "runs")
-        .agg(F.count("*").alias("plays"), F.sum("rest").alias("rest"))
-    )
+    moves = materialize(plays.groupBy(by, "state", "next_state", "runs").agg(*named(plays="count(*)", rest="sum(rest)")))
     # One row per state.
-    matrix = F.broadcast(moves.groupBy("state").agg(scaled_ratio(F.sum("rest"), F.sum("plays")).alias("before")))
-    after = F.when(F.col("next_state") == END_STATE, 0).otherwise(F.col("after"))
+    matrix = F.broadcast(moves.groupBy("state").agg(scaled_ratio("sum(rest)", "sum(plays)").alias("at_stake")))
     valued = (
-        moves.join(matrix, "state")
-        .join(matrix.toDF("next_state", "after"), "next_state", "left")
-        .withColumn("value", F.col("runs") * 1000 + after - F.col("before"))
-        .transform(filter_valid_rows, not_null=["value"])
+        moves.join(matrix, "state", "left")
+        .join(matrix.toDF("next_state", "left_over"), "next_state", "left")
+        .selectExpr("*", f"runs * 1000 + if(next_state = {END_STATE}, 0, left_over) - at_stake AS added")
+        .transform(filter_valid_rows, not_null=["added"])
     )
-    weight, value = F.col("plays"), F.col("value")
-    count, added = F.sum(weight), F.sum(value * weight)
     return valued.groupBy(by).agg(
-        count.alias("plate_appearances"),
-        from_thousandths(added).alias("runs_added"),
-        ratio(added, count * 1000).alias("runs_added_per_pa"),
-        ratio(F.sum(F.col("before") * weight), count * 1000).alias("avg_runs_at_stake"),
-        ratio(F.sum((value > 0).cast("int") * weight), count).alias("pct_positive"),
+        F.sum("plays").alias("plate_appearances"),
+        from_thousandths("sum(added * plays)").alias("runs_added"),
+        ratio("sum(added * plays)", "sum(plays) * 1000").alias("runs_added_per_pa"),
+        ratio("sum(at_stake * plays)", "sum(plays) * 1000").alias("avg_runs_at_stake"),
+        ratio("sum(if(added > 0, plays, 0))", "sum(plays)").alias("pct_positive"),
     )
 
 
 def run_contribution_by_batter(at_bats: DataFrame) -> DataFrame:
     """The runs that each batter added over expectation."""
-    added = run_contribution(plays_of_full_innings(at_bats, ["batter_id"]), "batter_id")
+    added = run_contribution(plays_with_state(at_bats, ["batter_id"]), "batter_id")
     return added.select("batter_id", "plate_appearances", "runs_added", "runs_added_per_pa")
 
 
 def run_contribution_by_slot(at_bats: DataFrame, lineups: DataFrame) -> DataFrame:
     """The runs that each batting-order slot added. Plays without a slot still shape the matrix."""
-    plays = plays_of_full_innings(at_bats, ["batter_id"]).join(batting_slots(lineups), BATTER_IN_GAME, "left")
+    plays = plays_with_state(at_bats, ["batter_id"]).join(batting_slots(lineups), BATTER_IN_GAME, "left")
     return filter_valid_rows(run_contribution(plays, "batting_order"), not_null=["batting_order"]).select(
         "batting_order", "plate_appearances", "runs_added", "runs_added_per_pa", "avg_runs_at_stake"
     )
@@ -153,10 +148,6 @@ def run_contribution_by_slot(at_bats: DataFrame, lineups: DataFrame) -> DataFram
 
 def run_value_by_result(at_bats: DataFrame) -> DataFrame:
     """The price in runs of each kind of result."""
-    return run_contribution(plays_of_full_innings(at_bats, ["result"]), "result").select(
-        "result",
-        "plate_appearances",
-        "runs_added",
-        F.col("runs_added_per_pa").alias("avg_run_value"),
-        "pct_positive",
+    return run_contribution(plays_with_state(at_bats, ["result"]), "result").selectExpr(
+        "result", "plate_appearances", "runs_added", "runs_added_per_pa AS avg_run_value", "pct_positive"
     )

@@ -3,14 +3,19 @@
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.operators.relational import stack
 from pitchlake.operators.sequences import number_rows
+from pitchlake.operators.skew import look_up
 from pitchlake.schemas import TABLES, Table
 
 
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "game_id")
+
+
 def draw_games(games: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """Exactly ``fraction`` of each season's games, rounded up, drawn without replacement.
 
@@ -18,7 +23,7 @@ def draw_games(games: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataF
     """
     # One row per season.
     quotas = games.groupBy("season_year").agg(F.ceil(F.count("*") * F.lit(Decimal(str(fraction)))).alias("_quota"))
-    lots = games.withColumn("_lot", F.xxhash64(F.lit(seed), "game_id"))
+    lots = games.withColumn("_lot", _lot(seed))
     return (
         number_rows(lots, ["season_year"], ["_lot", "game_id"], "_place")
         .join(F.broadcast(quotas), "season_year")
@@ -27,6 +32,18 @@ def draw_games(games: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataF
     )
 
 
+def rows_of_drawn_games(details: Mapping[str, DataFrame], drawn: DataFrame, seed: int = 0) -> dict[str, DataFrame]:
+    """The rows of each table in ``details`` that belong to the games which ``draw_games`` drew with ``seed``.
+
+    Drawn games have low lots, so most other rows are ruled out at the scan and never reach the join.
+    """
+    may_be_drawn = _lot(seed) <= drawn.agg(F.max(_lot(seed))).first()[0]
+    return {
+        name: look_up(rows.where(may_be_drawn), drawn.select("game_id"), ["game_id"], TABLES[name].key, "left_semi")
+        for name, rows in details.items()
+    }
+
+
 def linked_rows(rows: DataFrame, table: Table, children: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of ``table`` that any row of the ``children``, keyed by table name, links to."""
     wanted = []

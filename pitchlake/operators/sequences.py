@@ -1,22 +1,22 @@
 """Ordered computations over groups of any size.
 
 A window partitioned by a key sends all of that key's rows to one task. Here a hot key is numbered in
-sorted ranges instead, and what follows works on blocks of consecutive positions. Where no key is
-hot, the rows are already partitioned by key when they get there, and the blocks cost no shuffle.
+sorted ranges instead, and what follows works on blocks of consecutive positions. The rows of an
+ordinary key are already together when they get there, so for them the blocks cost no shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.ratios import ColumnOrName, whole_quotient
+from pitchlake.functions.expressions import named
 from pitchlake.operators.skew import HotKeys, find_hot_keys, hot_key_rows
 from pitchlake.session import materialize
 
 
 def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amount: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``amount`` over each group's rows so far. No keys make the table one group.
 
@@ -42,20 +42,26 @@ def running_total(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, hot: HotKeys | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    hot: HotKeys | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda numbered: numbered,
 ) -> DataFrame:
     """Number each group's rows from 1 by ``order``, which must leave no ties.
 
-    Pass ``hot`` when it is cheaper to measure on the table that ``rows`` came from.
+    ``then`` is further work within the groups. It is applied to ordinary and hot keys separately, so
+    that the ordinary ones stay where they are. Pass ``hot`` when it is cheaper to measure on the table
+    that ``rows`` came from.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
-    if not hot:
-        return rows.withColumn(name, position)
-    if not hot.complete:
-        return running_total(rows, keys, order, F.lit(1), name)
-    ordinary = rows.where(~hot.matches()).withColumn(name, position)
-    return ordinary.unionByName(running_total(rows.where(hot.matches()), keys, order, F.lit(1), name))
+    return hot.divide(
+        rows,
+        ordinary=lambda part: then(part.withColumn(name, position)),
+        large=lambda part: then(running_total(part, keys, order, F.lit(1), name)),
+    )
 
 
 def trailing_sums(
@@ -66,13 +72,12 @@ def trailing_sums(
     The last rows of a block are lent to the next one, so that every frame lies within one block.
     """
     block_rows = max(hot_key_rows(numbered.sparkSession), length)
-    own_block = whole_quotient(position, block_rows)
-    last_block = whole_quotient(F.col(position) + (length - 1), block_rows)
+    own_block, last_block = f"{position} DIV {block_rows}", f"({position} + {length - 1}) DIV {block_rows}"
     frame = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(1 - length, 0)
     return (
-        numbered.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+        numbered.selectExpr("*", f"explode(sequence({own_block}, {last_block})) AS _block")
         .withColumns({name: F.sum(measure).over(frame) for name, measure in sums.items()})
-        .where(F.col("_block") == own_block)
+        .where(f"_block = {own_block}")
         .drop("_block")
     )
 
@@ -85,29 +90,22 @@ def consecutive_runs(numbered: DataFrame, keys: Sequence[str], position: str, sp
     at most, meet again to be joined up.
     """
     block_rows = hot_key_rows(numbered.sparkSession)
-    columns = [position, *spans]
+    bounds = [(bound, column) for column in (position, *spans) for bound in ("min", "max")]
     in_block = Window.partitionBy(*keys, "_block").orderBy(position)
     pieces = (
-        numbered.withColumn("_block", whole_quotient(position, block_rows))
+        numbered.selectExpr("*", f"{position} DIV {block_rows} AS _block")
         .withColumn("_skipped", F.col(position) - F.row_number().over(in_block))
         .groupBy(*keys, "_block", "_skipped")
-        .agg(
-            F.count("*").alias("length"),
-            *(F.min(column).alias(f"min_{column}") for column in columns),
-            *(F.max(column).alias(f"max_{column}") for column in columns),
-        )
+        .agg(*named(length="count(*)", **{f"{bound}_{column}": f"{bound}({column})" for bound, column in bounds}))
     )
-    first, last = F.col(f"min_{position}"), F.col(f"max_{position}")
-    inside_block = (first % block_rows != 0) & ((last + 1) % block_rows != 0)
+    first, last = f"min_{position}", f"max_{position}"
+    at_edge = f"{first} % {block_rows} = 0 OR ({last} + 1) % {block_rows} = 0"
     so_far = Window.partitionBy(*keys, "_alone").orderBy(first).rowsBetween(Window.unboundedPreceding, 0)
+    joined_bounds = {f"{bound}_{column}": f"{bound}({bound}_{column})" for bound, column in bounds}
     return (
-        pieces.withColumn("_alone", F.when(inside_block, first))
-        .withColumn("_skipped", last - F.sum("length").over(so_far))
+        pieces.selectExpr("*", f"if({at_edge}, NULL, {first}) AS _alone")
+        .withColumn("_skipped", F.col(last) - F.sum("length").over(so_far))
         .groupBy(*keys, "_alone", "_skipped")
-        .agg(
-            F.sum("length").alias("length"),
-            *(F.min(f"min_{column}").alias(f"min_{column}") for column in columns),
-            *(F.max(f"max_{column}").alias(f"max_{column}") for column in columns),
-        )
+        .agg(*named(length="sum(length)", **joined_bounds))
         .drop("_alone", "_skipped")
     )

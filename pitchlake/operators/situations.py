@@ -1,53 +1,35 @@
 """Hitting under pressure: situational splits and the clutch leaderboard."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.outcomes import is_free_pass
+from pitchlake.functions.expressions import named
+from pitchlake.functions.outcomes import IS_FREE_PASS
 from pitchlake.functions.ratios import difference, ratio
-from pitchlake.functions.states import bases_loaded, in_scoring_position, is_late_and_close
+from pitchlake.functions.states import SITUATIONS
 from pitchlake.operators.relational import order_report, require_min_sample, top_k
 from pitchlake.operators.sequences import running_total
 from pitchlake.operators.skew import look_up
 from pitchlake.session import materialize
 
-SITUATIONS = ("risp", "late_close", "two_out", "bases_loaded")
-
 
 def flag_situations(at_bats: DataFrame) -> DataFrame:
     """Add one flag per situation. Situations overlap, and one that nulls leave unknown is false."""
-    conditions = {
-        "risp": in_scoring_position(),
-        "late_close": is_late_and_close(),
-        "two_out": F.col("outs_before") == 2,
-        "bases_loaded": bases_loaded(),
-    }
-    return at_bats.withColumns({name: condition.eqNullSafe(True) for name, condition in conditions.items()})
+    return at_bats.withColumns({name: F.expr(f"{applies} IS TRUE") for name, applies in SITUATIONS.items()})
 
 
 def situational_totals(at_bats: DataFrame) -> DataFrame:
     """Each batter's counts overall and per situation, in one pass. An empty split has null hits."""
-    hit = F.col("is_hit").cast("int")
-    splits = []
+    counts = {"total_pa": "count(*)", "total_hits": "count_if(is_hit)", "total_walks": f"count_if({IS_FREE_PASS})"}
     for name in SITUATIONS:
-        splits += [F.count_if(name).alias(f"{name}_pa"), F.sum(F.when(F.col(name), hit)).alias(f"{name}_hits")]
-    return (
-        flag_situations(at_bats)
-        .groupBy("batter_id")
-        .agg(
-            F.count("*").alias("total_pa"),
-            F.sum(hit).alias("total_hits"),
-            F.count_if(is_free_pass()).alias("total_walks"),
-            *splits,
-        )
-    )
+        counts |= {f"{name}_pa": f"count_if({name})", f"{name}_hits": f"sum(if({name}, int(is_hit), NULL))"}
+    return flag_situations(at_bats).groupBy("batter_id").agg(*named(**counts))
 
 
 def situational_rates(totals: DataFrame) -> DataFrame:
     """Add ``overall_avg``, which leaves walks out, and an average per situation, which keeps them in."""
-    overall = ratio("total_hits", F.col("total_pa") - F.col("total_walks"))
     splits = {f"{name}_avg": ratio(f"{name}_hits", f"{name}_pa") for name in SITUATIONS}
-    return totals.withColumns({"overall_avg": overall, **splits})
+    return totals.withColumns({"overall_avg": ratio("total_hits", "total_pa - total_walks"), **splits})
 
 
 def clutch_delta(rates: DataFrame) -> DataFrame:
@@ -61,21 +43,20 @@ def clutch_candidates(at_bats: DataFrame, min_pa: int = 50, min_risp_pa: int = 1
     return require_min_sample(regulars, "risp_pa", min_risp_pa)
 
 
-def _unrounded_risp_avg() -> Column:
-    return F.try_divide("risp_hits", "risp_pa")
+def _with_ranked_value(totals: DataFrame) -> DataFrame:
+    """Add ``_average``, unrounded. Batters without one come first, as null does in every report."""
+    return totals.selectExpr("*", "coalesce(try_divide(risp_hits, risp_pa), double('inf')) AS _average")
 
 
 def rank_by_risp(totals: DataFrame) -> DataFrame:
     """Rank every batter by unrounded average with runners in scoring position; ties share a rank.
 
     A rank is one more than the batters on higher averages, counted without a one-task window.
-    Batters without an average come first, as null does in every report.
     """
-    scored = materialize(totals.withColumn("_average", F.coalesce(_unrounded_risp_avg(), F.lit(float("inf")))))
-    ties = scored.groupBy("_average").agg(F.count("*").alias("_tied"))
-    ranks = running_total(ties, [], [F.desc("_average")], F.col("_tied"), "_reached").select(
-        "_average", (F.col("_reached") - F.col("_tied") + 1).alias("risp_rank")
-    )
+    scored = materialize(_with_ranked_value(totals))
+    ties = scored.groupBy("_average").agg(*named(tied="count(*)"))
+    reached = running_total(ties, [], [F.desc("_average")], F.col("tied"), "reached")
+    ranks = reached.selectExpr("_average", "reached - tied + 1 AS risp_rank")
     return look_up(scored, ranks, ["_average"], spread_by="batter_id").drop("_average")
 
 
@@ -84,29 +65,22 @@ def clutch_hitting(at_bats: DataFrame, min_pa: int = 50, min_risp_pa: int = 10,
 
     Whoever outranks a leader is a leader too, so only the ``k`` leaders pass through the rank window.
     """
-    candidates = clutch_candidates(at_bats, min_pa, min_risp_pa).withColumn("_average", _unrounded_risp_avg())
-    leaders = top_k(candidates, ["-_average", "batter_id"], k)
-    report = clutch_delta(situational_rates(leaders)).select(
-        F.rank().over(Window.orderBy(F.desc_nulls_first("_average"))).cast("bigint").alias("risp_rank"),
-        "batter_id",
-        "total_pa",
-        "overall_avg",
-        *(f"{name}_{figure}" for name in SITUATIONS for figure in ("pa", "avg")),
-        "clutch_delta",
-    )
-    return order_report(report, ["risp_rank", "batter_id"])
+    splits = (f"{name}_{figure}" for name in SITUATIONS for figure in ("pa", "avg"))
+    shown = ["batter_id", "total_pa", "overall_avg", *splits, "clutch_delta"]
+    candidates = clutch_delta(situational_rates(clutch_candidates(at_bats, min_pa, min_risp_pa)))
+    leaders = top_k(_with_ranked_value(candidates).selectExpr(*shown, "_average"), ["-_average", "batter_id"], k)
+    ranked = leaders.selectExpr("bigint(rank() OVER (ORDER BY _average DESC)) AS risp_rank", *shown)
+    return order_report(ranked, ["risp_rank", "batter_id"])
 
 
 def situational_splits(at_bats: DataFrame) -> DataFrame:
     """One row per batter and situation, beside the average of all batters in that situation."""
-    cells = [cell for name in SITUATIONS for cell in (F.lit(name), f"{name}_pa", f"{name}_hits")]
-    splits = situational_totals(at_bats).select(
-        "batter_id", F.stack(F.lit(len(SITUATIONS)), *cells).alias("situation", "split_pa", "split_hits")
+    cells = ", ".join(f"'{name}', {name}_pa, {name}_hits" for name in SITUATIONS)
+    splits = situational_totals(at_bats).selectExpr(
+        "batter_id", f"stack({len(SITUATIONS)}, {cells}) AS (situation, split_pa, split_hits)"
     )
     # One row per situation.
-    overall = splits.groupBy("situation").agg(
-        ratio(F.sum("split_hits"), F.sum("split_pa")).alias("all_batters_avg")
-    )
+    overall = splits.groupBy("situation").agg(ratio("sum(split_hits)", "sum(split_pa)").alias("all_batters_avg"))
     return splits.join(F.broadcast(overall), "situation").select(
         *splits.columns, ratio("split_hits", "split_pa").alias("split_avg"), "all_batters_avg"
     )

@@ -5,12 +5,14 @@ share of a table. Aggregations absorb that by combining before the shuffle. Join
 not, and go through this module and ``sequences``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.functions.expressions import codes, named
+
 HOT_KEY_SETTING = "spark.pitchlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
@@ -43,7 +45,17 @@ class HotKeys:
 
     def matches(self) -> Column:
         """True for rows of a listed key, and never null."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.expr(f"xxhash64({', '.join(self.columns)}) IN {codes(self.hashes)}")
+
+    def divide(
+        self, rows: DataFrame, ordinary: Callable[[DataFrame], DataFrame], large: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Compute the same thing in the ``ordinary`` way where that is safe, and in the ``large`` way elsewhere."""
+        if not self:
+            return ordinary(rows)
+        if not self.complete:
+            return large(rows)
+        return ordinary(rows.where(~self.matches())).unionByName(large(rows.where(self.matches())))
 
     @property
     def join_keys(self) -> list[str]:
@@ -56,7 +68,9 @@ class HotKeys:
 
     def repeat(self, entries: DataFrame) -> DataFrame:
         """Repeat the entries of hot keys, and only those, once per salt."""
-        return entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1))) if self else entries
+        if not self:
+            return entries
+        return entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
 
     def _salts_of_key(self) -> Column:
         return F.when(self.matches(), self.salts).otherwise(1)
@@ -67,11 +81,11 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     limit = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     largest = (
-        rows.select(*columns)
+        rows.selectExpr(*columns)
         .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*columns).alias("hash"))
-        .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > limit)
+        .groupBy(*named(hash=f"xxhash64({', '.join(columns)})"))
+        .agg(*named(size=f"count(*) / {fraction}D"))
+        .where(f"size > {limit}")
         .orderBy(F.desc("size"))
         .take(MAX_LISTED_KEYS)
     )

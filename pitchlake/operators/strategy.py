@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.expressions import named
 from pitchlake.functions.ratios import difference, ratio, scaled_ratio
 from pitchlake.functions.states import (
     END_STATE,
@@ -13,91 +14,77 @@ from pitchlake.functions.states import (
     base_state_name,
     state_columns,
 )
-from pitchlake.operators.relational import filter_valid_rows
-from pitchlake.operators.runs import plays_of_full_innings
+from pitchlake.operators.runs import plays_with_state
 
 _LOADED = FIRST_BASE + SECOND_BASE + THIRD_BASE
 
-# The base that a runner can steal, with the base they leave and the one they take.
-_STEALS = {2: (FIRST_BASE, SECOND_BASE), 3: (SECOND_BASE, THIRD_BASE)}
 
-
-def _states_with_matrix(plays: DataFrame, *extra: Column) -> DataFrame:
-    """One row per state seen, each with the whole ``matrix``: a map of at most 24 expectancies."""
-    expectancy = scaled_ratio(F.sum("rest"), F.count("*")).alias("thousandths")
-    states = filter_valid_rows(plays, not_null=["state"]).groupBy("state").agg(expectancy, *extra)
+def _states_with_matrix(plays: DataFrame, **extra: str) -> DataFrame:
+    """One row per state seen with its expectancy ``now``, and the ``matrix``: a map of at most 24 of them."""
+    states = plays.groupBy("state").agg(scaled_ratio("sum(rest)", "count(*)").alias("now"), *named(**extra))
     gathered = states.agg(F.collect_list(F.struct("*")).alias("states"))
-    return gathered.select(
-        F.inline("states"), F.map_from_arrays("states.state", "states.thousandths").alias("matrix")
-    )
+    return gathered.selectExpr("inline(states)", "map_from_arrays(states.state, states.now) AS matrix")
 
 
-def _thousandths_expected(state: Column) -> Column:
-    return F.when(state >= END_STATE, 0).otherwise(F.try_element_at("matrix", state))
+def _thousandths_expected(state: str) -> str:
+    return f"if({state} >= {END_STATE}, 0, try_element_at(matrix, {state}))"
 
 
 def sacrifice_bunt_value(at_bats: DataFrame) -> DataFrame:
     """For each state that saw a sacrifice bunt, the runs that followed bunts and all other plays."""
-    bunt = F.col("result").eqNullSafe("sac_bunt")
-    rest = F.col("rest")
+    bunt, other = "result <=> 'sac_bunt'", "NOT result <=> 'sac_bunt'"
 
-    def mean(value: Column, among: Column) -> Column:
-        return ratio(F.sum(F.when(among, value.cast("bigint"))), F.count_if(among))
+    def mean(value: str, among: str) -> Column:
+        return ratio(f"sum(if({among}, {value}, 0))", f"count_if({among})")
 
     states = (
-        filter_valid_rows(plays_of_full_innings(at_bats, ["result"]), not_null=["state"])
-        .groupBy(*state_columns(F.col("state")))
+        plays_with_state(at_bats, ["result"])
+        .groupBy("state")
         .agg(
-            F.count_if(bunt).alias("bunts"),
-            F.count_if(~bunt).alias("other_plays"),
-            mean(rest, bunt).alias("runs_with_bunt"),
-            mean(rest, ~bunt).alias("runs_without"),
-            mean(rest > 0, bunt).alias("scored_with_bunt"),
-            mean(rest > 0, ~bunt).alias("scored_without"),
+            *named(bunts=f"count_if({bunt})", other_plays=f"count_if({other})"),
+            mean("rest", bunt).alias("runs_with_bunt"),
+            mean("rest", other).alias("runs_without"),
+            mean("int(rest > 0)", bunt).alias("scored_with_bunt"),
+            mean("int(rest > 0)", other).alias("scored_without"),
         )
     )
-    return states.where(F.col("bunts") > 0).withColumn("bunt_gain", difference("runs_with_bunt", "runs_without"))
+    gain = difference("runs_with_bunt", "runs_without").alias("bunt_gain")
+    return states.where("bunts > 0").select(*state_columns(), "*", gain).drop("state")
 
 
 def steal_break_even(at_bats: DataFrame) -> DataFrame:
     """For each state and open base, the success rate at which a steal neither gains nor costs runs."""
-    state, leaves, takes = F.col("state"), F.col("leaves"), F.col("takes")
-    steals = F.stack(
-        F.lit(len(_STEALS)), *(F.lit(value) for base, move in _STEALS.items() for value in (base, *move))
+    steals = f"stack(2, 2, {FIRST_BASE}, {SECOND_BASE}, 3, {SECOND_BASE}, {THIRD_BASE}) AS (target_base, leaves, takes)"
+    outcomes = named(
+        safe=_thousandths_expected("state - leaves + takes"),
+        caught=_thousandths_expected(f"state - leaves + {ONE_OUT}"),
     )
-    now = _thousandths_expected(state)
-    safe = _thousandths_expected(state - leaves + takes)
-    caught = _thousandths_expected(state - leaves + ONE_OUT)
     return (
-        _states_with_matrix(plays_of_full_innings(at_bats))
-        .select("*", steals.alias("target_base", "leaves", "takes"))
-        .where(state.bitwiseAND(leaves + takes) == leaves)
+        _states_with_matrix(plays_with_state(at_bats))
+        .selectExpr("*", steals)
+        .where("(state & (leaves + takes)) = leaves")
+        .select("*", *outcomes)
         .select(
-            *state_columns(state),
+            *state_columns(),
             "target_base",
-            (now / 1000).alias("re_now"),
-            (safe / 1000).alias("re_success"),
-            (caught / 1000).alias("re_caught"),
-            ratio(now - caught, safe - caught).alias("break_even"),
+            *named(re_now="now / 1000", re_success="safe / 1000", re_caught="caught / 1000"),
+            ratio("now - caught", "safe - caught").alias("break_even"),
         )
     )
 
 
 def intentional_walk_cost(at_bats: DataFrame) -> DataFrame:
     """For each state, the expected runs that walking the batter concedes, and how often it was done."""
-    state = F.col("state")
-    bases = state % ONE_OUT
-    # Only forced runners move, so a walk fills the lowest empty base.
-    bases_after = bases.bitwiseOR(bases + 1).bitwiseAND(_LOADED)
-    forced_runs = (bases == _LOADED).cast("int")
-    now, after = _thousandths_expected(state), _thousandths_expected(state - bases + bases_after)
-    issued = F.count_if(F.col("hit_type") == "intent_walk").alias("walks_issued")
-    return _states_with_matrix(plays_of_full_innings(at_bats, ["hit_type"]), issued).select(
-        *state_columns(state),
-        base_state_name(bases_after).alias("state_after"),
-        forced_runs.alias("forced_runs"),
-        (now / 1000).alias("re_now"),
-        (after / 1000).alias("re_after"),
-        ((forced_runs * 1000 + after - now) / 1000).alias("cost"),
-        "walks_issued",
+    # Only forced runners move, so a walk fills the lowest empty base, or else brings a run in.
+    walked = f"(state | ((state + 1) & {_LOADED}))"
+    forced_runs, after = f"int((state & {_LOADED}) = {_LOADED})", _thousandths_expected(walked)
+    prices = named(
+        state_after=base_state_name(walked),
+        forced_runs=forced_runs,
+        re_now="now / 1000",
+        re_after=f"{after} / 1000",
+        cost=f"({forced_runs} * 1000 + {after} - now) / 1000",
     )
+    plays = plays_with_state(at_bats, ["hit_type"])
+    states = _states_with_matrix(plays, walks_issued="count_if(hit_type = 'intent_walk')")
+    return states.select(*state_columns(), *prices, "walks_issued")

@@ -1,11 +1,14 @@
 """A batter's form over time: game logs, rolling rates and streaks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.outcomes import is_free_pass, result_is, total_bases
+from pitchlake.functions.expressions import named
+from pitchlake.functions.outcomes import IS_FREE_PASS, total_bases
 from pitchlake.functions.ratios import ratio, ratio_sum
-from pitchlake.operators.relational import filter_valid_rows, order_report
+from pitchlake.operators.relational import filter_valid_rows
 from pitchlake.operators.sequences import consecutive_runs, number_rows, trailing_sums
 from pitchlake.operators.skew import find_hot_keys
 
@@ -28,25 +31,32 @@ _ROLLING_SUMS = {
 
 def game_batting_lines(at_bats: DataFrame) -> DataFrame:
     """The game log: one line per batter and dated game. Here ``walks`` includes hit-by-pitch."""
+    counts = named(
+        pa="count(*)",
+        hits="count_if(is_hit)",
+        home_runs="count_if(result = 'home_run')",
+        walks=f"count_if({IS_FREE_PASS})",
+        strikeouts="count_if(result = 'strikeout')",
+    )
     return (
         filter_valid_rows(at_bats, not_null=["game_date"])
         .groupBy("batter_id", "game_id", "game_date")
-        .agg(
-            F.count("*").alias("pa"),
-            F.count_if("is_hit").alias("hits"),
-            F.count_if(result_is("home_run")).alias("home_runs"),
-            F.count_if(is_free_pass()).alias("walks"),
-            F.count_if(result_is("strikeout")).alias("strikeouts"),
-            F.sum(total_bases()).alias("total_bases"),
-        )
-        .withColumn("game_avg", ratio("hits", F.col("pa") - F.col("walks")))
+        .agg(*counts, F.sum(total_bases()).alias("total_bases"))
+        .withColumn("game_avg", ratio("hits", "pa - walks"))
     )
 
 
-def numbered_game_lines(at_bats: DataFrame) -> DataFrame:
-    """The game log with ``game_seq``, which counts a batter's games from 1 across seasons."""
-    hot = find_hot_keys(at_bats, ["batter_id"])
-    return number_rows(game_batting_lines(at_bats), ["batter_id"], GAME_ORDER, "game_seq", hot)
+def along_careers(
+    at_bats: DataFrame, work: Callable[[DataFrame], DataFrame], in_batter_order: bool = False
+) -> DataFrame:
+    """Apply ``work`` to the game log with ``game_seq``, which counts a batter's games from 1 across seasons.
+
+    ``in_batter_order`` shuffles by ranges of batters, so that a sort by batter needs no shuffle of its own.
+    """
+    lines, hot = game_batting_lines(at_bats), find_hot_keys(at_bats, ["batter_id"])
+    if in_batter_order and not hot:
+        lines = lines.repartitionByRange("batter_id")
+    return number_rows(lines, ["batter_id"], GAME_ORDER, "game_seq", hot, then=work)
 
 
 def rolling_sums(lines: DataFrame, games: int = FORM_GAMES) -> DataFrame:
@@ -61,9 +71,8 @@ def keep_full_windows(rolled: DataFrame, games: int = FORM_GAMES) -> DataFrame:
 
 def rolling_rates(rolled: DataFrame) -> DataFrame:
     """Add average, on-base rate, slugging, OPS and strikeout rate over the rolling sums."""
-    at_bats = F.col("rolling_pa") - F.col("rolling_walks")
-    on_base = (F.col("rolling_hits") + F.col("rolling_walks"), "rolling_pa")
-    slugging = ("rolling_total_bases", at_bats)
+    at_bats = "rolling_pa - rolling_walks"
+    on_base, slugging = ("rolling_hits + rolling_walks", "rolling_pa"), ("rolling_total_bases", at_bats)
     return rolled.withColumns(
         {
             "rolling_avg": ratio("rolling_hits", at_bats),
@@ -75,14 +84,14 @@ def rolling_rates(rolled: DataFrame) -> DataFrame:
     )
 
 
-def rolling_form(at_bats: DataFrame, games: int = FORM_GAMES) -> DataFrame:
-    """Every game line that closes a full window, with the window's sums and rates, in no order."""
-    return rolling_rates(keep_full_windows(rolling_sums(numbered_game_lines(at_bats), games), games))
+def rolling_form(lines: DataFrame, games: int = FORM_GAMES) -> DataFrame:
+    """The numbered game lines that close a full window, with the window's sums and rates."""
+    return rolling_rates(keep_full_windows(rolling_sums(lines, games), games))
 
 
 def rolling_trends(at_bats: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     """The trend report: each batter's rates over their last ``games`` games, game by game."""
-    report = rolling_form(at_bats, games).select(
+    report = along_careers(at_bats, lambda lines: rolling_form(lines, games), in_batter_order=True).selectExpr(
         "batter_id",
         "game_date",
         "game_seq",
@@ -94,9 +103,9 @@ def rolling_trends(at_bats: DataFrame, games: int = FORM_GAMES) -> DataFrame:
         "rolling_slg",
         "rolling_ops",
         "rolling_k_rate",
-        F.col("rolling_hr").alias(f"rolling_{games}g_hr"),
+        f"rolling_hr AS rolling_{games}g_hr",
     )
-    return order_report(report, ["batter_id", "game_seq"])
+    return report.orderBy("batter_id", "game_seq")
 
 
 def form_label(hot: float = HOT_AVERAGE, cold: float = COLD_AVERAGE) -> Column:
@@ -105,32 +114,40 @@ def form_label(hot: float = HOT_AVERAGE, cold: float = COLD_AVERAGE) -> Column:
     return F.when(average >= hot, "hot").when(average <= cold, "cold")
 
 
-def detect_streaks(form: DataFrame, hot: float = HOT_AVERAGE, cold: float = COLD_AVERAGE) -> DataFrame:
+def detect_streaks(
+    at_bats: DataFrame, games: int = FORM_GAMES, hot: float = HOT_AVERAGE, cold: float = COLD_AVERAGE
+) -> DataFrame:
     """One row per stretch of consecutive games in which a batter's rolling average stayed hot or cold."""
-    labelled = filter_valid_rows(form.withColumn("label", form_label(hot, cold)), not_null=["label"])
-    streaks = consecutive_runs(labelled, ["batter_id", "label"], "game_seq", ["game_date", "rolling_avg"])
-    extreme = F.when(F.col("label") == "hot", F.col("max_rolling_avg")).otherwise(F.col("min_rolling_avg"))
-    return streaks.select(
+
+    def streaks(lines: DataFrame) -> DataFrame:
+        labelled = rolling_form(lines, games).withColumn("label", form_label(hot, cold)).where("label IS NOT NULL")
+        return consecutive_runs(labelled, ["batter_id", "label"], "game_seq", ["game_date", "rolling_avg"])
+
+    return along_careers(at_bats, streaks).selectExpr(
         "batter_id",
-        F.col("min_game_seq").alias("first_game_seq"),
+        "min_game_seq AS first_game_seq",
         "label",
-        F.col("min_game_date").alias("first_date"),
-        F.col("max_game_date").alias("last_date"),
-        F.col("length").alias("games"),
-        extreme.alias("extreme_avg"),
+        "min_game_date AS first_date",
+        "max_game_date AS last_date",
+        "length AS games",
+        "if(label = 'hot', max_rolling_avg, min_rolling_avg) AS extreme_avg",
     )
 
 
 def hitting_streaks(at_bats: DataFrame) -> DataFrame:
     """Each batter's longest run of games with a hit, the earliest on ties, and the run they are on now."""
-    games = numbered_game_lines(at_bats).withColumn("with_hit", F.col("hits") > 0)
-    runs = consecutive_runs(games, ["batter_id", "with_hit"], "game_seq", ["game_date"])
-    streak = F.when(F.col("with_hit"), F.col("length")).otherwise(0)
-    longest_first = F.when(F.col("with_hit"), F.struct("length", -F.col("min_game_seq")))
-    return runs.groupBy("batter_id").agg(
-        F.sum("length").alias("games"),
-        F.max(streak).alias("longest_streak"),
-        F.max_by("min_game_date", longest_first).alias("longest_from"),
-        F.max_by("max_game_date", longest_first).alias("longest_to"),
-        F.max_by(streak, "max_game_seq").alias("current_streak"),
+    longest_first = "if(with_hit, struct(length, -min_game_seq), NULL)"
+    figures = named(
+        games="sum(length)",
+        longest_streak="max(if(with_hit, length, 0))",
+        longest_from=f"max_by(min_game_date, {longest_first})",
+        longest_to=f"max_by(max_game_date, {longest_first})",
+        current_streak="max_by(if(with_hit, length, 0), max_game_seq)",
     )
+
+    def streaks(lines: DataFrame) -> DataFrame:
+        games = lines.selectExpr("*", "hits > 0 AS with_hit")
+        runs = consecutive_runs(games, ["batter_id", "with_hit"], "game_seq", ["game_date"])
+        return runs.groupBy("batter_id").agg(*figures)
+
+    return along_careers(at_bats, streaks)

@@ -2,42 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlake.functions.expressions import named
 from pitchlake.functions.ratios import from_thousandths, scaled_ratio
-from pitchlake.functions.states import CLOSE_MARGIN, LATE_INNING, has_state, state_columns, state_number
+from pitchlake.functions.states import CLOSE_MARGIN, LATE_INNING, STATE_NUMBER, state_columns
 from pitchlake.operators.plate_appearances import latest_at_bats
 from pitchlake.operators.relational import filter_valid_rows
 
 LAST_REGULAR_INNING = 9
 MAX_LEAD = 4
 
-
-def _situation() -> Column:
-    """Inning, half, state and clipped home lead as one value; null unless all four are known."""
-    lead = F.col("home_score") - F.col("away_score")
-    known = (F.col("inning") >= 1) & F.col("half_inning").isin("top", "bot") & has_state() & lead.isNotNull()
-    situation = F.struct(
-        F.least("inning", F.lit(LAST_REGULAR_INNING)).cast("int").alias("inning_group"),
-        "half_inning",
-        state_number().alias("state"),
-        F.greatest(F.least(lead, F.lit(MAX_LEAD)), F.lit(-MAX_LEAD)).cast("int").alias("home_lead"),
-    )
-    return F.when(known, situation)
+# The parts of a situation; each is null where the row does not tell it.
+_SITUATION = {
+    "inning_group": f"if(inning >= 1, int(least(inning, {LAST_REGULAR_INNING})), NULL)",
+    "home_bats": "CASE half_inning WHEN 'bot' THEN true WHEN 'top' THEN false END",
+    "state": STATE_NUMBER,
+    "home_lead": f"int(sign(home_score - away_score) * least(abs(home_score - away_score), {MAX_LEAD}))",
+}
 
 
 def _plays_of_decided_games(at_bats: DataFrame, games: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    home, away = F.col("home_score"), F.col("away_score")
-    winners = games.where(home != away).select("game_id", (home > away).alias("home_won"))
-    plays = latest_at_bats(at_bats.withColumn("situation", _situation()), ["situation", *columns])
-    return filter_valid_rows(plays, not_null=["situation"]).join(winners, "game_id")
+    winners = games.where("home_score != away_score").selectExpr("game_id", "home_score > away_score AS home_won")
+    plays = latest_at_bats(at_bats.select("*", *named(**_SITUATION)), [*_SITUATION, *columns])
+    return filter_valid_rows(plays, not_null=list(_SITUATION)).join(winners, "game_id")
 
 
 def _home_chances(plays: DataFrame) -> DataFrame:
-    totals = plays.groupBy("situation").agg(
-        F.count("*").alias("situations"), F.count_if("home_won").alias("home_wins")
-    )
+    totals = plays.groupBy(*_SITUATION).agg(*named(situations="count(*)", home_wins="count_if(home_won)"))
     return totals.withColumn("thousandths", scaled_ratio("home_wins", "situations"))
 
 
@@ -46,16 +39,16 @@ def win_expectancy(at_bats: DataFrame, games: DataFrame) -> DataFrame:
 
     Extra innings count as the ninth, and leads beyond four runs as four.
     """
-    base_state, outs = state_columns(F.col("situation.state"))
-    return _home_chances(_plays_of_decided_games(at_bats, games)).select(
-        "situation.inning_group",
-        "situation.half_inning",
-        outs,
-        base_state,
-        "situation.home_lead",
+    chances = _home_chances(_plays_of_decided_games(at_bats, games)).select("*", *state_columns())
+    return chances.selectExpr(
+        "inning_group",
+        "if(home_bats, 'bot', 'top') AS half_inning",
+        "outs",
+        "base_state",
+        "home_lead",
         "situations",
         "home_wins",
-        (F.col("thousandths") / 1000).alias("home_win_rate"),
+        "thousandths / 1000 AS home_win_rate",
     )
 
 
@@ -63,19 +56,21 @@ def win_probability_added(at_bats: DataFrame, games: DataFrame) -> DataFrame:
     """The wins that each batter added to their own side, overall and in late and close situations."""
     plays = _plays_of_decided_games(at_bats, games, ["batter_id"])
     # At most 9 innings * 2 halves * 24 states * 9 leads.
-    chances = F.broadcast(_home_chances(plays).select("situation", "thousandths"))
+    chances = F.broadcast(_home_chances(plays).select(*_SITUATION, "thousandths"))
     in_game = Window.partitionBy("game_id").orderBy("at_bat_number")
-    after = F.coalesce(F.lead("thousandths").over(in_game), F.col("home_won").cast("int") * 1000)
-    side = F.when(F.col("situation.half_inning") == "bot", 1).otherwise(-1)
-    late_close = (F.col("situation.inning_group") >= LATE_INNING) & (F.abs("situation.home_lead") <= CLOSE_MARGIN)
     return (
-        plays.join(chances, "situation")
-        .withColumns({"credit": side * (after - F.col("thousandths")), "late_close": late_close.cast("int")})
+        plays.join(chances, list(_SITUATION))
+        .withColumn("afterwards", F.coalesce(F.lead("thousandths").over(in_game), F.expr("if(home_won, 1000, 0)")))
+        .selectExpr(
+            "batter_id",
+            "if(home_bats, 1, -1) * (afterwards - thousandths) AS credit",
+            f"inning_group >= {LATE_INNING} AND abs(home_lead) <= {CLOSE_MARGIN} AS late_close",
+        )
         .groupBy("batter_id")
         .agg(
             F.count("*").alias("plate_appearances"),
-            from_thousandths(F.sum("credit")).alias("wins_added"),
-            F.sum("late_close").alias("late_close_pa"),
-            from_thousandths(F.sum(F.col("credit") * F.col("late_close"))).alias("late_close_wins_added"),
+            from_thousandths("sum(credit)").alias("wins_added"),
+            F.count_if("late_close").alias("late_close_pa"),
+            from_thousandths("sum(if(late_close, credit, 0))").alias("late_close_wins_added"),
         )
     )

@@ -58,7 +58,7 @@ def rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a batter's 15-game average stayed at .300 or more, or at .200 or less."""
-    return trends.detect_streaks(trends.rolling_form(scan_table(spark, data_dir, "at_bats")))
+    return trends.detect_streaks(scan_table(spark, data_dir, "at_bats"))
 
 
 def hitting_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,7 +135,7 @@ def pitch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game line with its 15-game sums, including the short windows that open a career."""
-    return trends.rolling_sums(trends.numbered_game_lines(scan_table(spark, data_dir, "at_bats")))
+    return trends.along_careers(scan_table(spark, data_dir, "at_bats"), trends.rolling_sums)
 
 
 def keep_full_windows(spark: SparkSession, data_dir: str) -> DataFrame:

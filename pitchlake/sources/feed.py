@@ -54,7 +54,7 @@ def _read_csv(spark: SparkSession, path: str, options: dict) -> tuple[DataFrame,
         if name not in text.columns:
             typed[name] = F.lit(None).cast(data_type)
         elif data_type in ("int", "bigint"):
-            typed[name] = parse_numeral(F.col(name), data_type)
+            typed[name] = parse_numeral(name, data_type)
         elif data_type != "date":
             typed[name] = F.col(name).try_cast(data_type)
     return parse_game_date(text.withColumns(typed)), text.columns
@@ -86,7 +86,7 @@ def scan_pitch_feed(
         feed = feed.where(F.col("game_date") >= start)
     if end is not None:
         feed = feed.where(F.col("game_date") <= end)
-    return spread_small_file(feed.select(*FEED_COLUMNS), path, spread_by)
+    return spread_small_file(feed.selectExpr(*FEED_COLUMNS), path, spread_by)
 
 
 def scan_feed(spark: SparkSession, root: str, spread_by: Sequence[str] = ()) -> DataFrame:
@@ -131,7 +131,7 @@ def write_raw_csv(feed: DataFrame, folder: str) -> None:
 
     Null is written as nothing and an empty text as ``""``.
     """
-    writer = feed.select(*FEED_COLUMNS).write.options(**_BACKUP_DIALECT, maxRecordsPerFile=_BACKUP_ROWS_PER_FILE)
+    writer = feed.selectExpr(*FEED_COLUMNS).write.options(**_BACKUP_DIALECT, maxRecordsPerFile=_BACKUP_ROWS_PER_FILE)
     writer.mode("overwrite").csv(_backup_path(folder))
 
 

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 SAVE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_FILE_BYTES = 32 * 2**20
+_SMALL_FILE_BYTES = 8 * 2**20
 _STAGED, _PUBLISHED = "_staged", "_published"
 
 
@@ -63,7 +63,7 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows, in the declared column order."""
-        return self.spark.read.schema(ddl(self.columns)).parquet(self.path).select(*self.columns)
+        return self.spark.read.schema(ddl(self.columns)).parquet(self.path).transform(self._in_order)
 
     def read_or_empty(self) -> DataFrame:
         """All rows of a table that may not have been written yet."""
@@ -75,7 +75,7 @@ class ParquetTable:
         if not folders:
             return self.empty()
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.columns)
+        return self._in_order(reader.parquet(*folders))
 
     def regroup(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into few files per partition; adaptive execution splits a partition that is hot."""
@@ -140,13 +140,16 @@ class ParquetTable:
         if overwrite_mode == "dynamic":
             metrics.append(F.collect_set(F.struct(self.partition_by[0])).alias("partitions"))
         observation = Observation()
-        rows = rows.select(*self.columns).observe(observation, *metrics)
+        rows = self._in_order(rows).observe(observation, *metrics)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.mode(save_mode).option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
         return observation.get
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.columns))
+
     def _folder_of(self, value: object) -> str:
         return f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
 

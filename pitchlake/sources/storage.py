@@ -9,7 +9,7 @@ class Location:
     """A file or folder, which need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_same_as(self, other: "Location") -> bool:

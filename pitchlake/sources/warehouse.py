@@ -63,13 +63,20 @@ class Warehouse:
         """
         return self.table(name).write(self._prepare(rows, name, by_date), mode)
 
-    def replace_dates(self, rows: DataFrame, name: str, dates: Collection[date], by_date: bool = False) -> int:
-        """Put the rows in place of all that a fact table holds for ``dates``; a rerun changes only ids."""
-        return self.table(name).replace_partitions(self._prepare(rows, name, by_date), dates).rows
-
-    def rewrite(self, rows: DataFrame, name: str, first_free_id: int | None = None) -> int:
+    def replace_dates(
+        self,
+        rows: DataFrame,
+        name: str,
+        dates: Collection[date] = (),
+        by_date: bool = False,
+        first_free_id: int | None = None,
+    ) -> int:
+        """Put the rows in place of all that a fact table holds for their dates and ``dates``."""
+        return self.table(name).replace_partitions(self._prepare(rows, name, by_date, first_free_id), dates).rows
+
+    def rewrite(self, rows: DataFrame, name: str, by_date: bool = False, first_free_id: int | None = None) -> int:
         """Replace a table with rows that may be computed from it; null ids count from ``first_free_id``."""
-        return self.table(name).rewrite(self._prepare(rows, name, first_free_id=first_free_id))
+        return self.table(name).rewrite(self._prepare(rows, name, by_date, first_free_id))
 
     def copy_from(self, source: "Warehouse", names: Iterable[str]) -> dict[str, int]:
         """Copy tables in any layout into this warehouse's own; fails rather than overwrite one."""

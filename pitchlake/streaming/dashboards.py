@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.outcomes import is_whiff
+from pitchlake.functions.expressions import named, summed
+from pitchlake.functions.outcomes import IS_WHIFF
 from pitchlake.functions.ratios import exact_sum, ratio
 from pitchlake.operators import batting, trends
 from pitchlake.operators.plate_appearances import latest_at_bats
-from pitchlake.operators.relational import filter_valid_rows, stack, summed
+from pitchlake.operators.relational import filter_valid_rows, stack
 from pitchlake.schemas import AT_BAT_KEY, AT_BATS, PITCHES
 from pitchlake.streaming.runner import StreamJob
 
@@ -111,7 +112,7 @@ def keep_rolling_form(job: StreamJob, games: int = trends.FORM_GAMES) -> DataFra
                 *summed(*counts),
             )
             .where(F.col("games") == games)
-            .withColumn("rolling_avg", ratio("hits", F.col("pa") - F.col("walks")))
+            .withColumn("rolling_avg", ratio("hits", "pa - walks"))
             .withColumn("label", trends.form_label().otherwise("neutral"))
         )
         table.write(form, "replace")
@@ -131,10 +132,8 @@ def keep_pitch_mix(job: StreamJob, days: int = 7) -> DataFrame:
         filter_valid_rows(job.read(PITCHES.columns), not_null=["game_date", "pitch_type"])
         .groupBy("game_date", "pitch_type")
         .agg(
-            F.count("*").alias("pitches"),
-            F.count_if(is_whiff()).alias("whiffs"),
+            *named(pitches="count(*)", whiffs=f"count_if({IS_WHIFF})", measured="count(velocity_mph)"),
             exact_sum("velocity_mph").alias("velocity_sum"),
-            F.count("velocity_mph").alias("measured"),
         )
     )
 
@@ -144,8 +143,8 @@ def keep_pitch_mix(job: StreamJob, days: int = 7) -> DataFrame:
             .groupBy("window_start", "pitch_type")
             .agg(
                 F.sum("pitches").alias("pitches_thrown"),
-                ratio(F.sum("whiffs"), F.sum("pitches")).alias("whiff_rate"),
-                ratio(F.sum("velocity_sum"), F.sum("measured"), places=1).alias("avg_velocity"),
+                ratio("sum(whiffs)", "sum(pitches)").alias("whiff_rate"),
+                ratio("sum(velocity_sum)", "sum(measured)", places=1).alias("avg_velocity"),
             )
         )
         table.write(windows.withColumn("window_end", F.date_add("window_start", days - 1)), "replace")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.expressions import packed, summed
 from pitchlake.operators.cleaning import clean_pitches
 from pitchlake.operators.deliveries import keep_revisions
 from pitchlake.operators.feed_quality import HEALTH_COUNTS, feed_health
 from pitchlake.operators.merging import replace_by_key
 from pitchlake.operators.plate_appearances import classify_result, derive_at_bats, last_value, pitch_order
-from pitchlake.operators.relational import filter_valid_rows, summed
+from pitchlake.operators.relational import filter_valid_rows
 from pitchlake.schemas import AT_BAT_KEY, FEED_COLUMNS, FEED_IDS
 from pitchlake.session import materialize
 from pitchlake.sources.warehouse import Warehouse, scan_table
@@ -70,9 +71,8 @@ def dedupe_deliveries(job: StreamJob) -> DataFrame:
         if deliveries.exists():
             dates = [row.game_date for row in batch.select("game_date").distinct().collect()]
             earlier = deliveries.read_partitions(dates).where(F.col("batch_id") != batch_id)
-            # Structs compare equal where both sides are null.
-            seen = earlier.select(F.struct(*identity).alias("seen"))
-            distinct = distinct.join(seen, F.struct(*identity) == F.col("seen"), "left_anti")
+            seen = earlier.select(packed(identity).alias("seen"))
+            distinct = distinct.join(seen, packed(identity) == F.col("seen"), "left_anti")
         deliveries.replace_partitions(deliveries.regroup(distinct.withColumn("batch_id", F.lit(batch_id))))
 
     job.run(job.read(FEED_COLUMNS, spread_by=["game_date"]), pass_on)

@@ -9,7 +9,6 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from pitchlake.functions import ratios, text
 from pitchlake.operators.relational import literal_table
@@ -20,7 +19,7 @@ FEW_LARGE_EXAMPLES = settings(max_examples=8, deadline=None, database=None, dera
 
 def evaluate(spark, expression, texts) -> list:
     rows = literal_table(spark, [(value,) for value in texts], {"text": "string"})
-    return [row[0] for row in rows.coalesce(1).select(expression(F.col("text"))).collect()]
+    return [row[0] for row in rows.coalesce(1).select(expression("text")).collect()]
 
 
 def half_away(value: Fraction) -> float:

@@ -89,13 +89,14 @@ class TestBackfill:
             write_file(builders.feed(spark, [{}, {}]).drop("game_date"), tmp_path / "feed" / f"game_date={day}" / "0.parquet")
         return tmp_path / "feed"
 
-    def run(self, spark, landing, target) -> list[list[int]]:
-        report = backfill.backfill_feed(spark, str(landing), target.root, DAY, self.DAYS[-1], chunk_days=1)
-        return [[chunk.start.day for chunk in chunks] for chunks in (report.loaded, report.finished_earlier, report.failed)]
+    def run(self, spark, landing, target, chunks_at_once: int = 3) -> list[list[int]]:
+        report = backfill.backfill_feed(spark, str(landing), target.root, DAY, self.DAYS[-1], 1, chunks_at_once)
+        outcomes = report.loaded, report.finished_earlier, report.failed
+        return [sorted(chunk.start.day for chunk in chunks) for chunks in outcomes]
 
     def test_resumes_at_the_chunk_it_stopped_in(self, spark, landing, target):
         with stop_at(Location, "touch", call=2), pytest.raises(Stopped):
-            self.run(spark, landing, target)
+            self.run(spark, landing, target, chunks_at_once=1)
         assert self.run(spark, landing, target) == [[3, 7], [1], []]
         assert values(target.read("pitches"), "game_date") == sorted([(day,) for day in self.DAYS] * 2)
         assert_unique_keys(target, "pitches")
@@ -108,6 +109,11 @@ class TestBackfill:
         file.write_bytes(sound)
         assert self.run(spark, landing, target) == [[3], [1, 7], []]
         assert target.count(["pitches"]) == {"pitches": 8}
+        assert_unique_keys(target, "pitches")
+
+    def test_chunks_loaded_at_once_get_different_ids(self, spark, landing, target):
+        assert self.run(spark, landing, target) == [[1, 3, 7], [], []]
+        assert_unique_keys(target, "pitches")
 
 
 def test_downloads_on_disk_are_loaded_or_set_aside(spark, tmp_path, target):
@@ -175,8 +181,10 @@ def test_repairs_work_in_place(spark, rough_dir, target):
     removed = Counter(row.table_name for row in maintenance.remove_double_loads(spark, target.root, rough_dir).collect())
     before = Warehouse(spark, rough_dir).count(removed)
     assert target.count(removed) == {table.name: before[table.name] - removed[table.name] for table in FACTS}
+    unlinked = values(target.read("pitches").drop("at_bat_id"))
     linked = maintenance.link_pitches(spark, target.root)
-    assert values(target.read("pitches")) == values(linked.drop("result"))
+    assert values(linked.drop("at_bat_id")) == unlinked
+    assert_holds(linked, f"SELECT * EXCLUDE result FROM ({upkeep_sql.PITCH_LINKS})", target.root)
     assert maintenance.remove_double_loads(spark, target.root).isEmpty()
 
 

@@ -110,8 +110,8 @@ def test_rolling_window_counts_games_not_days(spark, either_key_size):
 
 
 def test_an_ordinary_game_ends_a_hot_or_cold_streak(spark, either_key_size):
-    form = trends.rolling_form(builders.at_bats(spark, games_of(2, 4, 1, 3, *[0] * 12, 2)), games=1)
-    assert values(trends.detect_streaks(form), "first_game_seq", "label", "games", "extreme_avg") == [
+    at_bats = builders.at_bats(spark, games_of(2, 4, 1, 3, *[0] * 12, 2))
+    assert values(trends.detect_streaks(at_bats, games=1), "first_game_seq", "label", "games", "extreme_avg") == [
         (1, "hot", 2, 1.0),
         (4, "hot", 1, 0.75),
         (5, "cold", 12, 0.0),
