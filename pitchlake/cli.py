@@ -58,9 +58,7 @@ def _backfill(
     spark: SparkSession, source: str, target: str, start: date, end: date, chunk_days: int = CHUNK_DAYS
 ) -> None:
     """Load a long date range chunk by chunk, resuming where an earlier run stopped."""
-    report = backfill.backfill_feed(spark, source, target, start, end, chunk_days)
-    if report.failed:
-        raise SystemExit("failed chunks: " + ", ".join(f"{first} to {last}" for first, last in report.failed))
+    backfill.backfill_feed(spark, source, target, start, end, chunk_days).require_complete()
 
 
 def _load_downloads(spark: SparkSession, source: str, target: str, mode: str = "append") -> None:
@@ -103,6 +101,7 @@ COMMANDS: dict[str, Callable] = {
     "upsert-players": dimensions.upsert_players,
     "upsert-at-bats": maintenance.upsert_at_bats,
     "remove-double-loads": maintenance.remove_double_loads,
+    "fill-runs": maintenance.fill_runs,
     "link-pitches": maintenance.link_pitches,
     "publish": publish.publish_extracts,
     "rebuild": publish.rebuild_tables,

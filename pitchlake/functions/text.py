@@ -1,5 +1,7 @@
 """Reading numbers, dates and CSV fields out of the feed's text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def stripped(text: str) -> str:
     return rf"regexp_replace({text}, r'\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z', '')"
 
 
+def lowered(text: str) -> str:
+    """SQL for the text in lower case. ``lower`` takes seconds to load its Unicode tables, so ASCII avoids it."""
+    ascii_lowered = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"if(octet_length({text}) = length({text}), {ascii_lowered}, lower({text}))"
+
+
 def is_numeral(text: str) -> str:
     """SQL for whether the text is a decimal numeral: ASCII digits with optional sign, point and exponent."""
     return f"{text} RLIKE r'{_ANY_NUMERAL}'"

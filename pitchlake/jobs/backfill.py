@@ -38,6 +38,12 @@ class BackfillReport:
     finished_earlier: set[Chunk] = field(default_factory=set)
     failed: dict[Chunk, str] = field(default_factory=dict)
 
+    def require_complete(self) -> None:
+        """Raise an error that names the failed chunks, if there are any."""
+        if self.failed:
+            chunks = ", ".join(f"{start} to {end}" for start, end in sorted(self.failed))
+            raise RuntimeError(f"the backfill has to be run again for {chunks}")
+
 
 def plan_chunks(start: date, end: date, chunk_days: int = CHUNK_DAYS) -> list[Chunk]:
     """Cut a date range into chunks that end ``chunk_days`` after they start, or at ``end``."""

@@ -35,8 +35,9 @@ OUTCOMES = 7
 RUNS = END_STATE + 1
 
 _LEAGUE_AVERAGE_PA = 100
-_BATTERS_FOLLOWED = 5 * LINEUP
-_LEAST_GAIN = 1e-9
+_MOST_TURNS = 20 * LINEUP
+_NEGLIGIBLE_CHANCE = 1e-8
+_LEAST_GAIN = 1e-6
 
 
 def _outcome() -> Column:
@@ -76,10 +77,14 @@ def runs_per_game(hitters: np.ndarray, orders: np.ndarray) -> np.ndarray:
     """Expected runs ``[order, slot]`` in nine innings, when ``slot`` opens the game; one move table per hitter."""
     live = np.zeros((len(orders), LINEUP, END_STATE))
     inning_runs, next_leadoff = np.zeros((len(orders), LINEUP, 1)), np.zeros((len(orders), LINEUP, LINEUP))
-    for turn in range(_BATTERS_FOLLOWED):
+    due_up = hitters[orders.T]
+    # Nine innings run at once, one per leadoff slot; each joins when its leadoff hitter comes up.
+    for turn in range(_MOST_TURNS):
         if turn < LINEUP:
             live[:, turn, 0] = 1
-        after = live @ hitters[orders[:, turn % LINEUP]]
+        elif turn % 3 == 0 and live.max() < _NEGLIGIBLE_CHANCE:
+            break
+        after = live @ due_up[turn % LINEUP]
         live = after[:, :, :END_STATE]
         next_leadoff[:, :, (turn + 1) % LINEUP] += after[:, :, END_STATE]
         inning_runs += after[:, :, RUNS:]

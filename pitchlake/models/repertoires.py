@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import named
 from pitchlake.functions.text import numeral
+from pitchlake.operators.batting import LINE_COUNTS, MIN_PLATE_APPEARANCES, RATES, batting_rates, batting_totals
 from pitchlake.operators.cleaning import TEXT_NUMBERS
 from pitchlake.operators.relational import filter_valid_rows, require_min_sample
 from pitchlake.operators.skew import find_hot_keys, look_up
@@ -47,7 +48,8 @@ def _best_fit(repertoire: str, variance: float) -> str:
     """SQL for the ``score`` and ``pitch_type`` of the repertoire's most likely type."""
     gaps = (f"({name} - kind.{name})" for name in _FLIGHT)
     misfit = " + ".join(f"least(coalesce({gap} * {gap} / {variance}D, 0), {_WORST_MISFIT}D)" for gap in gaps)
-    return f"array_max(transform({repertoire}, kind -> struct(kind.log_weight - ({misfit}) / 2 AS score, kind.pitch_type)))"
+    scored = f"struct(kind.log_weight - ({misfit}) / 2 AS score, kind.pitch_type)"
+    return f"array_max(transform({repertoire}, kind -> {scored}))"
 
 
 def classify_pitch_types(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -99,3 +101,10 @@ def cluster_pitcher_styles(pitches: DataFrame, styles: int = 6, restarts: int =
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
     return max(in_parallel(pitches.sparkSession, fit, range(restarts)), key=rating).transform(mixes).drop("features")
+
+
+def batters_against_styles(at_bats: DataFrame, styles: DataFrame, min_pa: int = MIN_PLATE_APPEARANCES) -> DataFrame:
+    """Each batter's line against each pitcher ``style``, which pools matchups too thin to judge alone."""
+    faced = look_up(at_bats, styles.select("pitcher_id", "style"), ["pitcher_id"], spread_by="at_bat_id", how="inner")
+    totals = require_min_sample(batting_totals(faced, ["batter_id", "style"]), "plate_appearances", min_pa)
+    return batting_rates(totals).select("batter_id", "style", *LINE_COUNTS, *RATES)

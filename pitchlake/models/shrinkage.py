@@ -15,7 +15,7 @@ from pitchlake.functions.states import SITUATIONS
 from pitchlake.operators.batting import woba_points
 from pitchlake.operators.relational import require_min_sample
 from pitchlake.operators.skew import find_hot_keys, look_up
-from pitchlake.session import in_parallel, materialize
+from pitchlake.session import full_parallelism, in_parallel, materialize
 from pitchlake.vocabulary import WOBA_WEIGHTS
 
 MEAN_RANGE = (0.001, 0.999)
@@ -166,6 +166,7 @@ def bootstrap_woba_intervals(at_bats: DataFrame, min_pa: int = 50, resamples: in
     woba = F.col("woba_points") / (F.col("plate_appearances") * 100)
     return (
         require_min_sample(batters, "plate_appearances", min_pa)
+        .repartition(full_parallelism(at_bats.sparkSession), "batter_id")
         .withColumn("interval", interval("batter_id", "plate_appearances", "result_counts"))
         .select("batter_id", "plate_appearances", woba.alias("woba"), "interval.*")
     )

@@ -11,8 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.expressions import named
 from pitchlake.functions.outcomes import ALLOWED_HIT, IS_SWING, IS_WHIFF
-from pitchlake.operators.relational import filter_valid_rows, literal_table
+from pitchlake.operators.relational import filter_valid_rows, literal_table, require_min_sample
 from pitchlake.session import materialize
 from pitchlake.vocabulary import CHASE_ZONES, COMMON_PITCH_TYPES, IN_PLAY
 
@@ -93,7 +94,7 @@ def predict_whiffs(history: DataFrame, pitches: DataFrame) -> DataFrame:
 def _batted_balls(pitches: DataFrame) -> DataFrame:
     measured = filter_valid_rows(pitches.where(F.col("pitch_result") == IN_PLAY), ["exit_velocity", "launch_angle"])
     cell = _EXIT_SPEED.cell(F.col("exit_velocity")) * _LAUNCH_ANGLE.size + _LAUNCH_ANGLE.cell(F.col("launch_angle"))
-    return measured.select("pitch_id", "batter_id", F.expr(f"{ALLOWED_HIT} IS TRUE").alias("is_hit"), cell.alias("cell"))
+    return measured.select("pitch_id", "batter_id", *named(is_hit=f"{ALLOWED_HIT} IS TRUE"), cell.alias("cell"))
 
 
 def expected_hits_from_contact(history: DataFrame, pitches: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def expected_hits_from_contact(history: DataFrame, pitches: DataFrame) -> DataFr
     """
     shape = (_EXIT_SPEED.size, _LAUNCH_ANGLE.size)
     balls, hits = np.zeros(shape), np.zeros(shape)
-    for cell, count, hit_count in _batted_balls(history).groupBy("cell").agg(F.count("*"), F.count_if("is_hit")).collect():
+    cells = _batted_balls(history).groupBy("cell").agg(F.count("*"), F.count_if("is_hit"))
+    for cell, count, hit_count in cells.collect():
         balls.flat[cell], hits.flat[cell] = count, hit_count
     chances = np.full(shape, (hits.sum() + 1) / (balls.sum() + 2))
     for mph, degrees, prior_balls in _SMOOTHING:
@@ -114,3 +116,17 @@ def expected_hits_from_contact(history: DataFrame, pitches: DataFrame) -> DataFr
         pitches.sparkSession, list(enumerate(chances.ravel().tolist())), {"cell": "int", "hit_chance": "double"}
     )
     return _batted_balls(pitches).join(F.broadcast(surface), "cell").drop("cell")
+
+
+def contact_luck(batted_balls: DataFrame, min_balls: int = 10) -> DataFrame:
+    """Each batter's hits against those their contact deserved, from ``expected_hits_from_contact`` rows.
+
+    ``luck`` is the surplus in standard deviations; beyond about 2 either way it is unlikely to last.
+    """
+    totals = named(
+        batted_balls="count(*)",
+        hits="count_if(is_hit)",
+        expected_hits="sum(hit_chance)",
+        luck="try_divide(count_if(is_hit) - sum(hit_chance), sqrt(sum(hit_chance * (1 - hit_chance))))",
+    )
+    return require_min_sample(batted_balls.groupBy("batter_id").agg(*totals), "batted_balls", min_balls)

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import named, summed
-from pitchlake.functions.outcomes import REACHED_BASE, total_bases, woba_hundredths
+from pitchlake.functions.expressions import codes, named, summed
+from pitchlake.functions.outcomes import IS_FREE_PASS, REACHED_BASE, total_bases, woba_hundredths
 from pitchlake.functions.ratios import ratio, ratio_sum
 from pitchlake.operators.relational import filter_valid_rows, order_report, require_min_sample
 from pitchlake.operators.skew import look_up
-from pitchlake.vocabulary import WOBA_WEIGHTS
+from pitchlake.vocabulary import INTENTIONAL_WALK, RUNNER_OUT_PATTERN, SACRIFICES, WOBA_WEIGHTS
 
 MIN_PLATE_APPEARANCES = 20
 
@@ -69,6 +69,38 @@ def batting_performance(at_bats: DataFrame, min_pa: int = MIN_PLATE_APPEARANCES)
     return order_report(batting_lines(at_bats, min_pa), ["-ops"])
 
 
+def official_batting_lines(at_bats: DataFrame, min_pa: int = MIN_PLATE_APPEARANCES) -> DataFrame:
+    """Each batter's season line by the official scoring rules, for comparison with published figures.
+
+    Unlike in ``batting_rates``, intentional walks are walks, hit-by-pitch and sacrifices are no at-bats,
+    and a turn that a runner's out cut short is no plate appearance.
+    """
+    intentional = f"hit_type = '{INTENTIONAL_WALK}'"
+    completed = (
+        with_season(at_bats)
+        .where(f"(hit_type RLIKE '{RUNNER_OUT_PATTERN}') IS NOT TRUE")
+        .withColumn("result", F.expr(f"if({intentional}, 'walk', result)"))
+    )
+    extra = named(
+        at_bats=f"count(*) - count_if({IS_FREE_PASS} OR result IN {codes(SACRIFICES)})",
+        chances="count(*) - count_if(result = 'sac_bunt')",
+    )
+    totals = batting_totals(completed, ["batter_id", "season_year"], extra)
+    on_base, slugging = ("times_on_base", "chances"), ("total_bases", "at_bats")
+    return require_min_sample(totals, "plate_appearances", min_pa).select(
+        "batter_id",
+        "season_year",
+        "plate_appearances",
+        "at_bats",
+        "hits",
+        "walks",
+        ratio("hits", "at_bats").alias("batting_avg"),
+        ratio(*on_base).alias("obp"),
+        ratio(*slugging).alias("slg"),
+        ratio_sum(on_base, slugging).alias("ops"),
+    )
+
+
 def woba_points(weights: Mapping[str, int] = WOBA_WEIGHTS) -> Column:
     """Aggregate: ``woba_points``, the summed result weights in hundredths."""
     return F.sum(woba_hundredths(weights)).alias("woba_points")

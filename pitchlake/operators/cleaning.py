@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.text import numeral, stripped
+from pitchlake.functions.text import lowered, numeral, stripped
 from pitchlake.operators.relational import filter_valid_rows
 from pitchlake.schemas import FEED_COLUMNS, FEED_IDS, PITCHES, RUNNER_FLAGS
 from pitchlake.vocabulary import FEED_TO_PITCH_COLUMNS
@@ -35,7 +35,7 @@ def flag_runners(pitches: DataFrame) -> DataFrame:
 
 def normalize_half_inning(pitches: DataFrame) -> DataFrame:
     """Lower-case the half-inning and strip the white space around it; the two usual spellings skip the regex."""
-    unusual = f"lower({stripped('half_inning')})"
+    unusual = stripped(lowered("half_inning"))
     normal = f"CASE half_inning WHEN 'Top' THEN 'top' WHEN 'Bot' THEN 'bot' ELSE {unusual} END"
     return _rewrite(pitches, {"half_inning": normal})
 

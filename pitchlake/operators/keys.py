@@ -39,6 +39,12 @@ def assign_pitch_keys(pitches: DataFrame) -> DataFrame:
     return assign_keys(delivered).select(*PITCH_KEY, "at_bat_id", "pitch_id", "feed_rows")
 
 
+def first_id_above(rows: DataFrame, key: str, floor: int = 1) -> int:
+    """The lowest id from ``floor`` on that exceeds every ``key`` of the rows."""
+    highest = rows.where(F.col(key) >= floor).agg(F.max(key)).first()[0]
+    return floor if highest is None else highest + 1
+
+
 def share_out_ids(first_free: int, writers: int) -> list[int]:
     """Starting points for ``fill_ids`` that keep simultaneous writers to one table apart.
 

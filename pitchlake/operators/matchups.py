@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import codes, named
-from pitchlake.functions.outcomes import ALLOWED_HIT, IS_WHIFF
+from pitchlake.functions.outcomes import ALLOWED_HIT, IS_SWING, IS_WHIFF
 from pitchlake.functions.ratios import difference, exact_mean, ratio, share, share_within
 from pitchlake.operators.relational import filter_valid_rows, order_report, require_min_sample
-from pitchlake.vocabulary import BALLS, CALLED_STRIKE, IN_PLAY, ZONES
+from pitchlake.vocabulary import BALLS, CALLED_STRIKE, CHASE_ZONES, IN_PLAY, STRIKE_ZONES, ZONES
 
 MIN_PITCHES = 3
 
@@ -126,6 +126,29 @@ def batter_zone_grid(pitches: DataFrame, min_pitches: int = MIN_PITCHES) -> Data
     return zones.groupBy("batter_id").agg(*named(pitches_seen="sum(seen)", **grid))
 
 
+def plate_discipline(pitches: DataFrame, by: Sequence[str] = ("batter_id",), min_pitches: int = 50) -> DataFrame:
+    """How often each group swings inside and outside the strike zone, and how often a swing misses.
+
+    ``whiffs_per_swing`` judges contact alone, where ``whiff_rate`` elsewhere also reflects patience.
+    """
+    inside, outside = f"zone IN {codes(STRIKE_ZONES)}", f"zone IN {codes(CHASE_ZONES)}"
+    rates = {
+        "swing_rate": (IS_SWING, "true"),
+        "zone_swing_rate": (IS_SWING, inside),
+        "chase_rate": (IS_SWING, outside),
+        "whiffs_per_swing": (IS_WHIFF, IS_SWING),
+        "whiffs_per_zone_swing": (IS_WHIFF, f"{IS_SWING} AND {inside}"),
+        "whiffs_per_chase": (IS_WHIFF, f"{IS_SWING} AND {outside}"),
+    }
+    shares = (
+        ratio(f"count_if({event} AND {among})", f"count_if({among})").alias(name)
+        for name, (event, among) in rates.items()
+    )
+    judged = filter_valid_rows(pitches, not_null=["pitch_result"])
+    totals = judged.groupBy(*by).agg(*named(pitches_seen="count(*)", swings=f"count_if({IS_SWING})"), *shares)
+    return require_min_sample(totals, "pitches_seen", min_pitches)
+
+
 def plate_location_heat_map(pitches: DataFrame, by: Sequence[str] = ("pitch_type",)) -> DataFrame:
     """Volume and strike rates per half-foot cell at the plate, for each group in ``by``.
 

@@ -95,10 +95,11 @@ def count_splits(pitches: DataFrame) -> DataFrame:
 
 def pitch_sequence_pairs(pitches: DataFrame) -> DataFrame:
     """Which pitch type directly follows which, with the second pitch's whiff rate and change of speed."""
+    earlier = F.lag(F.struct("pitch_number", "pitch_type", "velocity_mph")).over(_in_plate_appearance())
     totals = (
         latest_pitches(pitches, ["pitch_type", "pitch_result", "velocity_mph"])
         .transform(filter_valid_rows, not_null=["pitch_type"])
-        .withColumn("earlier", F.lag(F.struct("pitch_number", "pitch_type", "velocity_mph")).over(_in_plate_appearance()))
+        .withColumn("earlier", earlier)
         .where("earlier.pitch_number + 1 = pitch_number")
         .groupBy(*named(previous_type="earlier.pitch_type"), "pitch_type")
         .agg(

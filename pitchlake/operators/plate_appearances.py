@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import codes, translate
+from pitchlake.functions.expressions import codes, named, translate
 from pitchlake.operators.cleaning import clean_pitches
 from pitchlake.operators.relational import filter_valid_rows, latest_per_key
+from pitchlake.operators.skew import look_up
 from pitchlake.schemas import AT_BAT_KEY, AT_BATS, PITCHES
 from pitchlake.vocabulary import EVENT_RESULTS, HITS, OTHER_RESULT
 
@@ -83,3 +84,16 @@ def latest_at_bats(at_bats: DataFrame, columns: Sequence[str]) -> DataFrame:
     Windows over a game come after this step, so however often a game was loaded they see it once.
     """
     return latest_per_key(at_bats, AT_BAT_KEY, AT_BATS.key, columns)
+
+
+def fill_placeholder_runs(at_bats: DataFrame) -> DataFrame:
+    """Apply ``derive_runs_scored`` to the stored games that have no run on any play; others stay as they are.
+
+    Runs that cannot be told, as on a game's last play or where the score goes down, become null.
+    """
+    blank_games = at_bats.groupBy("game_id").agg(*named(scoring="count_if(runs_scored != 0)")).where("scoring = 0")
+    plays = look_up(at_bats, blank_games, ["game_id"], spread_by=AT_BATS.key, how="left_semi")
+    derived = derive_runs_scored(latest_at_bats(plays, ["half_inning", "home_score", "away_score", "result"]))
+    filling = derived.selectExpr(*AT_BAT_KEY, "if(runs_scored >= 0, runs_scored, NULL) AS _runs", "is_rbi AS _rbi")
+    filled = {"runs_scored": F.expr("if(_rbi IS NULL, runs_scored, _runs)"), "is_rbi": F.coalesce("_rbi", "is_rbi")}
+    return look_up(at_bats, filling, AT_BAT_KEY, spread_by=AT_BATS.key).withColumns(filled).selectExpr(*at_bats.columns)

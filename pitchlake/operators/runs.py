@@ -114,7 +114,8 @@ def run_contribution(plays: DataFrame, by: str) -> DataFrame:
     Plays that look alike are counted first. The matrix and the values both come from those counts, so
     the games are put in order only once. Expectancies are whole thousandths, which keeps the sums exact.
     """
-    moves = materialize(plays.groupBy(by, "state", "next_state", "runs").agg(*named(plays="count(*)", rest="sum(rest)")))
+    alike = plays.groupBy(by, "state", "next_state", "runs")
+    moves = materialize(alike.agg(*named(plays="count(*)", rest="sum(rest)")))
     # One row per state.
     matrix = F.broadcast(moves.groupBy("state").agg(scaled_ratio("sum(rest)", "sum(plays)").alias("at_stake")))
     valued = (

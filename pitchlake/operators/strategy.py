@@ -15,6 +15,7 @@ from pitchlake.functions.states import (
     state_columns,
 )
 from pitchlake.operators.runs import plays_with_state
+from pitchlake.vocabulary import INTENTIONAL_WALK
 
 _LOADED = FIRST_BASE + SECOND_BASE + THIRD_BASE
 
@@ -86,5 +87,5 @@ def intentional_walk_cost(at_bats: DataFrame) -> DataFrame:
         cost=f"({forced_runs} * 1000 + {after} - now) / 1000",
     )
     plays = plays_with_state(at_bats, ["hit_type"])
-    states = _states_with_matrix(plays, walks_issued="count_if(hit_type = 'intent_walk')")
+    states = _states_with_matrix(plays, walks_issued=f"count_if(hit_type = '{INTENTIONAL_WALK}')")
     return states.select(*state_columns(), *prices, "walks_issued")

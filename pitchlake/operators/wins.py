@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import named
-from pitchlake.functions.ratios import from_thousandths, scaled_ratio
+from pitchlake.functions.ratios import from_thousandths, ratio, scaled_ratio
 from pitchlake.functions.states import CLOSE_MARGIN, LATE_INNING, STATE_NUMBER, state_columns
 from pitchlake.operators.plate_appearances import latest_at_bats
 from pitchlake.operators.relational import filter_valid_rows
@@ -34,43 +34,54 @@ def _home_chances(plays: DataFrame) -> DataFrame:
     return totals.withColumn("thousandths", scaled_ratio("home_wins", "situations"))
 
 
+def _situation_columns() -> list[Column | str]:
+    base_state, outs = state_columns()
+    return ["inning_group", *named(half_inning="if(home_bats, 'bot', 'top')"), outs, base_state, "home_lead"]
+
+
 def win_expectancy(at_bats: DataFrame, games: DataFrame) -> DataFrame:
     """How often the home side went on to win from each inning, half, state and lead.
 
     Extra innings count as the ninth, and leads beyond four runs as four.
     """
-    chances = _home_chances(_plays_of_decided_games(at_bats, games)).select("*", *state_columns())
-    return chances.selectExpr(
-        "inning_group",
-        "if(home_bats, 'bot', 'top') AS half_inning",
-        "outs",
-        "base_state",
-        "home_lead",
-        "situations",
-        "home_wins",
-        "thousandths / 1000 AS home_win_rate",
-    )
+    chances = _home_chances(_plays_of_decided_games(at_bats, games))
+    return chances.select(*_situation_columns(), "situations", "home_wins", *named(home_win_rate="thousandths / 1000"))
 
 
-def win_probability_added(at_bats: DataFrame, games: DataFrame) -> DataFrame:
-    """The wins that each batter added to their own side, overall and in late and close situations."""
-    plays = _plays_of_decided_games(at_bats, games, ["batter_id"])
+def _swings_of_chance(at_bats: DataFrame, games: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The plays of decided games with their ``swing``: the thousandths they added to the home side's chance."""
+    plays = _plays_of_decided_games(at_bats, games, columns)
     # At most 9 innings * 2 halves * 24 states * 9 leads.
     chances = F.broadcast(_home_chances(plays).select(*_SITUATION, "thousandths"))
     in_game = Window.partitionBy("game_id").orderBy("at_bat_number")
-    return (
-        plays.join(chances, list(_SITUATION))
-        .withColumn("afterwards", F.coalesce(F.lead("thousandths").over(in_game), F.expr("if(home_won, 1000, 0)")))
-        .selectExpr(
-            "batter_id",
-            "if(home_bats, 1, -1) * (afterwards - thousandths) AS credit",
-            f"inning_group >= {LATE_INNING} AND abs(home_lead) <= {CLOSE_MARGIN} AS late_close",
-        )
-        .groupBy("batter_id")
-        .agg(
-            F.count("*").alias("plate_appearances"),
-            from_thousandths("sum(credit)").alias("wins_added"),
-            F.count_if("late_close").alias("late_close_pa"),
-            from_thousandths("sum(if(late_close, credit, 0))").alias("late_close_wins_added"),
-        )
+    afterwards = F.coalesce(F.lead("thousandths").over(in_game), F.expr("if(home_won, 1000, 0)"))
+    return plays.join(chances, list(_SITUATION)).withColumn("swing", afterwards - F.col("thousandths"))
+
+
+def win_probability_added(at_bats: DataFrame, games: DataFrame) -> DataFrame:
+    """The wins that each batter added to their own side, overall and in late and close situations."""
+    credited = _swings_of_chance(at_bats, games, ["batter_id"]).selectExpr(
+        "batter_id",
+        "if(home_bats, swing, -swing) AS credit",
+        f"inning_group >= {LATE_INNING} AND abs(home_lead) <= {CLOSE_MARGIN} AS late_close",
+    )
+    return credited.groupBy("batter_id").agg(
+        F.count("*").alias("plate_appearances"),
+        from_thousandths("sum(credit)").alias("wins_added"),
+        F.count_if("late_close").alias("late_close_pa"),
+        from_thousandths("sum(if(late_close, credit, 0))").alias("late_close_wins_added"),
+    )
+
+
+def leverage_index(at_bats: DataFrame, games: DataFrame) -> DataFrame:
+    """How much is at stake in each situation: the mean change of the win chance over that of all plays."""
+    swings = named(situations="count(*)", moved="sum(abs(swing))")
+    totals = _swings_of_chance(at_bats, games).groupBy(*_SITUATION).agg(*swings)
+    # The situations are as few as the chances, so they fit in one row beside their overall mean.
+    overall = totals.agg(F.collect_list(F.struct("*")).alias("seen"), *named(usual="sum(moved) / sum(situations)"))
+    return overall.selectExpr("inline(seen)", "usual").select(
+        *_situation_columns(),
+        "situations",
+        ratio("moved", "situations * 1000").alias("avg_swing"),
+        *named(leverage="try_divide(moved / situations, usual)"),
     )

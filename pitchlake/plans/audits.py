@@ -1,26 +1,30 @@
 """Audits of the raw feed, the waiting records and the stored tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.jobs.ingest import quarantine_feed
 from pitchlake.operators import constraints, deliveries, feed_files, feed_quality, reconciliation
 from pitchlake.operators.relational import stack_tables
-from pitchlake.schemas import DIMENSIONS, FACTS, GAMES, PLAYERS, TEAMS
+from pitchlake.schemas import DIMENSIONS, FACTS, GAMES, PLAYERS, TEAMS, Table
 from pitchlake.session import scratch_folder
 from pitchlake.sources.feed import feed_path, scan_feed, scan_feed_files
 from pitchlake.sources.warehouse import Warehouse, scan_tables
 
 
+def _check_all_records(warehouse: Warehouse, check: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
+    return stack_tables({table.name: check(warehouse.read_records(table.name), table) for table in DIMENSIONS})
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting records that lack a required value, hold a value that is not allowed, or are too long."""
-    records = Warehouse(spark, data_dir).read_records
-    return stack_tables({table.name: constraints.check_constraints(records(table.name), table) for table in DIMENSIONS})
+    return _check_all_records(Warehouse(spark, data_dir), constraints.check_constraints)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys among the waiting records."""
-    records = Warehouse(spark, data_dir).read_records
-    return stack_tables({table.name: constraints.check_primary_keys(records(table.name), table) for table in DIMENSIONS})
+    return _check_all_records(Warehouse(spark, data_dir), constraints.check_primary_keys)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +42,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_deferred_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games and players that the fact tables use and the dimensions lack."""
     warehouse = Warehouse(spark, data_dir)
-    facts, parents = ({table.name: warehouse.read(table.name) for table in group} for group in (FACTS, (GAMES, PLAYERS)))
+    facts = {table.name: warehouse.read(table.name) for table in FACTS}
+    parents = {table.name: warehouse.read(table.name) for table in (GAMES, PLAYERS)}
     return constraints.check_deferred_links(facts, parents)
 
 
@@ -50,7 +55,8 @@ def reconcile_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each game's plays add up to its final score, before run values are trusted."""
     warehouse = Warehouse(spark, data_dir)
-    return reconciliation.reconcile_game_scores(warehouse.read("games"), warehouse.read("at_bats", spread_by=["game_id"]))
+    at_bats = warehouse.read("at_bats", spread_by=["game_id"])
+    return reconciliation.reconcile_game_scores(warehouse.read("games"), at_bats)
 
 
 def audit_pitch_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

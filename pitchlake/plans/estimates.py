@@ -65,6 +65,11 @@ def expected_hits_from_contact(spark: SparkSession, data_dir: str, cutoff: date
     return swings.expected_hits_from_contact(*_split_at(scan_table(spark, data_dir, "pitches"), cutoff))
 
 
+def contact_luck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which batters recently got more or fewer hits than the speed and angle of their batted balls deserved."""
+    return swings.contact_luck(expected_hits_from_contact(spark, data_dir))
+
+
 def classify_pitch_types(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 8, 24)) -> DataFrame:
     """A predicted pitch type for every feed row that is untyped, undated, or dated from ``cutoff`` on."""
     feed = scan_feed(spark, data_dir)
@@ -76,3 +81,9 @@ def classify_pitch_types(spark: SparkSession, data_dir: str, cutoff: date = date
 def cluster_pitcher_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pitchers grouped into six styles by their pitch mix."""
     return repertoires.cluster_pitcher_styles(scan_table(spark, data_dir, "pitches"))
+
+
+def batters_against_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batter's line against each of the six pitcher styles."""
+    styles = cluster_pitcher_styles(spark, data_dir)
+    return repertoires.batters_against_styles(scan_table(spark, data_dir, "at_bats"), styles)

@@ -11,6 +11,11 @@ def batting_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return batting.batting_performance(scan_table(spark, data_dir, "at_bats"))
 
 
+def official_batting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season lines by the official scoring rules, from which the batting report's at-bats depart."""
+    return batting.official_batting_lines(scan_table(spark, data_dir, "at_bats"))
+
+
 def result_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plate appearances per result."""
     return batting.result_breakdown(scan_table(spark, data_dir, "at_bats"))

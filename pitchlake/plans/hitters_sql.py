@@ -14,6 +14,21 @@ BATTING_PERFORMANCE = f"""
 SELECT batter_id, {batting(f"{LINE} strikeout_rate walk_rate")}
 FROM at_bats GROUP BY ALL HAVING plate_appearances >= 20 ORDER BY ops DESC NULLS FIRST"""
 
+OFFICIAL_BATTING_LINES = f"""
+WITH turns AS (
+    SELECT * REPLACE (if(hit_type = 'intent_walk', 'walk', result) AS result) FROM at_bats
+    WHERE game_date IS NOT NULL AND NOT coalesce(hit_type ^@ 'caught_stealing' OR hit_type ^@ 'pickoff', false)),
+counted AS (
+    SELECT batter_id, year(game_date)::INT AS season_year,
+           {batting("plate_appearances hits walks total_bases times_on_base")},
+           {tally("coalesce(result, '') NOT IN ('walk', 'hbp', 'sac_fly', 'sac_bunt')")} AS at_bats,
+           {tally("result IS DISTINCT FROM 'sac_bunt'")} AS chances
+    FROM turns GROUP BY ALL)
+SELECT batter_id, season_year, plate_appearances, at_bats, hits, walks, {rounded("hits", "at_bats")} AS batting_avg,
+       {rounded("times_on_base", "chances")} AS obp, {rounded("total_bases", "at_bats")} AS slg,
+       {rounded("times_on_base * at_bats + total_bases * chances", "chances * at_bats")} AS ops
+FROM counted WHERE plate_appearances >= 20"""
+
 RESULT_BREAKDOWN = "SELECT result, count(*) AS plate_appearances FROM at_bats GROUP BY ALL ORDER BY 2 DESC"
 
 BATTER_WOBA = f"""
@@ -81,7 +96,7 @@ SELECT batter_id, game_id, game_date, count(*) AS pa, {batting("hits home_runs")
        {batting("strikeouts")}, sum({BASES})::BIGINT AS total_bases, {rounded("hits", "pa - walks")} AS game_avg
 FROM at_bats WHERE game_date IS NOT NULL GROUP BY 1, 2, 3"""
 
-_ROLLED = {"pa": "pa", "hits": "hits", "hr": "home_runs", "walks": "walks", "k": "strikeouts", "total_bases": "total_bases"}
+_ROLLED = dict(pa="pa", hits="hits", hr="home_runs", walks="walks", k="strikeouts", total_bases="total_bases")
 ROLLING_SUMS = f"""
 SELECT *, row_number() OVER recent AS game_seq,
        {", ".join(f"(sum({measure}) OVER recent)::BIGINT AS rolling_{name}" for name, measure in _ROLLED.items())}

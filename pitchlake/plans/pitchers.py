@@ -26,6 +26,11 @@ def batter_zone_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.batter_zone_grid(scan_table(spark, data_dir, "pitches"))
 
 
+def plate_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each batter swings, chases pitches outside the zone, and misses per swing."""
+    return matchups.plate_discipline(scan_table(spark, data_dir, "pitches"))
+
+
 def plate_location_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each pitch type crosses the plate and where it draws misses, in half-foot cells."""
     return matchups.plate_location_heat_map(scan_table(spark, data_dir, "pitches"))

@@ -43,6 +43,20 @@ _ZONE_RATES = ", ".join(
 BATTER_ZONE_GRID = f"""
 SELECT batter_id, count(*) AS pitches_seen, {_ZONE_RATES} FROM pitches WHERE zone IN {_ZONES} GROUP BY ALL"""
 
+PLATE_DISCIPLINE = f"""
+WITH seen AS (
+    SELECT batter_id, {WHIFF} AS missed, missed OR pitch_result IN ('foul', 'foul_tip', 'hit_into_play') AS swung,
+           zone BETWEEN 1 AND 9 AS inside, zone BETWEEN 11 AND 14 AS outside
+    FROM pitches WHERE pitch_result IS NOT NULL)
+SELECT batter_id, count(*) AS pitches_seen, {tally("swung")} AS swings,
+       {rounded("swings", "pitches_seen")} AS swing_rate,
+       {rounded(tally("swung AND inside"), tally("inside"))} AS zone_swing_rate,
+       {rounded(tally("swung AND outside"), tally("outside"))} AS chase_rate,
+       {rounded(tally("missed"), "swings")} AS whiffs_per_swing,
+       {rounded(tally("missed AND inside"), tally("swung AND inside"))} AS whiffs_per_zone_swing,
+       {rounded(tally("missed AND outside"), tally("swung AND outside"))} AS whiffs_per_chase
+FROM seen GROUP BY 1 HAVING pitches_seen >= 50"""
+
 PLATE_LOCATION_HEAT_MAP = f"""
 WITH cells AS (
     SELECT pitch_type, floor(plate_x * 2)::INT AS cell_x, floor(plate_z * 2)::INT AS cell_z,

@@ -126,14 +126,24 @@ chances AS (
 
 WIN_EXPECTANCY = f"WITH {_CHANCES} FROM chances"
 
-WIN_PROBABILITY_ADDED = f"""
-WITH {_CHANCES},
+_CREDITS = f"""{_CHANCES},
 credited AS (
     SELECT *, home_win_rate::DECIMAL(18, 3) AS rate,
            (lead(rate, 1, home_won::INT) OVER (PARTITION BY game_id ORDER BY at_bat_number) - rate)
            * if(half_inning = 'bot', 1, -1) AS credit
-    FROM used JOIN chances USING (inning_group, half_inning, outs, base_state, home_lead))
+    FROM used JOIN chances USING (inning_group, half_inning, outs, base_state, home_lead))"""
+
+WIN_PROBABILITY_ADDED = f"""
+WITH {_CREDITS}
 SELECT batter_id, count(*) AS plate_appearances, sum(credit)::DECIMAL(18, 3) AS wins_added,
        {tally("late_close")} AS late_close_pa,
        sum(if(late_close, credit, 0))::DECIMAL(18, 3) AS late_close_wins_added
 FROM credited GROUP BY ALL"""
+
+_MOVED = "sum(abs(credit) * 1000)::BIGINT"
+LEVERAGE_INDEX = f"""
+WITH {_CREDITS}
+SELECT inning_group, half_inning, outs, base_state, home_lead, count(*) AS situations,
+       {rounded(_MOVED, "count(*) * 1000")} AS avg_swing,
+       {_MOVED} / count(*) / (SELECT nullif({_MOVED}, 0) / count(*) FROM credited) AS leverage
+FROM credited GROUP BY 1, 2, 3, 4, 5"""

@@ -120,7 +120,8 @@ def rank_by_risp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored pitch with the outcome flags that the matchup reports count."""
-    return matchups.classify_pitches(scan_table(spark, data_dir, "pitches").select("pitch_id", "pitch_result", "hit_type"))
+    outcomes = scan_table(spark, data_dir, "pitches").select("pitch_id", "pitch_result", "hit_type")
+    return matchups.classify_pitches(outcomes)
 
 
 def matchup_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,18 @@ DOUBLE_LOADS = union_all(
     for table, key, ids in (("pitches", "pitch_id", "pitch_id, at_bat_id"), ("at_bats", "at_bat_id", "at_bat_id"))
 )
 
+FILL_PLACEHOLDER_RUNS = f"""
+WITH implied AS (
+    SELECT game_id, at_bat_number, result NOT IN ('gdp', 'other') AS earns_rbi,
+           CASE half_inning WHEN 'top' THEN lead(away_score) OVER game - away_score
+                            WHEN 'bot' THEN lead(home_score) OVER game - home_score END AS runs
+    FROM {LATEST_AT_BATS} WINDOW game AS (PARTITION BY game_id ORDER BY at_bat_number)),
+stored AS (SELECT *, game_id IN (SELECT game_id FROM at_bats WHERE runs_scored <> 0) AS scored FROM at_bats)
+SELECT at_bat_id, game_id, at_bat_number,
+       CASE WHEN scored THEN runs_scored WHEN runs >= 0 THEN runs END AS runs_scored,
+       if(scored, is_rbi, coalesce(runs > 0 AND earns_rbi, false)) AS is_rbi
+FROM stored JOIN implied USING (game_id, at_bat_number)"""
+
 PITCH_LINKS = f"""
 SELECT pitch_id, game_id, pitches.at_bat_number, appearance.at_bat_id, result
 FROM pitches LEFT JOIN {LATEST_AT_BATS} AS appearance USING (game_id, at_bat_number)"""

@@ -1,9 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_NUMBER_BYTES = 8
+
 
 class Location:
     """A file or folder, which need not exist."""
@@ -36,6 +39,18 @@ class Location:
         """Create an empty file, and the folders above it."""
         self._files.create(self._path, True).close()
 
+    def write_number(self, number: int) -> None:
+        """Make the file hold one 64-bit number."""
+        with closing(self._files.create(self._path, True)) as stream:
+            stream.writeLong(number)
+
+    def read_number(self, default: int) -> int:
+        """The number that ``write_number`` stored, or ``default`` if that never completed."""
+        if not self.exists() or self.size() != _NUMBER_BYTES:
+            return default
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readLong()
+
 
 class OwnFolder(Location):
     """A folder under ``parent`` with a name of its own: the only kind of location that can be removed."""

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitchlake.operators.keys import fill_ids
+from pitchlake.operators.keys import fill_ids, first_id_above
 from pitchlake.operators.relational import conform_to_schema, count_loaded
 from pitchlake.schemas import RECORD_SOURCES, TABLES
 from pitchlake.session import in_parallel
 from pitchlake.sources.parquet import ParquetTable, spread_small_file
+from pitchlake.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -93,10 +93,17 @@ class Warehouse:
         return table.read()
 
     def first_free_id(self, name: str) -> int:
-        """One more than the table's highest key."""
+        """A positive id above every key of the table.
+
+        The last answer is kept as a floor. Parquet statistics then skip all that was stored before it.
+        """
         table = self.table(name)
-        highest = table.read().agg(F.max(TABLES[name].key)).first()[0] if table.exists() else None
-        return (highest or 0) + 1
+        if not table.exists():
+            return 1
+        floor = Location(self.spark, f"{self.root}/_ids/{name}")
+        first_free = first_id_above(table.read(), TABLES[name].key, floor.read_number(default=1))
+        floor.write_number(first_free)
+        return first_free
 
     def count(self, names: Iterable[str]) -> dict[str, int]:
         """Count tables as they now lie on disk, and log the counts."""

@@ -21,7 +21,8 @@ class StreamJob:
 
     By default a run takes what has landed since the last one and ends. With an ``interval`` such as
     ``"5 minutes"`` it keeps watching. Spark repeats a batch that was cut short, with the same id and
-    files, so every sink in this package gives the same tables when it sees a batch twice.
+    files, so every sink in this package gives the same tables when it sees a batch twice. Each stream
+    needs a checkpoint folder of its own, and a new checkpoint needs new tables.
     """
 
     spark: SparkSession

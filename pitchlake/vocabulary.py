@@ -46,11 +46,16 @@ EVENT_RESULTS = {
 }
 OTHER_RESULT = "other"
 
+# Among the other events: a walk on purpose, and the outs of a runner that end an inning in mid-turn.
+INTENTIONAL_WALK = "intent_walk"
+RUNNER_OUT_PATTERN = "^(caught_stealing|pickoff)"
+
 # Bases that each kind of hit earns.
 HIT_BASES = {"single": 1, "double": 2, "triple": 3, "home_run": 4}
 HITS = tuple(HIT_BASES)
 FREE_PASSES = ("walk", "hbp")
 ON_BASE_RESULTS = FREE_PASSES + HITS
+SACRIFICES = ("sac_fly", "sac_bunt")
 
 # Weights of the weighted on-base average in hundredths, which keeps their sums exact.
 WOBA_WEIGHTS = {"walk": 72, "hbp": 75, "single": 90, "double": 124, "triple": 156, "home_run": 195}

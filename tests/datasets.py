@@ -1,75 +1,75 @@
-"""Variants of the sample tables that keep nothing but the guaranteed keys intact."""
+"""Variants\u0020of\u0020the\u0020sample\u0020tables\u0020that\u0020keep\u0020nothing\u0020but\u0020the\u0020guaranteed\u0020keys\u0020intact."""
 
-import random
-from datetime import date
-from decimal import Decimal
-from pathlib import Path
+import\u0020random
+from\u0020datetime\u0020import\u0020date
+from\u0020decimal\u0020import\u0020Decimal
+from\u0020pathlib\u0020import\u0020Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+import\u0020pyarrow\u0020as\u0020pa
+import\u0020pyarrow.parquet\u0020as\u0020pq
 
-# The columns that are never null; in all tables but the feed, the first column is also unique.
-_FILLED = {
-    "pitch_feed": {"revision", "landed_at"},
-    "feed_files": {"file_id", "file_name", "landed_at"},
-    "pitches": {"pitch_id", "game_id", "batter_id", "pitcher_id"},
-    "at_bats": {"at_bat_id", "game_id", "at_bat_number", "batter_id", "pitcher_id", "is_hit"},
-    "teams": {"team_id", "team_name", "abbreviation", "season_year"},
-    "players": {"player_id"},
-    "games": {"game_id", "game_date", "season_year"},
-    "lineups": {"lineup_id"},
-    **{f"{name}_records": {"record_no"} for name in ("team", "player", "game", "lineup")},
+#\u0020The\u0020columns\u0020that\u0020are\u0020never\u0020null;\u0020in\u0020all\u0020tables\u0020but\u0020the\u0020feed,\u0020the\u0020first\u0020column\u0020is\u0020also\u0020unique.
+_FILLED\u0020=\u0020{
+\u0020\u0020\u0020\u0020"pitch_feed":\u0020{"revision",\u0020"landed_at"},
+\u0020\u0020\u0020\u0020"feed_files":\u0020{"file_id",\u0020"file_name",\u0020"landed_at"},
+\u0020\u0020\u0020\u0020"pitches":\u0020{"pitch_id",\u0020"game_id",\u0020"batter_id",\u0020"pitcher_id"},
+\u0020\u0020\u0020\u0020"at_bats":\u0020{"at_bat_id",\u0020"game_id",\u0020"at_bat_number",\u0020"batter_id",\u0020"pitcher_id",\u0020"is_hit"},
+\u0020\u0020\u0020\u0020"teams":\u0020{"team_id",\u0020"team_name",\u0020"abbreviation",\u0020"season_year"},
+\u0020\u0020\u0020\u0020"players":\u0020{"player_id"},
+\u0020\u0020\u0020\u0020"games":\u0020{"game_id",\u0020"game_date",\u0020"season_year"},
+\u0020\u0020\u0020\u0020"lineups":\u0020{"lineup_id"},
+\u0020\u0020\u0020\u0020**{f"{name}_records":\u0020{"record_no"}\u0020for\u0020name\u0020in\u0020("team",\u0020"player",\u0020"game",\u0020"lineup")},
 }
 
-# Deliberately corrupted values, made up for the tests.
-_ODD_TEXTS = ["", " ", "NULL", "Top ", "top ", "SINGLE", "ff", "\U0001f600" * 6, "1e1", "-.5", "2.5", "1e9", "٣"]
-_ODD_VALUES = {
-    "string": _ODD_TEXTS,
-    "int32": [-1, 0, 3, 10, 1000],
-    "int64": [-1, 0, 3, 10, 1000],
-    "double": [float("nan"), float("inf"), -0.0, 0.0],
-    "bool": [True, False],
-    "date32[day]": [date(2023, 6, 30), date(2024, 2, 29)],
+#\u0020Deliberately\u0020corrupted\u0020values,\u0020made\u0020up\u0020for\u0020the\u0020tests.
+_ODD_TEXTS\u0020=\u0020["",\u0020"\u0020",\u0020"NULL",\u0020"Top\u00a0",\u0020"top\u0020",\u0020"SINGLE",\u0020"ff",\u0020"\U0001f600"\u0020*\u00206,\u0020"1e1",\u0020"-.5",\u0020"2.5",\u0020"1e9",\u0020"٣"]
+_ODD_VALUES\u0020=\u0020{
+\u0020\u0020\u0020\u0020"string":\u0020_ODD_TEXTS,
+\u0020\u0020\u0020\u0020"int32":\u0020[-1,\u00200,\u00203,\u002010,\u00201000],
+\u0020\u0020\u0020\u0020"int64":\u0020[-1,\u00200,\u00203,\u002010,\u00201000],
+\u0020\u0020\u0020\u0020"double":\u0020[float("nan"),\u0020float("inf"),\u0020-0.0,\u00200.0],
+\u0020\u0020\u0020\u0020"bool":\u0020[True,\u0020False],
+\u0020\u0020\u0020\u0020"date32[day]":\u0020[date(2023,\u00206,\u002030),\u0020date(2024,\u00202,\u002029)],
 }
-_ODD_DECIMALS = [Decimal(text) for text in ("-0.5", "0", "0.5", "999.99", "-999.99")]
-_HOT_COLUMNS = ("batter", "pitcher", "batter_id", "pitcher_id", "player_id", "team_id")
+_ODD_DECIMALS\u0020=\u0020[Decimal(text)\u0020for\u0020text\u0020in\u0020("-0.5",\u0020"0",\u0020"0.5",\u0020"999.99",\u0020"-999.99")]
+_HOT_COLUMNS\u0020=\u0020("batter",\u0020"pitcher",\u0020"batter_id",\u0020"pitcher_id",\u0020"player_id",\u0020"team_id")
 
 
-def _roughen(name: str, table: pa.Table) -> pa.Table:
-    chance = random.Random(name)
-    key = None if name == "pitch_feed" else table.column_names[0]
-    rows = table.to_pylist()
-    rows += [dict(row) for row in chance.choices(rows, k=len(rows) // 4 + 10)]
-    rate = 0.02 if len(rows) > 1000 else 0.06
-    for row in rows[1:]:
-        for field in table.schema:
-            odd = _ODD_DECIMALS if pa.types.is_decimal(field.type) else _ODD_VALUES.get(str(field.type))
-            if field.name == key:
-                continue
-            if field.name in _HOT_COLUMNS and chance.random() < 1 / 3:
-                row[field.name] = rows[0][field.name]
-            elif field.name not in _FILLED[name] and chance.random() < rate:
-                row[field.name] = None
-            elif odd and chance.random() < rate / 2:
-                row[field.name] = chance.choice(odd)
-    rows += [dict(rows[0]) for _ in range(len(rows) // 2)]
-    if key:
-        highest = max(table[key].to_pylist())
-        for number, row in enumerate(rows[len(table) :], highest + 1):
-            row[key] = number
-    chance.shuffle(rows)
-    return pa.Table.from_pylist(rows, table.schema)
+def\u0020_roughen(name:\u0020str,\u0020table:\u0020pa.Table)\u0020->\u0020pa.Table:
+\u0020\u0020\u0020\u0020chance\u0020=\u0020random.Random(name)
+\u0020\u0020\u0020\u0020key\u0020=\u0020None\u0020if\u0020name\u0020==\u0020"pitch_feed"\u0020else\u0020table.column_names[0]
+\u0020\u0020\u0020\u0020rows\u0020=\u0020table.to_pylist()
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[dict(row)\u0020for\u0020row\u0020in\u0020chance.choices(rows,\u0020k=len(rows)\u0020//\u00204\u0020+\u002010)]
+\u0020\u0020\u0020\u0020rate\u0020=\u00200.02\u0020if\u0020len(rows)\u0020>\u00201000\u0020else\u00200.06
+\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020rows[1:]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020field\u0020in\u0020table.schema:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020odd\u0020=\u0020_ODD_DECIMALS\u0020if\u0020pa.types.is_decimal(field.type)\u0020else\u0020_ODD_VALUES.get(str(field.type))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020field.name\u0020==\u0020key:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020continue
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020field.name\u0020in\u0020_HOT_COLUMNS\u0020and\u0020chance.random()\u0020<\u00201\u0020/\u00203:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020row[field.name]\u0020=\u0020rows[0][field.name]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020elif\u0020field.name\u0020not\u0020in\u0020_FILLED[name]\u0020and\u0020chance.random()\u0020<\u0020rate:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020row[field.name]\u0020=\u0020None
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020elif\u0020odd\u0020and\u0020chance.random()\u0020<\u0020rate\u0020/\u00202:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020row[field.name]\u0020=\u0020chance.choice(odd)
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[dict(rows[0])\u0020for\u0020_\u0020in\u0020range(len(rows)\u0020//\u00202)]
+\u0020\u0020\u0020\u0020if\u0020key:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020highest\u0020=\u0020max(table[key].to_pylist())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020number,\u0020row\u0020in\u0020enumerate(rows[len(table)\u0020:],\u0020highest\u0020+\u00201):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020row[key]\u0020=\u0020number
+\u0020\u0020\u0020\u0020chance.shuffle(rows)
+\u0020\u0020\u0020\u0020return\u0020pa.Table.from_pylist(rows,\u0020table.schema)
 
 
-def write_rough_copy(source: str, target: Path) -> str:
-    """Shuffled tables with nulls and odd values everywhere, hot keys, and a third of the rows copies of one."""
-    for name in _FILLED:
-        pq.write_table(_roughen(name, pq.read_table(f"{source}/{name}.parquet")), target / f"{name}.parquet")
-    return str(target)
+def\u0020write_rough_copy(source:\u0020str,\u0020target:\u0020Path)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""Shuffled\u0020tables\u0020with\u0020nulls\u0020and\u0020odd\u0020values\u0020everywhere,\u0020hot\u0020keys,\u0020and\u0020a\u0020third\u0020of\u0020the\u0020rows\u0020copies\u0020of\u0020one."""
+\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020_FILLED:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pq.write_table(_roughen(name,\u0020pq.read_table(f"{source}/{name}.parquet")),\u0020target\u0020/\u0020f"{name}.parquet")
+\u0020\u0020\u0020\u0020return\u0020str(target)
 
 
-def write_empty_copy(source: str, target: Path) -> str:
-    """The tables without rows."""
-    for name in _FILLED:
-        pq.write_table(pq.read_schema(f"{source}/{name}.parquet").empty_table(), target / f"{name}.parquet")
-    return str(target)
+def\u0020write_empty_copy(source:\u0020str,\u0020target:\u0020Path)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""The\u0020tables\u0020without\u0020rows."""
+\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020_FILLED:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pq.write_table(pq.read_schema(f"{source}/{name}.parquet").empty_table(),\u0020target\u0020/\u0020f"{name}.parquet")
+\u0020\u0020\u0020\u0020return\u0020str(target)

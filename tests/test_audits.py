@@ -29,7 +29,8 @@ def test_a_single_null_key_is_reported(spark):
 def test_null_and_repeated_parents_neither_hide_nor_multiply_orphans(spark):
     games = builders.records(spark, "games", [{"home_team_id": 1, "away_team_id": 2}, {}])
     teams = builders.table(spark, TEAMS.columns, [{"team_id": 1}, {"team_id": 1}, {}])
-    assert values(constraints.check_foreign_keys({"games": games}, {"teams": teams})) == [("games", 1, "away_team_id", 2)]
+    orphans = constraints.check_foreign_keys({"games": games}, {"teams": teams})
+    assert values(orphans) == [("games", 1, "away_team_id", 2)]
 
 
 def test_serial_ids_start_above_every_key(spark, either_key_size):
@@ -87,7 +88,11 @@ def test_unreadable_numbers_are_no_fault_but_oversized_ones_are(spark):
 
 
 def test_only_the_last_two_pulls_are_compared(spark):
-    pulls = {1: {"9": "80"}, 3: {"1": "90", "2": "91", "3": None, "5": "70"}, 7: {"1": "9e1", "2": "92", "3": None, "4": ""}}
+    pulls = {
+        1: {"9": "80"},
+        3: {"1": "90", "2": "91", "3": None, "5": "70"},
+        7: {"1": "9e1", "2": "92", "3": None, "4": ""},
+    }
     rows = [
         {"revision": revision, "pitch_number": number, "release_speed": speed}
         for revision, speeds in pulls.items()

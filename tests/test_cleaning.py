@@ -14,7 +14,8 @@ from tests.builders import values
 
 
 def test_cleaning_types_a_row_and_drops_those_without_ids(spark):
-    dirty = {"on_1b": 123.0, "on_2b": float("nan"), "inning_topbot": "\tTop ", "release_speed": "bad", "plate_x": "-.0005"}
+    dirty = {"inning_topbot": "\tTop ", "release_speed": "bad", "plate_x": "-.0005"}
+    dirty |= {"on_1b": 123.0, "on_2b": float("nan")}
     feed = builders.feed(spark, [dirty, dirty, {"pitcher": None}, {"batter": None}, {"game_pk": None}])
     found = values(cleaning.clean_pitches(feed), *RUNNER_FLAGS, "half_inning", "velocity_mph", "plate_x")
     assert found == [(True, False, False, "top", None, Decimal("-0.001"))] * 2
@@ -44,7 +45,8 @@ def test_each_column_takes_its_own_last_known_value(spark):
         {"at_bat_number": None, "events": "single"},
     ]
     found = plate_appearances.at_bats_from_feed(builders.feed(spark, rows))
-    assert values(found, "at_bat_number", "batter_id", "inning", "result") == [(1, 12, 1, "walk"), (2, 10, None, "other")]
+    expected = [(1, 12, 1, "walk"), (2, 10, None, "other")]
+    assert values(found, "at_bat_number", "batter_id", "inning", "result") == expected
 
 
 @pytest.mark.parametrize(

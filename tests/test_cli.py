@@ -8,7 +8,8 @@ from pitchlake.sources.feed import feed_path
 
 def test_ingest_then_query(spark, small_dir, tmp_path, capsys):
     tables = str(tmp_path)
-    cli.main(["ingest", "--source", feed_path(small_dir), "--target", tables, "--start", "2023-08-01", "--end", "2023-08-20"])
+    dates = ["--start", "2023-08-01", "--end", "2023-08-20"]
+    cli.main(["ingest", "--source", feed_path(small_dir), "--target", tables, *dates])
     cli.main(["query", "result_breakdown", "--stored", tables, "--show", "1"])
     assert "field_out" in capsys.readouterr().out
     cli.main(["query", "result_breakdown", "--stored", tables, "--target", tables])
@@ -30,7 +31,7 @@ def test_every_command_explains_itself(command, capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    ["ingest --source a --target b --start 2023-08-01", "publish --stored a --target b --reports unknown", "query unknown"],
+    ["ingest --source a --target b --start 2023-08-01", "publish --stored a --target b --reports x", "query x"],
 )
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit) as stop:

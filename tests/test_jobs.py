@@ -59,7 +59,8 @@ def test_a_new_pull_without_usable_rows_still_replaces_its_date(spark, tmp_path,
     first, second, third = (DAY + timedelta(offset) for offset in range(3))
     target.write_table(builders.pitches(spark, [{"game_date": day} for day in (first, second, third, None)]), "pitches")
     untouched = set((tmp_path / "warehouse" / "pitches.parquet" / f"game_date={third}").iterdir())
-    rows = [{"batter": 77}, {"game_date": second}, {"game_date": second, "revision": 2, "batter": None}, {"game_date": None}]
+    unusable_pull = {"game_date": second, "revision": 2, "batter": None}
+    rows = [{"batter": 77}, {"game_date": second}, unusable_pull, {"game_date": None}]
     source = write_file(builders.feed(spark, rows), tmp_path / "feed.parquet")
     for _ in range(2):
         assert ingest.reload_dates(spark, source, target.root) == {"pitches": 3}
@@ -86,7 +87,8 @@ class TestBackfill:
     @pytest.fixture
     def landing(self, spark, tmp_path):
         for day in self.DAYS:
-            write_file(builders.feed(spark, [{}, {}]).drop("game_date"), tmp_path / "feed" / f"game_date={day}" / "0.parquet")
+            rows = builders.feed(spark, [{}, {}]).drop("game_date")
+            write_file(rows, tmp_path / "feed" / f"game_date={day}" / "0.parquet")
         return tmp_path / "feed"
 
     def run(self, spark, landing, target, chunks_at_once: int = 3) -> list[list[int]]:
@@ -178,7 +180,8 @@ def test_merging_the_same_feed_again_changes_nothing(spark, small_dir, target):
 
 
 def test_repairs_work_in_place(spark, rough_dir, target):
-    removed = Counter(row.table_name for row in maintenance.remove_double_loads(spark, target.root, rough_dir).collect())
+    removals = maintenance.remove_double_loads(spark, target.root, rough_dir)
+    removed = Counter(row.table_name for row in removals.collect())
     before = Warehouse(spark, rough_dir).count(removed)
     assert target.count(removed) == {table.name: before[table.name] - removed[table.name] for table in FACTS}
     unlinked = values(target.read("pitches").drop("at_bat_id"))
@@ -190,7 +193,8 @@ def test_repairs_work_in_place(spark, rough_dir, target):
 
 def test_publishing_replaces_the_chosen_extracts(spark, small_dir, empty_dir, target):
     publish.publish_extracts(spark, small_dir, target.root, ["batting_performance", "run_expectancy"])
-    assert values(publish.publish_extracts(spark, empty_dir, target.root, ["run_expectancy"])) == [("run_expectancy", 0, 0, 0)]
+    totals = publish.publish_extracts(spark, empty_dir, target.root, ["run_expectancy"])
+    assert values(totals) == [("run_expectancy", 0, 0, 0)]
     extract = spark.read.parquet(f"{target.root}/batting_performance.parquet")
     assert_matches_sql(extract, hitters_sql.BATTING_PERFORMANCE, small_dir)
 
@@ -217,15 +221,22 @@ def test_an_export_that_arrives_twice_is_noticed(spark, small_dir):
 class TestSample:
     def test_holds_whole_games_and_exactly_what_they_link_to(self, spark, rough_dir, target):
         publish.write_sample(spark, rough_dir, target.root, fraction=0.2)
-        whole, sample = ({name: source.read(name).collect() for name in TABLES} for source in (Warehouse(spark, rough_dir), target))
+        whole = {name: Warehouse(spark, rough_dir).read(name).collect() for name in TABLES}
+        sample = {name: target.read(name).collect() for name in TABLES}
         seasons = Counter(game.season_year for game in whole["games"])
-        assert Counter(game.season_year for game in sample["games"]) == {year: ceil(n / 5) for year, n in seasons.items()}
+        quotas = {year: ceil(games / 5) for year, games in seasons.items()}
+        assert Counter(game.season_year for game in sample["games"]) == quotas
 
         drawn = {game.game_id for game in sample["games"]}
         details = ("lineups", "at_bats", "pitches")
         for name in ("games", *details):
             assert Counter(sample[name]) == Counter(row for row in whole[name] if row.game_id in drawn)
-        links = {(parent, row[column]) for name, rows in sample.items() for column, parent in TABLES[name].links.items() for row in rows}
+        links = {
+            (parent, row[column])
+            for name, table in TABLES.items()
+            for column, parent in table.links.items()
+            for row in sample[name]
+        }
         for name in ("players", "teams"):
             assert Counter(sample[name]) == Counter(row for row in whole[name] if (name, row[0]) in links)
 

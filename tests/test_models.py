@@ -101,7 +101,9 @@ class TestLinearWeights:
         assert found.occurrences.tolist() == innings[terms].sum().tolist()
         assert found.weight.tolist() == pytest.approx(weights, rel=1e-9)
 
-    @pytest.mark.parametrize(("second_result", "fitted"), [("field_out", {"intercept": 0.0, "single": 2.0}), ("walk", {})])
+    @pytest.mark.parametrize(
+        ("second_result", "fitted"), [("field_out", {"intercept": 0.0, "single": 2.0}), ("walk", {})]
+    )
     def test_absent_and_inseparable_results_get_no_weight(self, spark, second_result, fitted):
         plays = [{"result": "single", "runs_scored": 2}, {"result": second_result}, {"inning": 2}, {"inning": 3}]
         found = run_models.fit_linear_weights(builders.at_bats(spark, plays)).collect()
@@ -114,7 +116,8 @@ class TestOpponentAdjustedOnBase:
     def assert_solves_ridge_regression(found: pd.DataFrame, at_bats: pd.DataFrame) -> None:
         design = pd.concat({role: pd.get_dummies(at_bats[f"{role}_id"]) for role in ("batter", "pitcher")}, axis=1)
         inputs, reached = design.to_numpy(float), at_bats.result.isin(ON_BASE).to_numpy(float)
-        effects = np.linalg.solve(inputs.T @ inputs + 100 * np.eye(design.shape[1]), inputs.T @ (reached - reached.mean()))
+        penalized = inputs.T @ inputs + 100 * np.eye(design.shape[1])
+        effects = np.linalg.solve(penalized, inputs.T @ (reached - reached.mean()))
         assert len(found) == len(effects)
         found = found.set_index(["player_role", "player_id"]).loc[design.columns]
         assert found.plate_appearances.tolist() == inputs.sum(axis=0).tolist()
@@ -147,7 +150,8 @@ class TestNearestNeighbours:
     def test_similar_batters_are_the_true_nearest(self, spark, data_dir):
         lines = query(data_dir, hitters_sql.BATTING_PERFORMANCE).dropna(subset="batting_avg")
         points = (lines[list(neighbours.PROFILE)] * 1000).round().to_numpy(int)
-        expected = [(*row[:3], math.sqrt(row[3]) / 1000) for row in self.brute_force(lines.batter_id.to_numpy(), points)]
+        nearest = self.brute_force(lines.batter_id.to_numpy(), points)
+        expected = [(*row[:3], math.sqrt(row[3]) / 1000) for row in nearest]
         assert values(estimates.similar_batters(spark, data_dir)) == expected
 
     def test_crowds_copies_and_outliers(self, spark, either_key_size):
@@ -176,7 +180,8 @@ class TestShrinkage:
 
         means = np.clip([*np.linspace(0, 1, 51), *(mean + np.linspace(-0.01, 0.01, 21))], 0.001, 0.999)
         assert 0.001 <= mean <= 0.999 and 1 <= strength <= 10_000
-        assert likelihood(mean, strength) > max(likelihood(m, s) for m in means for s in np.geomspace(1, 1e4, 60)) - 1e-3
+        best_on_grid = max(likelihood(m, s) for m in means for s in np.geomspace(1, 1e4, 60))
+        assert likelihood(mean, strength) > best_on_grid - 1e-3
 
     def test_risp_prior_is_the_most_likely_one(self, spark, data_dir):
         found = estimates.shrunk_risp_averages(spark, data_dir).toPandas().sort_values("batter_id")
@@ -280,8 +285,25 @@ class TestSwings:
         later = builders.pitches(spark, [{"pitch_result": "swinging_strike", "pitch_type": None}])
         assert values(swings.predict_whiffs(builders.pitches(spark, history), later)) == [(1, True, chance)]
 
+    def test_luck_is_the_surplus_of_hits_in_standard_deviations(self, spark, data_dir):
+        balls = estimates.expected_hits_from_contact(spark, data_dir).toPandas()
+        found = {row[0]: row[1:] for row in estimates.contact_luck(spark, data_dir).collect()}
+        regulars = {batter: own for batter, own in balls.groupby("batter_id") if len(own) >= 10}
+        assert found and found.keys() == regulars.keys()
+        for batter, own in regulars.items():
+            hits, chances = own.is_hit.sum(), own.hit_chance
+            luck = (hits - chances.sum()) / math.sqrt((chances * (1 - chances)).sum())
+            assert found[batter] == pytest.approx((len(own), hits, chances.sum(), luck))
+
 
 class TestRepertoires:
+    def test_pitchers_of_one_style_are_pooled(self, spark, either_key_size):
+        styles = literal_table(spark, [(1, 0), (2, 0), (3, 1)], {"pitcher_id": "bigint", "style": "int"})
+        faced = [(1, "double"), (2, None), (3, "single"), (4, "single")] * 10
+        at_bats = builders.at_bats(spark, [{"pitcher_id": pitcher, "result": result} for pitcher, result in faced])
+        found = repertoires.batters_against_styles(at_bats, styles)
+        assert values(found, "style", "plate_appearances", "hits", "slg") == [(0, 20, 10, 1.0)]
+
     @pytest.mark.parametrize("folder", ["small_dir", "medium_dir", "rough_dir"])
     def test_later_pitches_are_named_correctly(self, request, spark, folder):
         data_dir = request.getfixturevalue(folder)
@@ -378,7 +400,8 @@ class TestBattingOrder:
         named = [(row.team_id, row.batter_id, row.plate_appearances) for rows in teams.values() for row in rows]
         assert Counter(row for row in named if row[1] is not None) == Counter(appearances.itertuples(False, None))
         for rows in teams.values():
-            assert sorted(row.batting_order for row in rows) == sorted(row.usual_slot for row in rows) == [*range(1, 10)]
+            assert sorted(row.batting_order for row in rows) == list(range(1, 10))
+            assert sorted(row.usual_slot for row in rows) == list(range(1, 10))
             assert rows[0].runs_per_game >= rows[0].usual_runs_per_game > 0
 
 

@@ -84,7 +84,8 @@ def test_heat_map_pools_adjacent_cells_only(spark):
 def test_fouls_stop_counting_at_two_strikes(spark):
     thrown = [{"pitch_result": result} for result in ("ball", "foul", "foul", "foul", "swinging_strike")]
     thrown[0]["pitch_type"] = None
-    found = values(pitching.count_splits(builders.pitches(spark, thrown)), "balls", "strikes", "pitches_thrown", "whiff_rate")
+    splits = pitching.count_splits(builders.pitches(spark, thrown))
+    found = values(splits, "balls", "strikes", "pitches_thrown", "whiff_rate")
     assert found == [(1, 0, 1, 0.0), (1, 1, 1, 0.0), (1, 2, 2, 0.5)]
 
 
@@ -165,7 +166,8 @@ def two_innings(spark):
 
 
 def test_runs_to_the_end_of_the_inning(two_innings):
-    found = values(runs.run_expectancy_to_inning_end(two_innings), "base_state", "outs", "situations", "avg_runs_expected")
+    matrix = runs.run_expectancy_to_inning_end(two_innings)
+    found = values(matrix, "base_state", "outs", "situations", "avg_runs_expected")
     assert found == [("1__", 0, 1, 2.0), ("_2_", 0, 1, 1.0), ("___", 0, 3, 1.0), ("___", 1, 1, 0.0)]
 
 
@@ -191,4 +193,4 @@ def test_win_probability_is_credited_to_the_batting_side(spark):
     finals = [{"game_id": game, "home_score": home, "away_score": 2} for game, home in enumerate((3, 1, 1, 2))]
     at_bats = builders.at_bats(spark, [{"game_id": game, "batter_id": game} for game in range(4)])
     found = wins.win_probability_added(at_bats, builders.table(spark, GAMES.columns, finals))
-    assert dict(values(found, "batter_id", "wins_added")) == {0: Decimal("-.667"), 1: Decimal(".333"), 2: Decimal(".333")}
+    assert values(found, "batter_id", "wins_added") == list(enumerate(map(Decimal, ["-0.667", "0.333", "0.333"])))

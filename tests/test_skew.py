@@ -67,7 +67,8 @@ def test_more_hot_keys_than_can_be_listed(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_look_up_equals_a_join(spark, rows, how, either_key_size):
-    entries = literal_table(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d"), (999, "e")], {"key": "int", "entry": "string"})
+    pairs = [(0, "a"), (0, "b"), (3, "c"), (None, "d"), (999, "e")]
+    entries = literal_table(spark, pairs, {"key": "int", "entry": "string"})
     assert values(skew.look_up(rows, entries, ["key"], "time", how)) == values(rows.join(entries, "key", how))
 
 

@@ -37,7 +37,8 @@ class TestBackup:
 
     def test_awkward_values_survive(self, spark, tmp_path):
         # Deliberately awkward texts, made up for the test.
-        texts = [None, "", " ", "null", "NaN", '""', '"', "\\", '\\"', "\\N", ",", "#", "a\r\nb", "\r", "\n", "\x00", "再" * 99_999]
+        texts = [None, "", " ", "null", "NaN", '""', '"', "\\", '\\"', "\\N", ",", "#", "a\r\nb", "\r", "\n"]
+        texts += ["\x00", '"\x00', "再" * 99_999]
         numbers = [None, float("nan"), float("inf"), float("-inf"), -0.0, 5e-324, 0.1 + 0.2]
         instants = [datetime(2023, 11, 5, hour, 30, 0, 1, tzinfo=UTC) for hour in (5, 6)]
         rows = [
@@ -79,7 +80,8 @@ class TestFeedScan:
 
     def test_the_last_date_gets_a_chunk_of_its_own(self, spark, tmp_path):
         days = [DAY + timedelta(offset) for offset in range(-1, 10)]
-        path = write_file(builders.feed(spark, [{"game_date": day} for day in (*days, None)]), tmp_path / "feed.parquet")
+        rows = builders.feed(spark, [{"game_date": day} for day in (*days, None)])
+        path = write_file(rows, tmp_path / "feed.parquet")
         chunks = feed.scan_feed_chunks(spark, path, DAY, date(2023, 8, 9))
         assert values(chunks, F.day("chunk_start"), F.day("chunk_end")) == [(1, 8)] * 8 + [(9, 9)]
 
