@@ -1,121 +1,121 @@
-"""The\u0020column\u0020expressions\u0020against\u0020Python's\u0020exact\u0020arithmetic\u0020and\u0020its\u0020CSV\u0020reader."""
+"""The column expressions against Python's exact arithmetic and its CSV reader."""
 
-import\u0020csv
-import\u0020io
-import\u0020re
-from\u0020decimal\u0020import\u0020ROUND_HALF_UP,\u0020Decimal,\u0020localcontext
-from\u0020fractions\u0020import\u0020Fraction
+import csv
+import io
+import re
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+from fractions import Fraction
 
-import\u0020pytest
-from\u0020hypothesis\u0020import\u0020given,\u0020settings
-from\u0020hypothesis\u0020import\u0020strategies\u0020as\u0020st
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from\u0020pitchlake.functions\u0020import\u0020ratios,\u0020text
-from\u0020pitchlake.operators.relational\u0020import\u0020literal_table
-from\u0020tests.builders\u0020import\u0020session_settings
+from pitchlake.functions import ratios, text
+from pitchlake.operators.relational import literal_table
+from tests.builders import session_settings
 
-FEW_LARGE_EXAMPLES\u0020=\u0020settings(max_examples=8,\u0020deadline=None,\u0020database=None,\u0020derandomize=True)
+FEW_LARGE_EXAMPLES = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
-def\u0020evaluate(spark,\u0020expression,\u0020texts)\u0020->\u0020list:
-\u0020\u0020\u0020\u0020rows\u0020=\u0020literal_table(spark,\u0020[(value,)\u0020for\u0020value\u0020in\u0020texts],\u0020{"text":\u0020"string"})
-\u0020\u0020\u0020\u0020return\u0020[row[0]\u0020for\u0020row\u0020in\u0020rows.coalesce(1).select(expression("text")).collect()]
+def evaluate(spark, expression, texts) -> list:
+    rows = literal_table(spark, [(value,) for value in texts], {"text": "string"})
+    return [row[0] for row in rows.coalesce(1).select(expression("text")).collect()]
 
 
-def\u0020half_away(value:\u0020Fraction)\u0020->\u0020float:
-\u0020\u0020\u0020\u0020whole\u0020=\u0020int(abs(value)\u0020*\u00201000\u0020+\u0020Fraction(1,\u00202))
-\u0020\u0020\u0020\u0020return\u0020(whole\u0020if\u0020value\u0020>\u00200\u0020else\u0020-whole)\u0020/\u00201000
+def half_away(value: Fraction) -> float:
+    whole = int(abs(value) * 1000 + Fraction(1, 2))
+    return (whole if value > 0 else -whole) / 1000
 
 
-def\u0020test_ratios_round_the_exact_value(spark):
-\u0020\u0020\u0020\u0020pairs\u0020=\u0020[(n,\u0020d)\u0020for\u0020n\u0020in\u0020range(-410,\u0020410)\u0020for\u0020d\u0020in\u0020(-400,\u0020-16,\u00203,\u00207,\u002016,\u0020400,\u00202000)]\u0020+\u0020[(10**15\u0020+\u00201,\u00202\u0020*\u002010**15)]
-\u0020\u0020\u0020\u0020rows\u0020=\u0020literal_table(spark,\u0020pairs,\u0020{"n":\u0020"bigint",\u0020"d":\u0020"bigint"}).select(ratios.ratio("n",\u0020"d"))
-\u0020\u0020\u0020\u0020assert\u0020[row[0]\u0020for\u0020row\u0020in\u0020rows.collect()]\u0020==\u0020[half_away(Fraction(*pair))\u0020for\u0020pair\u0020in\u0020pairs]
+def test_ratios_round_the_exact_value(spark):
+    pairs = [(n, d) for n in range(-410, 410) for d in (-400, -16, 3, 7, 16, 400, 2000)] + [(10**15 + 1, 2 * 10**15)]
+    rows = literal_table(spark, pairs, {"n": "bigint", "d": "bigint"}).select(ratios.ratio("n", "d"))
+    assert [row[0] for row in rows.collect()] == [half_away(Fraction(*pair)) for pair in pairs]
 
 
-def\u0020test_a_zero_or_null_side_gives_no_ratio(spark):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020literal_table(spark,\u0020[(1,\u00200),\u0020(0,\u00200),\u0020(None,\u00201),\u0020(1,\u0020None)],\u0020{"n":\u0020"bigint",\u0020"d":\u0020"bigint"})
-\u0020\u0020\u0020\u0020assert\u0020{row[0]\u0020for\u0020row\u0020in\u0020rows.select(ratios.ratio("n",\u0020"d")).collect()}\u0020==\u0020{None}
+def test_a_zero_or_null_side_gives_no_ratio(spark):
+    rows = literal_table(spark, [(1, 0), (0, 0), (None, 1), (1, None)], {"n": "bigint", "d": "bigint"})
+    assert {row[0] for row in rows.select(ratios.ratio("n", "d")).collect()} == {None}
 
 
 @pytest.mark.parametrize(
-\u0020\u0020\u0020\u0020"terms",\u0020[(1,\u00203000,\u00201,\u00206000),\u0020(9,\u002020,\u002012,\u002018),\u0020(3\u0020*\u002010**12\u0020+\u00201,\u002010**13,\u00204\u0020*\u002010**12,\u00209\u0020*\u002010**12)]
+    "terms", [(1, 3000, 1, 6000), (9, 20, 12, 18), (3 * 10**12 + 1, 10**13, 4 * 10**12, 9 * 10**12)]
 )
-def\u0020test_fractions_are_added_before_rounding(spark,\u0020terms):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020literal_table(spark,\u0020[terms],\u0020dict.fromkeys("abcd",\u0020"bigint"))
-\u0020\u0020\u0020\u0020found\u0020=\u0020rows.select(ratios.ratio_sum(("a",\u0020"b"),\u0020("c",\u0020"d"))).first()[0]
-\u0020\u0020\u0020\u0020assert\u0020found\u0020==\u0020half_away(Fraction(*terms[:2])\u0020+\u0020Fraction(*terms[2:]))
-
-
-SPEEDS\u0020=\u0020{
-\u0020\u0020\u0020\u0020"94.245":\u0020"94.25",
-\u0020\u0020\u0020\u0020"-94.245":\u0020"-94.25",
-\u0020\u0020\u0020\u0020"94.24499999999999999999999999999999999999999":\u0020"94.24",
-\u0020\u0020\u0020\u0020"\t94.2\u0020\u0020":\u0020"94.20",
-\u0020\u0020\u0020\u0020"\u3000+.5e1\n":\u0020"5.00",
-\u0020\u0020\u0020\u0020"7.":\u0020"7.00",
-\u0020\u0020\u0020\u0020"4.5e-03":\u0020"0.00",
-\u0020\u0020\u0020\u0020"5E-3":\u0020"0.01",
-\u0020\u0020\u0020\u0020"0e50":\u0020"0.00",
-\u0020\u0020\u0020\u0020"1e-999999999":\u0020"0.00",
-\u0020\u0020\u0020\u0020"999.994":\u0020"999.99",
-\u0020\u0020\u0020\u0020"0"\u0020*\u002060\u0020+\u0020"1":\u0020"1.00",
+def test_fractions_are_added_before_rounding(spark, terms):
+    rows = literal_table(spark, [terms], dict.fromkeys("abcd", "bigint"))
+    found = rows.select(ratios.ratio_sum(("a", "b"), ("c", "d"))).first()[0]
+    assert found == half_away(Fraction(*terms[:2]) + Fraction(*terms[2:]))
+
+
+SPEEDS = {
+    "94.245": "94.25",
+    "-94.245": "-94.25",
+    "94.24499999999999999999999999999999999999999": "94.24",
+    "\t94.2\u00a0 ": "94.20",
+    "\u3000+.5e1\n": "5.00",
+    "7.": "7.00",
+    "4.5e-03": "0.00",
+    "5E-3": "0.01",
+    "0e50": "0.00",
+    "1e-999999999": "0.00",
+    "999.994": "999.99",
+    "0" * 60 + "1": "1.00",
 }
-NOT_SPEEDS\u0020=\u0020[None,\u0020"",\u0020"\u0020",\u0020".",\u0020"-",\u0020"--",\u0020"1-1",\u0020"1.2.3",\u0020"94,2",\u0020"9\u00204",\u0020"NaN",\u0020"inf",\u0020"1e",\u0020"e1",\u0020"1d",\u0020"0x1"]
-NOT_SPEEDS\u0020+=\u0020["1_0",\u0020"٣",\u0020"\x011",\u0020"999.995",\u0020"1e3",\u0020"1e2147483647",\u0020"1e99999999999",\u0020"9"\u0020*\u0020400]
+NOT_SPEEDS = [None, "", " ", ".", "-", "--", "1-1", "1.2.3", "94,2", "9 4", "NaN", "inf", "1e", "e1", "1d", "0x1"]
+NOT_SPEEDS += ["1_0", "٣", "\x011", "999.995", "1e3", "1e2147483647", "1e99999999999", "9" * 400]
 
 
-@pytest.mark.parametrize("ansi",\u0020[True,\u0020False])
-def\u0020test_numerals(spark,\u0020ansi):
-\u0020\u0020\u0020\u0020with\u0020session_settings(spark,\u0020{"spark.sql.ansi.enabled":\u0020ansi}):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020found\u0020=\u0020evaluate(spark,\u0020lambda\u0020value:\u0020text.parse_numeral(value,\u0020"decimal(5,2)"),\u0020[*SPEEDS,\u0020*NOT_SPEEDS])
-\u0020\u0020\u0020\u0020assert\u0020found\u0020==\u0020[*map(Decimal,\u0020SPEEDS.values()),\u0020*[None]\u0020*\u0020len(NOT_SPEEDS)]
+@pytest.mark.parametrize("ansi", [True, False])
+def test_numerals(spark, ansi):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        found = evaluate(spark, lambda value: text.parse_numeral(value, "decimal(5,2)"), [*SPEEDS, *NOT_SPEEDS])
+    assert found == [*map(Decimal, SPEEDS.values()), *[None] * len(NOT_SPEEDS)]
 
 
 @pytest.mark.parametrize(
-\u0020\u0020\u0020\u0020("data_type",\u0020"cases"),
-\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("int",\u0020{"3.0":\u00203,\u0020"2.5":\u00203,\u0020"-2.5":\u0020-3,\u0020"1e2":\u0020100,\u0020"2147483647.4":\u00202**31\u0020-\u00201,\u0020"2147483647.5":\u0020None}),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("bigint",\u0020{"9007199254740993":\u00202**53\u0020+\u00201,\u0020"-9223372036854775808":\u0020-(2**63),\u0020"9223372036854775808":\u0020None}),
-\u0020\u0020\u0020\u0020],
+    ("data_type", "cases"),
+    [
+        ("int", {"3.0": 3, "2.5": 3, "-2.5": -3, "1e2": 100, "2147483647.4": 2**31 - 1, "2147483647.5": None}),
+        ("bigint", {"9007199254740993": 2**53 + 1, "-9223372036854775808": -(2**63), "9223372036854775808": None}),
+    ],
 )
-def\u0020test_whole_numerals(spark,\u0020data_type,\u0020cases):
-\u0020\u0020\u0020\u0020assert\u0020evaluate(spark,\u0020lambda\u0020value:\u0020text.parse_numeral(value,\u0020data_type),\u0020cases)\u0020==\u0020list(cases.values())
+def test_whole_numerals(spark, data_type, cases):
+    assert evaluate(spark, lambda value: text.parse_numeral(value, data_type), cases) == list(cases.values())
 
 
 @FEW_LARGE_EXAMPLES
-@given(st.lists(st.text("00159.-+e\u0020\t",\u0020max_size=7),\u0020min_size=150,\u0020max_size=200))
-def\u0020test_any_text_is_read_as_decimal_arithmetic_would(spark,\u0020texts):
-\u0020\u0020\u0020\u0020def\u0020read(value:\u0020str)\u0020->\u0020Decimal\u0020|\u0020None:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?",\u0020value.strip()):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020None
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020localcontext(rounding=ROUND_HALF_UP):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020Decimal(value).quantize(Decimal("0.01"))\u0020if\u0020abs(Decimal(value))\u0020<\u0020Decimal("999.995")\u0020else\u0020None
+@given(st.lists(st.text("00159.-+e \t", max_size=7), min_size=150, max_size=200))
+def test_any_text_is_read_as_decimal_arithmetic_would(spark, texts):
+    def read(value: str) -> Decimal | None:
+        if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", value.strip()):
+            return None
+        with localcontext(rounding=ROUND_HALF_UP):
+            return Decimal(value).quantize(Decimal("0.01")) if abs(Decimal(value)) < Decimal("999.995") else None
 
-\u0020\u0020\u0020\u0020assert\u0020evaluate(spark,\u0020lambda\u0020value:\u0020text.parse_numeral(value,\u0020"decimal(5,2)"),\u0020texts)\u0020==\u0020list(map(read,\u0020texts))
+    assert evaluate(spark, lambda value: text.parse_numeral(value, "decimal(5,2)"), texts) == list(map(read, texts))
 
 
-def\u0020test_only_real_iso_dates_are_dates(spark):
-\u0020\u0020\u0020\u0020bad\u0020=\u0020["2023-02-29",\u0020"2023-9-03",\u0020"2023-09-03\u0020",\u0020"2023-09-03T01",\u0020"0000-01-01",\u0020"2023-13-01",\u0020"09/03/2023",\u0020""]
-\u0020\u0020\u0020\u0020assert\u0020list(map(str,\u0020evaluate(spark,\u0020text.parse_iso_date,\u0020["2024-02-29",\u0020*bad])))\u0020==\u0020["2024-02-29"]\u0020+\u0020["None"]\u0020*\u00208
+def test_only_real_iso_dates_are_dates(spark):
+    bad = ["2023-02-29", "2023-9-03", "2023-09-03 ", "2023-09-03T01", "0000-01-01", "2023-13-01", "09/03/2023", ""]
+    assert list(map(str, evaluate(spark, text.parse_iso_date, ["2024-02-29", *bad]))) == ["2024-02-29"] + ["None"] * 8
 
 
-def\u0020test_lines_ignore_the_byte_order_mark_and_blank_lines(spark):
-\u0020\u0020\u0020\u0020bodies\u0020=\u0020["\N{ZERO\u0020WIDTH\u0020NO-BREAK\u0020SPACE}a\r\n\r\nb\n\n\u0020\n",\u0020"",\u0020None]
-\u0020\u0020\u0020\u0020assert\u0020evaluate(spark,\u0020text.text_lines,\u0020bodies)\u0020==\u0020[["a",\u0020"b",\u0020"\u0020"],\u0020[],\u0020None]
+def test_lines_ignore_the_byte_order_mark_and_blank_lines(spark):
+    bodies = ["\N{ZERO WIDTH NO-BREAK SPACE}a\r\n\r\nb\n\n \n", "", None]
+    assert evaluate(spark, text.text_lines, bodies) == [["a", "b", " "], [], None]
 
 
 @FEW_LARGE_EXAMPLES
-@given(st.lists(st.lists(st.text('ab,"\\\u0020é$',\u0020max_size=4),\u0020min_size=2,\u0020max_size=4),\u0020min_size=60,\u0020max_size=80))
-def\u0020test_fields_survive_a_csv_round_trip(spark,\u0020records):
-\u0020\u0020\u0020\u0020written\u0020=\u0020io.StringIO()
-\u0020\u0020\u0020\u0020csv.writer(written).writerows(records)
-\u0020\u0020\u0020\u0020lines\u0020=\u0020written.getvalue().splitlines()
-\u0020\u0020\u0020\u0020assert\u0020evaluate(spark,\u0020text.csv_fields,\u0020lines)\u0020==\u0020records
-\u0020\u0020\u0020\u0020assert\u0020not\u0020any(evaluate(spark,\u0020text.has_open_quote,\u0020lines))
-
-
-def\u0020test_open_quotes(spark):
-\u0020\u0020\u0020\u0020long_field\u0020=\u0020'"'\u0020+\u0020'x"",'\u0020*\u002050_000
-\u0020\u0020\u0020\u0020cases\u0020=\u0020{'a,"b':\u0020True,\u0020'"a"",b':\u0020True,\u0020'"':\u0020True,\u0020long_field:\u0020True,\u0020long_field\u0020+\u0020'"':\u0020False,\u0020'a"b,c':\u0020False}
-\u0020\u0020\u0020\u0020assert\u0020evaluate(spark,\u0020text.has_open_quote,\u0020cases)\u0020==\u0020list(cases.values())
+@given(st.lists(st.lists(st.text('ab,"\\ é$', max_size=4), min_size=2, max_size=4), min_size=60, max_size=80))
+def test_fields_survive_a_csv_round_trip(spark, records):
+    written = io.StringIO()
+    csv.writer(written).writerows(records)
+    lines = written.getvalue().splitlines()
+    assert evaluate(spark, text.csv_fields, lines) == records
+    assert not any(evaluate(spark, text.has_open_quote, lines))
+
+
+def test_open_quotes(spark):
+    long_field = '"' + 'x"",' * 50_000
+    cases = {'a,"b': True, '"a"",b': True, '"': True, long_field: True, long_field + '"': False, 'a"b,c': False}
+    assert evaluate(spark, text.has_open_quote, cases) == list(cases.values())
