@@ -86,14 +86,18 @@ def latest_at_bats(at_bats: DataFrame, columns: Sequence[str]) -> DataFrame:
     return latest_per_key(at_bats, AT_BAT_KEY, AT_BATS.key, columns)
 
 
-def fill_placeholder_runs(at_bats: DataFrame) -> DataFrame:
-    """Apply ``derive_runs_scored`` to the stored games that have no run on any play; others stay as they are.
+def plays_without_runs(at_bats: DataFrame) -> DataFrame:
+    """The stored rows of the games that have no run on any play, which is how a load leaves a game."""
+    games = at_bats.groupBy("game_id").agg(*named(scoring="count_if(runs_scored != 0)")).where("scoring = 0")
+    return look_up(at_bats, games, ["game_id"], spread_by=AT_BATS.key, how="left_semi")
+
+
+def fill_placeholder_runs(at_bats: DataFrame, blank_plays: DataFrame) -> DataFrame:
+    """The stored rows, with ``derive_runs_scored`` applied to the games of ``blank_plays``.
 
     Runs that cannot be told, as on a game's last play or where the score goes down, become null.
     """
-    blank_games = at_bats.groupBy("game_id").agg(*named(scoring="count_if(runs_scored != 0)")).where("scoring = 0")
-    plays = look_up(at_bats, blank_games, ["game_id"], spread_by=AT_BATS.key, how="left_semi")
-    derived = derive_runs_scored(latest_at_bats(plays, ["half_inning", "home_score", "away_score", "result"]))
+    derived = derive_runs_scored(latest_at_bats(blank_plays, ["half_inning", "home_score", "away_score", "result"]))
     filling = derived.selectExpr(*AT_BAT_KEY, "if(runs_scored >= 0, runs_scored, NULL) AS _runs", "is_rbi AS _rbi")
     filled = {"runs_scored": F.expr("if(_rbi IS NULL, runs_scored, _runs)"), "is_rbi": F.coalesce("_rbi", "is_rbi")}
     return look_up(at_bats, filling, AT_BAT_KEY, spread_by=AT_BATS.key).withColumns(filled).selectExpr(*at_bats.columns)

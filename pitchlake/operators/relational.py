@@ -1,6 +1,7 @@
 """Small table operations that the loads and reports share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 import pyarrow as pa
@@ -58,6 +59,17 @@ def filter_valid_rows(
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in not_null)) if not_null else rows
 
 
+def distinct_dates(rows: DataFrame) -> list[date | None]:
+    """The values of ``game_date``, null included. The calendar keeps them few enough for a list."""
+    return [row.game_date for row in rows.select("game_date").distinct().collect()]
+
+
+def on_dates(rows: DataFrame, dates: Collection[date | None]) -> DataFrame:
+    """The rows of the given dates, where None stands for the undated ones."""
+    dated = F.col("game_date").isin([day for day in dates if day is not None])
+    return rows.where(dated | F.isnull("game_date") if None in dates else dated)
+
+
 def require_min_sample(totals: DataFrame, column: str, minimum: int) -> DataFrame:
     """Keep the groups whose sample is large enough for their rates to mean something."""
     return totals.where(F.col(column) >= minimum)

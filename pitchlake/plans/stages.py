@@ -6,6 +6,7 @@ When a published figure looks wrong, these show the step at which it came about.
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.operators import batting, cleaning, matchups, plate_appearances, relational, runs, situations, trends
+from pitchlake.operators.deliveries import feed_date_range
 from pitchlake.plans.loads import DEFAULT_END, DEFAULT_START
 from pitchlake.schemas import AT_BAT_KEY, PITCHES, TABLES
 from pitchlake.sources import feed
@@ -19,7 +20,7 @@ def scan_pitch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_feed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated feed row with the chunk in which a backfill loads it."""
-    start, end = feed.feed_date_range(feed.scan_feed(spark, data_dir))
+    start, end = feed_date_range(feed.scan_feed(spark, data_dir))
     return feed.scan_feed_chunks(spark, feed.feed_path(data_dir), start, end)
 
 

@@ -59,4 +59,5 @@ class CatalogDatabase:
         self.spark.sql(f"INSERT INTO {self._qualified(name)} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
     def read(self, name: str) -> DataFrame:
+        """A table by its name in the catalog."""
         return self.spark.table(self._qualified(name))

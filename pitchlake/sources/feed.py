@@ -94,11 +94,6 @@ def scan_feed(spark: SparkSession, root: str, spread_by: Sequence[str] = ()) ->
     return scan_pitch_feed(spark, feed_path(root), spread_by=spread_by)
 
 
-def feed_date_range(feed: DataFrame) -> tuple[date | None, date | None]:
-    """The feed's first and last date; both are None if no row is dated."""
-    return tuple(feed.agg(F.min("game_date"), F.max("game_date")).first())
-
-
 def scan_feed_chunks(
     spark: SparkSession, path: str, start: date | None, end: date | None, chunk_days: int = CHUNK_DAYS
 ) -> DataFrame:

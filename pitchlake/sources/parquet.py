@@ -55,8 +55,14 @@ class ParquetTable:
     sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
+        """Whether anything has been written to the table's path."""
         return Location(self.spark, self.path).exists()
 
+    def has_declared_layout(self) -> bool:
+        """False if another tool wrote the table without its partitions; it can then only be read or replaced."""
+        entries = Location(self.spark, self.path).names() if self.partition_by else []
+        return not any(entry.endswith(".parquet") for entry in entries)
+
     def empty(self) -> DataFrame:
         """No rows, in the table's columns."""
         return empty_table(self.spark, self.columns)
@@ -173,5 +179,5 @@ class ParquetTable:
             self.spark.catalog.dropTempView(view)
 
     def _require_declared_layout(self) -> None:
-        if self.partition_by and any(name.endswith(".parquet") for name in Location(self.spark, self.path).names()):
+        if not self.has_declared_layout():
             raise ValueError(f"{self.path} is not partitioned by {self.partition_by[0]}; copy it into a warehouse")

@@ -20,9 +20,11 @@ class Location:
         return self._files.makeQualified(self._path).equals(other._files.makeQualified(other._path))
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file here."""
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
     def names(self) -> list[str]:
@@ -61,4 +63,5 @@ class OwnFolder(Location):
         self._files.mkdirs(self._path)
 
     def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
         self._files.delete(self._path, True)

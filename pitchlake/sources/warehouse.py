@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.operators.keys import fill_ids, first_id_above
-from pitchlake.operators.relational import conform_to_schema, count_loaded
+from pitchlake.operators.relational import conform_to_schema, count_loaded, distinct_dates, on_dates
 from pitchlake.schemas import RECORD_SOURCES, TABLES
 from pitchlake.session import in_parallel
 from pitchlake.sources.parquet import ParquetTable, spread_small_file
@@ -74,9 +74,23 @@ class Warehouse:
         """Put the rows in place of all that a fact table holds for their dates and ``dates``."""
         return self.table(name).replace_partitions(self._prepare(rows, name, by_date, first_free_id), dates).rows
 
-    def rewrite(self, rows: DataFrame, name: str, by_date: bool = False, first_free_id: int | None = None) -> int:
-        """Replace a table with rows that may be computed from it; null ids count from ``first_free_id``."""
-        return self.table(name).rewrite(self._prepare(rows, name, by_date, first_free_id))
+    def rewrite(
+        self,
+        rows: DataFrame,
+        name: str,
+        changed: DataFrame | None = None,
+        by_date: bool = False,
+        first_free_id: int | None = None,
+    ) -> int:
+        """Replace a table with rows that may be computed from it; null ids count from ``first_free_id``.
+
+        If the rows differ from the table only on the dates of the ``changed`` rows, only those are written.
+        """
+        table, dates = self.table(name), None
+        if changed is not None and table.has_declared_layout():
+            dates = distinct_dates(changed)
+            rows = on_dates(rows, dates)
+        return table.rewrite(self._prepare(rows, name, by_date, first_free_id), dates)
 
     def copy_from(self, source: "Warehouse", names: Iterable[str]) -> dict[str, int]:
         """Copy tables in any layout into this warehouse's own; fails rather than overwrite one."""

@@ -9,7 +9,7 @@ from pitchlake.operators.deliveries import keep_revisions
 from pitchlake.operators.feed_quality import HEALTH_COUNTS, feed_health
 from pitchlake.operators.merging import replace_by_key
 from pitchlake.operators.plate_appearances import classify_result, derive_at_bats, last_value, pitch_order
-from pitchlake.operators.relational import filter_valid_rows
+from pitchlake.operators.relational import distinct_dates, filter_valid_rows
 from pitchlake.schemas import AT_BAT_KEY, FEED_COLUMNS, FEED_IDS
 from pitchlake.session import materialize
 from pitchlake.sources.warehouse import Warehouse, scan_table
@@ -46,8 +46,7 @@ def ingest_incremental(job: StreamJob) -> Warehouse:
         filed = pulls.read_partitions(touched)
         newest = filed.groupBy("game_date").agg(F.max(F.struct("revision", "batch_id")).alias("newest"))
         changed = materialize(newest.where(F.col("newest.batch_id") == batch_id).select("game_date", "newest.revision"))
-        dates = [row.game_date for row in changed.collect()]
-        if dates:
+        if dates := distinct_dates(changed):
             warehouse.replace_dates(clean_pitches(keep_revisions(filed, changed)), "pitches", dates, by_date=True)
             pitches = warehouse.table("pitches").read_partitions(dates)
             warehouse.replace_dates(derive_at_bats(pitches, ["game_date", *AT_BAT_KEY]), "at_bats", dates)
@@ -69,8 +68,7 @@ def dedupe_deliveries(job: StreamJob) -> DataFrame:
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         distinct = batch.groupBy(*identity).agg(F.min("landed_at").alias("landed_at"))
         if deliveries.exists():
-            dates = [row.game_date for row in batch.select("game_date").distinct().collect()]
-            earlier = deliveries.read_partitions(dates).where(F.col("batch_id") != batch_id)
+            earlier = deliveries.read_partitions(distinct_dates(batch)).where(F.col("batch_id") != batch_id)
             seen = earlier.select(packed(identity).alias("seen"))
             distinct = distinct.join(seen, packed(identity) == F.col("seen"), "left_anti")
         deliveries.replace_partitions(deliveries.regroup(distinct.withColumn("batch_id", F.lit(batch_id))))
@@ -112,7 +110,7 @@ def assemble_plate_appearances(job: StreamJob) -> DataFrame:
         changed = materialize(batch)
         # A late pitch can move a row to another date, so its old version may lie in any date seen for it.
         places = F.when(F.col("seen_undated"), F.array_append("dates_seen", None)).otherwise(F.col("dates_seen"))
-        dates = [row.day for row in changed.select(F.explode(places).alias("day")).distinct().collect()]
+        dates = distinct_dates(changed.select(F.explode(places).alias("game_date")))
         table.rewrite(table.regroup(replace_by_key(table.read_partitions(dates), changed, AT_BAT_KEY)), dates)
 
     table.finish_rewrites()

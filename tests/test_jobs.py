@@ -191,6 +191,38 @@ def test_repairs_work_in_place(spark, rough_dir, target):
     assert maintenance.remove_double_loads(spark, target.root).isEmpty()
 
 
+class TestInPlaceRepairsLeaveOtherDatesAlone:
+    SETTLED = DAY + timedelta(9)
+
+    @pytest.fixture(autouse=True)
+    def settled_date_keeps_its_files(self, spark, tmp_path, target):
+        settled = {"game_id": 2, "game_date": self.SETTLED, "at_bat_number": 1, "at_bat_id": 50, "runs_scored": 1}
+        plays = [{"game_date": None, "result": "home_run"}, {"away_score": 1}, {"away_score": 1, "at_bat_number": 2}]
+        target.write_table(builders.at_bats(spark, [*plays, settled]), "at_bats")
+        target.write_table(builders.pitches(spark, [{}, settled]), "pitches")
+        files = set(tmp_path.rglob(f"game_date={self.SETTLED}/*.parquet"))
+        yield
+        assert len(files) == 2 and files == set(tmp_path.rglob(f"game_date={self.SETTLED}/*.parquet"))
+
+    def test_merge_moves_a_play_to_its_corrected_date(self, spark, tmp_path, target):
+        corrected = DAY + timedelta(1)
+        source = write_file(builders.feed(spark, [{"game_date": corrected}]), tmp_path / "feed.parquet")
+        maintenance.upsert_at_bats(spark, source, target.root)
+        expected = [(1, corrected), (3, DAY), (50, self.SETTLED)]
+        assert values(target.read("at_bats"), "at_bat_id", "game_date") == expected
+
+    def test_double_loads(self, spark, target):
+        assert values(maintenance.remove_double_loads(spark, target.root)) == [("at_bats", 2, 3, 1)]
+        assert values(target.read("at_bats"), "at_bat_id") == [(1,), (3,), (50,)]
+
+    def test_runs(self, spark, target):
+        filled = values(maintenance.fill_runs(spark, target.root), "at_bat_id", "runs_scored", "is_rbi")
+        assert filled == [(1, 1, True), (2, None, False), (3, None, False), (50, 1, False)]
+
+    def test_links(self, spark, target):
+        assert values(maintenance.link_pitches(spark, target.root), "pitch_id", "at_bat_id") == [(1, 1), (2, 50)]
+
+
 def test_publishing_replaces_the_chosen_extracts(spark, small_dir, empty_dir, target):
     publish.publish_extracts(spark, small_dir, target.root, ["batting_performance", "run_expectancy"])
     totals = publish.publish_extracts(spark, empty_dir, target.root, ["run_expectancy"])
