@@ -7,6 +7,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from pitchlake.jobs import backfill, dimensions, ingest, maintenance, publish
@@ -170,4 +171,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pitchlake").setLevel(logging.INFO)
-    COMMANDS[command](build_session(), **options)
+    try:
+        COMMANDS[command](build_session(), **options)
+    except (AnalysisException, FileExistsError, ValueError) as mistake:
+        raise SystemExit(f"pitchlake {command}: {mistake}") from mistake

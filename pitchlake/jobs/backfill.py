@@ -77,7 +77,7 @@ def backfill_feed(
     A chunk replaces its own dates and then leaves a marker, by which a later run skips it. A chunk that
     fails, or has nothing to load yet, is left for that run; the others go on.
     """
-    feed = scan_pitch_feed(spark, source)
+    feed = scan_pitch_feed(spark, source, start, end)
     warehouse = Warehouse.for_writing(spark, target)
     pitches, report = clean_pitches(feed), BackfillReport()
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import codes, named, summed
@@ -10,21 +10,20 @@ from pitchlake.functions.outcomes import IS_WHIFF
 from pitchlake.functions.ratios import difference, exact_mean, exact_sum, ratio, share, share_within
 from pitchlake.operators.batting import SLASH_LINE, batting_rates, batting_totals
 from pitchlake.operators.matchups import MIN_PITCHES, matchup_totals, pitch_rates
-from pitchlake.operators.plate_appearances import latest_at_bats
+from pitchlake.operators.plate_appearances import find_long_games, latest_at_bats
 from pitchlake.operators.relational import filter_valid_rows, latest_per_key, order_report, require_min_sample
-from pitchlake.operators.skew import look_up
+from pitchlake.operators.sequences import Running, previous_row, running_count, running_sum, with_running
+from pitchlake.operators.skew import find_long_sequences, look_up
 from pitchlake.schemas import AT_BAT_KEY, PITCH_KEY
 from pitchlake.session import materialize
 from pitchlake.vocabulary import BALLS, BATTING_SLOTS, FASTBALLS, STRIKES
 
 
-def _in_plate_appearance() -> WindowSpec:
-    return Window.partitionBy(*AT_BAT_KEY).orderBy("pitch_number")
-
-
-def latest_pitches(pitches: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per numbered pitch, the one loaded last, with its key and ``columns``."""
-    return latest_per_key(filter_valid_rows(pitches, not_null=PITCH_KEY), PITCH_KEY, "pitch_id", columns)
+def _pitch_by_pitch(pitches: DataFrame, columns: Sequence[str], **values: Running) -> DataFrame:
+    """One row per numbered pitch, the one loaded last, with values that run through its plate appearance."""
+    latest = latest_per_key(filter_valid_rows(pitches, not_null=PITCH_KEY), PITCH_KEY, "pitch_id", columns)
+    long_turns = find_long_sequences(pitches, AT_BAT_KEY, "pitch_number")
+    return with_running(latest, AT_BAT_KEY, ["pitch_number"], values, long_turns)
 
 
 def pitch_type_breakdown(pitches: DataFrame) -> DataFrame:
@@ -77,16 +76,13 @@ def pitcher_arsenal(pitches: DataFrame, min_pitches: int = MIN_PITCHES) -> DataF
 
 def count_splits(pitches: DataFrame) -> DataFrame:
     """Usage and whiff rate of each pitch type in each ball-strike count, rebuilt from the earlier pitches."""
-    earlier = _in_plate_appearance().rowsBetween(Window.unboundedPreceding, -1)
-
-    def tally(results: Sequence[str], most: int) -> Column:
-        return F.least(F.expr(f"count_if(pitch_result IN {codes(results)})").over(earlier), F.lit(most)).cast("int")
-
+    ball, strike = (f"if(pitch_result IN {codes(results)}, 1, 0)" for results in (BALLS, STRIKES))
+    after = {"balls_after": running_sum(ball), "strikes_after": running_sum(strike)}
+    before = named(balls=f"int(least(balls_after - {ball}, 3))", strikes=f"int(least(strikes_after - {strike}, 2))")
     totals = (
-        latest_pitches(pitches, ["pitch_type", "pitch_result"])
-        .withColumns({"balls": tally(BALLS, most=3), "strikes": tally(STRIKES, most=2)})
+        _pitch_by_pitch(pitches, ["pitch_type", "pitch_result"], **after)
         .transform(filter_valid_rows, not_null=["pitch_type"])
-        .groupBy("balls", "strikes", "pitch_type")
+        .groupBy(*before, "pitch_type")
         .agg(*named(pitches_thrown="count(*)"), share(IS_WHIFF).alias("whiff_rate"))
     )
     usage = share_within("pitches_thrown", ["balls", "strikes"]).alias("usage_share")
@@ -95,11 +91,10 @@ def count_splits(pitches: DataFrame) -> DataFrame:
 
 def pitch_sequence_pairs(pitches: DataFrame) -> DataFrame:
     """Which pitch type directly follows which, with the second pitch's whiff rate and change of speed."""
-    earlier = F.lag(F.struct("pitch_number", "pitch_type", "velocity_mph")).over(_in_plate_appearance())
+    earlier = previous_row("pitch_number", "pitch_type", "velocity_mph")
     totals = (
-        latest_pitches(pitches, ["pitch_type", "pitch_result", "velocity_mph"])
-        .transform(filter_valid_rows, not_null=["pitch_type"])
-        .withColumn("earlier", earlier)
+        _pitch_by_pitch(pitches, ["pitch_type", "pitch_result", "velocity_mph"], earlier=earlier)
+        .transform(filter_valid_rows, not_null=["earlier.pitch_type", "pitch_type"])
         .where("earlier.pitch_number + 1 = pitch_number")
         .groupBy(*named(previous_type="earlier.pitch_type"), "pitch_type")
         .agg(
@@ -149,14 +144,11 @@ def pitcher_velocity_trends(pitches: DataFrame, baseline_days: int = 15) -> Data
 def times_through_order(at_bats: DataFrame) -> DataFrame:
     """What each pitcher allows to the first nine batters of a game, the second nine, and all later ones."""
     lineup, last_turn = len(BATTING_SLOTS), 3
-    outing = Window.partitionBy("game_id", "pitcher_id").orderBy("at_bat_number")
-    faced = (
-        latest_at_bats(at_bats, ["pitcher_id", "result", "is_hit"])
-        .withColumn("faced_before", F.row_number().over(outing) - 1)
-        .selectExpr("*", f"int(least(faced_before DIV {lineup} + 1, {last_turn})) AS time_through")
-    )
+    plays, outing = latest_at_bats(at_bats, ["pitcher_id", "result", "is_hit"]), ["game_id", "pitcher_id"]
+    numbered = with_running(plays, outing, ["at_bat_number"], {"nth": running_count()}, find_long_games(at_bats))
+    faced = numbered.selectExpr("*", f"int(least((nth - 1) DIV {lineup} + 1, {last_turn})) AS time_through")
     # A game opens each turn once, so counting openings counts distinct games.
-    games = named(games=f"count_if(faced_before = (time_through - 1) * {lineup})")
+    games = named(games=f"count_if(nth = (time_through - 1) * {lineup} + 1)")
     return batting_rates(batting_totals(faced, ["pitcher_id", "time_through"], games)).select(
         "pitcher_id", "time_through", "games", "plate_appearances", "hits", "home_runs", *SLASH_LINE, "strikeout_rate"
     )

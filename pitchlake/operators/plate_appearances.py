@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import codes, named, translate
 from pitchlake.operators.cleaning import clean_pitches
 from pitchlake.operators.relational import filter_valid_rows, latest_per_key
-from pitchlake.operators.skew import look_up
+from pitchlake.operators.sequences import previous_row, with_running
+from pitchlake.operators.skew import HotKeys, find_long_sequences, look_up
 from pitchlake.schemas import AT_BAT_KEY, AT_BATS, PITCHES
 from pitchlake.vocabulary import EVENT_RESULTS, HITS, OTHER_RESULT
 
@@ -65,17 +66,31 @@ def at_bats_from_feed(raw: DataFrame) -> DataFrame:
     return derive_at_bats(clean_pitches(raw, keep=["revision"]))
 
 
+def find_long_games(at_bats: DataFrame) -> HotKeys:
+    """The game ids, if there are any, under which more plays are filed than one task should put in order."""
+    return find_long_sequences(at_bats, ["game_id"], "at_bat_number")
+
+
+def with_next_play(plays: DataFrame, columns: Sequence[str], long_games: HotKeys) -> DataFrame:
+    """Add the ``columns`` of the game's next play as the struct ``next_play``, which is null for its last."""
+    backwards = [F.desc("at_bat_number")]
+    return with_running(plays, ["game_id"], backwards, {"next_play": previous_row(*columns)}, long_games)
+
+
 def derive_runs_scored(at_bats: DataFrame) -> DataFrame:
     """Set ``runs_scored`` to the change in the batting side's score by the game's next plate appearance.
 
     It is null for a game's last one. Runs count as batted in unless they came on a double play or an
-    unclassified event. Expects one row per plate appearance, which bounds the window by a game's length.
+    unclassified event. Expects one row per plate appearance.
     """
-    in_game = Window.partitionBy("game_id").orderBy("at_bat_number")
-    away, home = (F.lead(score).over(in_game) - F.col(score) for score in ("away_score", "home_score"))
-    runs = F.when(F.col("half_inning") == "top", away).when(F.col("half_inning") == "bot", home)
-    batted_in = F.expr(f"(runs_scored > 0 AND result NOT IN {codes(_RESULTS_WITHOUT_RBI)}) IS TRUE")
-    return at_bats.withColumn("runs_scored", runs).withColumn("is_rbi", batted_in)
+    runs = """CASE half_inning WHEN 'top' THEN next_play.away_score - away_score
+                               WHEN 'bot' THEN next_play.home_score - home_score END"""
+    return (
+        with_next_play(at_bats, ["away_score", "home_score"], find_long_games(at_bats))
+        .withColumn("runs_scored", F.expr(runs))
+        .withColumn("is_rbi", F.expr(f"(runs_scored > 0 AND result NOT IN {codes(_RESULTS_WITHOUT_RBI)}) IS TRUE"))
+        .drop("next_play")
+    )
 
 
 def latest_at_bats(at_bats: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import named
+from pitchlake.functions.expressions import named, packed
 from pitchlake.functions.ratios import from_thousandths, ratio, scaled_ratio, share, share_within
 from pitchlake.functions.states import END_STATE, HAS_STATE, STATE_NUMBER, state_columns
 from pitchlake.operators.lineups import BATTER_IN_GAME, batting_slots
-from pitchlake.operators.plate_appearances import latest_at_bats
+from pitchlake.operators.plate_appearances import find_long_games, latest_at_bats
 from pitchlake.operators.relational import filter_valid_rows, order_report
+from pitchlake.operators.sequences import first_row, previous_row, running_sum, with_running
 from pitchlake.session import materialize
 
 HALF_INNING = ("game_id", "inning", "half_inning")
@@ -62,22 +63,14 @@ def plays_of_full_innings(at_bats: DataFrame, columns: Sequence[str] = ()) -> Da
     the ``next_state``, its own ``runs``, and the ``rest``: the runs from it to the half-inning's end.
     """
     described = at_bats.selectExpr("*", f"{STATE_NUMBER} AS state", "coalesce(runs_scored, 0) AS runs")
-    # Spark sums a frame that grows in linear time but one that shrinks in quadratic, so the order is backwards.
-    backwards = Window.partitionBy(*HALF_INNING).orderBy(F.desc("at_bat_number"))
-    from_end = backwards.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        latest_at_bats(described, ["inning", "half_inning", "state", "runs", *columns])
-        .transform(filter_valid_rows, not_null=["inning", "half_inning"])
-        .withColumn("_game_end", F.max("at_bat_number").over(Window.partitionBy("game_id")))
-        .withColumns(
-            {
-                "_inning_end": F.first("at_bat_number").over(from_end),
-                "next_state": F.lag("state", default=END_STATE).over(backwards),
-                "rest": F.sum("runs").over(from_end),
-            }
-        )
-        .where("_inning_end < _game_end")
-        .drop("_inning_end", "_game_end")
+    half = ["inning", "half_inning"]
+    plays = filter_valid_rows(latest_at_bats(described, [*half, "state", "runs", *columns]), not_null=half)
+    backwards, long_games = [F.desc("at_bat_number")], find_long_games(at_bats)
+    in_games = with_running(plays, ["game_id"], backwards, {"last_half": first_row(*half)}, long_games)
+    played_out = in_games.where(packed(half) != F.col("last_half"))
+    onward = {"next_play": previous_row("state"), "rest": running_sum("runs")}
+    return with_running(played_out, HALF_INNING, backwards, onward, long_games).selectExpr(
+        *plays.columns, f"if(next_play IS NULL, {END_STATE}, next_play.state) AS next_state", "rest"
     )
 
 

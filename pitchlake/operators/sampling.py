@@ -21,6 +21,8 @@ def draw_games(games: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataF
 
     A game's lot is a hash of its id and the seed, so the draw ignores how the rows are ordered or split.
     """
+    if not 0 < fraction <= 1:
+        raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
     # One row per season.
     quotas = games.groupBy("season_year").agg(F.ceil(F.count("*") * F.lit(Decimal(str(fraction)))).alias("_quota"))
     lots = games.withColumn("_lot", _lot(seed))

@@ -1,69 +1,115 @@
 """Ordered computations over groups of any size.
 
-A window partitioned by a key sends all of that key's rows to one task. Here a hot key is numbered in
-sorted ranges instead, and what follows works on blocks of consecutive positions. The rows of an
-ordinary key are already together when they get there, so for them the blocks cost no shuffle.
+A window partitioned by a key sends all of that key's rows to one task. Here a hot key is cut into sorted
+ranges instead, each of which starts from what the earlier ones carry over. What follows a numbering works
+on blocks of consecutive positions; an ordinary key's rows are already together then, and need no shuffle.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import named
+from pitchlake.functions.expressions import named, packed
 from pitchlake.operators.skew import HotKeys, find_hot_keys, hot_key_rows
 from pitchlake.session import materialize
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``amount`` over each group's rows so far. No keys make the table one group.
+class Running(NamedTuple):
+    """A value that a row takes from the rows before it, and how to carry it from range to range."""
 
-    The rows are cut into sorted ranges of similar size, which are fixed on disk because their bounds
-    come from a sample. Each range is summed on its own, on top of what the earlier ranges carry over.
-    """
-    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    piece = F.struct(*keys, "_range").alias("_piece")
+    over_rows: Callable[[WindowSpec], Column]
+    of_one_range: str
+    over_earlier_ranges: Callable[[str], Column]
+    continued: Callable[[Column, Column], Column]
+
+
+def _so_far(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _added(carried: Column, own: Column) -> Column:
+    return F.coalesce(carried, F.lit(0)) + own
+
+
+def running_count() -> Running:
+    """The row's position in its group, from 1."""
+    return Running(lambda ordered: F.row_number().over(ordered).cast("bigint"), "count(*)", F.sum, _added)
+
+
+def running_sum(amount: str) -> Running:
+    """The sum of a never-null amount over the group's rows so far, this one included."""
+    return Running(lambda ordered: F.expr(f"sum({amount})").over(_so_far(ordered)), f"sum({amount})", F.sum, _added)
+
+
+def first_row(*columns: str) -> Running:
+    """The columns of the group's first row, as a struct."""
+    of_range = f"min_by(struct({', '.join(columns)}), _row)"
+    opening = F.nth_value(packed(columns), 1)
+    return Running(lambda ordered: opening.over(_so_far(ordered)), of_range, F.first, F.coalesce)
+
+
+def previous_row(*columns: str) -> Running:
+    """The columns of the row before, as a struct that is null for the group's first row."""
+    of_range = f"max_by(struct({', '.join(columns)}), _row)"
+    return Running(F.lag(packed(columns)).over, of_range, F.last, lambda carried, own: F.coalesce(own, carried))
+
+
+def _run_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Mapping[str, Running]
+) -> DataFrame:
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    # The bounds of the ranges come from a sample, so they are fixed on disk before they are used twice.
+    places = named(_range="spark_partition_id()", _row="monotonically_increasing_id()")
+    ranges = materialize(in_order.select("*", *places))
+    piece = packed([*keys, "_range"]).alias("_piece")
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(value.over_earlier_ranges(name).over(earlier).alias(name) for name, value in values.items()))
     # Only the first key of a range can have begun in an earlier one: at most one row per range remains.
-    carried = (
+    starts = (
         ranges.groupBy(*keys, "_range")
-        .agg(F.sum(amount).alias("_amount"))
-        .select(piece, F.sum("_amount").over(earlier).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(*named(**{name: value.of_one_range for name, value in values.items()}))
+        .select(piece, carried.alias("_carried"), F.count("*").over(earlier).alias("_earlier_ranges"))
+        .where("_earlier_ranges > 0")
     )
-    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranges.select("*", piece)
-        .join(F.broadcast(carried), "_piece", "left")
-        .select(*rows.columns, (F.sum(amount).over(so_far) + F.coalesce("_carried", F.lit(0))).alias(name))
+    in_range = Window.partitionBy("_range", *keys).orderBy("_row")
+    continued = (
+        value.continued(F.col(f"_carried.{name}"), value.over_rows(in_range)).alias(name)
+        for name, value in values.items()
     )
+    return ranges.select("*", piece).join(F.broadcast(starts), "_piece", "left").select(*rows.columns, *continued)
 
 
-def number_rows(
+def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    name: str,
+    values: Mapping[str, Running],
     hot: HotKeys | None = None,
-    then: Callable[[DataFrame], DataFrame] = lambda numbered: numbered,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Number each group's rows from 1 by ``order``, which must leave no ties.
+    """Add the named running ``values`` within each group, by an ``order`` that leaves no ties.
 
     ``then`` is further work within the groups. It is applied to ordinary and hot keys separately, so
-    that the ordinary ones stay where they are. Pass ``hot`` when it is cheaper to measure on the table
-    that ``rows`` came from.
+    that the ordinary ones stay where they are. Pass ``hot``, for all of the keys or some of them, when
+    it is cheaper to measure on the table that ``rows`` came from.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    group = Window.partitionBy(*keys).orderBy(*order)
+    in_one_task = {name: value.over_rows(group) for name, value in values.items()}
     return hot.divide(
         rows,
-        ordinary=lambda part: then(part.withColumn(name, position)),
-        large=lambda part: then(running_total(part, keys, order, F.lit(1), name)),
+        ordinary=lambda part: then(part.withColumns(in_one_task)),
+        large=lambda part: then(_run_in_ranges(part, keys, order, values)),
     )
 
 
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number each group's rows from 1 by an ``order`` that leaves no ties."""
+    return with_running(rows, keys, order, {name: running_count()})
+
+
 def trailing_sums(
     numbered: DataFrame, keys: Sequence[str], position: str, length: int, sums: Mapping[str, str]
 ) -> DataFrame:
@@ -100,7 +146,7 @@ def consecutive_runs(numbered: DataFrame, keys: Sequence[str], position: str, sp
     )
     first, last = f"min_{position}", f"max_{position}"
     at_edge = f"{first} % {block_rows} = 0 OR ({last} + 1) % {block_rows} = 0"
-    so_far = Window.partitionBy(*keys, "_alone").orderBy(first).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _so_far(Window.partitionBy(*keys, "_alone").orderBy(first))
     joined_bounds = {f"{bound}_{column}": f"{bound}({bound}_{column})" for bound, column in bounds}
     return (
         pieces.selectExpr("*", f"if({at_edge}, NULL, {first}) AS _alone")

@@ -8,7 +8,7 @@ from pitchlake.functions.outcomes import IS_FREE_PASS
 from pitchlake.functions.ratios import difference, ratio
 from pitchlake.functions.states import SITUATIONS
 from pitchlake.operators.relational import order_report, require_min_sample, top_k
-from pitchlake.operators.sequences import running_total
+from pitchlake.operators.sequences import running_sum, with_running
 from pitchlake.operators.skew import look_up
 from pitchlake.session import materialize
 
@@ -51,11 +51,11 @@ def _with_ranked_value(totals: DataFrame) -> DataFrame:
 def rank_by_risp(totals: DataFrame) -> DataFrame:
     """Rank every batter by unrounded average with runners in scoring position; ties share a rank.
 
-    A rank is one more than the batters on higher averages, counted without a one-task window.
+    A rank is one more than the batters on higher averages, so only the distinct averages are put in order.
     """
     scored = materialize(_with_ranked_value(totals))
-    ties = scored.groupBy("_average").agg(*named(tied="count(*)"))
-    reached = running_total(ties, [], [F.desc("_average")], F.col("tied"), "reached")
+    ties = materialize(scored.groupBy("_average").agg(*named(tied="count(*)", everyone="true")))
+    reached = with_running(ties, ["everyone"], [F.desc("_average")], {"reached": running_sum("tied")})
     ranks = reached.selectExpr("_average", "reached - tied + 1 AS risp_rank")
     return look_up(scored, ranks, ["_average"], spread_by="batter_id").drop("_average")
 
@@ -63,13 +63,15 @@ def rank_by_risp(totals: DataFrame) -> DataFrame:
 def clutch_hitting(at_bats: DataFrame, min_pa: int = 50, min_risp_pa: int = 10, k: int = 30) -> DataFrame:
     """The ``k`` best hitters with runners in scoring position, with all their pressure splits.
 
-    Whoever outranks a leader is a leader too, so only the ``k`` leaders pass through the rank window.
+    Whoever outranks a leader is a leader too, so the ranks can be read off the ``k`` leaders alone.
     """
     splits = (f"{name}_{figure}" for name in SITUATIONS for figure in ("pa", "avg"))
     shown = ["batter_id", "total_pa", "overall_avg", *splits, "clutch_delta"]
     candidates = clutch_delta(situational_rates(clutch_candidates(at_bats, min_pa, min_risp_pa)))
     leaders = top_k(_with_ranked_value(candidates).selectExpr(*shown, "_average"), ["-_average", "batter_id"], k)
-    ranked = leaders.selectExpr("bigint(rank() OVER (ORDER BY _average DESC)) AS risp_rank", *shown)
+    board = leaders.agg(F.collect_list(F.struct("*")).alias("board"))
+    listed = board.selectExpr("inline(board)", "sort_array(board._average, false) AS averages")
+    ranked = listed.selectExpr("array_position(averages, _average) AS risp_rank", *shown)
     return order_report(ranked, ["risp_rank", "batter_id"])
 
 

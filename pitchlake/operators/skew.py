@@ -93,6 +93,14 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(columns), tuple(key.hash for key in largest), salts)
 
 
+def find_long_sequences(rows: DataFrame, keys: Sequence[str], position: str) -> HotKeys:
+    """The keys that stay hot even with one row per ``position``, such as a game with millions of plays.
+
+    Only positions beyond ``hot_key_rows`` can make one, so on sound data Parquet skips every row group.
+    """
+    return find_hot_keys(rows.where(f"{position} < 0 OR {position} > {hot_key_rows(rows.sparkSession)}"), keys)
+
+
 def look_up(
     rows: DataFrame,
     entries: DataFrame,

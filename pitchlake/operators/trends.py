@@ -9,7 +9,7 @@ from pitchlake.functions.expressions import named
 from pitchlake.functions.outcomes import IS_FREE_PASS, total_bases
 from pitchlake.functions.ratios import ratio, ratio_sum
 from pitchlake.operators.relational import filter_valid_rows
-from pitchlake.operators.sequences import consecutive_runs, number_rows, trailing_sums
+from pitchlake.operators.sequences import consecutive_runs, running_count, trailing_sums, with_running
 from pitchlake.operators.skew import find_hot_keys
 
 FORM_GAMES = 15
@@ -56,7 +56,7 @@ def along_careers(
     lines, hot = game_batting_lines(at_bats), find_hot_keys(at_bats, ["batter_id"])
     if in_batter_order and not hot:
         lines = lines.repartitionByRange("batter_id")
-    return number_rows(lines, ["batter_id"], GAME_ORDER, "game_seq", hot, then=work)
+    return with_running(lines, ["batter_id"], GAME_ORDER, {"game_seq": running_count()}, hot, then=work)
 
 
 def rolling_sums(lines: DataFrame, games: int = FORM_GAMES) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import named
 from pitchlake.functions.ratios import from_thousandths, ratio, scaled_ratio
 from pitchlake.functions.states import CLOSE_MARGIN, LATE_INNING, STATE_NUMBER, state_columns
-from pitchlake.operators.plate_appearances import latest_at_bats
+from pitchlake.operators.plate_appearances import find_long_games, latest_at_bats, with_next_play
 from pitchlake.operators.relational import filter_valid_rows
 
 LAST_REGULAR_INNING = 9
@@ -53,9 +53,8 @@ def _swings_of_chance(at_bats: DataFrame, games: DataFrame, columns: Sequence[st
     plays = _plays_of_decided_games(at_bats, games, columns)
     # At most 9 innings * 2 halves * 24 states * 9 leads.
     chances = F.broadcast(_home_chances(plays).select(*_SITUATION, "thousandths"))
-    in_game = Window.partitionBy("game_id").orderBy("at_bat_number")
-    afterwards = F.coalesce(F.lead("thousandths").over(in_game), F.expr("if(home_won, 1000, 0)"))
-    return plays.join(chances, list(_SITUATION)).withColumn("swing", afterwards - F.col("thousandths"))
+    rated = with_next_play(plays.join(chances, list(_SITUATION)), ["thousandths"], find_long_games(at_bats))
+    return rated.selectExpr("*", "coalesce(next_play.thousandths, if(home_won, 1000, 0)) - thousandths AS swing")
 
 
 def win_probability_added(at_bats: DataFrame, games: DataFrame) -> DataFrame:

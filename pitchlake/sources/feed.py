@@ -77,6 +77,8 @@ def scan_pitch_feed(
     """
     if fmt not in FEED_FORMATS:
         raise ValueError(f"fmt must be one of {', '.join(FEED_FORMATS)}, not {fmt!r}")
+    if start is not None and end is not None and end < start:
+        raise ValueError(f"the range ends on {end}, before it starts on {start}")
     read = _read_parquet if fmt == "parquet" else _read_csv
     feed, present = read(spark, path, {"ignoreCorruptFiles": skip_corrupt_files})
     _require_columns(present, path)

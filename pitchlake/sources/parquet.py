@@ -151,7 +151,9 @@ class ParquetTable:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.mode(save_mode).option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
-        return observation.get
+        written = observation.get
+        log.info("wrote %d rows to %s", written["rows"], self.path)
+        return written
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"`{name}`" for name in self.columns))

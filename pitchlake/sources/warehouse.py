@@ -42,6 +42,7 @@ class Warehouse:
         return warehouse
 
     def table(self, name: str) -> ParquetTable:
+        """One of the six stored tables, in its declared schema and layout."""
         table = TABLES[name]
         return ParquetTable(self.spark, table_path(self.root, name), table.columns, table.partition_by, table.sort_by)
 
@@ -103,7 +104,7 @@ class Warehouse:
     def write_side_table(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace a table that describes a job's latest run, such as its rejects, and read it back."""
         table = ParquetTable(self.spark, table_path(self.root, name), dict(rows.dtypes))
-        log.info("%s: %d rows", name, table.write(rows, "replace"))
+        table.write(rows, "replace")
         return table.read()
 
     def first_free_id(self, name: str) -> int:

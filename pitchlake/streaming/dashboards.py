@@ -53,6 +53,7 @@ def keep_season_totals(job: StreamJob) -> DataFrame:
     higher id, its ledger entry is taken off the totals and the new row is added. An index of games
     tells which earlier batches to look in, so a batch of new games reads none of the ledger.
     """
+    job = job.for_stream("season_totals")
     entry = {name: AT_BATS.columns[name] for name in (*AT_BAT_KEY, *_COUNTED)}
     ledger = job.private_table("ledger", {**entry, "batch_id": "bigint"}, ["batch_id"])
     game_index = job.private_table("game_index", {"game_id": "bigint", "batch_id": "bigint"}, ["batch_id"])
@@ -91,6 +92,7 @@ def keep_rolling_form(job: StreamJob, games: int = trends.FORM_GAMES) -> DataFra
     Rows are only ever added, so a game that has dropped out of a batter's latest ``games`` never returns.
     Those few game lines per batter are therefore all that is carried from batch to batch.
     """
+    job = job.for_stream("batter_form")
     table = job.table("batter_form", FORM_COLUMNS)
     line, counts = ["batter_id", *trends.GAME_ORDER], ["pa", "hits", "walks"]
     latest_first = Window.partitionBy("batter_id").orderBy(*map(F.desc, trends.GAME_ORDER))
@@ -127,6 +129,7 @@ def keep_pitch_mix(job: StreamJob, days: int = 7) -> DataFrame:
     The state is one row per day and pitch type. Those rows, not the pitches, are copied into each of
     the windows that cover their day.
     """
+    job = job.for_stream("pitch_mix")
     table = job.table("pitch_mix", PITCH_MIX_COLUMNS)
     daily = (
         filter_valid_rows(job.read(PITCHES.columns), not_null=["game_date", "pitch_type"])

@@ -37,6 +37,7 @@ def ingest_incremental(job: StreamJob) -> Warehouse:
     loaded afresh from those files, so late rows and new pulls need no special case, and other dates
     are left alone.
     """
+    job = job.for_stream("ingest")
     kept = {name: FEED_COLUMNS[name] for name in (*FEED_TO_PITCH_COLUMNS, "revision")}
     pulls = job.private_table("pulls", {**kept, "batch_id": "bigint"}, ["game_date", "revision", "batch_id"])
     warehouse = Warehouse.for_writing(job.spark, job.target)
@@ -62,6 +63,7 @@ def dedupe_deliveries(job: StreamJob) -> DataFrame:
     ``dropDuplicates`` would have to remember every row for ever. A repeat always has the date of its
     original, so here a batch is compared with just those date partitions of the table itself.
     """
+    job = job.for_stream("deliveries")
     identity = [name for name in FEED_COLUMNS if name != "landed_at"]
     deliveries = job.table("deliveries", {**FEED_COLUMNS, "batch_id": "bigint"}, ["game_date", "batch_id"])
 
@@ -83,6 +85,7 @@ def assemble_plate_appearances(job: StreamJob) -> DataFrame:
     One is ``complete`` once every pitch up to one with an event has come. The state per plate
     appearance is a few maxima and two small sets; a batch rewrites only the dates that it changed.
     """
+    job = job.for_stream("plate_appearances")
     pitches = clean_pitches(job.read(FEED_COLUMNS, spread_by=["game_pk"]), keep=["revision"])
     order = pitch_order(pitches)
     assembled = (
@@ -123,6 +126,7 @@ def watch_feed_health(job: StreamJob, stored: str | None = None) -> DataFrame:
 
     Each batch is checked against the players table as it then stands in ``stored``, by default the target.
     """
+    job = job.for_stream("feed_health")
     table = job.table("feed_health", HEALTH_COLUMNS)
 
     def add_up(hours: DataFrame) -> DataFrame:

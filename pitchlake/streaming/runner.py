@@ -1,7 +1,7 @@
 """Reading landed files as a stream, and carrying totals from one micro-batch to the next."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +21,8 @@ class StreamJob:
 
     By default a run takes what has landed since the last one and ends. With an ``interval`` such as
     ``"5 minutes"`` it keeps watching. Spark repeats a batch that was cut short, with the same id and
-    files, so every sink in this package gives the same tables when it sees a batch twice. Each stream
-    needs a checkpoint folder of its own, and a new checkpoint needs new tables.
+    files, so every sink in this package gives the same tables when it sees a batch twice. The tables
+    belong to their checkpoint: to start over, choose a new folder for both.
     """
 
     spark: SparkSession
@@ -32,6 +32,10 @@ class StreamJob:
     files_per_batch: int | None = None
     interval: str | None = None
 
+    def for_stream(self, name: str) -> "StreamJob":
+        """The same job with a checkpoint of this stream's own, so that several streams can share folders."""
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
+
     def read(self, columns: Mapping[str, str], spread_by: Sequence[str] = ()) -> DataFrame:
         """The newly landed files, in the declared ``columns``."""
         reader = self.spark.readStream.schema(ddl(columns))

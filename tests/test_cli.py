@@ -37,3 +37,18 @@ def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit) as stop:
         cli.main(arguments.split())
     assert stop.value.code == 2
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("ingest --source {data}/pitch_feed.parquet --start 2023-08-02 --end 2023-08-01", "before it starts"),
+        ("load --source {data}/at_bats.parquet", "lacks game_pk"),
+        ("sample --stored {data} --fraction -1", "fraction must be"),
+        ("publish --stored {data}/nowhere", "does not exist"),
+    ],
+)
+def test_mistakes_are_explained_before_anything_is_written(spark, small_dir, tmp_path, arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        cli.main([*arguments.format(data=small_dir).split(), "--target", str(tmp_path)])
+    assert not list(tmp_path.iterdir())

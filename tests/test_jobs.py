@@ -241,13 +241,16 @@ def test_export_modes(spark, small_dir):
             publish.export_facts(small_dir, database, "fail")
 
 
-def test_an_export_that_arrives_twice_is_noticed(spark, small_dir):
-    class Stuttering(JdbcDatabase):
+def test_rows_exported_twice_are_repaired_unless_that_would_lose_earlier_ones(spark, small_dir):
+    class StuttersOnAppend(JdbcDatabase):
         def write_jdbc(self, rows, name, mode="append"):
-            super().write_jdbc(rows.unionAll(rows.limit(1)), name, mode)
+            super().write_jdbc(rows.unionAll(rows.limit(1)) if mode == "append" else rows, name, mode)
 
-    with in_process_database(spark) as database, pytest.raises(ingest.LoadMismatch):
-        publish.export_facts(small_dir, Stuttering(spark, database.url))
+    with in_process_database(spark) as database:
+        exported = publish.export_facts(small_dir, StuttersOnAppend(spark, database.url))
+        assert {name: rows.count() for name, rows in exported.items()} == Warehouse(spark, small_dir).count(exported)
+        with pytest.raises(ingest.LoadMismatch):
+            publish.export_facts(small_dir, StuttersOnAppend(spark, database.url))
 
 
 class TestSample:

@@ -6,8 +6,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlake.operators import sequences, skew
+from pitchlake.operators import pitching, runs, sequences, skew
 from pitchlake.operators.relational import literal_table
+from pitchlake.sources.warehouse import scan_table
 from tests.builders import session_settings, values
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -47,6 +48,37 @@ def test_numbers_and_trailing_sums(rows, history, either_key_size):
     )
 
 
+def test_running_values(rows, history, either_key_size):
+    wanted = {
+        "total": sequences.running_sum("amount"),
+        "opening": sequences.first_row("time"),
+        "earlier": sequences.previous_row("time"),
+    }
+    found = sequences.with_running(rows, ["key"], [F.desc("time")], wanted)
+    assert values(found, "time", "total", "opening.time", "earlier.time") == sorted(
+        (row[1], sum(later[2] for later in own[index:]), own[-1][1], following and following[1])
+        for own in histories(history)
+        for index, (row, following) in enumerate(zip(own, [*own[1:], None]))
+    )
+
+
+@pytest.mark.parametrize(
+    "report",
+    [runs.base_out_transitions, pitching.times_through_order, pitching.count_splits, pitching.pitch_sequence_pairs],
+    ids=lambda report: report.__name__,
+)
+def test_a_whole_table_filed_under_one_game(spark, small_dir, report):
+    one_game = {"game_id": F.lit(1).cast("bigint")}
+    if report in (pitching.count_splits, pitching.pitch_sequence_pairs):
+        one_turn = {"at_bat_number": F.lit(1), "pitch_number": F.col("pitch_id").cast("int")}
+        rows = scan_table(spark, small_dir, "pitches").withColumns({**one_game, **one_turn})
+    else:
+        rows = scan_table(spark, small_dir, "at_bats").withColumns({**one_game, "at_bat_number": F.col("at_bat_id")})
+    in_one_task = values(report(rows))
+    with session_settings(spark, {skew.HOT_KEY_SETTING: 100}):
+        assert values(report(rows)) == in_one_task
+
+
 def test_runs_are_joined_across_blocks(rows, history, either_key_size):
     kept = sequences.number_rows(rows, ["key"], ["time"], "position").where(F.col("amount") > 0)
     found = sequences.consecutive_runs(kept, ["key"], "position", ["time"])

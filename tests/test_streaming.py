@@ -127,3 +127,10 @@ def test_a_reloaded_play_moves_to_its_new_batter(spark, tmp_path):
         write_file(builders.at_bats(spark, [play]), tmp_path / "landing" / f"{number}.parquet")
         totals = dashboards.keep_season_totals(job_in(spark, tmp_path))
         assert values(totals, "batter_id", "plate_appearances", "hits") == [(counted, 1, 1)]
+
+
+def test_streams_can_share_their_folders(spark, tmp_path):
+    write_file(builders.at_bats(spark, [{"result": "single"}]), tmp_path / "landing" / "0.parquet")
+    job = job_in(spark, tmp_path)
+    assert values(dashboards.keep_rolling_form(job, games=1), "label") == [("hot",)]
+    assert values(dashboards.keep_season_totals(job), "hits") == [(1,)]
