@@ -42,6 +42,8 @@ class _Matchups:
 
 @dataclass(frozen=True)
 class _RidgeProblem:
+    """The regression of reaching base, less its ``mean``, on both players, with ``penalty`` on each effect."""
+
     by_pitcher: _Matchups
     by_batter: _Matchups
     mean: float

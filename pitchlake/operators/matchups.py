@@ -129,7 +129,7 @@ def batter_zone_grid(pitches: DataFrame, min_pitches: int = MIN_PITCHES) -> Data
 def plate_discipline(pitches: DataFrame, by: Sequence[str] = ("batter_id",), min_pitches: int = 50) -> DataFrame:
     """How often each group swings inside and outside the strike zone, and how often a swing misses.
 
-    ``whiffs_per_swing`` judges contact alone, where ``whiff_rate`` elsewhere also reflects patience.
+    ``whiffs_per_swing`` measures contact alone, where ``whiff_rate`` elsewhere also reflects patience.
     """
     inside, outside = f"zone IN {codes(STRIKE_ZONES)}", f"zone IN {codes(CHASE_ZONES)}"
     rates = {
@@ -144,8 +144,8 @@ def plate_discipline(pitches: DataFrame, by: Sequence[str] = ("batter_id",), min
         ratio(f"count_if({event} AND {among})", f"count_if({among})").alias(name)
         for name, (event, among) in rates.items()
     )
-    judged = filter_valid_rows(pitches, not_null=["pitch_result"])
-    totals = judged.groupBy(*by).agg(*named(pitches_seen="count(*)", swings=f"count_if({IS_SWING})"), *shares)
+    known = filter_valid_rows(pitches, not_null=["pitch_result"])
+    totals = known.groupBy(*by).agg(*named(pitches_seen="count(*)", swings=f"count_if({IS_SWING})"), *shares)
     return require_min_sample(totals, "pitches_seen", min_pitches)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.operators.relational import empty_table
@@ -69,7 +69,7 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows, in the declared column order."""
-        return self.spark.read.schema(ddl(self.columns)).parquet(self.path).transform(self._in_order)
+        return self._in_order(self._reader().parquet(self.path))
 
     def read_or_empty(self) -> DataFrame:
         """All rows of a table that may not have been written yet."""
@@ -80,8 +80,7 @@ class ParquetTable:
         folders = [f"{self.path}/{self._folder_of(value)}" for value in self._stored(partitions)]
         if not folders:
             return self.empty()
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        return self._in_order(reader.parquet(*folders))
+        return self._in_order(self._reader().option("basePath", self.path).parquet(*folders))
 
     def regroup(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into few files per partition; adaptive execution splits a partition that is hot."""
@@ -155,6 +154,9 @@ class ParquetTable:
         log.info("wrote %d rows to %s", written["rows"], self.path)
         return written
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(ddl(self.columns))
+
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"`{name}`" for name in self.columns))
 
@@ -166,11 +168,10 @@ class ParquetTable:
         return [value for value in partitions if self._folder_of(value) in names]
 
     def _empty_partition(self, value: object) -> None:
+        """A dynamic overwrite skips partitions that get no rows; one that names the partition does not."""
         view, column = f"emptied_{uuid.uuid4().hex}", self.partition_by[0]
         literal = "NULL" if value is None else f"'{value}'"
-        self.spark.read.schema(ddl(self.columns)).option("partitionOverwriteMode", "static").parquet(
-            self.path
-        ).createTempView(view)
+        self._reader().option("partitionOverwriteMode", "static").parquet(self.path).createTempView(view)
         spec = ", ".join([f"{column} = {literal}", *self.partition_by[1:]])
         try:
             self.spark.sql(

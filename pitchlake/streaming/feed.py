@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import packed, summed
+from pitchlake.functions.expressions import named, packed, summed
 from pitchlake.operators.cleaning import clean_pitches
 from pitchlake.operators.deliveries import keep_revisions
 from pitchlake.operators.feed_quality import HEALTH_COUNTS, feed_health
 from pitchlake.operators.merging import replace_by_key
 from pitchlake.operators.plate_appearances import classify_result, derive_at_bats, last_value, pitch_order
-from pitchlake.operators.relational import distinct_dates, filter_valid_rows
+from pitchlake.operators.relational import distinct_dates, filter_valid_rows, latest_per_key
 from pitchlake.schemas import AT_BAT_KEY, FEED_COLUMNS, FEED_IDS
 from pitchlake.session import materialize
 from pitchlake.sources.warehouse import Warehouse, scan_table
@@ -30,12 +30,19 @@ PLATE_APPEARANCE_COLUMNS = {
 HEALTH_COLUMNS = {"hour_start": "timestamp", **dict.fromkeys(HEALTH_COUNTS, "bigint")}
 
 
+def _pulls_that_count(filed: DataFrame, batch_id: int) -> DataFrame:
+    """Each date's newest pull, if this batch brought rows of it, with the ``first_batch`` that did."""
+    pulls = filed.groupBy("game_date", "revision").agg(*named(first_batch="min(batch_id)", last_batch="max(batch_id)"))
+    newest = latest_per_key(pulls, ["game_date"], "revision", ["revision", "first_batch", "last_batch"])
+    return materialize(newest.where(F.col("last_batch") == batch_id))
+
+
 def ingest_incremental(job: StreamJob) -> Warehouse:
     """Keep the pitches and at_bats tables at the newest pull of every date, and return their warehouse.
 
-    Each batch is first filed by date and revision. The dates whose newest pull it added to are then
-    loaded afresh from those files, so late rows and new pulls need no special case, and other dates
-    are left alone.
+    Each batch is first filed by date and revision. A new pull replaces its date, and late rows of the
+    current pull are appended. A batch that was cut short may have appended some of them already, so its
+    dates are instead loaded afresh from what was filed. Other dates are left alone.
     """
     job = job.for_stream("ingest")
     kept = {name: FEED_COLUMNS[name] for name in (*FEED_TO_PITCH_COLUMNS, "revision")}
@@ -43,17 +50,23 @@ def ingest_incremental(job: StreamJob) -> Warehouse:
     warehouse = Warehouse.for_writing(job.spark, job.target)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        afresh = (F.col("first_batch") == batch_id) | job.is_repeated(batch_id)
         touched = pulls.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id))).partitions
         filed = pulls.read_partitions(touched)
-        newest = filed.groupBy("game_date").agg(F.max(F.struct("revision", "batch_id")).alias("newest"))
-        changed = materialize(newest.where(F.col("newest.batch_id") == batch_id).select("game_date", "newest.revision"))
-        if dates := distinct_dates(changed):
-            warehouse.replace_dates(clean_pitches(keep_revisions(filed, changed)), "pitches", dates, by_date=True)
+        counting = _pulls_that_count(filed, batch_id)
+        dates, replaced = distinct_dates(counting), distinct_dates(counting.where(afresh))
+        if replaced:
+            whole_pulls = keep_revisions(filed, counting.where(afresh))
+            warehouse.replace_dates(clean_pitches(whole_pulls), "pitches", replaced, by_date=True)
+        if len(dates) > len(replaced):
+            late_rows = keep_revisions(filed.where(F.col("batch_id") == batch_id), counting.where(~afresh))
+            warehouse.write_table(clean_pitches(late_rows), "pitches", by_date=True)
+        if dates:
             pitches = warehouse.table("pitches").read_partitions(dates)
             warehouse.replace_dates(derive_at_bats(pitches, ["game_date", *AT_BAT_KEY]), "at_bats", dates)
 
     feed = job.read(FEED_COLUMNS, spread_by=["game_date"])
-    job.run(filter_valid_rows(feed, not_null=["game_date"]).select(*kept).fillna({"revision": 1}), load)
+    job.run(filter_valid_rows(feed, not_null=["game_date"]).selectExpr(*kept).fillna({"revision": 1}), load)
     return warehouse
 
 

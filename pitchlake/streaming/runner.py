@@ -73,6 +73,14 @@ class StreamJob:
             settings.set(_STATE_STORE, usual_store)
         query.awaitTermination()
 
+    def is_repeated(self, batch_id: int) -> bool:
+        """Note that work on a batch begins, and tell whether it had begun before."""
+        begun = Location(self.spark, f"{self.checkpoint}/last_begun")
+        # A note that cannot be read may have been this batch's own.
+        repeated = begun.exists() and begun.read_number(default=batch_id) == batch_id
+        begun.write_number(batch_id)
+        return repeated
+
     def accumulate(
         self, batch_id: int, additions: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
