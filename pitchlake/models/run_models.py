@@ -94,7 +94,7 @@ def fit_linear_weights(at_bats: DataFrame, results: Sequence[str] = ON_BASE_RESU
         .groupBy(*HALF_INNING)
         .agg(*named(intercept="1", runs="sum(runs)", **{name: f"count_if(result = '{name}')" for name in results}))
     )
-    pairs = list(combinations_with_replacement([*terms, "runs"], 2))
+    pairs = [*combinations_with_replacement(terms, 2), *((term, "runs") for term in terms)]
     sums = innings.agg(*(F.expr(f"sum(`{left}` * `{right}`)") for left, right in pairs)).first()
     products = {frozenset(pair): total or 0 for pair, total in zip(pairs, sums)}
     occurrences = {term: products[frozenset(("intercept", term))] for term in terms}

@@ -21,6 +21,12 @@ def test_cleaning_types_a_row_and_drops_those_without_ids(spark):
     assert found == [(True, False, False, "top", None, Decimal("-0.001"))] * 2
 
 
+def test_half_innings_are_normalized_as_python_would(spark):
+    texts = ["Top", "BOT\n", "\x85 tOp\u2003", "T op", " ", "\u0130", "\u039f\u03a3"]
+    cleaned = cleaning.clean_pitches(builders.feed(spark, [{"inning_topbot": text} for text in texts]))
+    assert values(cleaned, "half_inning") == sorted((text.lower().strip(),) for text in texts)
+
+
 def test_absent_columns_are_skipped(spark):
     feed = builders.feed(spark, [{}]).select("game_pk", "batter", "pitcher", "at_bat_number", "pitch_number", "des")
     at_bats = plate_appearances.derive_at_bats(cleaning.clean_pitches(feed))

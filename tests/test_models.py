@@ -110,6 +110,11 @@ class TestLinearWeights:
         assert len(found) == 7
         assert {row.term: row.weight for row in found if row.weight is not None} == fitted
 
+    def test_an_absurd_run_count_does_not_overflow(self, spark):
+        plays = [{"result": "single", "runs_scored": 2**40}, {"inning": 2}, {"inning": 3}]
+        weights = run_models.fit_linear_weights(builders.at_bats(spark, plays))
+        assert dict(values(weights, "term", "weight"))["single"] == 2**40
+
 
 class TestOpponentAdjustedOnBase:
     @staticmethod

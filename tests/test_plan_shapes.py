@@ -6,9 +6,12 @@ import shutil
 from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from pitchlake.operators import skew
+from pitchlake.operators.plate_appearances import find_long_games
 from pitchlake.plans import audits, hitters, loads, pitchers, scoring, stages
 from tests.builders import session_settings
 from tests.statements import STATEMENTS
@@ -54,6 +57,12 @@ def test_plan_has_no_step_that_cannot_scale(planned, plan):
     assert all(0 < int(size) < LONGEST_COMPILED_METHOD for size in sizes), sizes
 
 
+def test_the_search_for_long_games_is_pushed_to_the_scan(spark, small_dir):
+    with patch.object(skew, "find_hot_keys") as search:
+        find_long_games(loads.derive_at_bats(spark, small_dir))
+    assert "GreaterThan(at_bat_number,250000)" in explained(search.call_args.args[0], "formatted")
+
+
 @pytest.mark.parametrize(
     ("plan", "columns", "pushed", "shuffles"),
     [
