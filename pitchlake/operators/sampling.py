@@ -25,13 +25,8 @@ def draw_games(games: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataF
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
     # One row per season.
     quotas = games.groupBy("season_year").agg(F.ceil(F.count("*") * F.lit(Decimal(str(fraction)))).alias("_quota"))
-    lots = games.withColumn("_lot", _lot(seed))
-    return (
-        number_rows(lots, ["season_year"], ["_lot", "game_id"], "_place")
-        .join(F.broadcast(quotas), "season_year")
-        .where(F.col("_place") <= F.col("_quota"))
-        .select(*games.columns)
-    )
+    placed = number_rows(games.withColumn("_lot", _lot(seed)), ["season_year"], ["_lot", "game_id"], "_place")
+    return placed.join(F.broadcast(quotas), "season_year").where("_place <= _quota").selectExpr(*games.columns)
 
 
 def rows_of_drawn_games(details: Mapping[str, DataFrame], drawn: DataFrame, seed: int = 0) -> dict[str, DataFrame]:
