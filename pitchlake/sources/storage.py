@@ -19,6 +19,10 @@ class Location:
         """Whether both name one place, however their paths are spelled."""
         return self._files.makeQualified(self._path).equals(other._files.makeQualified(other._path))
 
+    def uri(self) -> str:
+        """The full URI, with the file system that a bare path leaves to the configuration."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
