@@ -1,11 +1,30 @@
-"""Each corpus operator applied to its whole table. A query takes a session and a folder of Parquet tables."""
+"""Each corpus operator applied to its whole table. A query takes a session and a folder of Parquet tables.
+
+Queries that write files do so in the shared folder. Those that tokenize take the folder of the vocabularies as
+``tokenizer_dir``, which defaults to the environment variable ``TOKENIZER_DIR``.
+"""
+
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm.decontamination import find_contamination
+from pitchlake.llm.embeddings import group_similar_vectors
 from pitchlake.llm.language import identify_languages, train_language_filters
+from pitchlake.llm.near_duplicates import group_near_duplicates
+from pitchlake.llm.pieces import PieceVocabulary
+from pitchlake.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
+from pitchlake.llm.segmentation import sample_segmentations
 from pitchlake.llm.substrings import remove_repeats
+from pitchlake.llm.token_shards import load_ranks, read_training_order, write_training_order
+from pitchlake.llm.toxicity import score_toxicity, train_toxicity_model
+from pitchlake.llm.warc import fetch_records, write_archive
+from pitchlake.session import scratch_folder
+
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,6 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary, which only the submitting machine has to be able to read."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def held_out() -> Column:
     """True for the quarter of the documents that no classifier learns from, so that it can be judged on them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
@@ -25,6 +49,19 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out(), "score", predicted)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its number of links at a cosine of 0.9 or more, and its group."""
+    return group_similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -32,6 +69,38 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, filters).select("doc_id", held_out(), "lang_pred", "score")
 
 
+def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Two different SentencePiece encodings of every document, with inclusion scores, each decoded as a check."""
+    vocabulary = PieceVocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return sample_segmentations(read_table(spark, data_dir, "documents"), vocabulary, samples=2)
+
+
+def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The masked pseudo-likelihood of every document under a model of the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_pseudo_likelihood(docs, train_masked_model(docs))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and benchmark item of which the document holds at least 80% of the five-word shingles."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, fetch each one back through the capture index, and describe what was read."""
+    pages, archive = read_table(spark, data_dir, "pages"), scratch_folder(spark, "archive")
+    write_archive(pages, archive, least_revisit_bytes=0)
+    payload_bytes = F.length("payload").cast("long").alias("payload_bytes")
+    return fetch_records(pages, archive).select("page_id", payload_bytes, "payload_digest", "record_type", "refers_to")
+
+
+def training_order(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as shuffled token shards, and list each sequence read back with a checksum of its ids."""
+    ranks, shards = load_ranks(tokenizer_file(BYTE_RANKS, tokenizer_dir)), scratch_folder(spark, "shards")
+    write_training_order(read_table(spark, data_dir, "documents"), shards, ranks)
+    return read_training_order(spark, shards).withColumn("checksum", F.xxhash64("token_ids")).drop("token_ids")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of documents whose four-word shingles are at least 80% alike."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.8)
