@@ -84,8 +84,8 @@ class PieceVocabulary:
 class Lattice:
     """The segmentations of a batch of texts; the chance of one is proportional to the product of its weights.
 
-    Texts are cut into chunks wherever no piece can reach across, and equal chunks share their nodes. The edges
-    of node n are ``edge_bounds[n]:edge_bounds[n + 1]``; ``log_chances`` holds the chance of each, given its node.
+    Texts are cut into chunks wherever no piece can reach across, and equal chunks share their nodes. A path is
+    a list of edges; ``piece_ids`` holds the piece of each edge, and ``log_chances`` its chance given its node.
     """
 
     def __init__(self, texts: pa.Array, vocabulary: PieceVocabulary, alpha: float):
@@ -108,23 +108,23 @@ class Lattice:
         room = np.repeat(node_bounds[1:], np.diff(node_bounds)) - np.arange(len(letters))
         found = list(vocabulary.occurrences(letters, room))
         degrees = np.bincount(np.concatenate([nodes for nodes, _, _ in found]), minlength=len(letters))
-        self.edge_bounds, self.sources = bounds_of(degrees), owners_of(degrees)
-        self.piece_ids, self._lengths = np.empty((2, len(self.sources)), np.int32)
+        self._edge_bounds, self._sources = bounds_of(degrees), owners_of(degrees)
+        self.piece_ids, self._lengths = np.empty((2, len(self._sources)), np.int32)
         # Filling each node's edges from the back puts the longest, and so likeliest, first.
-        free = self.edge_bounds[1:].copy()
+        free = self._edge_bounds[1:].copy()
         for nodes, ids, length in found:
             free[nodes] = edges = free[nodes] - 1
             self.piece_ids[edges], self._lengths[edges] = ids, length
-        self._targets = np.where(self._lengths == room[self.sources], self._end, self.sources + self._lengths)
+        self._targets = np.where(self._lengths == room[self._sources], self._end, self._sources + self._lengths)
 
     def _add_chances(self, node_bounds: np.ndarray, log_weights: np.ndarray) -> None:
         """Sum the weights of all paths from each node to the end of its chunk, working backwards."""
-        degrees, sizes = np.diff(self.edge_bounds), np.diff(node_bounds)
-        ahead, self.log_chances = np.zeros(self._end + 1), np.empty(len(self.sources))
+        degrees, sizes = np.diff(self._edge_bounds), np.diff(node_bounds)
+        ahead, self.log_chances = np.zeros(self._end + 1), np.empty(len(self._sources))
         nodes = node_bounds[1:] - 1
         while len(nodes):
             counts = degrees[nodes]
-            edges, firsts = ranges(self.edge_bounds[nodes], counts), bounds_of(counts)[:-1]
+            edges, firsts = ranges(self._edge_bounds[nodes], counts), bounds_of(counts)[:-1]
             scores = log_weights[self.piece_ids[edges]] + ahead[self._targets[edges]]
             best = np.maximum.reduceat(scores, firsts)
             scores -= np.repeat(best, counts)
@@ -133,12 +133,18 @@ class Lattice:
             nodes, sizes = nodes[sizes > 1] - 1, sizes[sizes > 1] - 1
 
         cumulative = np.exp(self.log_chances)
-        cumulative[self.edge_bounds[1:] - 1] = np.inf
-        edges = self.edge_bounds[:-1]
+        cumulative[self._edge_bounds[1:] - 1] = np.inf
+        edges = self._edge_bounds[:-1]
         while len(edges := edges[cumulative[edges] < np.inf] + 1):
             cumulative[edges] += cumulative[edges - 1]
         self._cumulative = cumulative
 
+    def alternatives(self, edge: int) -> list[tuple[int, float]]:
+        """The other edges from the same node, with their log-chances."""
+        node = self._sources[edge]
+        siblings = range(*self._edge_bounds[node : node + 2])
+        return [(other, self.log_chances.item(other)) for other in siblings if other != edge]
+
     def complete(self, prefixes: dict[int, np.ndarray], seeds: np.ndarray) -> dict[int, np.ndarray]:
         """Extend the given first edges of some texts, by number, to whole paths drawn by their chances.
 
@@ -160,7 +166,7 @@ class Lattice:
         while len(going := np.flatnonzero(nodes != self._end)):
             nodes, positions, offsets = nodes[going], positions[going], offsets[going]
             draws = (mix((positions + offsets).view(np.uint64)) >> 11).view(np.int64) * 2.0**-53
-            edges = self.edge_bounds[nodes]
+            edges = self._edge_bounds[nodes]
             further = np.flatnonzero(draws >= self._cumulative[edges])
             while len(further):
                 edges[further] += 1

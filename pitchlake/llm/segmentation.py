@@ -10,7 +10,6 @@ texts of a batch at once.
 import heapq
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import count
 from random import Random
@@ -37,27 +36,23 @@ class _Sample(NamedTuple):
     log_prob: float
 
 
-@dataclass(frozen=True, slots=True)
-class _Paths:
-    """The paths that begin with ``path[:step]``, which has the chance ``log_prefix``.
+class _Branch(NamedTuple):
+    """The paths that take the edges ``stem`` and then ``turn``. None of them has been emitted."""
 
-    With ``log_rests``, the log-chance of ``path`` from each step on, that path was emitted and is not in the set.
-    """
+    stem: np.ndarray
+    turn: list[int]
 
-    path: np.ndarray
-    step: int
-    log_prefix: float
-    log_rests: np.ndarray | None = None
 
-    def log_mass(self) -> float:
-        if self.log_rests is None:
-            return self.log_prefix
-        others = -math.expm1(self.log_rests[self.step])
-        return self.log_prefix + math.log(others) if others > 0 else -math.inf
+class _Departures(NamedTuple):
+    """The paths that leave an emitted ``path`` at one of the ``steps``; ``costs[s]`` is -log P(``path[:s]``)."""
 
+    path: np.ndarray
+    costs: np.ndarray
+    steps: range
 
-def _softplus(value: float) -> float:
-    return max(value, 0) + math.log1p(math.exp(-abs(value)))
+    def share(self) -> float:
+        """Their chance among the paths that follow ``path`` up to the first of the steps."""
+        return -math.expm1(self.costs[self.steps.start] - self.costs[self.steps.stop])
 
 
 class _Search:
@@ -66,54 +61,55 @@ class _Search:
     def __init__(self, lattice: Lattice, seed: int):
         self.samples: list[_Sample] = []
         self._lattice, self._random, self._serials = lattice, Random(seed), count()
-        self._agenda: list[tuple[float, int, _Paths]] = []
-        self._push(self._gumbel(0.0), _Paths(np.zeros(0, np.int32), 0, 0.0))
+        self._agenda: list[tuple[float, int, _Branch | _Departures]] = []
+        self._push(self._gumbel(0.0), _Branch(np.zeros(0, np.int32), []))
 
     def next_prefix(self) -> np.ndarray | None:
         """The first edges of the best path not yet emitted, or None if the text has no more."""
-        while self._agenda and self._agenda[0][2].log_rests is not None:
+        while self._agenda and isinstance(self._agenda[0][2], _Departures):
             self._split(*self._pop())
-        return self._agenda[0][2].path if self._agenda else None
+        if not self._agenda:
+            return None
+        stem, turn = self._agenda[0][2]
+        return np.append(stem, np.array(turn, np.int32))
 
     def emit(self, path: np.ndarray) -> None:
-        """Take the path out of the first set; the best of the others scores less than it."""
-        score, paths = self._pop()
-        log_rests = np.append(np.cumsum(self._lattice.log_chances[path[::-1]])[::-1], 0.0)
-        self.samples.append(_Sample(path, log_rests[0]))
-        others = _Paths(path, paths.step, paths.log_prefix, log_rests)
-        if (log_mass := others.log_mass()) > -math.inf:
-            self._push(score - _softplus(score - self._gumbel(log_mass)), others)
+        """Take the path out of the first branch; the best of the others there scores less than it."""
+        score, (stem, turn) = self._pop()
+        costs = np.append(0.0, -np.cumsum(self._lattice.log_chances[path]))
+        self.samples.append(_Sample(path, 0.0 - costs[-1]))
+        self._push_below(score, _Departures(path, costs, range(len(stem) + len(turn), len(path))))
 
     def threshold(self) -> float:
         """The best perturbed score among the paths that were not emitted."""
         return -self._agenda[0][0] if self._agenda else -math.inf
 
-    def _split(self, score: float, paths: _Paths) -> None:
-        """Divide a set by its next edge, and perturb the parts so that the best of them keeps the set's score."""
-        lattice, taken = self._lattice, paths.path[paths.step]
-        node, parts = lattice.sources[taken], []
-        for edge in range(lattice.edge_bounds[node], lattice.edge_bounds[node + 1]):
-            log_prefix = paths.log_prefix + lattice.log_chances.item(edge)
-            if edge == taken:
-                part = _Paths(paths.path, paths.step + 1, log_prefix, paths.log_rests)
-            else:
-                prefix = paths.path[: paths.step + 1].copy()
-                prefix[-1] = edge
-                part = _Paths(prefix, len(prefix), log_prefix)
-            if (log_mass := part.log_mass()) > -math.inf:
-                parts.append((self._gumbel(log_mass), part))
-        best = max((free for free, _ in parts), default=0.0)
-        for free, part in parts:
-            shortfall = _softplus(score - free + math.log(-math.expm1(free - best))) if free < best else 0.0
-            self._push(score - shortfall, part)
-
-    def _gumbel(self, location: float) -> float:
-        return location - math.log(-math.log((self._random.getrandbits(52) + 0.5) / 2**52))
-
-    def _push(self, score: float, paths: _Paths) -> None:
+    def _split(self, score: float, departures: _Departures) -> None:
+        """Draw the step and edge by which the set's best path leaves. It keeps the score; the other parts get less."""
+        path, costs, steps = departures
+        cost = costs[steps.start] - math.log1p(-self._random.random() * departures.share())
+        step = int(costs.searchsorted(min(cost, math.nextafter(costs[steps.stop], 0)), "right")) - 1
+        for others in (range(steps.start, step), range(step + 1, steps.stop)):
+            self._push_below(score, _Departures(path, costs, others))
+        masses = {edge: log_chance - costs.item(step) for edge, log_chance in self._lattice.alternatives(path[step])}
+        best = max(masses, key=lambda edge: self._gumbel(masses[edge]))
+        for edge, log_mass in masses.items():
+            self._push(score if edge == best else self._gumbel(log_mass, below=score), _Branch(path[:step], [edge]))
+
+    def _gumbel(self, log_mass: float, below: float = math.inf) -> float:
+        """The best perturbed score of a set of paths with this total log-chance, given that it lies ``below`` one."""
+        free = log_mass - math.log(-math.log((self._random.getrandbits(52) + 0.5) / 2**52))
+        return min(free, below) - math.log1p(math.exp(-abs(free - below)))
+
+    def _push_below(self, score: float, departures: _Departures) -> None:
+        if (share := departures.share()) > 0:
+            log_mass = math.log(share) - departures.costs.item(departures.steps.start)
+            self._push(self._gumbel(log_mass, below=score), departures)
+
+    def _push(self, score: float, paths: _Branch | _Departures) -> None:
         heapq.heappush(self._agenda, (-score, next(self._serials), paths))
 
-    def _pop(self) -> tuple[float, _Paths]:
+    def _pop(self) -> tuple[float, _Branch | _Departures]:
         negated, _, paths = heapq.heappop(self._agenda)
         return -negated, paths
 
