@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -105,10 +106,12 @@ def context_score(before: str, after: str) -> float:
 
 
 def _context_of(words: Words, place: int, owner: int) -> tuple[str, str]:
+    """The text on either side of a word. Typographic quotation marks cling to the word but belong to the context."""
     start, stop = words.starts[place], words.stops[place]
-    before = words.data[max(start - _CONTEXT_BYTES, words.text_bounds[owner]) : start]
-    after = words.data[stop : min(stop + _CONTEXT_BYTES, words.text_bounds[owner + 1])]
-    return before.tobytes().decode(errors="ignore"), after.tobytes().decode(errors="ignore")
+    first, last = words.text_bounds[owner : owner + 2]
+    edges = max(start - _CONTEXT_BYTES, first), start, stop, min(stop + _CONTEXT_BYTES, last)
+    before, word, after = (words.data[a:b].tobytes().decode(errors="ignore") for a, b in pairwise(edges))
+    return before + word.removesuffix(word.lstrip(_ORNAMENTS)), word.removeprefix(word.rstrip(_ORNAMENTS)) + after
 
 
 def _features(texts: pa.Array, lexicon: Lexicon, weights: np.ndarray) -> np.ndarray:
