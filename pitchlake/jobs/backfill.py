@@ -87,7 +87,7 @@ def backfill_feed(
     def load(chunk: Chunk, first_free_id: int) -> None:
         try:
             in_chunk = pitches.where(F.col("game_date").between(*chunk))
-            rows = warehouse.replace_dates(in_chunk, "pitches", by_date=True, first_free_id=first_free_id)
+            rows = warehouse.replace_dates(in_chunk, "pitches", first_free_id=first_free_id)
         except _SPARK_FAILURES as error:
             report.failed[chunk] = str(error)
             log.error("chunk %s to %s failed: %s", *chunk, error)

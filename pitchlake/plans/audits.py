@@ -55,7 +55,7 @@ def reconcile_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each game's plays add up to its final score, before run values are trusted."""
     warehouse = Warehouse(spark, data_dir)
-    at_bats = warehouse.read("at_bats", spread_by=["game_id"])
+    at_bats = warehouse.read("at_bats")
     return reconciliation.reconcile_game_scores(warehouse.read("games"), at_bats)
 
 
@@ -76,7 +76,7 @@ def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_feed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how much of each numeric feed column is missing or lost in cleaning."""
-    return feed_quality.profile_feed_numbers(scan_feed(spark, data_dir, spread_by=["game_date"]))
+    return feed_quality.profile_feed_numbers(scan_feed(spark, data_dir))
 
 
 def feed_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:

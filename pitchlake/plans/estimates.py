@@ -16,17 +16,17 @@ def _split_at(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 
 def markov_run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run expectancy and the chance to score, derived from the state-to-state transitions."""
-    return run_models.markov_run_expectancy(scan_table(spark, data_dir, "at_bats", spread_by=["game_id"]))
+    return run_models.markov_run_expectancy(scan_table(spark, data_dir, "at_bats"))
 
 
 def fit_linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run value of each way to reach base, as a basis for on-base weights."""
-    return run_models.fit_linear_weights(scan_table(spark, data_dir, "at_bats", spread_by=["game_id"]))
+    return run_models.fit_linear_weights(scan_table(spark, data_dir, "at_bats"))
 
 
 def optimize_batting_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every team, the order of its nine regulars that is expected to score most."""
-    at_bats = scan_table(spark, data_dir, "at_bats", spread_by=["game_id"])
+    at_bats = scan_table(spark, data_dir, "at_bats")
     return batting_order.optimize_batting_order(at_bats, scan_table(spark, data_dir, "lineups"))
 
 

@@ -53,12 +53,12 @@ def pitcher_arsenal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is thrown, and missed, in each ball-strike count."""
-    return pitching.count_splits(scan_table(spark, data_dir, "pitches", spread_by=["game_id"]))
+    return pitching.count_splits(scan_table(spark, data_dir, "pitches"))
 
 
 def pitch_sequence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pitch type follows which, and which sequences draw misses."""
-    return pitching.pitch_sequence_pairs(scan_table(spark, data_dir, "pitches", spread_by=["game_id"]))
+    return pitching.pitch_sequence_pairs(scan_table(spark, data_dir, "pitches"))
 
 
 def pitcher_velocity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +68,4 @@ def pitcher_velocity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def times_through_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pitcher allows the first, second and later times through the order."""
-    return pitching.times_through_order(scan_table(spark, data_dir, "at_bats", spread_by=["game_id"]))
+    return pitching.times_through_order(scan_table(spark, data_dir, "at_bats"))

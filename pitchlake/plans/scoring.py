@@ -3,11 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.operators import runs, strategy, wins
-from pitchlake.sources.warehouse import scan_table
-
-
-def _at_bats_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_table(spark, data_dir, "at_bats", spread_by=["game_id"])
+from pitchlake.sources.warehouse import scan_table, scan_tables
 
 
 def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,54 +13,54 @@ def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_expectancy_to_inning_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs scored from each of the 24 states until the half-inning ends."""
-    return runs.run_expectancy_to_inning_end(_at_bats_by_game(spark, data_dir))
+    return runs.run_expectancy_to_inning_end(scan_table(spark, data_dir, "at_bats"))
 
 
 def base_out_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How plate appearances move a half-inning from state to state."""
-    return runs.base_out_transitions(_at_bats_by_game(spark, data_dir))
+    return runs.base_out_transitions(scan_table(spark, data_dir, "at_bats"))
 
 
 def run_contribution_by_batter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that each batter added over expectation."""
-    return runs.run_contribution_by_batter(_at_bats_by_game(spark, data_dir))
+    return runs.run_contribution_by_batter(scan_table(spark, data_dir, "at_bats"))
 
 
 def run_contribution_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that each batting-order slot added over expectation."""
-    return runs.run_contribution_by_slot(_at_bats_by_game(spark, data_dir), scan_table(spark, data_dir, "lineups"))
+    return runs.run_contribution_by_slot(*scan_tables(spark, data_dir, "at_bats", "lineups"))
 
 
 def run_value_by_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price in runs of each kind of result."""
-    return runs.run_value_by_result(_at_bats_by_game(spark, data_dir))
+    return runs.run_value_by_result(scan_table(spark, data_dir, "at_bats"))
 
 
 def sacrifice_bunt_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sacrifice bunts paid, state by state."""
-    return strategy.sacrifice_bunt_value(_at_bats_by_game(spark, data_dir))
+    return strategy.sacrifice_bunt_value(scan_table(spark, data_dir, "at_bats"))
 
 
 def steal_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """The success rate that a steal needs in each state to be worth its risk."""
-    return strategy.steal_break_even(_at_bats_by_game(spark, data_dir))
+    return strategy.steal_break_even(scan_table(spark, data_dir, "at_bats"))
 
 
 def intentional_walk_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected runs that an intentional walk concedes in each state."""
-    return strategy.intentional_walk_cost(_at_bats_by_game(spark, data_dir))
+    return strategy.intentional_walk_cost(scan_table(spark, data_dir, "at_bats"))
 
 
 def win_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the home side wins from each inning, score, base and out situation."""
-    return wins.win_expectancy(_at_bats_by_game(spark, data_dir), scan_table(spark, data_dir, "games"))
+    return wins.win_expectancy(*scan_tables(spark, data_dir, "at_bats", "games"))
 
 
 def win_probability_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each batter moved their side's chance of winning."""
-    return wins.win_probability_added(_at_bats_by_game(spark, data_dir), scan_table(spark, data_dir, "games"))
+    return wins.win_probability_added(*scan_tables(spark, data_dir, "at_bats", "games"))
 
 
 def leverage_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much pressure each situation really carries, where 1 is an average plate appearance."""
-    return wins.leverage_index(_at_bats_by_game(spark, data_dir), scan_table(spark, data_dir, "games"))
+    return wins.leverage_index(*scan_tables(spark, data_dir, "at_bats", "games"))

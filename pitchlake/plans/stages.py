@@ -62,7 +62,7 @@ def union_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known values of each of the feed's plate appearances, before they are classified."""
-    raw = feed.scan_feed(spark, data_dir, spread_by=["game_pk"])
+    raw = feed.scan_feed(spark, data_dir)
     return plate_appearances.roll_up_pitches(cleaning.clean_pitches(raw, keep=["revision"]))
 
 

@@ -11,7 +11,7 @@ from pitchlake.functions.text import parse_numeral
 from pitchlake.operators.cleaning import parse_game_date
 from pitchlake.operators.deliveries import tag_chunks
 from pitchlake.schemas import FEED_COLUMNS, FEED_FILE_COLUMNS, REQUIRED_FEED_COLUMNS, ddl
-from pitchlake.sources.parquet import ParquetTable, spread_small_file
+from pitchlake.sources.parquet import ParquetTable
 from pitchlake.sources.warehouse import table_path
 
 CHUNK_DAYS = 7
@@ -66,7 +66,6 @@ def scan_pitch_feed(
     start: date | None = None,
     end: date | None = None,
     fmt: str = "parquet",
-    spread_by: Sequence[str] = (),
     skip_corrupt_files: bool = False,
 ) -> DataFrame:
     """The feed in its declared columns, optionally only the dates ``start`` to ``end``, both included.
@@ -88,12 +87,12 @@ def scan_pitch_feed(
         feed = feed.where(F.col("game_date") >= start)
     if end is not None:
         feed = feed.where(F.col("game_date") <= end)
-    return spread_small_file(feed.selectExpr(*FEED_COLUMNS), path, spread_by)
+    return feed.selectExpr(*FEED_COLUMNS)
 
 
-def scan_feed(spark: SparkSession, root: str, spread_by: Sequence[str] = ()) -> DataFrame:
+def scan_feed(spark: SparkSession, root: str) -> DataFrame:
     """The whole landed feed in the folder ``root``."""
-    return scan_pitch_feed(spark, feed_path(root), spread_by=spread_by)
+    return scan_pitch_feed(spark, feed_path(root))
 
 
 def scan_feed_chunks(

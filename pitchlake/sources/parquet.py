@@ -19,21 +19,9 @@ log = logging.getLogger(__name__)
 SAVE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_FILE_BYTES = 8 * 2**20
 _STAGED, _PUBLISHED = "_staged", "_published"
 
 
-def spread_small_file(rows: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
-    """Partition the rows of one small file by ``columns``; anything larger is returned as it is.
-
-    Spark reads such a file in a single task, which would also do all the work up to the first shuffle.
-    """
-    spark = rows.sparkSession
-    if columns and (file := Location(spark, path)).is_file() and file.size() < _SMALL_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *columns)
-    return rows
-
-
 class Written(NamedTuple):
     """How many rows a write stored, and in which partitions."""
 

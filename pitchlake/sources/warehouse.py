@@ -5,7 +5,7 @@ a date can be replaced without touching the others, and scans skip dates and gam
 """
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,7 +15,7 @@ from pitchlake.operators.keys import fill_ids, first_id_above
 from pitchlake.operators.relational import conform_to_schema, count_loaded, distinct_dates, on_dates
 from pitchlake.schemas import RECORD_SOURCES, TABLES
 from pitchlake.session import in_parallel
-from pitchlake.sources.parquet import ParquetTable, spread_small_file
+from pitchlake.sources.parquet import ParquetTable
 from pitchlake.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -46,42 +46,30 @@ class Warehouse:
         table = TABLES[name]
         return ParquetTable(self.spark, table_path(self.root, name), table.columns, table.partition_by, table.sort_by)
 
-    def read(self, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
-        """A stored table. ``spread_by`` names the columns by which to spread it if it is one small file."""
-        table = self.table(name)
-        return spread_small_file(table.read(), table.path, spread_by)
+    def read(self, name: str) -> DataFrame:
+        """A stored table."""
+        return self.table(name).read()
 
     def read_records(self, name: str) -> DataFrame:
         """The unchecked records waiting to enter the dimension ``name``."""
         columns = {"record_no": "bigint", **TABLES[name].columns}
         return ParquetTable(self.spark, table_path(self.root, RECORD_SOURCES[name]), columns).read()
 
-    def write_table(self, rows: DataFrame, name: str, mode: str = "append", by_date: bool = False) -> int:
+    def write_table(self, rows: DataFrame, name: str, mode: str = "append") -> int:
         """Load rows by column name in the mode ``append``, ``replace`` or ``fail``; returns their number.
 
-        Absent columns take their defaults, and an absent serial key gets unused ids. Set ``by_date`` for
-        rows that already come date by date, which saves their shuffle.
+        Absent columns take their defaults, and an absent serial key gets unused ids.
         """
-        return self.table(name).write(self._prepare(rows, name, by_date), mode)
+        return self.table(name).write(self._prepare(rows, name), mode)
 
     def replace_dates(
-        self,
-        rows: DataFrame,
-        name: str,
-        dates: Collection[date] = (),
-        by_date: bool = False,
-        first_free_id: int | None = None,
+        self, rows: DataFrame, name: str, dates: Collection[date] = (), first_free_id: int | None = None
     ) -> int:
         """Put the rows in place of all that a fact table holds for their dates and ``dates``."""
-        return self.table(name).replace_partitions(self._prepare(rows, name, by_date, first_free_id), dates).rows
+        return self.table(name).replace_partitions(self._prepare(rows, name, first_free_id), dates).rows
 
     def rewrite(
-        self,
-        rows: DataFrame,
-        name: str,
-        changed: DataFrame | None = None,
-        by_date: bool = False,
-        first_free_id: int | None = None,
+        self, rows: DataFrame, name: str, changed: DataFrame | None = None, first_free_id: int | None = None
     ) -> int:
         """Replace a table with rows that may be computed from it; null ids count from ``first_free_id``.
 
@@ -91,7 +79,7 @@ class Warehouse:
         if changed is not None and table.has_declared_layout():
             dates = distinct_dates(changed)
             rows = on_dates(rows, dates)
-        return table.rewrite(self._prepare(rows, name, by_date, first_free_id), dates)
+        return table.rewrite(self._prepare(rows, name, first_free_id), dates)
 
     def copy_from(self, source: "Warehouse", names: Iterable[str]) -> dict[str, int]:
         """Copy tables in any layout into this warehouse's own; fails rather than overwrite one."""
@@ -126,20 +114,17 @@ class Warehouse:
         log.info("%s holds %s", self.root, counts)
         return counts
 
-    def _prepare(
-        self, rows: DataFrame, name: str, by_date: bool = False, first_free_id: int | None = None
-    ) -> DataFrame:
+    def _prepare(self, rows: DataFrame, name: str, first_free_id: int | None = None) -> DataFrame:
         table = TABLES[name]
         if first_free_id is None and table.serial_key and table.key not in rows.columns:
             first_free_id = self.first_free_id(name)
-        rows = conform_to_schema(rows, table)
-        rows = rows if by_date else self.table(name).regroup(rows)
+        rows = self.table(name).regroup(conform_to_schema(rows, table))
         return rows if first_free_id is None else fill_ids(rows, table.key, first_free_id)
 
 
-def scan_table(spark: SparkSession, root: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
+def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table from the folder ``root``."""
-    return Warehouse(spark, root).read(name, spread_by)
+    return Warehouse(spark, root).read(name)
 
 
 def scan_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

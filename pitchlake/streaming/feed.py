@@ -57,15 +57,15 @@ def ingest_incremental(job: StreamJob) -> Warehouse:
         dates, replaced = distinct_dates(counting), distinct_dates(counting.where(afresh))
         if replaced:
             whole_pulls = keep_revisions(filed, counting.where(afresh))
-            warehouse.replace_dates(clean_pitches(whole_pulls), "pitches", replaced, by_date=True)
+            warehouse.replace_dates(clean_pitches(whole_pulls), "pitches", replaced)
         if len(dates) > len(replaced):
             late_rows = keep_revisions(filed.where(F.col("batch_id") == batch_id), counting.where(~afresh))
-            warehouse.write_table(clean_pitches(late_rows), "pitches", by_date=True)
+            warehouse.write_table(clean_pitches(late_rows), "pitches")
         if dates:
             pitches = warehouse.table("pitches").read_partitions(dates)
             warehouse.replace_dates(derive_at_bats(pitches, ["game_date", *AT_BAT_KEY]), "at_bats", dates)
 
-    feed = job.read(FEED_COLUMNS, spread_by=["game_date"])
+    feed = job.read(FEED_COLUMNS)
     job.run(filter_valid_rows(feed, not_null=["game_date"]).selectExpr(*kept).fillna({"revision": 1}), load)
     return warehouse
 
@@ -88,7 +88,7 @@ def dedupe_deliveries(job: StreamJob) -> DataFrame:
             distinct = distinct.join(seen, packed(identity) == F.col("seen"), "left_anti")
         deliveries.replace_partitions(deliveries.regroup(distinct.withColumn("batch_id", F.lit(batch_id))))
 
-    job.run(job.read(FEED_COLUMNS, spread_by=["game_date"]), pass_on)
+    job.run(job.read(FEED_COLUMNS), pass_on)
     return deliveries.read_or_empty()
 
 
@@ -99,7 +99,7 @@ def assemble_plate_appearances(job: StreamJob) -> DataFrame:
     appearance is a few maxima and two small sets; a batch rewrites only the dates that it changed.
     """
     job = job.for_stream("plate_appearances")
-    pitches = clean_pitches(job.read(FEED_COLUMNS, spread_by=["game_pk"]), keep=["revision"])
+    pitches = clean_pitches(job.read(FEED_COLUMNS), keep=["revision"])
     order = pitch_order(pitches)
     assembled = (
         pitches.where(F.isnotnull("at_bat_number") & (F.col("pitch_number") >= 1))

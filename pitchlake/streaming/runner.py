@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.operators.relational import stack
 from pitchlake.schemas import ddl
-from pitchlake.sources.parquet import ParquetTable, spread_small_file
+from pitchlake.sources.parquet import ParquetTable
 from pitchlake.sources.storage import Location
 from pitchlake.sources.warehouse import table_path
 
@@ -36,7 +36,7 @@ class StreamJob:
         """The same job with a checkpoint of this stream's own, so that several streams can share folders."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def read(self, columns: Mapping[str, str], spread_by: Sequence[str] = ()) -> DataFrame:
+    def read(self, columns: Mapping[str, str]) -> DataFrame:
         """The newly landed files, in the declared ``columns``."""
         reader = self.spark.readStream.schema(ddl(columns))
         if self.files_per_batch:
@@ -44,7 +44,7 @@ class StreamJob:
         # The file source takes folders and patterns, so a single file is given as a pattern of one name.
         folder, slash, name = self.landing.rpartition("/")
         pattern = f"{folder}{slash}{{{name}}}" if Location(self.spark, self.landing).is_file() else self.landing
-        return spread_small_file(reader.parquet(pattern), self.landing, spread_by)
+        return reader.parquet(pattern)
 
     def table(self, name: str, columns: Mapping[str, str], partition_by: Sequence[str] = ()) -> ParquetTable:
         """A table in the target folder."""

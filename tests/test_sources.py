@@ -95,7 +95,7 @@ class TestWarehouse:
 
     def test_load_modes(self, spark, warehouse):
         more = builders.at_bats(spark, [{}] * 20).drop("at_bat_id")
-        assert warehouse.write_table(more.repartition(3), "at_bats", by_date=True) == 20
+        assert warehouse.write_table(more.repartition(3), "at_bats") == 20
         assert warehouse.read("at_bats").dtypes == list(AT_BATS.columns.items())
         ids = values(warehouse.read("at_bats"), "at_bat_id")
         assert len(set(ids)) == 23 and ids[:3] == [(1,), (2,), (3,)]
