@@ -1,7 +1,5 @@
 """Learning from what pitchers throw: naming untyped pitches, and grouping pitchers into styles."""
 
-import math
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -28,20 +26,17 @@ _FLIGHT = {
 _LEAGUE_VARIANCE = 4.0
 # How many pitches of an unknown repertoire every pitcher is credited with, beside those they were seen to throw.
 _UNSEEN_PITCHES = 3.0
-_LEAGUE_REPERTOIRE_TYPES = 32
 # A wild measurement costs a type no more than five standard deviations would.
 _WORST_MISFIT = 25.0
 
 
-def _league_repertoire(thrown: DataFrame) -> list[Column]:
-    """The types that any pitcher may throw, with their centres and the logarithm of their weights."""
+def _league_repertoire(thrown: DataFrame) -> Column:
+    """All types that anyone was seen to throw, with their centres and the logarithm of their weights."""
     centres = {name: f"sum({name} * pitches) / sum(if({name} IS NULL, NULL, pitches))" for name in _FLIGHT}
     types = thrown.groupBy("pitch_type").agg(*named(pitches="sum(pitches)", **centres))
-    usual = types.orderBy(F.desc("pitches"), "pitch_type").take(_LEAGUE_REPERTOIRE_TYPES)
     # A wider bell is also a lower one.
-    scale = sum(kind.pitches for kind in usual) * _LEAGUE_VARIANCE ** (len(_FLIGHT) / 2) / _UNSEEN_PITCHES
-    entries = ({**kind.asDict(), "log_weight": math.log(kind.pitches / scale)} for kind in usual)
-    return [F.struct(*(F.lit(value).alias(name) for name, value in entry.items())) for entry in entries]
+    scale = thrown.agg(F.sum("pitches")).scalar() * _LEAGUE_VARIANCE ** (len(_FLIGHT) / 2) / _UNSEEN_PITCHES
+    return types.withColumn("log_weight", F.ln(F.col("pitches") / scale)).agg(F.collect_list(F.struct("*"))).scalar()
 
 
 def _best_fit(repertoire: str, variance: float) -> str:
@@ -56,7 +51,7 @@ def classify_pitch_types(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The ``feed`` rows with a ``predicted_type`` learned from the typed feed rows in ``history``.
 
     A Gaussian naive Bayes rule picks among the types that the pitcher was seen to throw, each centred
-    on the pitcher's own speed, spin and movement, and the league's usual types, which cover new
+    on the pitcher's own speed, spin and movement, and all the league's types, which cover new
     pitchers and new pitches. Missing measures are left out of the comparison.
     """
     thrown = materialize(
@@ -64,9 +59,6 @@ def classify_pitch_types(history: DataFrame, feed: DataFrame) -> DataFrame:
         .groupBy("pitcher", "pitch_type")
         .agg(*named(pitches="count(*)", **{name: f"avg({measure})" for name, measure in _FLIGHT.items()}))
     )
-    league = _league_repertoire(thrown)
-    if not league:
-        return feed.withColumn("predicted_type", F.lit(None).cast("string"))
     own = named(repertoire=f"collect_list(struct(pitch_type, ln(pitches) AS log_weight, {', '.join(_FLIGHT)}))")
     repertoires = filter_valid_rows(thrown, not_null=list(_FLIGHT)).groupBy("pitcher").agg(*own)
     # Feed rows have no id. Their place in the scan, which is the same on a retry, spreads a hot pitcher.
@@ -75,7 +67,7 @@ def classify_pitch_types(history: DataFrame, feed: DataFrame) -> DataFrame:
     best = f"if(own.score >= 0, own, greatest(own, {_best_fit('league', _LEAGUE_VARIANCE)}))"
     return (
         look_up(placed, repertoires, ["pitcher"], spread_by="_place", hot=find_hot_keys(feed, ["pitcher"]))
-        .withColumns({"own": F.expr(_best_fit("repertoire", 1.0)), "league": F.array(*league)})
+        .withColumns({"own": F.expr(_best_fit("repertoire", 1.0)), "league": _league_repertoire(thrown)})
         .selectExpr(*feed.columns, f"{best}.pitch_type AS predicted_type")
     )
 

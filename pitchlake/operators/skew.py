@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import codes, named
+from pitchlake.session import full_parallelism, materialize
 
 HOT_KEY_SETTING = "spark.pitchlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
-MAX_LISTED_KEYS = 256
-MAX_SALTS = 16_384
+# Keys are hashed into slots, and the slots that hold a hot key are listed. The list is thus bounded however many
+# keys are hot; the few ordinary keys that share a listed slot are merely treated with the same care.
+_SLOTS = 2**16
 _SAMPLED_ROWS_AT_LIMIT = 100
 _SALTS_PER_LIMIT = 8
+_SALTS_PER_TASK = 4
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -27,25 +30,24 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def _slot(columns: Sequence[str]) -> str:
+    return f"pmod(xxhash64({', '.join(columns)}), {_SLOTS})"
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The largest values of some key columns. They only steer the plan; no result depends on them."""
+    """The slots of the oversized values of some key columns. They only steer the plan; no result depends on them."""
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
-    salts: int
+    slots: tuple[int, ...] = ()
+    salts: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    @property
-    def complete(self) -> bool:
-        """Whether every hot key made it into the list."""
-        return len(self.hashes) < MAX_LISTED_KEYS
+        return bool(self.slots)
 
     def matches(self) -> Column:
-        """True for rows of a listed key, and never null."""
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN {codes(self.hashes)}")
+        """True for the rows of every hot key, and never null."""
+        return F.expr(f"{_slot(self.columns)} IN {codes(self.slots)}")
 
     def divide(
         self, rows: DataFrame, ordinary: Callable[[DataFrame], DataFrame], large: Callable[[DataFrame], DataFrame]
@@ -53,8 +55,6 @@ class HotKeys:
         """Compute the same thing in the ``ordinary`` way where that is safe, and in the ``large`` way elsewhere."""
         if not self:
             return ordinary(rows)
-        if not self.complete:
-            return large(rows)
         return ordinary(rows.where(~self.matches())).unionByName(large(rows.where(self.matches())))
 
     @property
@@ -80,17 +80,22 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate from a sample of the key columns which keys, null included, exceed ``hot_key_rows``."""
     limit = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    largest = (
+    hot = (
         rows.selectExpr(*columns)
         .sample(fraction=fraction, seed=0)
-        .groupBy(*named(hash=f"xxhash64({', '.join(columns)})"))
+        .groupBy(*named(slot=_slot(columns), key=f"hash({', '.join(columns)})"))
         .agg(*named(size=f"count(*) / {fraction}D"))
         .where(f"size > {limit}")
-        .orderBy(F.desc("size"))
-        .take(MAX_LISTED_KEYS)
+        .groupBy("slot")
+        .agg(*named(size="max(size)"))
+        .collect()
     )
-    salts = min(MAX_SALTS, int(_SALTS_PER_LIMIT * largest[0].size / limit)) if largest else 1
-    return HotKeys(tuple(columns), tuple(key.hash for key in largest), salts)
+    if not hot:
+        return HotKeys(tuple(columns))
+    # With a few salts per task, a key is already spread over all of them.
+    everywhere = _SALTS_PER_TASK * full_parallelism(rows.sparkSession)
+    salts = min(everywhere, int(_SALTS_PER_LIMIT * max(slot.size for slot in hot) / limit))
+    return HotKeys(tuple(columns), tuple(sorted(slot.slot for slot in hot)), salts)
 
 
 def find_long_sequences(rows: DataFrame, keys: Sequence[str], position: str) -> HotKeys:
@@ -118,3 +123,24 @@ def look_up(
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     return hot.salt(rows, spread_by).join(hot.repeat(entries), hot.join_keys, how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct keys that pick rows out of a large table. While they are few, that table is not shuffled."""
+
+    keys: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "KeySet":
+        """The keys that ``rows`` have now. They are broadcast only if they number ``hot_key_rows`` or fewer."""
+        keys = materialize(rows.select(*columns).distinct())
+        return cls(F.broadcast(keys) if keys.count() <= hot_key_rows(rows.sparkSession) else keys)
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys."""
+        return rows.join(self.keys, self.keys.columns, "left_semi").select(*rows.columns)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows with none of the keys, or with a null one."""
+        return rows.join(self.keys, self.keys.columns, "left_anti").select(*rows.columns)

@@ -87,14 +87,15 @@ def test_runs_are_joined_across_blocks(rows, history, either_key_size):
     assert values(found, "min_time", "max_time", "length") == sorted((run[0][1], run[-1][1], len(run)) for run in runs)
 
 
-def test_more_hot_keys_than_can_be_listed(spark):
-    rows = spark.range(3 * (skew.MAX_LISTED_KEYS + 50)).withColumn("key", F.floor(F.col("id") / 3))
-    with session_settings(spark, {skew.HOT_KEY_SETTING: 2}):
-        assert not skew.find_hot_keys(rows, ["key"]).complete
+def test_every_one_of_many_hot_keys_is_split(spark):
+    rows = spark.range(300 * 30).withColumn("key", F.floor(F.col("id") / 30))
+    with session_settings(spark, {skew.HOT_KEY_SETTING: 20}):
+        salted = skew.find_hot_keys(rows, ["key"]).salt(rows, "id")
+        assert salted.groupBy("key").agg(F.count_distinct("_salt").alias("salts")).where("salts > 3").count() == 300
         numbered = sequences.number_rows(rows, ["key"], ["id"], "position")
         joined = skew.look_up(rows, rows.groupBy("key").count(), ["key"], "id")
-        assert values(numbered, "id", "position") == [(number, number % 3 + 1) for number in range(rows.count())]
-        assert values(joined, "id", "count") == [(number, 3) for number in range(rows.count())]
+        assert values(numbered, "id", "position") == [(number, number % 30 + 1) for number in range(rows.count())]
+        assert values(joined, "id", "count") == [(number, 30) for number in range(rows.count())]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
