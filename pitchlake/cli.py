@@ -10,14 +10,15 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from pitchlake.jobs import backfill, dimensions, ingest, maintenance, publish
-from pitchlake.plans import audits, estimates, hitters, loads, pitchers, scoring, stages, streams, upkeep
+from pitchlake.jobs import backfill, dimensions, downloads, ingest, maintenance, publish, refresh
+from pitchlake.plans import audits, estimates, hitters, loads, pitchers, refreshes, scoring, stages, streams, upkeep
 from pitchlake.schemas import TABLES
 from pitchlake.session import build_session
-from pitchlake.sources.feed import CHUNK_DAYS, FEED_FORMATS, scan_feed_downloads
+from pitchlake.sources.catalog import CatalogDatabase
+from pitchlake.sources.feed import CHUNK_DAYS, scan_feed_downloads
 from pitchlake.sources.jdbc import JdbcDatabase
 from pitchlake.sources.parquet import SAVE_MODES
-from pitchlake.sources.warehouse import Warehouse
+from pitchlake.sources.warehouse import INPUT_FORMATS, Warehouse
 from pitchlake.streaming import dashboards, feed
 from pitchlake.streaming.runner import StreamJob
 
@@ -25,7 +26,7 @@ PASSWORD_VARIABLE = "PITCHLAKE_DB_PASSWORD"
 
 QUERIES = {
     name: plan
-    for module in (hitters, pitchers, scoring, estimates, audits, loads, upkeep, streams, stages)
+    for module in (hitters, pitchers, scoring, estimates, audits, loads, upkeep, refreshes, streams, stages)
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -56,24 +57,63 @@ def _import_tables(spark: SparkSession, stored: str, target: str, tables: Sequen
 
 
 def _backfill(
-    spark: SparkSession, source: str, target: str, start: date, end: date, chunk_days: int = CHUNK_DAYS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    start: date,
+    end: date,
+    chunk_days: int = CHUNK_DAYS,
+    fmt: str = "parquet",
 ) -> None:
     """Load a long date range chunk by chunk, resuming where an earlier run stopped."""
-    backfill.backfill_feed(spark, source, target, start, end, chunk_days).require_complete()
+    backfill.backfill_feed(spark, source, target, start, end, chunk_days, fmt=fmt).require_complete()
 
 
 def _load_downloads(spark: SparkSession, source: str, target: str, mode: str = "append") -> None:
     """Load a folder of downloaded CSV chunks into the pitches table, setting unusable ones aside."""
-    ingest.load_downloads(scan_feed_downloads(spark, source), target, mode)
+    downloads.load_downloads(scan_feed_downloads(spark, source), target, mode)
+
+
+def _publish_downloads(spark: SparkSession, source: str, stored: str, target: str) -> None:
+    """Add a folder of downloaded CSV chunks to copies of the fact tables and publish the reports on them."""
+    downloads.publish_downloads(scan_feed_downloads(spark, source), stored, target)
+
+
+def _back_up_downloads(spark: SparkSession, source: str, target: str) -> None:
+    """Stack a folder of downloaded CSV chunks into one backup that keeps every column."""
+    downloads.back_up_downloads(scan_feed_downloads(spark, source), target)
+
+
+def _connect(spark: SparkSession, url: str, user: str | None, connections: int = 8) -> JdbcDatabase:
+    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return JdbcDatabase(spark, url, {name: value for name, value in login.items() if value}, connections)
 
 
 def _export(
     spark: SparkSession, stored: str, url: str, user: str | None = None, mode: str = "append", connections: int = 8
 ) -> None:
     """Load both fact tables into a relational database and verify them."""
-    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    options = {name: value for name, value in login.items() if value}
-    publish.export_facts(stored, JdbcDatabase(spark, url, options, connections), mode)
+    publish.export_facts(stored, _connect(spark, url, user, connections), mode)
+
+
+def _ingest_database(
+    spark: SparkSession, source: str, url: str, start: date, end: date, user: str | None = None, fmt: str = "parquet"
+) -> None:
+    """Load a date range of the feed into a relational database, in place of the rows it has for that range."""
+    ingest.ingest_into_database(_connect(spark, url, user), source, start, end, fmt)
+
+
+def _sql(
+    spark: SparkSession,
+    statement: str,
+    database: str = "default",
+    url: str | None = None,
+    user: str | None = None,
+    show: int = 20,
+) -> None:
+    """Run SQL that selects from the dashboard reports, over a catalog database or, given a URL, a relational one."""
+    tables = _connect(spark, url, user) if url else CatalogDatabase.existing(spark, database)
+    publish.ReportViews(tables).sql(statement).show(show, truncate=False)
 
 
 def _stream(
@@ -91,16 +131,23 @@ def _stream(
 
 COMMANDS: dict[str, Callable] = {
     "query": _query,
+    "sql": _sql,
     "import-tables": _import_tables,
     "ingest": ingest.ingest_feed,
+    "ingest-database": _ingest_database,
+    "refresh": refresh.refresh_warehouse,
     "backfill": _backfill,
     "load": ingest.load_feed,
     "reload-dates": ingest.reload_dates,
     "load-downloads": _load_downloads,
+    "publish-downloads": _publish_downloads,
+    "back-up-downloads": _back_up_downloads,
     "quarantine": ingest.quarantine_feed,
     "load-dimensions": dimensions.load_dimensions,
     "upsert-players": dimensions.upsert_players,
     "upsert-at-bats": maintenance.upsert_at_bats,
+    "roll-up": maintenance.roll_up_stored_pitches,
+    "restore-links": refresh.restore_deferred_links,
     "remove-double-loads": maintenance.remove_double_loads,
     "fill-runs": maintenance.fill_runs,
     "link-pitches": maintenance.link_pitches,
@@ -115,13 +162,15 @@ COMMANDS: dict[str, Callable] = {
 _OPTIONS = {
     "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of the names that `list` prints"},
     "stream": {"choices": STREAMS},
+    "statement": {"help": "such as 'SELECT * FROM clutch_hitting'"},
     "source": {"help": "where the input to load lies"},
     "stored": {"help": "the folder of the tables to read"},
     "target": {"help": "the folder to write tables to"},
     "checkpoint": {"help": "the folder in which the stream remembers its progress"},
     "start": {"type": date.fromisoformat, "help": "the first date, as yyyy-mm-dd"},
     "end": {"type": date.fromisoformat, "help": "the last date, included"},
-    "fmt": {"choices": FEED_FORMATS},
+    "dates": {"type": date.fromisoformat, "nargs": "+", "help": "only these dates, as yyyy-mm-dd"},
+    "fmt": {"choices": INPUT_FORMATS},
     "mode": {"choices": SAVE_MODES},
     "tables": {"nargs": "+"},
     "reports": {"nargs": "+"},
@@ -136,7 +185,7 @@ _OPTIONS = {
     "files_per_batch": {"type": int},
     "interval": {"help": "keep watching, with a batch every so often, such as '5 minutes'"},
 }
-_POSITIONAL = ("query", "stream")
+_POSITIONAL = ("query", "stream", "statement")
 
 
 def _summary(function: Callable) -> str:

@@ -22,9 +22,9 @@ SITUATIONS = {
 
 # A row with possible outs is in one of 24 states, numbered from 0; any other row has a null number.
 # One unknown runner flag makes the bases count as empty.
-HAS_STATE = "(outs_before >= 0 AND outs_before <= 2)"
+_HAS_STATE = "(outs_before >= 0 AND outs_before <= 2)"
 _RUNNERS = f"int(runner_on_1b) * {FIRST_BASE} + int(runner_on_2b) * {SECOND_BASE} + int(runner_on_3b) * {THIRD_BASE}"
-STATE_NUMBER = f"if({HAS_STATE}, int(outs_before) * {ONE_OUT} + coalesce({_RUNNERS}, 0), NULL)"
+STATE_NUMBER = f"if({_HAS_STATE}, int(outs_before) * {ONE_OUT} + coalesce({_RUNNERS}, 0), NULL)"
 
 
 def base_state_name(state: str) -> str:

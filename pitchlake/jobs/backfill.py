@@ -1,6 +1,8 @@
 """Loading a long date range chunk by chunk, so that a stopped backfill resumes where it was."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -11,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.operators.cleaning import clean_pitches
-from pitchlake.operators.deliveries import tag_chunks
 from pitchlake.operators.keys import share_out_ids
-from pitchlake.session import in_parallel
+from pitchlake.operators.relational import on_dates
+from pitchlake.session import in_parallel, shared_folder
 from pitchlake.sources.feed import CHUNK_DAYS, scan_pitch_feed
-from pitchlake.sources.storage import Location
+from pitchlake.sources.parquet import ParquetTable
+from pitchlake.sources.storage import Location, OwnFolder
 from pitchlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,6 +32,11 @@ class Chunk(NamedTuple):
     start: date
     end: date
 
+    @property
+    def dates(self) -> list[date]:
+        """Each of the dates."""
+        return [self.start + timedelta(offset) for offset in range((self.end - self.start).days + 1)]
+
 
 @dataclass
 class BackfillReport:
@@ -53,14 +61,25 @@ def plan_chunks(start: date, end: date, chunk_days: int = CHUNK_DAYS) -> list[Ch
     return [Chunk(first, first + min(timedelta(chunk_days), end - first)) for first in starts]
 
 
-def _chunks_with_rows(feed: DataFrame, start: date, end: date, chunk_days: int) -> list[Chunk]:
-    chunks = plan_chunks(start, end, chunk_days)
+@contextmanager
+def _staged_by_date(pitches: DataFrame, chunks: list[Chunk]) -> Iterator[tuple[DataFrame, list[Chunk]]]:
+    """The chunks' pitches, filed by date in one pass over the feed, and the chunks that have any.
+
+    If part of the feed is unreadable, each chunk has to try the feed itself, so that only those concerned fail.
+    """
+    spark = pitches.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "backfill")
+    table = ParquetTable(spark, folder.path, dict(pitches.dtypes), ["game_date"])
     try:
-        occupied = tag_chunks(feed, start, end, chunk_days).agg(F.collect_set("chunk_start")).first()[0]
+        wanted = on_dates(pitches, [day for chunk in chunks for day in chunk.dates])
+        occupied = table.replace_partitions(table.regroup(wanted)).partitions
+        pitches, chunks = table.read(), [chunk for chunk in chunks if not occupied.isdisjoint(chunk.dates)]
     except _SPARK_FAILURES:
-        log.warning("part of the feed is unreadable; trying every chunk")
-        return chunks
-    return [chunk for chunk in chunks if chunk.start in occupied]
+        log.warning("part of the feed is unreadable; trying every chunk on its own")
+    try:
+        yield pitches, chunks
+    finally:
+        folder.remove()
 
 
 def backfill_feed(
@@ -71,20 +90,21 @@ def backfill_feed(
     end: date,
     chunk_days: int = CHUNK_DAYS,
     chunks_at_once: int = 8,
+    fmt: str = "parquet",
 ) -> BackfillReport:
     """Load the cleaned pitches of all revisions from ``start`` to ``end`` into the pitches table.
 
     A chunk replaces its own dates and then leaves a marker, by which a later run skips it. A chunk that
     fails, or has nothing to load yet, is left for that run; the others go on.
     """
-    feed = scan_pitch_feed(spark, source, start, end)
+    feed = scan_pitch_feed(spark, source, start, end, fmt)
     warehouse = Warehouse.for_writing(spark, target)
-    pitches, report = clean_pitches(feed), BackfillReport()
+    report = BackfillReport()
 
     def marker(chunk: Chunk) -> Location:
         return Location(spark, f"{target}/_backfill/{chunk.start}_{chunk.end}.done")
 
-    def load(chunk: Chunk, first_free_id: int) -> None:
+    def load(pitches: DataFrame, chunk: Chunk, first_free_id: int) -> None:
         try:
             in_chunk = pitches.where(F.col("game_date").between(*chunk))
             rows = warehouse.replace_dates(in_chunk, "pitches", first_free_id=first_free_id)
@@ -97,10 +117,11 @@ def backfill_feed(
             marker(chunk).touch()
             report.loaded.add(chunk)
 
-    chunks = _chunks_with_rows(feed, start, end, chunk_days)
+    chunks = plan_chunks(start, end, chunk_days)
     report.finished_earlier.update(chunk for chunk in chunks if marker(chunk).exists())
-    pending = [chunk for chunk in chunks if chunk not in report.finished_earlier]
-    for first in range(0, len(pending), chunks_at_once):
-        ids = share_out_ids(warehouse.first_free_id("pitches"), chunks_at_once)
-        in_parallel(spark, lambda work: load(*work), zip(pending[first : first + chunks_at_once], ids))
+    unfinished = [chunk for chunk in chunks if chunk not in report.finished_earlier]
+    with _staged_by_date(clean_pitches(feed), unfinished) as (pitches, pending):
+        for first in range(0, len(pending), chunks_at_once):
+            ids = share_out_ids(warehouse.first_free_id("pitches"), chunks_at_once)
+            in_parallel(spark, lambda work: load(pitches, *work), zip(pending[first : first + chunks_at_once], ids))
     return report

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.outcomes import IS_FREE_PASS, total_bases
 from pitchlake.functions.states import END_STATE, ONE_OUT
-from pitchlake.operators.lineups import BATTER_IN_GAME, team_slots
+from pitchlake.operators.lineups import BATTER_IN_GAME, shared_ids, team_slots
 from pitchlake.operators.runs import transitions
 from pitchlake.session import full_parallelism
 from pitchlake.vocabulary import BATTING_SLOTS
@@ -35,7 +35,7 @@ OUTCOMES = 7
 RUNS = END_STATE + 1
 
 _LEAGUE_AVERAGE_PA = 100
-_MOST_TURNS = 20 * LINEUP
+_ENDLESS_TURNS = 1_000 * LINEUP
 _NEGLIGIBLE_CHANCE = 1e-8
 _LEAST_GAIN = 1e-6
 
@@ -79,7 +79,7 @@ def runs_per_game(hitters: np.ndarray, orders: np.ndarray) -> np.ndarray:
     inning_runs, next_leadoff = np.zeros((len(orders), LINEUP, 1)), np.zeros((len(orders), LINEUP, LINEUP))
     due_up = hitters[orders.T]
     # Nine innings run at once, one per leadoff slot; each joins when its leadoff hitter comes up.
-    for turn in range(_MOST_TURNS):
+    for turn in range(_ENDLESS_TURNS):
         if turn < LINEUP:
             live[:, turn, 0] = 1
         elif turn % 3 == 0 and live.max() < _NEGLIGIBLE_CHANCE:
@@ -88,6 +88,8 @@ def runs_per_game(hitters: np.ndarray, orders: np.ndarray) -> np.ndarray:
         live = after[:, :, :END_STATE]
         next_leadoff[:, :, (turn + 1) % LINEUP] += after[:, :, END_STATE]
         inning_runs += after[:, :, RUNS:]
+    else:
+        raise ArithmeticError(f"these hitters make so few outs that an inning can outlast {_ENDLESS_TURNS} turns")
     game_runs = inning_runs
     for _ in range(INNINGS - 1):
         game_runs = inning_runs + next_leadoff @ game_runs
@@ -133,6 +135,7 @@ def _regulars(at_bats: DataFrame, lineups: DataFrame) -> DataFrame:
             sum(map(F.sum, names)).alias("plate_appearances"),
             F.array(*map(F.sum, names)).alias("outcomes"),
         )
+        .join(shared_ids(lineups), "batter_id", "left_anti")
         .withColumn("place", F.row_number().over(busiest_first))
         .where(F.col("place") <= LINEUP)
         .groupBy("team_id")
@@ -146,7 +149,7 @@ def optimize_batting_order(at_bats: DataFrame, lineups: DataFrame, starts: int =
 
     The first search starts from the usual order, so the result is never worse; further ``starts`` are
     shuffled. Rates are shrunk toward the league's, and a team that is short of hitters is filled up with
-    league-average ones, whose ``batter_id`` is null.
+    league-average ones, whose ``batter_id`` is null. An id that stands for several people is nobody's regular.
     """
     moves, league_rates = _learn_moves(at_bats)
 

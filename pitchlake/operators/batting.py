@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.expressions import codes, named, summed
 from pitchlake.functions.outcomes import IS_FREE_PASS, REACHED_BASE, total_bases, woba_hundredths
 from pitchlake.functions.ratios import ratio, ratio_sum
+from pitchlake.operators.plate_appearances import latest_at_bats
 from pitchlake.operators.relational import filter_valid_rows, order_report, require_min_sample
 from pitchlake.operators.skew import look_up
 from pitchlake.vocabulary import INTENTIONAL_WALK, RUNNER_OUT_PATTERN, SACRIFICES, WOBA_WEIGHTS
@@ -73,11 +74,11 @@ def official_batting_lines(at_bats: DataFrame, min_pa: int = MIN_PLATE_APPEARANC
     """Each batter's season line by the official scoring rules, for comparison with published figures.
 
     Unlike in ``batting_rates``, intentional walks are walks, hit-by-pitch and sacrifices are no at-bats,
-    and a turn that a runner's out cut short is no plate appearance.
+    and a turn that a runner's out cut short is no plate appearance. A game that was loaded twice counts once.
     """
     intentional = f"hit_type = '{INTENTIONAL_WALK}'"
     completed = (
-        with_season(at_bats)
+        with_season(latest_at_bats(at_bats, ["batter_id", "game_date", "hit_type", "result", "is_hit"]))
         .where(f"(hit_type RLIKE '{RUNNER_OUT_PATTERN}') IS NOT TRUE")
         .withColumn("result", F.expr(f"if({intentional}, 'walk', result)"))
     )

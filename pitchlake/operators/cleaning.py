@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.text import lowered, numeral, stripped
+from pitchlake.functions.text import lowered, numeral, parse_iso_date, stripped
 from pitchlake.operators.relational import filter_valid_rows
 from pitchlake.schemas import FEED_COLUMNS, FEED_IDS, PITCHES, RUNNER_FLAGS
 from pitchlake.vocabulary import FEED_TO_PITCH_COLUMNS
@@ -47,11 +47,11 @@ def coerce_numerics(pitches: DataFrame) -> DataFrame:
 
 
 def parse_game_date(pitches: DataFrame) -> DataFrame:
-    """Make ``game_date`` a date. It decides where a row is stored, so a malformed one fails the job."""
-    if dict(pitches.dtypes).get("game_date") == "date":
-        return pitches
-    complaint = "if(game_date IS NULL, NULL, raise_error('malformed game_date: ' || game_date))"
-    return _rewrite(pitches, {"game_date": f"coalesce(try_cast(game_date AS DATE), {complaint})"})
+    """Make ``game_date`` a date. It decides where a row is stored, so any text but yyyy-MM-dd fails the job."""
+    if dict(pitches.dtypes).get("game_date") != "string":
+        return _rewrite(pitches, {"game_date": "date(game_date)"})
+    complaint = F.expr("if(game_date != '', raise_error('malformed game_date: ' || game_date), NULL)")
+    return pitches.withColumn("game_date", F.coalesce(parse_iso_date("game_date"), complaint))
 
 
 def drop_missing_ids(pitches: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ Spark's CSV reader applies one column order to all files and cannot tell a faile
 Here a file is a row with a ``body``; it is cut into lines, and the lines are parsed across the cluster.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import codes, named
@@ -26,26 +28,58 @@ _NUMBERS = {
 _TEXTS = [name for name in FEED_TO_PITCH_COLUMNS if name not in _NUMBERS]
 
 
-def _record_lines(files: DataFrame) -> DataFrame:
-    """One row per line after the header, with the places of the wanted columns in its file; -1 if absent."""
-    place_of = "name -> int(array_position(header, name)) - 1"
+def _split_files(files: DataFrame) -> DataFrame:
+    """Add each file's ``header`` and the lines after it, its ``records``."""
+    return files.withColumn("lines", text_lines("body")).withColumns(
+        {
+            "header": F.coalesce(csv_fields("get(lines, 0)"), F.array()),
+            "records": F.expr("slice(lines, 2, array_size(lines))"),
+        }
+    )
+
+
+def _places(names: Iterable[str]) -> Column:
+    """Where each name first stands in the ``header``; -1 if nowhere."""
+    wanted = F.lit(list(names)).cast("array<string>")
+    return F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+
+
+def _record_lines(files: DataFrame, **of_header: Column) -> DataFrame:
+    """One row per line after the header, with its ``fields``, whether it is ``malformed``, and ``of_header``."""
+    of_header["header_columns"] = F.array_size("header").cast("bigint")
     return (
-        files.select("file_id", text_lines("body").alias("lines"))
-        .withColumn("header", F.coalesce(csv_fields("get(lines, 0)"), F.array()))
-        .selectExpr(
-            "file_id",
-            "bigint(array_size(header)) AS header_columns",
-            f"array_size(array_except(array{codes(REQUIRED_FEED_COLUMNS)}, header)) AS absent_columns",
-            f"transform(array{codes(_NUMBERS)}, {place_of}) AS number_places",
-            f"transform(array{codes(_TEXTS)}, {place_of}) AS text_places",
-            "slice(lines, 2, array_size(lines)) AS records",
-        )
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (lines_before, line)")
+        _split_files(files)
+        .withColumns(of_header)
+        .selectExpr("file_id", *of_header, "posexplode_outer(records) AS (lines_before, line)")
         # A long file is dealt out in slices, so that no task has to parse all of it.
         .repartition(full_parallelism(files.sparkSession), "file_id", F.expr(f"lines_before DIV {_LINES_PER_SLICE}"))
+        .withColumn("fields", csv_fields("line"))
+        .withColumn("malformed", F.expr("array_size(fields) != header_columns") | has_open_quote("line"))
+        .selectExpr("*", "lines_before + 1 AS line_no", "if(malformed, line, NULL) AS raw_line")
     )
 
 
+def raw_records(files: DataFrame) -> DataFrame:
+    """One row per record with its untouched ``fields``; a file without records keeps one row of nulls."""
+    return _record_lines(files).select("file_id", "line_no", "malformed", "raw_line", "fields")
+
+
+def judge_for_backup(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Each file's name and ``header``, and the ``status`` ``ok``, ``no_game_pk`` or ``no_sound_record``."""
+    soundness = records.groupBy("file_id").agg(*named(sound="bool_or(NOT malformed)"))
+    status = """CASE WHEN NOT array_contains(header, 'game_pk') THEN 'no_game_pk'
+                     WHEN sound THEN 'ok' ELSE 'no_sound_record' END"""
+    headers = _split_files(files).select("file_id", "file_name", "header")
+    return headers.join(soundness, "file_id").withColumn("status", F.expr(status)).drop("sound")
+
+
+def align_fields(records: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``fields`` of the sound records of the files in ``headers``, in the order of ``names``; null if absent."""
+    places = headers.select("file_id", _places(names).alias("places"))
+    placed = look_up(records.where("NOT malformed"), places, ["file_id"], spread_by="line_no", how="inner")
+    return placed.selectExpr("transform(places, place -> get(fields, place)) AS fields")
+
+
 def parse_records(files: DataFrame) -> DataFrame:
     """One row per record in the feed's columns; a file without records keeps one row of nulls.
 
@@ -53,11 +87,14 @@ def parse_records(files: DataFrame) -> DataFrame:
     An empty field is null, and so is a column that the file lacks.
     """
     records = (
-        _record_lines(files)
-        .withColumn("fields", csv_fields("line"))
+        _record_lines(
+            files,
+            absent_columns=F.expr(f"array_size(array_except(array{codes(REQUIRED_FEED_COLUMNS)}, header))"),
+            number_places=_places(_NUMBERS),
+            text_places=_places(_TEXTS),
+        )
         .select(
             "*",
-            (F.expr("array_size(fields) != header_columns") | has_open_quote("line")).alias("malformed"),
             *named(
                 numbers=f"transform(number_places, place -> {numeral('get(fields, place)', 'bigint')})",
                 texts="transform(text_places, place -> nullif(get(fields, place), ''))",
@@ -67,9 +104,9 @@ def parse_records(files: DataFrame) -> DataFrame:
             "file_id",
             "header_columns",
             "absent_columns",
-            "lines_before + 1 AS line_no",
+            "line_no",
             "malformed",
-            "if(malformed, line, NULL) AS raw_line",
+            "raw_line",
             *(f"try_cast(numbers[{index}] AS {_NUMBERS[name]}) AS {name}" for index, name in enumerate(_NUMBERS)),
             *(f"texts[{index}] AS {name}" for index, name in enumerate(_TEXTS)),
         )
@@ -92,6 +129,14 @@ def audit_feed_files(records: DataFrame) -> DataFrame:
     return records.groupBy("file_id").agg(*figures)
 
 
+def mark_superseded(audit: DataFrame) -> DataFrame:
+    """Of the ``ok`` files with one ``file_name``, give all but the last to land the status ``superseded``."""
+    last = named(last_id="max(struct(landed_at, file_id)).file_id")
+    named_files = look_up(audit, audit.where("status = 'ok'").groupBy("file_name").agg(*last), ["file_name"], "file_id")
+    status = F.expr("if(status = 'ok' AND file_id != last_id, 'superseded', status)")
+    return named_files.withColumn("status", status).select(*audit.columns)
+
+
 def malformed_records(records: DataFrame) -> DataFrame:
     """The records with an open quote or the wrong number of fields, as they stood in their files."""
     return records.where("malformed").select("file_id", "line_no", "raw_line")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import codes, summed
+from pitchlake.functions.expressions import codes, named, summed
 from pitchlake.functions.ratios import difference
 from pitchlake.operators import batting
 from pitchlake.operators.relational import filter_valid_rows, require_min_sample
@@ -33,6 +33,16 @@ def team_slots(lineups: DataFrame) -> DataFrame:
     )
 
 
+def shared_ids(lineups: DataFrame) -> DataFrame:
+    """Each ``batter_id`` that cannot be one person, since it bats for both sides in a tenth or more of its games.
+
+    It takes two such games, so that one mistyped lineup card condemns nobody.
+    """
+    games = _batting_entries(lineups).groupBy(*BATTER_IN_GAME).agg(*named(both_sides="min(team_id) != max(team_id)"))
+    shared = named(shared="count_if(both_sides) >= greatest(2, count(*) / 10)")
+    return games.groupBy("batter_id").agg(*shared).where("shared").select("batter_id")
+
+
 def _slot_totals(at_bats: DataFrame, slots: DataFrame, by: Sequence[str]) -> DataFrame:
     lines = batting.batting_totals(at_bats, BATTER_IN_GAME, [batting.woba_points()])
     return lines.join(slots, BATTER_IN_GAME).groupBy(*by).agg(*summed(*batting.TOTALS, "woba_points"))

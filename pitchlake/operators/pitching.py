@@ -10,10 +10,10 @@ from pitchlake.functions.outcomes import IS_WHIFF
 from pitchlake.functions.ratios import difference, exact_mean, exact_sum, ratio, share, share_within
 from pitchlake.operators.batting import SLASH_LINE, batting_rates, batting_totals
 from pitchlake.operators.matchups import MIN_PITCHES, matchup_totals, pitch_rates
-from pitchlake.operators.plate_appearances import find_long_games, latest_at_bats
-from pitchlake.operators.relational import filter_valid_rows, latest_per_key, order_report, require_min_sample
-from pitchlake.operators.sequences import Running, previous_row, running_count, running_sum, with_running
-from pitchlake.operators.skew import find_long_sequences, look_up
+from pitchlake.operators.plate_appearances import game_by_game
+from pitchlake.operators.relational import filter_valid_rows, order_report, require_min_sample
+from pitchlake.operators.sequences import Running, along_latest, previous_row, running_count, running_sum, with_running
+from pitchlake.operators.skew import HotKeys, look_up
 from pitchlake.schemas import AT_BAT_KEY, PITCH_KEY
 from pitchlake.session import materialize
 from pitchlake.vocabulary import BALLS, BATTING_SLOTS, FASTBALLS, STRIKES
@@ -21,9 +21,12 @@ from pitchlake.vocabulary import BALLS, BATTING_SLOTS, FASTBALLS, STRIKES
 
 def _pitch_by_pitch(pitches: DataFrame, columns: Sequence[str], **values: Running) -> DataFrame:
     """One row per numbered pitch, the one loaded last, with values that run through its plate appearance."""
-    latest = latest_per_key(filter_valid_rows(pitches, not_null=PITCH_KEY), PITCH_KEY, "pitch_id", columns)
-    long_turns = find_long_sequences(pitches, AT_BAT_KEY, "pitch_number")
-    return with_running(latest, AT_BAT_KEY, ["pitch_number"], values, long_turns)
+
+    def run_through(latest: DataFrame, long_turns: HotKeys) -> DataFrame:
+        return with_running(latest, AT_BAT_KEY, ["pitch_number"], values, long_turns)
+
+    numbered = filter_valid_rows(pitches, not_null=PITCH_KEY)
+    return along_latest(numbered, AT_BAT_KEY, "pitch_number", "pitch_id", columns, run_through)
 
 
 def pitch_type_breakdown(pitches: DataFrame) -> DataFrame:
@@ -144,8 +147,11 @@ def pitcher_velocity_trends(pitches: DataFrame, baseline_days: int = 15) -> Data
 def times_through_order(at_bats: DataFrame) -> DataFrame:
     """What each pitcher allows to the first nine batters of a game, the second nine, and all later ones."""
     lineup, last_turn = len(BATTING_SLOTS), 3
-    plays, outing = latest_at_bats(at_bats, ["pitcher_id", "result", "is_hit"]), ["game_id", "pitcher_id"]
-    numbered = with_running(plays, outing, ["at_bat_number"], {"nth": running_count()}, find_long_games(at_bats))
+
+    def number(plays: DataFrame, long_games: HotKeys) -> DataFrame:
+        return with_running(plays, ["game_id", "pitcher_id"], ["at_bat_number"], {"nth": running_count()}, long_games)
+
+    numbered = game_by_game(at_bats, ["pitcher_id", "result", "is_hit"], number, backwards=False)
     faced = numbered.selectExpr("*", f"int(least((nth - 1) DIV {lineup} + 1, {last_turn})) AS time_through")
     # A game opens each turn once, so counting openings counts distinct games.
     games = named(games=f"count_if(nth = (time_through - 1) * {lineup} + 1)")

@@ -1,14 +1,14 @@
 """Rolling pitches up to plate appearances, and choosing one row where a game was loaded twice."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import codes, named, translate
+from pitchlake.functions.expressions import codes, named, packed, translate
 from pitchlake.operators.cleaning import clean_pitches
 from pitchlake.operators.relational import filter_valid_rows, latest_per_key
-from pitchlake.operators.sequences import previous_row, with_running
+from pitchlake.operators.sequences import along_latest, previous_row, with_running
 from pitchlake.operators.skew import HotKeys, find_long_sequences, look_up
 from pitchlake.schemas import AT_BAT_KEY, AT_BATS, PITCHES
 from pitchlake.vocabulary import EVENT_RESULTS, HITS, OTHER_RESULT
@@ -17,12 +17,18 @@ from pitchlake.vocabulary import EVENT_RESULTS, HITS, OTHER_RESULT
 INHERITED_COLUMNS = [name for name in AT_BATS.values if name in PITCHES.columns and name not in AT_BAT_KEY]
 
 _AFTER_EVERY_PITCH = 2**31
+_SCORES = ("away_score", "home_score")
 _RESULTS_WITHOUT_RBI = ("gdp", OTHER_RESULT)
 
 
+def last_entry(name: str, order: Sequence[str]) -> Column:
+    """Aggregate: the column's last non-null value after its place in ``order``. The greater of two is the later."""
+    return F.expr(f"max(if({name} IS NULL, NULL, struct({', '.join(order)}, {name})))")
+
+
 def last_value(name: str, order: Sequence[str]) -> Column:
     """Aggregate: the column's last non-null value by ``order``; the greater value wins a tie."""
-    return F.expr(f"max(if({name} IS NULL, NULL, struct({', '.join(order)}, {name}))).{name} AS {name}")
+    return last_entry(name, order)[name].alias(name)
 
 
 def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -32,7 +38,7 @@ def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
 
 def pitch_order(pitches: DataFrame) -> list[str]:
     """The order of a plate appearance's pitches: by number, unnumbered last, then by revision if known."""
-    by_number = f"coalesce(pitch_number, {_AFTER_EVERY_PITCH})"
+    by_number = f"coalesce(pitch_number, {_AFTER_EVERY_PITCH}) AS place"
     return [by_number, "revision"] if "revision" in pitches.columns else [by_number]
 
 
@@ -77,42 +83,61 @@ def with_next_play(plays: DataFrame, columns: Sequence[str], long_games: HotKeys
     return with_running(plays, ["game_id"], backwards, {"next_play": previous_row(*columns)}, long_games)
 
 
-def derive_runs_scored(at_bats: DataFrame) -> DataFrame:
-    """Set ``runs_scored`` to the change in the batting side's score by the game's next plate appearance.
-
-    It is null for a game's last one. Runs count as batted in unless they came on a double play or an
-    unclassified event. Expects one row per plate appearance.
-    """
+def _with_runs_until_next_play(plays: DataFrame) -> DataFrame:
     runs = """CASE half_inning WHEN 'top' THEN next_play.away_score - away_score
                                WHEN 'bot' THEN next_play.home_score - home_score END"""
     return (
-        with_next_play(at_bats, ["away_score", "home_score"], find_long_games(at_bats))
-        .withColumn("runs_scored", F.expr(runs))
+        plays.withColumn("runs_scored", F.expr(runs))
         .withColumn("is_rbi", F.expr(f"(runs_scored > 0 AND result NOT IN {codes(_RESULTS_WITHOUT_RBI)}) IS TRUE"))
         .drop("next_play")
     )
 
 
-def latest_at_bats(at_bats: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per stored plate appearance, the one loaded last, with its key and ``columns``.
+def derive_runs_scored(at_bats: DataFrame) -> DataFrame:
+    """Set ``runs_scored`` to the change in the batting side's score by the game's next plate appearance.
 
-    Windows over a game come after this step, so however often a game was loaded they see it once.
+    It is null for a game's last one. Runs count as batted in unless they came on a double play or an
+    unclassified event. Expects one row per plate appearance.
     """
+    return _with_runs_until_next_play(with_next_play(at_bats, _SCORES, find_long_games(at_bats)))
+
+
+def latest_at_bats(at_bats: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per stored plate appearance, the one loaded last, with its key and ``columns``."""
     return latest_per_key(at_bats, AT_BAT_KEY, AT_BATS.key, columns)
 
 
-def plays_without_runs(at_bats: DataFrame) -> DataFrame:
-    """The stored rows of the games that have no run on any play, which is how a load leaves a game."""
-    games = at_bats.groupBy("game_id").agg(*named(scoring="count_if(runs_scored != 0)")).where("scoring = 0")
-    return look_up(at_bats, games, ["game_id"], spread_by=AT_BATS.key, how="left_semi")
+def game_by_game(
+    at_bats: DataFrame, columns: Sequence[str], work: Callable[[DataFrame, HotKeys], DataFrame], backwards: bool = True
+) -> DataFrame:
+    """Apply ``work`` within each game to the rows of ``latest_at_bats``, in one shuffle."""
+    return along_latest(at_bats, ["game_id"], "at_bat_number", AT_BATS.key, columns, work, backwards)
+
 
+def games_without_runs(at_bats: DataFrame) -> DataFrame:
+    """The ids of the games that have no run on any play, which is how a load leaves a game."""
+    games = at_bats.groupBy("game_id").agg(*named(scoring="count_if(runs_scored != 0)"))
+    return games.where("scoring = 0").select("game_id")
 
-def fill_placeholder_runs(at_bats: DataFrame, blank_plays: DataFrame) -> DataFrame:
-    """The stored rows, with ``derive_runs_scored`` applied to the games of ``blank_plays``.
 
-    Runs that cannot be told, as on a game's last play or where the score goes down, become null.
+def plays_with_other_runs(at_bats: DataFrame, games: DataFrame) -> DataFrame:
+    """The stored rows of whole games whose runs are not those of ``derive_runs_scored``, corrected to them.
+
+    A game's last play is measured against the final score in ``games``. Runs that cannot be told, as without
+    that score or where the score goes down, become null.
     """
-    derived = derive_runs_scored(latest_at_bats(blank_plays, ["half_inning", "home_score", "away_score", "result"]))
+    finals = games.select("game_id", packed(_SCORES).alias("final"))
+
+    def derive(plays: DataFrame, long_games: HotKeys) -> DataFrame:
+        followed = with_next_play(plays, _SCORES, long_games)
+        followed = look_up(followed, finals, ["game_id"], spread_by="at_bat_number", hot=long_games)
+        return _with_runs_until_next_play(followed.withColumn("next_play", F.coalesce("next_play", "final")))
+
+    derived = game_by_game(at_bats, ["half_inning", *_SCORES, "result"], derive)
     filling = derived.selectExpr(*AT_BAT_KEY, "if(runs_scored >= 0, runs_scored, NULL) AS _runs", "is_rbi AS _rbi")
-    filled = {"runs_scored": F.expr("if(_rbi IS NULL, runs_scored, _runs)"), "is_rbi": F.coalesce("_rbi", "is_rbi")}
-    return look_up(at_bats, filling, AT_BAT_KEY, spread_by=AT_BATS.key).withColumns(filled).selectExpr(*at_bats.columns)
+    return (
+        look_up(at_bats, filling, AT_BAT_KEY, spread_by=AT_BATS.key)
+        .where("NOT (runs_scored <=> _runs AND is_rbi <=> _rbi)")
+        .withColumns({"runs_scored": F.col("_runs"), "is_rbi": F.col("_rbi")})
+        .selectExpr(*at_bats.columns)
+    )

@@ -5,7 +5,7 @@ from datetime import date
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,9 +59,14 @@ def filter_valid_rows(
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in not_null)) if not_null else rows
 
 
+def partitions_of(rows: DataFrame, column: str) -> list:
+    """The values, null included, of a column that a table is partitioned by, and that therefore has few."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
+
+
 def distinct_dates(rows: DataFrame) -> list[date | None]:
     """The values of ``game_date``, null included. The calendar keeps them few enough for a list."""
-    return [row.game_date for row in rows.select("game_date").distinct().collect()]
+    return partitions_of(rows, "game_date")
 
 
 def on_dates(rows: DataFrame, dates: Collection[date | None]) -> DataFrame:
@@ -75,7 +80,7 @@ def require_min_sample(totals: DataFrame, column: str, minimum: int) -> DataFram
     return totals.where(F.col(column) >= minimum)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str, columns: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Column | str, columns: Sequence[str]) -> DataFrame:
     """The keys and ``columns`` of each key's highest ``version``; copies are merged before the shuffle."""
     return rows.groupBy(*keys).agg(F.max_by(packed(columns), version).alias("_latest")).selectExpr(*keys, "_latest.*")
 
@@ -95,3 +100,13 @@ def top_k(report: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
 def count_loaded(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its ``row_count``."""
     return stack_tables({name: rows.agg(*named(row_count="count(*)")) for name, rows in tables.items()})
+
+
+class LoadMismatch(RuntimeError):
+    """A table does not hold the rows that it should."""
+
+
+def verify_counts(found: Mapping[str, int], expected: Mapping[str, int]) -> None:
+    """Raise ``LoadMismatch`` unless every table has the expected number of rows."""
+    if found != expected:
+        raise LoadMismatch(f"expected {expected} rows but found {found}")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import named, packed
 from pitchlake.functions.ratios import from_thousandths, ratio, scaled_ratio, share, share_within
-from pitchlake.functions.states import END_STATE, HAS_STATE, STATE_NUMBER, state_columns
+from pitchlake.functions.states import END_STATE, STATE_NUMBER, state_columns
 from pitchlake.operators.lineups import BATTER_IN_GAME, batting_slots
-from pitchlake.operators.plate_appearances import find_long_games, latest_at_bats
+from pitchlake.operators.plate_appearances import game_by_game
 from pitchlake.operators.relational import filter_valid_rows, order_report
 from pitchlake.operators.sequences import first_row, previous_row, running_sum, with_running
+from pitchlake.operators.skew import HotKeys
 from pitchlake.session import materialize
 
 HALF_INNING = ("game_id", "inning", "half_inning")
@@ -19,7 +20,8 @@ HALF_INNING = ("game_id", "inning", "half_inning")
 
 def encode_base_out_state(at_bats: DataFrame) -> DataFrame:
     """The rows with zero to two outs, with their ``state`` number, ``base_state`` and ``outs``."""
-    return at_bats.where(HAS_STATE).selectExpr("*", f"{STATE_NUMBER} AS state").select("*", *state_columns())
+    in_play = filter_valid_rows(at_bats, ranges={"outs_before": (0, 2)})
+    return in_play.selectExpr("*", f"{STATE_NUMBER} AS state").select("*", *state_columns())
 
 
 def _runs_by_state(rows: DataFrame, runs: str) -> DataFrame:
@@ -64,14 +66,17 @@ def plays_of_full_innings(at_bats: DataFrame, columns: Sequence[str] = ()) -> Da
     """
     described = at_bats.selectExpr("*", f"{STATE_NUMBER} AS state", "coalesce(runs_scored, 0) AS runs")
     half = ["inning", "half_inning"]
-    plays = filter_valid_rows(latest_at_bats(described, [*half, "state", "runs", *columns]), not_null=half)
-    backwards, long_games = [F.desc("at_bat_number")], find_long_games(at_bats)
-    in_games = with_running(plays, ["game_id"], backwards, {"last_half": first_row(*half)}, long_games)
-    played_out = in_games.where(packed(half) != F.col("last_half"))
-    onward = {"next_play": previous_row("state"), "rest": running_sum("runs")}
-    return with_running(played_out, HALF_INNING, backwards, onward, long_games).selectExpr(
-        *plays.columns, f"if(next_play IS NULL, {END_STATE}, next_play.state) AS next_state", "rest"
-    )
+    backwards, onward = [F.desc("at_bat_number")], {"next_play": previous_row("state"), "rest": running_sum("runs")}
+
+    def play_out(plays: DataFrame, long_games: HotKeys) -> DataFrame:
+        plays = filter_valid_rows(plays, not_null=half)
+        in_games = with_running(plays, ["game_id"], backwards, {"last_half": first_row(*half)}, long_games)
+        played_out = in_games.where(packed(half) != F.col("last_half"))
+        return with_running(played_out, HALF_INNING, backwards, onward, long_games).selectExpr(
+            *plays.columns, f"if(next_play IS NULL, {END_STATE}, next_play.state) AS next_state", "rest"
+        )
+
+    return game_by_game(described, [*half, "state", "runs", *columns], play_out)
 
 
 def plays_with_state(at_bats: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

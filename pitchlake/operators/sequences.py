@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchlake.functions.expressions import named, packed
+from pitchlake.operators.relational import latest_per_key
 from pitchlake.operators.skew import HotKeys, find_hot_keys, hot_key_rows
-from pitchlake.session import materialize
+from pitchlake.session import materialize, shared_folder
 
 
 class Running(NamedTuple):
@@ -95,6 +96,8 @@ def with_running(
     that the ordinary ones stay where they are. Pass ``hot``, for all of the keys or some of them, when
     it is cheaper to measure on the table that ``rows`` came from.
     """
+    # Only hot keys need the shared folder, but a job should not first fail on the day that a key becomes hot.
+    shared_folder(rows.sparkSession)
     hot = find_hot_keys(rows, keys) if hot is None else hot
     group = Window.partitionBy(*keys).orderBy(*order)
     in_one_task = {name: value.over_rows(group) for name, value in values.items()}
@@ -105,6 +108,30 @@ def with_running(
     )
 
 
+def along_latest(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    version: str,
+    columns: Sequence[str],
+    work: Callable[[DataFrame, HotKeys], DataFrame],
+    backwards: bool = False,
+) -> DataFrame:
+    """Apply ``work``, which goes through each group by ``position``, to each position's highest ``version``.
+
+    An ordinary group is shuffled once and loses its copies in the sort that ``work`` needs anyway. A hot one
+    loses them before the shuffle, and ``work`` is told to split what remains.
+    """
+    hot = find_hot_keys(rows, keys)
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc(position) if backwards else position, F.desc(version))
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        marked = part.withColumn("_copy", F.lag(position).over(latest_first) == F.col(position))
+        return work(marked.where("_copy IS NOT TRUE").select(*keys, position, *columns), HotKeys(hot.columns))
+
+    return hot.divide(rows, ordinary, lambda part: work(latest_per_key(part, [*keys, position], version, columns), hot))
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1 by an ``order`` that leaves no ties."""
     return with_running(rows, keys, order, {name: running_count()})

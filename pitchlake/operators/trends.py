@@ -11,6 +11,7 @@ from pitchlake.functions.ratios import ratio, ratio_sum
 from pitchlake.operators.relational import filter_valid_rows
 from pitchlake.operators.sequences import consecutive_runs, running_count, trailing_sums, with_running
 from pitchlake.operators.skew import find_hot_keys
+from pitchlake.session import materialize
 
 FORM_GAMES = 15
 HOT_AVERAGE = 0.300
@@ -19,14 +20,8 @@ COLD_AVERAGE = 0.200
 # Two games on one date are told apart by their ids.
 GAME_ORDER = ("game_date", "game_id")
 
-_ROLLING_SUMS = {
-    "rolling_pa": "pa",
-    "rolling_hits": "hits",
-    "rolling_hr": "home_runs",
-    "rolling_walks": "walks",
-    "rolling_k": "strikeouts",
-    "rolling_total_bases": "total_bases",
-}
+# The measures of a game line that are summed, by the last part of their sum's name.
+_ROLLED = dict(pa="pa", hits="hits", hr="home_runs", walks="walks", k="strikeouts", total_bases="total_bases")
 
 
 def game_batting_lines(at_bats: DataFrame) -> DataFrame:
@@ -51,17 +46,27 @@ def along_careers(
 ) -> DataFrame:
     """Apply ``work`` to the game log with ``game_seq``, which counts a batter's games from 1 across seasons.
 
-    ``in_batter_order`` shuffles by ranges of batters, so that a sort by batter needs no shuffle of its own.
+    With ``in_batter_order`` the result is sorted by batter and ``game_seq``.
     """
     lines, hot = game_batting_lines(at_bats), find_hot_keys(at_bats, ["batter_id"])
+    if hot:
+        # Hot and ordinary batters part ways from here on, and both start from this one pass over the table.
+        lines = materialize(lines)
+        hot = find_hot_keys(lines, ["batter_id"])
     if in_batter_order and not hot:
+        # After a shuffle by ranges of batters, the sort needs none of its own.
         lines = lines.repartitionByRange("batter_id")
-    return with_running(lines, ["batter_id"], GAME_ORDER, {"game_seq": running_count()}, hot, then=work)
+    result = with_running(lines, ["batter_id"], GAME_ORDER, {"game_seq": running_count()}, hot, then=work)
+    if not in_batter_order:
+        return result
+    # A sort that shuffles first samples its input, which would run the windows twice.
+    return (materialize(result) if hot else result).orderBy("batter_id", "game_seq")
 
 
 def rolling_sums(lines: DataFrame, games: int = FORM_GAMES) -> DataFrame:
-    """Add to each numbered game line the sums over the batter's last ``games`` games played."""
-    return trailing_sums(lines, ["batter_id"], "game_seq", games, _ROLLING_SUMS)
+    """Add to each numbered game line the sums over the batter's last ``games`` games, such as ``rolling_15g_hr``."""
+    sums = {f"rolling_{games}g_{name}": measure for name, measure in _ROLLED.items()}
+    return trailing_sums(lines, ["batter_id"], "game_seq", games, sums)
 
 
 def keep_full_windows(rolled: DataFrame, games: int = FORM_GAMES) -> DataFrame:
@@ -69,29 +74,30 @@ def keep_full_windows(rolled: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     return rolled.where(F.col("game_seq") >= games)
 
 
-def rolling_rates(rolled: DataFrame) -> DataFrame:
+def rolling_rates(rolled: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     """Add average, on-base rate, slugging, OPS and strikeout rate over the rolling sums."""
-    at_bats = "rolling_pa - rolling_walks"
-    on_base, slugging = ("rolling_hits + rolling_walks", "rolling_pa"), ("rolling_total_bases", at_bats)
+    pa, hits, _, walks, strikeouts, bases = (f"rolling_{games}g_{name}" for name in _ROLLED)
+    at_bats = f"{pa} - {walks}"
+    on_base, slugging = (f"{hits} + {walks}", pa), (bases, at_bats)
     return rolled.withColumns(
         {
-            "rolling_avg": ratio("rolling_hits", at_bats),
+            "rolling_avg": ratio(hits, at_bats),
             "rolling_obp": ratio(*on_base),
             "rolling_slg": ratio(*slugging),
             "rolling_ops": ratio_sum(on_base, slugging),
-            "rolling_k_rate": ratio("rolling_k", "rolling_pa"),
+            "rolling_k_rate": ratio(strikeouts, pa),
         }
     )
 
 
 def rolling_form(lines: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     """The numbered game lines that close a full window, with the window's sums and rates."""
-    return rolling_rates(keep_full_windows(rolling_sums(lines, games), games))
+    return rolling_rates(keep_full_windows(rolling_sums(lines, games), games), games)
 
 
 def rolling_trends(at_bats: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     """The trend report: each batter's rates over their last ``games`` games, game by game."""
-    report = along_careers(at_bats, lambda lines: rolling_form(lines, games), in_batter_order=True).selectExpr(
+    return along_careers(at_bats, lambda lines: rolling_form(lines, games), in_batter_order=True).selectExpr(
         "batter_id",
         "game_date",
         "game_seq",
@@ -103,9 +109,8 @@ def rolling_trends(at_bats: DataFrame, games: int = FORM_GAMES) -> DataFrame:
         "rolling_slg",
         "rolling_ops",
         "rolling_k_rate",
-        f"rolling_hr AS rolling_{games}g_hr",
+        f"rolling_{games}g_hr",
     )
-    return report.orderBy("batter_id", "game_seq")
 
 
 def form_label(hot: float = HOT_AVERAGE, cold: float = COLD_AVERAGE) -> Column:

@@ -1,21 +1,21 @@
 """The home side's chance to win from each situation, and how far each batter moved it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.expressions import named
-from pitchlake.functions.ratios import from_thousandths, ratio, scaled_ratio
+from pitchlake.functions.expressions import named, packed
+from pitchlake.functions.ratios import from_thousandths, scaled_ratio
 from pitchlake.functions.states import CLOSE_MARGIN, LATE_INNING, STATE_NUMBER, state_columns
-from pitchlake.operators.plate_appearances import find_long_games, latest_at_bats, with_next_play
+from pitchlake.operators.plate_appearances import game_by_game, latest_at_bats, with_next_play
 from pitchlake.operators.relational import filter_valid_rows
+from pitchlake.operators.skew import HotKeys
+from pitchlake.session import materialize
 
 LAST_REGULAR_INNING = 9
 MAX_LEAD = 4
 
 # The parts of a situation; each is null where the row does not tell it.
-_SITUATION = {
+SITUATION = {
     "inning_group": f"if(inning >= 1, int(least(inning, {LAST_REGULAR_INNING})), NULL)",
     "home_bats": "CASE half_inning WHEN 'bot' THEN true WHEN 'top' THEN false END",
     "state": STATE_NUMBER,
@@ -23,18 +23,20 @@ _SITUATION = {
 }
 
 
-def _plays_of_decided_games(at_bats: DataFrame, games: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def _in_decided_games(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """The plays whose situation and winner are known, with ``home_won``."""
     winners = games.where("home_score != away_score").selectExpr("game_id", "home_score > away_score AS home_won")
-    plays = latest_at_bats(at_bats.select("*", *named(**_SITUATION)), [*_SITUATION, *columns])
-    return filter_valid_rows(plays, not_null=list(_SITUATION)).join(winners, "game_id")
+    return filter_valid_rows(plays, not_null=list(SITUATION)).join(winners, "game_id")
 
 
-def _home_chances(plays: DataFrame) -> DataFrame:
-    totals = plays.groupBy(*_SITUATION).agg(*named(situations="count(*)", home_wins="count_if(home_won)"))
+def _home_chances(counted: DataFrame) -> DataFrame:
+    """Per situation the home side's wins, from rows that each stand for some ``plays``."""
+    totals = counted.groupBy(*SITUATION).agg(*named(situations="sum(plays)", home_wins="sum(if(home_won, plays, 0))"))
     return totals.withColumn("thousandths", scaled_ratio("home_wins", "situations"))
 
 
-def _situation_columns() -> list[Column | str]:
+def situation_columns() -> list[Column | str]:
+    """The parts of ``SITUATION`` as the reports spell them."""
     base_state, outs = state_columns()
     return ["inning_group", *named(half_inning="if(home_bats, 'bot', 'top')"), outs, base_state, "home_lead"]
 
@@ -44,43 +46,39 @@ def win_expectancy(at_bats: DataFrame, games: DataFrame) -> DataFrame:
 
     Extra innings count as the ninth, and leads beyond four runs as four.
     """
-    chances = _home_chances(_plays_of_decided_games(at_bats, games))
-    return chances.select(*_situation_columns(), "situations", "home_wins", *named(home_win_rate="thousandths / 1000"))
+    plays = _in_decided_games(latest_at_bats(at_bats.select("*", *named(**SITUATION)), list(SITUATION)), games)
+    chances = _home_chances(plays.withColumn("plays", F.lit(1)))
+    return chances.select(*situation_columns(), "situations", "home_wins", *named(home_win_rate="thousandths / 1000"))
 
 
-def _swings_of_chance(at_bats: DataFrame, games: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The plays of decided games with their ``swing``: the thousandths they added to the home side's chance."""
-    plays = _plays_of_decided_games(at_bats, games, columns)
-    # At most 9 innings * 2 halves * 24 states * 9 leads.
-    chances = F.broadcast(_home_chances(plays).select(*_SITUATION, "thousandths"))
-    rated = with_next_play(plays.join(chances, list(_SITUATION)), ["thousandths"], find_long_games(at_bats))
-    return rated.selectExpr("*", "coalesce(next_play.thousandths, if(home_won, 1000, 0)) - thousandths AS swing")
+def win_probability_added(at_bats: DataFrame, games: DataFrame) -> DataFrame:
+    """The wins that each batter added to their own side, overall and in late and close situations.
 
+    A play leaves one situation and enters the next, or ends the game. Counting those per batter gives both the
+    chances and the credits, so the games are put in order only once.
+    """
 
-def win_probability_added(at_bats: DataFrame, games: DataFrame) -> DataFrame:
-    """The wins that each batter added to their own side, overall and in late and close situations."""
-    credited = _swings_of_chance(at_bats, games, ["batter_id"]).selectExpr(
-        "batter_id",
-        "if(home_bats, swing, -swing) AS credit",
-        f"inning_group >= {LATE_INNING} AND abs(home_lead) <= {CLOSE_MARGIN} AS late_close",
+    def follow(plays: DataFrame, long_games: HotKeys) -> DataFrame:
+        return with_next_play(_in_decided_games(plays, games), list(SITUATION), long_games)
+
+    plays = game_by_game(at_bats.select("*", *named(**SITUATION)), [*SITUATION, "batter_id"], follow)
+    moves = materialize(plays.groupBy("batter_id", *SITUATION, "next_play", "home_won").agg(*named(plays="count(*)")))
+    # At most 9 innings * 2 halves * 24 states * 9 leads.
+    chances = F.broadcast(_home_chances(moves).select(packed(SITUATION), "thousandths"))
+    credited = (
+        moves.withColumn("play", packed(SITUATION))
+        .join(chances.toDF("play", "before"), "play", "left")
+        .join(chances.toDF("next_play", "after"), "next_play", "left")
+        .selectExpr(
+            "batter_id",
+            "plays",
+            "(coalesce(after, if(home_won, 1000, 0)) - before) * if(home_bats, plays, -plays) AS credit",
+            f"inning_group >= {LATE_INNING} AND abs(home_lead) <= {CLOSE_MARGIN} AS late_close",
+        )
     )
     return credited.groupBy("batter_id").agg(
-        F.count("*").alias("plate_appearances"),
+        F.sum("plays").alias("plate_appearances"),
         from_thousandths("sum(credit)").alias("wins_added"),
-        F.count_if("late_close").alias("late_close_pa"),
+        *named(late_close_pa="sum(if(late_close, plays, 0))"),
         from_thousandths("sum(if(late_close, credit, 0))").alias("late_close_wins_added"),
     )
-
-
-def leverage_index(at_bats: DataFrame, games: DataFrame) -> DataFrame:
-    """How much is at stake in each situation: the mean change of the win chance over that of all plays."""
-    swings = named(situations="count(*)", moved="sum(abs(swing))")
-    totals = _swings_of_chance(at_bats, games).groupBy(*_SITUATION).agg(*swings)
-    # The situations are as few as the chances, so they fit in one row beside their overall mean.
-    overall = totals.agg(F.collect_list(F.struct("*")).alias("seen"), *named(usual="sum(moved) / sum(situations)"))
-    return overall.selectExpr("inline(seen)", "usual").select(
-        *_situation_columns(),
-        "situations",
-        ratio("moved", "situations * 1000").alias("avg_swing"),
-        *named(leverage="try_divide(moved / situations, usual)"),
-    )

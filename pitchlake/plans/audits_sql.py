@@ -158,6 +158,7 @@ _FAULTS = [
         for name in ("release_speed", "plate_x", "plate_z", "launch_angle", "launch_speed")
     ),
 ]
+HAS_FAULT = " OR ".join(f"({condition})" for _, _, condition in _FAULTS)
 FEED_FAULTS = union_all(
     f"""SELECT game_pk, at_bat_number, pitch_number, revision, '{name}' AS column_name, '{problem}' AS problem,
                {name}::VARCHAR AS raw_value

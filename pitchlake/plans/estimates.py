@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.models import batting_order, neighbours, ratings, repertoires, run_models, shrinkage, swings
+from pitchlake.models import batting_order, leverage, neighbours, ratings, repertoires, run_models, shrinkage, swings
 from pitchlake.sources.feed import scan_feed
 from pitchlake.sources.warehouse import scan_table
 
@@ -24,6 +24,11 @@ def fit_linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_models.fit_linear_weights(scan_table(spark, data_dir, "at_bats"))
 
 
+def leverage_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much pressure each situation really carries, where 1 is an average plate appearance."""
+    return leverage.leverage_index(scan_table(spark, data_dir, "at_bats"))
+
+
 def optimize_batting_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every team, the order of its nine regulars that is expected to score most."""
     at_bats = scan_table(spark, data_dir, "at_bats")
@@ -65,9 +70,9 @@ def expected_hits_from_contact(spark: SparkSession, data_dir: str, cutoff: date
     return swings.expected_hits_from_contact(*_split_at(scan_table(spark, data_dir, "pitches"), cutoff))
 
 
-def contact_luck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which batters recently got more or fewer hits than the speed and angle of their batted balls deserved."""
-    return swings.contact_luck(expected_hits_from_contact(spark, data_dir))
+def contact_luck(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 7, 25)) -> DataFrame:
+    """Which batters got more or fewer hits from ``cutoff`` on than the speed and angle of their contact deserved."""
+    return swings.contact_luck(expected_hits_from_contact(spark, data_dir, cutoff))
 
 
 def classify_pitch_types(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 8, 24)) -> DataFrame:

@@ -1,6 +1,16 @@
 """DuckDB statements of the reports in ``hitters``."""
 
-from pitchlake.plans.shared_sql import BASES, FREE_PASS, LATE_CLOSE, WOBA, batting, rounded, tally, union_all
+from pitchlake.plans.shared_sql import (
+    BASES,
+    FREE_PASS,
+    LATE_CLOSE,
+    LATEST_AT_BATS,
+    WOBA,
+    batting,
+    rounded,
+    tally,
+    union_all,
+)
 
 SITUATIONS = {
     "risp": "(runner_on_2b OR runner_on_3b)",
@@ -16,7 +26,7 @@ FROM at_bats GROUP BY ALL HAVING plate_appearances >= 20 ORDER BY ops DESC NULLS
 
 OFFICIAL_BATTING_LINES = f"""
 WITH turns AS (
-    SELECT * REPLACE (if(hit_type = 'intent_walk', 'walk', result) AS result) FROM at_bats
+    SELECT * REPLACE (if(hit_type = 'intent_walk', 'walk', result) AS result) FROM {LATEST_AT_BATS}
     WHERE game_date IS NOT NULL AND NOT coalesce(hit_type ^@ 'caught_stealing' OR hit_type ^@ 'pickoff', false)),
 counted AS (
     SELECT batter_id, year(game_date)::INT AS season_year,
@@ -99,22 +109,22 @@ FROM at_bats WHERE game_date IS NOT NULL GROUP BY 1, 2, 3"""
 _ROLLED = dict(pa="pa", hits="hits", hr="home_runs", walks="walks", k="strikeouts", total_bases="total_bases")
 ROLLING_SUMS = f"""
 SELECT *, row_number() OVER recent AS game_seq,
-       {", ".join(f"(sum({measure}) OVER recent)::BIGINT AS rolling_{name}" for name, measure in _ROLLED.items())}
+       {", ".join(f"(sum({measure}) OVER recent)::BIGINT AS rolling_15g_{name}" for name, measure in _ROLLED.items())}
 FROM ({GAME_BATTING_LINES})
 WINDOW recent AS (PARTITION BY batter_id ORDER BY game_date, game_id ROWS 14 PRECEDING)"""
 
-_REACHED, _SWUNG = "(rolling_hits + rolling_walks)", "(rolling_pa - rolling_walks)"
+_REACHED, _SWUNG = "(rolling_15g_hits + rolling_15g_walks)", "(rolling_15g_pa - rolling_15g_walks)"
 ROLLING_RATES = f"""
-SELECT *, {rounded("rolling_hits", _SWUNG)} AS rolling_avg, {rounded(_REACHED, "rolling_pa")} AS rolling_obp,
-       {rounded("rolling_total_bases", _SWUNG)} AS rolling_slg,
-       {rounded(f"{_REACHED} * {_SWUNG} + rolling_total_bases * rolling_pa", f"rolling_pa * {_SWUNG}")}
+SELECT *, {rounded("rolling_15g_hits", _SWUNG)} AS rolling_avg, {rounded(_REACHED, "rolling_15g_pa")} AS rolling_obp,
+       {rounded("rolling_15g_total_bases", _SWUNG)} AS rolling_slg,
+       {rounded(f"{_REACHED} * {_SWUNG} + rolling_15g_total_bases * rolling_15g_pa", f"rolling_15g_pa * {_SWUNG}")}
            AS rolling_ops,
-       {rounded("rolling_k", "rolling_pa")} AS rolling_k_rate
+       {rounded("rolling_15g_k", "rolling_15g_pa")} AS rolling_k_rate
 FROM ({ROLLING_SUMS})"""
 
 ROLLING_TRENDS = f"""
 SELECT batter_id, game_date, game_seq, pa, hits, game_avg, rolling_avg, rolling_obp, rolling_slg, rolling_ops,
-       rolling_k_rate, rolling_hr AS rolling_15g_hr
+       rolling_k_rate, rolling_15g_hr
 FROM ({ROLLING_RATES}) WHERE game_seq >= 15 ORDER BY batter_id, game_seq"""
 
 DETECT_STREAKS = f"""

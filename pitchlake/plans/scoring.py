@@ -59,8 +59,3 @@ def win_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_probability_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each batter moved their side's chance of winning."""
     return wins.win_probability_added(*scan_tables(spark, data_dir, "at_bats", "games"))
-
-
-def leverage_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much pressure each situation really carries, where 1 is an average plate appearance."""
-    return wins.leverage_index(*scan_tables(spark, data_dir, "at_bats", "games"))

@@ -139,11 +139,3 @@ SELECT batter_id, count(*) AS plate_appearances, sum(credit)::DECIMAL(18, 3) AS
        {tally("late_close")} AS late_close_pa,
        sum(if(late_close, credit, 0))::DECIMAL(18, 3) AS late_close_wins_added
 FROM credited GROUP BY ALL"""
-
-_MOVED = "sum(abs(credit) * 1000)::BIGINT"
-LEVERAGE_INDEX = f"""
-WITH {_CREDITS}
-SELECT inning_group, half_inning, outs, base_state, home_lead, count(*) AS situations,
-       {rounded(_MOVED, "count(*) * 1000")} AS avg_swing,
-       {_MOVED} / count(*) / (SELECT nullif({_MOVED}, 0) / count(*) FROM credited) AS leverage
-FROM credited GROUP BY 1, 2, 3, 4, 5"""

@@ -162,8 +162,8 @@ def last(column: str) -> str:
     return f"(last({column} ORDER BY {order}) FILTER ({column} IS NOT NULL))"
 
 
-def rolled_up(feed: str = "pitch_feed", also_by: str = "", integer: str = "BIGINT") -> str:
-    """The unclassified plate appearances of a relation shaped like the feed."""
+def rolled_up(pitches: str, also_by: str = "", integer: str = "BIGINT") -> str:
+    """The unclassified plate appearances of cleaned pitches that have a revision."""
     return f"""(
     SELECT game_id, at_bat_number::{integer} AS at_bat_number, {last("batter_id")} AS batter_id,
            {last("pitcher_id")} AS pitcher_id, {last("inning")}::{integer} AS inning,
@@ -172,16 +172,21 @@ def rolled_up(feed: str = "pitch_feed", also_by: str = "", integer: str = "BIGIN
            {last("runner_on_3b")} AS runner_on_3b, {last("hit_type")} AS hit_type,
            {last("home_score")}::{integer} AS home_score, {last("away_score")}::{integer} AS away_score,
            {last("game_date")} AS game_date
-    FROM {cleaned(feed, "revision,")} AS pitch WHERE at_bat_number IS NOT NULL
+    FROM {pitches} AS pitch WHERE at_bat_number IS NOT NULL
     GROUP BY game_id, at_bat_number {also_by})"""
 
 
-def derived(feed: str = "pitch_feed", also_by: str = "") -> str:
-    """The classified plate appearances of a relation shaped like the feed."""
+def derived_from(pitches: str, also_by: str = "") -> str:
+    """The classified plate appearances of cleaned pitches that have a revision."""
     return f"""(
     SELECT *, {RESULT} AS result, coalesce(hit_type IN {HIT_NAMES}, false) AS is_hit,
            0::BIGINT AS runs_scored, false AS is_rbi
-    FROM {rolled_up(feed, also_by)})"""
+    FROM {rolled_up(pitches, also_by)})"""
+
+
+def derived(feed: str = "pitch_feed", also_by: str = "") -> str:
+    """The classified plate appearances of a relation shaped like the feed."""
+    return derived_from(cleaned(feed, "revision,"), also_by)
 
 
 def newest_pulls(dates: str = "game_date IS NOT NULL") -> str:

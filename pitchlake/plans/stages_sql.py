@@ -46,7 +46,7 @@ COERCED_NUMBERS = _renamed_with({name: feed_number(name) for name in FEED_NUMBER
 ROWS_WITH_IDS = _renamed(f"pitch_feed WHERE {HAS_IDS}")
 CONFORMED_PITCHES = f"(FROM pitches LIMIT 0) UNION ALL BY NAME FROM {cleaned()}"
 STORED_AND_FED_PITCHES = f"FROM pitches UNION ALL BY NAME FROM {cleaned()}"
-LAST_VALUES = f"FROM {rolled_up(integer='INT')}"
+LAST_VALUES = f"FROM {rolled_up(cleaned(first_columns='revision,'), integer='INT')}"
 
 CLASSIFIED_RESULTS = f"""
 SELECT at_bat_id, hit_type, result AS stored_result, {RESULT} AS result,

@@ -46,8 +46,8 @@ SELECT batter_id, year(game_date)::INT AS season_year, {batting(LINE)}
 FROM {LATEST_AT_BATS} WHERE game_date IS NOT NULL GROUP BY ALL"""
 
 LATEST_FORM = f"""
-SELECT batter_id, game_date AS last_game_date, game_id AS last_game_id, rolling_pa AS pa, rolling_hits AS hits,
-       rolling_walks AS walks, rolling_avg,
+SELECT batter_id, game_date AS last_game_date, game_id AS last_game_id, rolling_15g_pa AS pa, rolling_15g_hits AS hits,
+       rolling_15g_walks AS walks, rolling_avg,
        CASE WHEN rolling_avg >= 0.3 THEN 'hot' WHEN rolling_avg <= 0.2 THEN 'cold' ELSE 'neutral' END AS label
 FROM ({ROLLING_RATES}) WHERE game_seq >= 15 QUALIFY game_seq = max(game_seq) OVER (PARTITION BY batter_id)"""
 

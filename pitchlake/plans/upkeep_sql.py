@@ -81,9 +81,11 @@ DOUBLE_LOADS = union_all(
 FILL_PLACEHOLDER_RUNS = f"""
 WITH implied AS (
     SELECT game_id, at_bat_number, result NOT IN ('gdp', 'other') AS earns_rbi,
-           CASE half_inning WHEN 'top' THEN lead(away_score) OVER game - away_score
-                            WHEN 'bot' THEN lead(home_score) OVER game - home_score END AS runs
-    FROM {LATEST_AT_BATS} WINDOW game AS (PARTITION BY game_id ORDER BY at_bat_number)),
+           CASE half_inning WHEN 'top' THEN lead(play.away_score, 1, games.away_score) OVER game - play.away_score
+                            WHEN 'bot' THEN lead(play.home_score, 1, games.home_score) OVER game - play.home_score
+           END AS runs
+    FROM {LATEST_AT_BATS} AS play LEFT JOIN games USING (game_id)
+    WINDOW game AS (PARTITION BY game_id ORDER BY at_bat_number)),
 stored AS (SELECT *, game_id IN (SELECT game_id FROM at_bats WHERE runs_scored <> 0) AS scored FROM at_bats)
 SELECT at_bat_id, game_id, at_bat_number,
        CASE WHEN scored THEN runs_scored WHEN runs >= 0 THEN runs END AS runs_scored,
@@ -118,18 +120,24 @@ FILLED_COLUMNS = union_all(
     for table in (*RECORDS, "at_bats", "pitches")
 )
 
-_EXTRACTS = {
+EXTRACTS = {
     "batting_performance": (BATTING_PERFORMANCE, "plate_appearances", "ops"),
     "clutch_hitting": (CLUTCH_HITTING, "total_pa", "risp_avg"),
     "pitcher_batter_matchups": (PITCHER_BATTER_MATCHUPS, "pitches_thrown", "whiff_rate"),
     "rolling_trends": (ROLLING_TRENDS, "pa", "rolling_avg"),
     "run_expectancy": (RUN_EXPECTANCY, "situations", "avg_runs_expected"),
 }
+
+
+def extract_totals(volume: str, rate: str) -> str:
+    """The select list of a report's control totals."""
+    return f"""count(*) AS row_count, coalesce(sum({volume}), 0)::BIGINT AS volume,
+               coalesce(sum({rate}::DECIMAL(18, 3)), 0)::DECIMAL(18, 3) AS rate_sum"""
+
+
 EXTRACT_TOTALS = union_all(
-    f"""SELECT '{name}' AS report, count(*) AS row_count, coalesce(sum({volume}), 0)::BIGINT AS volume,
-               coalesce(sum({rate}::DECIMAL(18, 3)), 0)::DECIMAL(18, 3) AS rate_sum
-        FROM ({report})"""
-    for name, (report, volume, rate) in _EXTRACTS.items()
+    f"SELECT '{name}' AS report, {extract_totals(volume, rate)} FROM ({report})"
+    for name, (report, volume, rate) in EXTRACTS.items()
 )
 
 EXPORTED_TOTALS = union_all(

@@ -28,6 +28,11 @@ class CatalogDatabase:
     name: str
     location: str
 
+    @classmethod
+    def existing(cls, spark: SparkSession, name: str) -> "CatalogDatabase":
+        """A database that the catalog already has."""
+        return cls(spark, name, spark.catalog.getDatabase(name).locationUri)
+
     def _qualified(self, table: str) -> str:
         return f"{self.name}.{table}"
 
@@ -59,5 +64,6 @@ class CatalogDatabase:
         self.spark.sql(f"INSERT INTO {self._qualified(name)} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
     def read(self, name: str) -> DataFrame:
-        """A table by its name in the catalog."""
+        """A table by its name in the catalog, with the files that other sessions have added since."""
+        self.spark.catalog.refreshTable(self._qualified(name))
         return self.spark.table(self._qualified(name))

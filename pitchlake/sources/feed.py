@@ -1,63 +1,57 @@
 """The raw pitch feed: landed Parquet or CSV, downloaded chunks, and the CSV backup."""
 
-import uuid
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pitchlake.functions.text import parse_numeral
 from pitchlake.operators.cleaning import parse_game_date
 from pitchlake.operators.deliveries import tag_chunks
 from pitchlake.schemas import FEED_COLUMNS, FEED_FILE_COLUMNS, REQUIRED_FEED_COLUMNS, ddl
+from pitchlake.sources.csv_files import read_csv, restore_csv, write_csv
 from pitchlake.sources.parquet import ParquetTable
-from pitchlake.sources.warehouse import table_path
+from pitchlake.sources.warehouse import require_format, table_path
 
 CHUNK_DAYS = 7
-FEED_FORMATS = ("parquet", "csv")
-
-# RFC 4180 quoting, and nothing trimmed, so that every text survives.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_BACKUP_DIALECT = {**_CSV_DIALECT, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
-# A CSV file with line breaks inside fields is read by one task, so no backup file may grow large.
-_BACKUP_ROWS_PER_FILE = 1_000_000
-
-
-def feed_path(root: str) -> str:
+
+# What a required column reads as in a Parquet file that lacks it: values that lie beyond those of any real feed.
+_ABSENT = {"bigint": f"{-(2**63)}L", "int": str(-(2**31)), "string": "'\U0010ffff'"}
+
+
+def feed_path(root: str, fmt: str = "parquet") -> str:
     """Where the landed feed lies in the folder ``root``."""
-    return table_path(root, "pitch_feed")
+    return table_path(root, "pitch_feed", fmt)
 
 
-def _require_columns(present: Sequence[str], path: str) -> None:
-    absent = [name for name in REQUIRED_FEED_COLUMNS if name not in present]
-    if absent:
-        raise ValueError(f"the feed at {path} lacks {', '.join(absent)}")
+def revealing_schema() -> StructType:
+    """The feed's columns, such that ``require_feed_columns`` can tell an absent column from a null value."""
+    schema = StructType.fromDDL(ddl(FEED_COLUMNS))
+    for name in REQUIRED_FEED_COLUMNS:
+        schema[name].metadata = {"EXISTS_DEFAULT": _ABSENT[FEED_COLUMNS[name]]}
+    return schema
 
 
-def _read_parquet(spark: SparkSession, path: str, options: dict) -> tuple[DataFrame, list[str]]:
-    present = spark.read.options(**options).parquet(path).columns
-    return spark.read.options(**options).schema(ddl(FEED_COLUMNS)).parquet(path), present
+def require_feed_columns(rows: DataFrame, origin: Column) -> None:
+    """Raise if any of the rows, read in the ``revealing_schema``, comes from a file that lacks a required column.
+
+    The statistics of a sound file rule that out, so the executors read no more than its footer.
+    """
+    lacks = {name: f"{name} = {_ABSENT[FEED_COLUMNS[name]]}" for name in REQUIRED_FEED_COLUMNS}
+    findings = F.struct(origin, *(F.expr(f"if({condition}, '{name}', NULL)") for name, condition in lacks.items()))
+    if found := rows.where(" OR ".join(lacks.values())).agg(F.min(findings)).first()[0]:
+        raise ValueError(f"{found[0]} lacks {', '.join(filter(None, found[1:]))}")
 
 
-def _read_csv(spark: SparkSession, path: str, options: dict) -> tuple[DataFrame, list[str]]:
-    text = spark.read.options(**options, **_CSV_DIALECT, enforceSchema=False).csv(path)
-    typed = {}
-    for name, data_type in FEED_COLUMNS.items():
-        if name not in text.columns:
-            typed[name] = F.lit(None).cast(data_type)
-        elif data_type in ("int", "bigint"):
-            typed[name] = parse_numeral(name, data_type)
-        elif data_type != "date":
-            typed[name] = F.col(name).try_cast(data_type)
-    return parse_game_date(text.withColumns(typed)), text.columns
+def _read_parquet(spark: SparkSession, path: str, all_columns: bool, options: dict) -> DataFrame:
+    # An unreadable file fails the scan that needs its rows, so it need not fail those that do not.
+    revealed = spark.read.schema(revealing_schema()).option("ignoreCorruptFiles", True).parquet(path)
+    require_feed_columns(revealed, F.col("_metadata.file_path"))
+    schema = StructType.fromDDL(ddl(FEED_COLUMNS))
+    if all_columns:
+        found = spark.read.options(**options, mergeSchema=True).parquet(path).schema
+        schema = StructType([*schema, *(field for field in found if field.name not in FEED_COLUMNS)])
+    return spark.read.options(**options).schema(schema).parquet(path)
 
 
 def scan_pitch_feed(
@@ -66,33 +60,34 @@ def scan_pitch_feed(
     start: date | None = None,
     end: date | None = None,
     fmt: str = "parquet",
+    all_columns: bool = False,
     skip_corrupt_files: bool = False,
 ) -> DataFrame:
     """The feed in its declared columns, optionally only the dates ``start`` to ``end``, both included.
 
-    An absent id or ordering column is an error. Other absent columns are null, except that a feed
-    without revisions counts as a first pull. CSV files must share one header; ``scan_feed_downloads``
-    reads those that do not.
+    Each file is read by its own columns. One that lacks an id or ordering column is an error. Other absent
+    columns are null, except that rows without a revision are a first pull. ``all_columns`` adds the undeclared.
     """
-    if fmt not in FEED_FORMATS:
-        raise ValueError(f"fmt must be one of {', '.join(FEED_FORMATS)}, not {fmt!r}")
+    require_format(fmt)
     if start is not None and end is not None and end < start:
         raise ValueError(f"the range ends on {end}, before it starts on {start}")
-    read = _read_parquet if fmt == "parquet" else _read_csv
-    feed, present = read(spark, path, {"ignoreCorruptFiles": skip_corrupt_files})
-    _require_columns(present, path)
-    if "revision" not in present:
-        feed = feed.withColumn("revision", F.coalesce("revision", F.lit(1)))
+    options = {"ignoreCorruptFiles": skip_corrupt_files}
+    if fmt == "parquet":
+        feed = _read_parquet(spark, path, all_columns, options)
+    else:
+        undated = {**FEED_COLUMNS, "game_date": "string"}
+        feed = parse_game_date(read_csv(spark, path, undated, REQUIRED_FEED_COLUMNS, **options))
+    feed = feed.withColumn("revision", F.coalesce("revision", F.lit(1)))
     if start is not None:
         feed = feed.where(F.col("game_date") >= start)
     if end is not None:
         feed = feed.where(F.col("game_date") <= end)
-    return feed.selectExpr(*FEED_COLUMNS)
+    return feed if all_columns else feed.selectExpr(*FEED_COLUMNS)
 
 
-def scan_feed(spark: SparkSession, root: str) -> DataFrame:
+def scan_feed(spark: SparkSession, root: str, all_columns: bool = False) -> DataFrame:
     """The whole landed feed in the folder ``root``."""
-    return scan_pitch_feed(spark, feed_path(root))
+    return scan_pitch_feed(spark, feed_path(root), all_columns=all_columns)
 
 
 def scan_feed_chunks(
@@ -118,22 +113,11 @@ def scan_feed_downloads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _backup_path(folder: str) -> str:
-    return f"{folder.rstrip('/')}/pitch_feed.csv"
-
-
 def write_raw_csv(feed: DataFrame, folder: str) -> None:
-    """Back the untouched feed up as ``pitch_feed.csv`` in ``folder``, replacing an earlier backup.
-
-    Null is written as nothing and an empty text as ``""``.
-    """
-    writer = feed.selectExpr(*FEED_COLUMNS).write.options(**_BACKUP_DIALECT, maxRecordsPerFile=_BACKUP_ROWS_PER_FILE)
-    writer.mode("overwrite").csv(_backup_path(folder))
+    """Back the untouched feed up, with all its columns, as ``pitch_feed.csv`` in ``folder``, replacing the last."""
+    write_csv(feed, feed_path(folder, "csv"))
 
 
 def read_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Restore the backup in ``folder`` exactly as it was written; a damaged record is an error."""
-    # Spark reads any text equal to nullValue as null, by default the empty one. No field holds this value.
-    unused = uuid.uuid4().hex
-    reader = spark.read.options(**_BACKUP_DIALECT, nullValue=unused, mode="FAILFAST", enforceSchema=False)
-    return reader.schema(ddl(FEED_COLUMNS)).csv(_backup_path(folder))
+    """Restore the backup in ``folder`` exactly, with undeclared columns as text; a damaged record is an error."""
+    return restore_csv(spark, feed_path(folder, "csv"), FEED_COLUMNS)

@@ -15,15 +15,24 @@ from pitchlake.operators.keys import fill_ids, first_id_above
 from pitchlake.operators.relational import conform_to_schema, count_loaded, distinct_dates, on_dates
 from pitchlake.schemas import RECORD_SOURCES, TABLES
 from pitchlake.session import in_parallel
+from pitchlake.sources.csv_files import read_csv
 from pitchlake.sources.parquet import ParquetTable
 from pitchlake.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
+INPUT_FORMATS = ("parquet", "csv")
 
-def table_path(root: str, name: str) -> str:
+
+def require_format(fmt: str) -> None:
+    """Raise unless the loaders can read this format."""
+    if fmt not in INPUT_FORMATS:
+        raise ValueError(f"fmt must be one of {', '.join(INPUT_FORMATS)}, not {fmt!r}")
+
+
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     """Where the table ``name`` lies in the folder ``root``."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 @dataclass(frozen=True)
@@ -50,10 +59,18 @@ class Warehouse:
         """A stored table."""
         return self.table(name).read()
 
-    def read_records(self, name: str) -> DataFrame:
+    def current_rows(self, name: str, stored: str | None) -> DataFrame:
+        """The table to merge into. In place, a first load starts from nothing; a ``stored`` one has to exist."""
+        return scan_table(self.spark, stored, name) if stored else self.table(name).read_or_empty()
+
+    def read_records(self, name: str, fmt: str = "parquet") -> DataFrame:
         """The unchecked records waiting to enter the dimension ``name``."""
+        require_format(fmt)
         columns = {"record_no": "bigint", **TABLES[name].columns}
-        return ParquetTable(self.spark, table_path(self.root, RECORD_SOURCES[name]), columns).read()
+        path = table_path(self.root, RECORD_SOURCES[name], fmt)
+        if fmt == "csv":
+            return read_csv(self.spark, path, columns, required=["record_no", TABLES[name].key]).select(*columns)
+        return ParquetTable(self.spark, path, columns).read()
 
     def write_table(self, rows: DataFrame, name: str, mode: str = "append") -> int:
         """Load rows by column name in the mode ``append``, ``replace`` or ``fail``; returns their number.
@@ -89,12 +106,22 @@ class Warehouse:
 
         return dict(in_parallel(self.spark, copy, names))
 
+    def side_table(self, name: str, like: DataFrame) -> ParquetTable:
+        """A job's own table, with the columns of ``like``."""
+        return ParquetTable(self.spark, table_path(self.root, name), dict(like.dtypes))
+
     def write_side_table(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace a table that describes a job's latest run, such as its rejects, and read it back."""
-        table = ParquetTable(self.spark, table_path(self.root, name), dict(rows.dtypes))
+        table = self.side_table(name, rows)
         table.write(rows, "replace")
         return table.read()
 
+    def extend_side_table(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add to a table that outlasts a job's runs the rows that it lacks, and read it back."""
+        table = self.side_table(name, rows)
+        table.write(rows.subtract(table.read_or_empty()))
+        return table.read()
+
     def first_free_id(self, name: str) -> int:
         """A positive id above every key of the table.
 

@@ -11,6 +11,7 @@ from pitchlake.operators.plate_appearances import latest_at_bats
 from pitchlake.operators.relational import filter_valid_rows, stack
 from pitchlake.schemas import AT_BAT_KEY, AT_BATS, PITCHES
 from pitchlake.streaming.runner import StreamJob
+from pitchlake.streaming.state import GameIndex, bucket_of, fold_into
 
 SEASON_TOTAL_COLUMNS = {
     "batter_id": "bigint",
@@ -37,6 +38,8 @@ PITCH_MIX_COLUMNS = {
     "avg_velocity": "double",
 }
 
+_BATCH, _BUCKET = {"batch_id": "bigint"}, {"bucket": "int"}
+_TOTALS = dict.fromkeys(batting.TOTALS, "bigint")
 _BATTER_SEASON = ["batter_id", "season_year"]
 _COUNTED = ["at_bat_id", "batter_id", "game_date", "result", "is_hit"]
 
@@ -49,64 +52,63 @@ def _signed_totals(at_bats: DataFrame, sign: int) -> DataFrame:
 def keep_season_totals(job: StreamJob) -> DataFrame:
     """Keep ``season_totals``, each batter's line per season, and return the table.
 
-    A ledger holds the plate appearances that each batch counted. When one is loaded again under a
-    higher id, its ledger entry is taken off the totals and the new row is added. An index of games
-    tells which earlier batches to look in, so a batch of new games reads none of the ledger.
+    A ledger holds, by date, the plate appearances that each batch counted. When one is loaded again under a
+    higher id, its ledger entry is taken off the totals and the new row is added. A batch reads only its own games'
+    dates of the ledger, and rewrites only the seasons that it changes.
     """
     job = job.for_stream("season_totals")
     entry = {name: AT_BATS.columns[name] for name in (*AT_BAT_KEY, *_COUNTED)}
-    ledger = job.private_table("ledger", {**entry, "batch_id": "bigint"}, ["batch_id"])
-    game_index = job.private_table("game_index", {"game_id": "bigint", "batch_id": "bigint"}, ["batch_id"])
-    table = job.table("season_totals", SEASON_TOTAL_COLUMNS)
-
-    def counted_before(games: DataFrame, batch_id: int) -> DataFrame:
-        known = game_index.read().where(F.col("batch_id") < batch_id).join(games, "game_id", "left_semi")
-        batches = known.agg(F.collect_set("batch_id")).first()[0] if batch_id else []
-        return latest_at_bats(ledger.read_partitions(batches).join(games, "game_id", "left_semi"), _COUNTED)
+    ledger = job.private_table("ledger", {**entry, **_BATCH}, ["game_date", "batch_id"])
+    table = job.table("season_totals", {**SEASON_TOTAL_COLUMNS, **_TOTALS, **_BATCH}, ["season_year"])
+    games = GameIndex(job)
 
     def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*_BATTER_SEASON).agg(*summed(*batting.TOTALS)).where(F.col("plate_appearances") > 0)
+        lines = totals.groupBy(*_BATTER_SEASON).agg(*summed(*batting.TOTALS))
+        return batting.batting_rates(lines.where(F.col("plate_appearances") > 0))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).alias("batch_id")
-        game_index.replace_partitions(batch.select("game_id", this_batch).distinct())
-        counted = counted_before(game_index.read_partitions([batch_id]).select("game_id"), batch_id)
+        dates = games.note(batch)
+        counted = latest_at_bats(ledger.read_partitions(dates).where(F.col("batch_id") < batch_id), _COUNTED)
         newer = (
             latest_at_bats(batch, _COUNTED)
             .join(counted.select(*AT_BAT_KEY, F.col("at_bat_id").alias("counted_id")), list(AT_BAT_KEY), "left")
             .where(F.isnull("counted_id") | (F.col("at_bat_id") > F.col("counted_id")))
         )
-        ledger.replace_partitions(newer.select(*entry, this_batch))
-        entered = ledger.read_partitions([batch_id])
+        ledger.replace_partitions(ledger.regroup(newer.withColumn("batch_id", F.lit(batch_id))))
+        entered = ledger.read_partitions(dates).where(F.col("batch_id") == batch_id)
         displaced = counted.join(entered, list(AT_BAT_KEY), "left_semi")
-        changes = stack([_signed_totals(entered, 1), _signed_totals(displaced, -1)])
-        table.write(batting.batting_rates(job.accumulate(batch_id, changes, add_up)), "replace")
+        fold_into(table, batch_id, stack([_signed_totals(entered, 1), _signed_totals(displaced, -1)]), add_up)
 
     job.run(job.read(AT_BATS.columns).select(*entry), update)
-    return table.read_or_empty()
+    return table.read_or_empty().select(*SEASON_TOTAL_COLUMNS)
 
 
 def keep_rolling_form(job: StreamJob, games: int = trends.FORM_GAMES) -> DataFrame:
     """Keep ``batter_form``, each batter's average and label over their latest games, and return the table.
 
     Rows are only ever added, so a game that has dropped out of a batter's latest ``games`` never returns.
-    Those few game lines per batter are therefore all that is carried from batch to batch.
+    Those few game lines per batter are therefore all that is carried from batch to batch, and a batch rewrites
+    only the buckets of its own batters.
     """
     job = job.for_stream("batter_form")
-    table = job.table("batter_form", FORM_COLUMNS)
-    line, counts = ["batter_id", *trends.GAME_ORDER], ["pa", "hits", "walks"]
+    table = job.table("batter_form", {**FORM_COLUMNS, **_BUCKET}, ["bucket"])
+    line = {name: AT_BATS.columns[name] for name in ("batter_id", *trends.GAME_ORDER)}
+    counts = dict.fromkeys(("pa", "hits", "walks"), "bigint")
+    recent = job.private_table("recent_games", {**line, **counts, **_BATCH, **_BUCKET}, ["bucket"])
     latest_first = Window.partitionBy("batter_id").orderBy(*map(F.desc, trends.GAME_ORDER))
 
     def latest_lines(lines: DataFrame) -> DataFrame:
-        merged = lines.groupBy(*line).agg(*summed(*counts))
+        merged = lines.groupBy("bucket", *line).agg(*summed(*counts))
         # Spark applies this limit in every task before the shuffle, which tames a hot batter.
         return merged.withColumn("age", F.row_number().over(latest_first)).where(F.col("age") <= games)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        recent = job.accumulate(batch_id, trends.game_batting_lines(batch).select(*line, *counts), latest_lines)
+        lines = trends.game_batting_lines(batch).select(*line, *counts, bucket_of("batter_id"))
+        buckets = fold_into(recent, batch_id, lines, latest_lines)
         last_game = F.max(F.struct(*trends.GAME_ORDER))
         form = (
-            recent.groupBy("batter_id")
+            recent.read_partitions(buckets)
+            .groupBy("bucket", "batter_id")
             .agg(
                 F.count("*").alias("games"),
                 last_game["game_date"].alias("last_game_date"),
@@ -117,10 +119,10 @@ def keep_rolling_form(job: StreamJob, games: int = trends.FORM_GAMES) -> DataFra
             .withColumn("rolling_avg", ratio("hits", "pa - walks"))
             .withColumn("label", trends.form_label().otherwise("neutral"))
         )
-        table.write(form, "replace")
+        table.replace_partitions(table.regroup(form))
 
     job.run(job.read(AT_BATS.columns).select(*line, "result", "is_hit"), update)
-    return table.read_or_empty()
+    return table.read_or_empty().select(*FORM_COLUMNS)
 
 
 def keep_pitch_mix(job: StreamJob, days: int = 7) -> DataFrame:

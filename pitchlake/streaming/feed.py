@@ -1,5 +1,7 @@
 """Streams over the landed raw feed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,28 +9,31 @@ from pitchlake.functions.expressions import named, packed, summed
 from pitchlake.operators.cleaning import clean_pitches
 from pitchlake.operators.deliveries import keep_revisions
 from pitchlake.operators.feed_quality import HEALTH_COUNTS, feed_health
-from pitchlake.operators.merging import replace_by_key
-from pitchlake.operators.plate_appearances import classify_result, derive_at_bats, last_value, pitch_order
-from pitchlake.operators.relational import distinct_dates, filter_valid_rows, latest_per_key
+from pitchlake.operators.plate_appearances import classify_result, derive_at_bats, last_entry, pitch_order
+from pitchlake.operators.relational import distinct_dates, empty_table, filter_valid_rows, latest_per_key, stack
+from pitchlake.operators.skew import KeySet
 from pitchlake.schemas import AT_BAT_KEY, FEED_COLUMNS, FEED_IDS
 from pitchlake.session import materialize
+from pitchlake.sources.feed import require_feed_columns, revealing_schema
 from pitchlake.sources.warehouse import Warehouse, scan_table
 from pitchlake.streaming.runner import StreamJob
+from pitchlake.streaming.state import GameIndex
 from pitchlake.vocabulary import FEED_TO_PITCH_COLUMNS
 
-PLATE_APPEARANCE_COLUMNS = {
-    "game_id": "bigint",
-    "at_bat_number": "bigint",
-    "batter_id": "bigint",
-    "pitcher_id": "bigint",
-    "pitches_seen": "bigint",
-    "last_pitch_number": "int",
-    "result": "string",
-    "complete": "boolean",
-    "game_date": "date",
-}
+PLATE_APPEARANCE_COLUMNS = (
+    *AT_BAT_KEY,
+    "batter_id",
+    "pitcher_id",
+    "pitches_seen",
+    "last_pitch_number",
+    "result",
+    "complete",
+)
 HEALTH_COLUMNS = {"hour_start": "timestamp", **dict.fromkeys(HEALTH_COUNTS, "bigint")}
 
+_DATED_AT_BAT = ("game_date", *AT_BAT_KEY)
+_ASSEMBLED = ("batter_id", "pitcher_id", "hit_type", "game_date")
+
 
 def _pulls_that_count(filed: DataFrame, batch_id: int) -> DataFrame:
     """Each date's newest pull, if this batch brought rows of it, with the ``first_batch`` that did."""
@@ -37,12 +42,22 @@ def _pulls_that_count(filed: DataFrame, batch_id: int) -> DataFrame:
     return materialize(newest.where(F.col("last_batch") == batch_id))
 
 
+def _add_late_pitches(warehouse: Warehouse, pitches: DataFrame, dates: list[date]) -> None:
+    """Append pitches of the given dates, and roll up again only the plate appearances that they belong to."""
+    warehouse.write_table(pitches, "pitches")
+    concerned = KeySet.of(pitches, _DATED_AT_BAT)
+    rolled = derive_at_bats(concerned.members(warehouse.table("pitches").read_partitions(dates)), _DATED_AT_BAT)
+    others = concerned.others(warehouse.table("at_bats").read_partitions(dates))
+    warehouse.rewrite(stack([others, rolled]), "at_bats", concerned.keys, warehouse.first_free_id("at_bats"))
+
+
 def ingest_incremental(job: StreamJob) -> Warehouse:
     """Keep the pitches and at_bats tables at the newest pull of every date, and return their warehouse.
 
     Each batch is first filed by date and revision. A new pull replaces its date, and late rows of the
     current pull are appended. A batch that was cut short may have appended some of them already, so its
-    dates are instead loaded afresh from what was filed. Other dates are left alone.
+    dates are instead loaded afresh from what was filed. Other dates are left alone. A file that lacks an id or
+    ordering column stops the stream before it can replace anything.
     """
     job = job.for_stream("ingest")
     kept = {name: FEED_COLUMNS[name] for name in (*FEED_TO_PITCH_COLUMNS, "revision")}
@@ -50,23 +65,20 @@ def ingest_incremental(job: StreamJob) -> Warehouse:
     warehouse = Warehouse.for_writing(job.spark, job.target)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        require_feed_columns(batch, F.lit(f"a file in {job.landing}"))
         afresh = (F.col("first_batch") == batch_id) | job.is_repeated(batch_id)
-        touched = pulls.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id))).partitions
-        filed = pulls.read_partitions(touched)
+        dated = filter_valid_rows(batch, not_null=["game_date"]).withColumn("batch_id", F.lit(batch_id))
+        filed = pulls.read_partitions(pulls.replace_partitions(pulls.regroup(dated)).partitions)
         counting = _pulls_that_count(filed, batch_id)
-        dates, replaced = distinct_dates(counting), distinct_dates(counting.where(afresh))
-        if replaced:
-            whole_pulls = keep_revisions(filed, counting.where(afresh))
-            warehouse.replace_dates(clean_pitches(whole_pulls), "pitches", replaced)
-        if len(dates) > len(replaced):
-            late_rows = keep_revisions(filed.where(F.col("batch_id") == batch_id), counting.where(~afresh))
-            warehouse.write_table(clean_pitches(late_rows), "pitches")
-        if dates:
-            pitches = warehouse.table("pitches").read_partitions(dates)
-            warehouse.replace_dates(derive_at_bats(pitches, ["game_date", *AT_BAT_KEY]), "at_bats", dates)
-
-    feed = job.read(FEED_COLUMNS)
-    job.run(filter_valid_rows(feed, not_null=["game_date"]).selectExpr(*kept).fillna({"revision": 1}), load)
+        if replaced := distinct_dates(whole := counting.where(afresh)):
+            warehouse.replace_dates(clean_pitches(keep_revisions(filed, whole)), "pitches", replaced)
+            pitches = warehouse.table("pitches").read_partitions(replaced)
+            warehouse.replace_dates(derive_at_bats(pitches, _DATED_AT_BAT), "at_bats", replaced)
+        if extended := distinct_dates(late := counting.where(~afresh)):
+            late_rows = keep_revisions(filed.where(F.col("batch_id") == batch_id), late)
+            _add_late_pitches(warehouse, clean_pitches(late_rows), extended)
+
+    job.run(job.read(revealing_schema()).selectExpr(*kept).fillna({"revision": 1}), load)
     return warehouse
 
 
@@ -92,46 +104,47 @@ def dedupe_deliveries(job: StreamJob) -> DataFrame:
     return deliveries.read_or_empty()
 
 
+def _partial_results(raw: DataFrame) -> DataFrame:
+    """What some feed rows tell about each plate appearance, in a form that ``_merge_partials`` can combine."""
+    pitches = clean_pitches(raw, keep=["revision"]).where("at_bat_number IS NOT NULL AND pitch_number >= 1")
+    return pitches.groupBy("game_id", F.col("at_bat_number").cast("bigint").alias("at_bat_number")).agg(
+        *(last_entry(name, pitch_order(pitches)).alias(f"last_{name}") for name in _ASSEMBLED),
+        *named(pitch_numbers="collect_set(pitch_number)"),
+    )
+
+
+def _merge_partials(partials: DataFrame) -> DataFrame:
+    """One row per plate appearance, with its partial results and what follows from them. Repeats change nothing."""
+    merged = partials.groupBy(*AT_BAT_KEY).agg(
+        *(F.max(f"last_{name}").alias(f"last_{name}") for name in _ASSEMBLED),
+        *named(pitch_numbers="array_distinct(flatten(collect_list(pitch_numbers)))"),
+    )
+    figures = named(
+        pitches_seen="bigint(size(pitch_numbers))",
+        last_pitch_number="array_max(pitch_numbers)",
+        complete="pitches_seen = last_pitch_number AND last_hit_type.place <=> last_pitch_number",
+    )
+    return classify_result(merged.select("*", *(f"last_{name}.{name}" for name in _ASSEMBLED), *figures))
+
+
 def assemble_plate_appearances(job: StreamJob) -> DataFrame:
     """Keep ``plate_appearances`` current as pitches arrive in any order, and return the table.
 
-    One is ``complete`` once every pitch up to one with an event has come. The state per plate
-    appearance is a few maxima and two small sets; a batch rewrites only the dates that it changed.
+    One is ``complete`` once every pitch up to one with an event has come. The stream holds no state: each row
+    carries the few maxima that further pitches are merged with, and a batch rewrites only its games' dates.
     """
     job = job.for_stream("plate_appearances")
-    pitches = clean_pitches(job.read(FEED_COLUMNS), keep=["revision"])
-    order = pitch_order(pitches)
-    assembled = (
-        pitches.where(F.isnotnull("at_bat_number") & (F.col("pitch_number") >= 1))
-        .groupBy(*AT_BAT_KEY)
-        .agg(
-            *(last_value(name, order) for name in ("batter_id", "pitcher_id", "hit_type", "game_date")),
-            F.array_size(F.collect_set("pitch_number")).cast("bigint").alias("pitches_seen"),
-            F.max("pitch_number").alias("last_pitch_number"),
-            F.max(F.when(F.isnotnull("hit_type"), F.col("pitch_number"))).alias("last_event_number"),
-            F.collect_set("game_date").alias("dates_seen"),
-            F.max(F.isnull("game_date")).alias("seen_undated"),
-        )
-    )
-    last = F.col("last_pitch_number")
-    changes = classify_result(assembled).withColumns(
-        {
-            "at_bat_number": F.col("at_bat_number").cast("bigint"),
-            "complete": (F.col("pitches_seen") == last) & F.col("last_event_number").eqNullSafe(last),
-        }
-    )
-    table = job.table("plate_appearances", PLATE_APPEARANCE_COLUMNS, ["game_date"])
+    columns = dict(_merge_partials(_partial_results(empty_table(job.spark, FEED_COLUMNS))).dtypes)
+    table, games = job.table("plate_appearances", columns, ["game_date"]), GameIndex(job)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        changed = materialize(batch)
-        # A late pitch can move a row to another date, so its old version may lie in any date seen for it.
-        places = F.when(F.col("seen_undated"), F.array_append("dates_seen", None)).otherwise(F.col("dates_seen"))
-        dates = distinct_dates(changed.select(F.explode(places).alias("game_date")))
-        table.rewrite(table.regroup(replace_by_key(table.read_partitions(dates), changed, AT_BAT_KEY)), dates)
+        arrived = materialize(_partial_results(batch).select("*", "last_game_date.game_date"))
+        dates = games.note(arrived)
+        table.rewrite(table.regroup(_merge_partials(stack([table.read_partitions(dates), arrived]))), dates)
 
     table.finish_rewrites()
-    job.run(changes, upsert, output_mode="update", large_state=True)
-    return table.read_or_empty()
+    job.run(job.read(FEED_COLUMNS), upsert)
+    return table.read_or_empty().select(*PLATE_APPEARANCE_COLUMNS)
 
 
 def watch_feed_health(job: StreamJob, stored: str | None = None) -> DataFrame:

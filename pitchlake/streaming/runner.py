@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pitchlake.operators.relational import stack
 from pitchlake.schemas import ddl
@@ -11,9 +12,6 @@ from pitchlake.sources.parquet import ParquetTable
 from pitchlake.sources.storage import Location
 from pitchlake.sources.warehouse import table_path
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -36,9 +34,9 @@ class StreamJob:
         """The same job with a checkpoint of this stream's own, so that several streams can share folders."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def read(self, columns: Mapping[str, str]) -> DataFrame:
+    def read(self, columns: Mapping[str, str] | StructType) -> DataFrame:
         """The newly landed files, in the declared ``columns``."""
-        reader = self.spark.readStream.schema(ddl(columns))
+        reader = self.spark.readStream.schema(columns if isinstance(columns, StructType) else ddl(columns))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source takes folders and patterns, so a single file is given as a pattern of one name.
@@ -54,24 +52,11 @@ class StreamJob:
         """A table that depends on batch ids, and so is kept with the checkpoint that issues them."""
         return ParquetTable(self.spark, table_path(f"{self.checkpoint}/tables", name), columns, partition_by)
 
-    def run(
-        self,
-        stream: DataFrame,
-        sink: Callable[[DataFrame, int], None],
-        output_mode: str = "append",
-        large_state: bool = False,
-    ) -> None:
-        """Hand each micro-batch to ``sink``. ``large_state`` keeps aggregation state on disk, in RocksDB."""
+    def run(self, stream: DataFrame, sink: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
+        """Hand each micro-batch to ``sink``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(sink).outputMode(output_mode).trigger(**trigger)
-        settings = self.spark.conf
-        usual_store = settings.get(_STATE_STORE)
-        try:
-            settings.set(_STATE_STORE, _ROCKSDB if large_state else usual_store)
-            query = writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
-        finally:
-            settings.set(_STATE_STORE, usual_store)
-        query.awaitTermination()
+        writer.option("checkpointLocation", f"{self.checkpoint}/progress").start().awaitTermination()
 
     def is_repeated(self, batch_id: int) -> bool:
         """Note that work on a batch begins, and tell whether it had begun before."""

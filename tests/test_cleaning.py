@@ -39,8 +39,9 @@ def test_a_malformed_date_fails(spark):
         return values(cleaning.parse_game_date(literal_table(spark, [(t,) for t in texts], {"game_date": "string"})))
 
     assert parse("2023-08-01", None) == [(date(2023, 8, 1),), (None,)]
-    with pytest.raises(PySparkException, match="malformed game_date: 2023-02-30"):
-        parse("2023-02-30")
+    for junk in ("2023-02-30", "2023-08-01 junk", "2023"):
+        with pytest.raises(PySparkException, match=f"malformed game_date: {junk}"):
+            parse(junk)
 
 
 def test_each_column_takes_its_own_last_known_value(spark):

@@ -1,14 +1,17 @@
 """The tables that the batch jobs leave behind, also after a stop and after a second run."""
 
 from collections import Counter
+from contextlib import nullcontext
 from datetime import timedelta
 from math import ceil
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from pitchlake.jobs import backfill, dimensions, ingest, maintenance, publish
+from pitchlake.jobs import backfill, dimensions, downloads, ingest, maintenance, publish
+from pitchlake.operators.relational import LoadMismatch
 from pitchlake.operators.sampling import draw_games, summarize_sample
 from pitchlake.plans import hitters_sql, upkeep_sql
 from pitchlake.plans.shared_sql import cleaned, derived, newest_pulls
@@ -123,7 +126,7 @@ def test_downloads_on_disk_are_loaded_or_set_aside(spark, tmp_path, target):
     (tmp_path / "cut.csv").write_text("pitcher,batter,game_pk,pitch_number,at_bat_number\n3,2,1,1,1\n3,2")
     (tmp_path / "failed.csv").write_text("error\ntry again")
     (tmp_path / "nothing.csv").write_text("")
-    ingest.load_downloads(scan_feed_downloads(spark, str(tmp_path)), target.root)
+    downloads.load_downloads(scan_feed_downloads(spark, str(tmp_path)), target.root)
     assert values(target.read("pitches"), "game_id", "batter_id", "pitcher_id") == [(1, 2, 3)]
     skipped = spark.read.parquet(f"{target.root}/skipped_files.parquet")
     assert values(skipped, F.substring_index("file_name", "/", -1), "status") == [("failed.csv", "missing_columns")]
@@ -185,7 +188,8 @@ def test_repairs_work_in_place(spark, rough_dir, target):
     before = Warehouse(spark, rough_dir).count(removed)
     assert target.count(removed) == {table.name: before[table.name] - removed[table.name] for table in FACTS}
     unlinked = values(target.read("pitches").drop("at_bat_id"))
-    linked = maintenance.link_pitches(spark, target.root)
+    maintenance.link_pitches(spark, target.root)
+    linked = target.read("pitches")
     assert values(linked.drop("at_bat_id")) == unlinked
     assert_holds(linked, f"SELECT * EXCLUDE result FROM ({upkeep_sql.PITCH_LINKS})", target.root)
     assert maintenance.remove_double_loads(spark, target.root).isEmpty()
@@ -220,7 +224,40 @@ class TestInPlaceRepairsLeaveOtherDatesAlone:
         assert filled == [(1, 1, True), (2, None, False), (3, None, False), (50, 1, False)]
 
     def test_links(self, spark, target):
-        assert values(maintenance.link_pitches(spark, target.root), "pitch_id", "at_bat_id") == [(1, 1), (2, 50)]
+        assert values(maintenance.link_pitches(spark, target.root), "pitch_id", "result") == [(1, "home_run")]
+        assert values(target.read("pitches"), "pitch_id", "at_bat_id") == [(1, 1), (2, 50)]
+        assert maintenance.link_pitches(spark, target.root).isEmpty()
+
+    def test_runs_of_a_play_that_joins_a_filled_game(self, spark, target):
+        maintenance.fill_runs(spark, target.root)
+        target.write_table(builders.at_bats(spark, [{"at_bat_id": 60, "at_bat_number": 3, "away_score": 3}]), "at_bats")
+        target.write_table(builders.table(spark, TABLES["games"].columns, [{"game_id": 1, "away_score": 6}]), "games")
+        filled = values(maintenance.fill_runs(spark, target.root), "at_bat_id", "runs_scored")
+        assert filled == [(1, 1), (2, 2), (3, 2), (50, 1), (60, 3)]
+
+    def test_rolling_up(self, spark, target):
+        closing = {"pitch_id": 7, "at_bat_number": 2, "hit_type": "double"}
+        target.write_table(builders.pitches(spark, [closing, {"pitch_id": 8, "at_bat_number": 3}]), "pitches")
+        outcomes = maintenance.roll_up_stored_pitches(spark, target.root, dates=[DAY])
+        assert values(outcomes, "stored_at_bat_id", "outcome") == [(1, "unchanged"), (3, "updated"), (None, "inserted")]
+        written = values(target.read("at_bats"))
+        assert values(target.read("at_bats").where("result = 'double'"), "at_bat_id") == [(2,), (3,)]
+        assert set(values(maintenance.roll_up_stored_pitches(spark, target.root), "outcome")) == {("unchanged",)}
+        assert values(target.read("at_bats")) == written
+        assert_unique_keys(target, "at_bats")
+
+    def test_an_untouched_game_is_never_checkpointed(self, spark, tmp_path, target):
+        def watching(rows, checkpoint=type(target.read("at_bats")).checkpoint):
+            stored = checkpoint(rows)
+            assert repr(self.SETTLED) not in repr(stored.collect())
+            return stored
+
+        source = write_file(builders.feed(spark, [{}]), tmp_path / "feed.parquet")
+        with patch.object(type(target.read("at_bats")), "checkpoint", watching):
+            maintenance.remove_double_loads(spark, target.root)
+            maintenance.upsert_at_bats(spark, source, target.root)
+            maintenance.link_pitches(spark, target.root)
+            maintenance.fill_runs(spark, target.root)
 
 
 def test_publishing_replaces_the_chosen_extracts(spark, small_dir, empty_dir, target):
@@ -241,16 +278,39 @@ def test_export_modes(spark, small_dir):
             publish.export_facts(small_dir, database, "fail")
 
 
-def test_rows_exported_twice_are_repaired_unless_that_would_lose_earlier_ones(spark, small_dir):
-    class StuttersOnAppend(JdbcDatabase):
+@pytest.mark.parametrize("stutters", [1, 9])
+def test_an_append_never_doubles_rows_nor_drops_the_table(spark, stutters):
+    rows, left = builders.at_bats(spark, [{}, {}]), [stutters]
+
+    class Stuttering(JdbcDatabase):
         def write_jdbc(self, rows, name, mode="append"):
-            super().write_jdbc(rows.unionAll(rows.limit(1)) if mode == "append" else rows, name, mode)
+            left[0] -= not rows.isEmpty()
+            super().write_jdbc(rows.unionAll(rows.limit(1)) if left[0] >= 0 else rows, name, mode)
+
+    with in_process_database(spark) as database:
+        database.create_if_absent("at_bats")
+        database.execute('CREATE INDEX own_index ON at_bats ("game_id")')
+        with pytest.raises(LoadMismatch) if stutters > 1 else nullcontext():
+            Stuttering(spark, database.url).exchange_rows(rows, "at_bats")
+        assert values(database.read("at_bats")) == ([] if stutters > 1 else values(rows))
+        database.execute("DROP INDEX own_index")
+
 
+def test_a_second_month_adds_only_its_own_rows_and_a_refused_one_nothing(spark, tmp_path):
+    july = DAY - timedelta(1)
+    source = write_file(builders.feed(spark, [{"game_date": july}, {}, {}]), tmp_path / "feed.parquet")
     with in_process_database(spark) as database:
-        exported = publish.export_facts(small_dir, StuttersOnAppend(spark, database.url))
-        assert {name: rows.count() for name, rows in exported.items()} == Warehouse(spark, small_dir).count(exported)
-        with pytest.raises(ingest.LoadMismatch):
-            publish.export_facts(small_dir, StuttersOnAppend(spark, database.url))
+        ingest.ingest_into_database(database, source, None, july)
+        first_month = values(database.read("pitches"))
+        assert ingest.ingest_into_database(database, source, DAY, DAY) == {"pitches": (0, 2), "at_bats": (0, 1)}
+        assert ingest.ingest_into_database(database, source, DAY, DAY) == {"pitches": (2, 2), "at_bats": (1, 1)}
+        both = values(database.read("pitches"))
+        assert both[:1] == first_month and len({row[0] for row in both}) == 3
+
+        database.execute(f'ALTER TABLE pitches ADD CHECK ("pitch_id" <= {both[-1][0]})')
+        with pytest.raises(Exception, match="check constraint"):
+            ingest.ingest_into_database(database, source, DAY, DAY)
+        assert values(database.read("pitches")) == both
 
 
 class TestSample:

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pitchlake.models import batting_order, neighbours, ratings, repertoires, run_models, shrinkage, swings
+from pitchlake.models import batting_order, leverage, neighbours, ratings, repertoires, run_models, shrinkage, swings
 from pitchlake.operators.relational import literal_table
 from pitchlake.plans import estimates, hitters, hitters_sql, scoring_sql, upkeep
 from pitchlake.sources.feed import scan_feed
@@ -301,7 +301,46 @@ class TestSwings:
             assert found[batter] == pytest.approx((len(own), hits, chances.sum(), luck))
 
 
+class TestLeverage:
+    @pytest.fixture(scope="class")
+    def table(self, spark, medium_dir) -> pd.DataFrame:
+        """The sample plays, and four situations that are added once each."""
+        late = {"inning": 8, "half_inning": "bot", **runners("123")}
+        rare = [
+            late, {**late, "inning": 2, "home_score": 9}, {**late, "inning": 5, "home_score": 2}, {**late, "inning": 9}
+        ]
+        added = builders.at_bats(spark, [{**play, "game_id": -1} for play in rare])
+        found = leverage.leverage_index(scan_table(spark, medium_dir, "at_bats").union(added)).toPandas()
+        return found.set_index(["inning_group", "half_inning", "outs", "base_state", "home_lead"])
+
+    def test_late_and_close_outranks_early_and_lopsided(self, table):
+        loaded = table.leverage[:, "bot", 0, "123"]
+        assert loaded[9, 0] > 1.5 and loaded[8, 0] > 1.5 > loaded[5, 2] > loaded[2, 4]
+        assert 0.7 < table.leverage[1, "top", 0, "___", 0] < 1
+        assert np.average(table.leverage, weights=table.situations) == pytest.approx(1)
+
+    def test_the_top_is_decided_by_the_situation_and_not_by_a_lucky_play(self, table):
+        top = table.nlargest(10, "leverage").reset_index()
+        assert (top.inning_group >= 8).all() and (top.home_lead.abs() <= 2).all() and (top.base_state != "___").all()
+
+    def test_a_game_of_home_runs_and_strikeouts_worked_by_hand(self):
+        moves = np.zeros((24, 25, 5))
+        for state in range(24):
+            moves[state, state, 1] = moves[state, min(state + 8, 24), 0] = 0.5
+        # Tied with two outs in the last half, the chance is 3/4; it goes to 1 or to 1/2. One run behind it is 3/8.
+        behind, tied, ahead = leverage.expected_swings(moves)[8, 1, 19:22, 16]
+        assert (behind, tied, ahead) == pytest.approx((0.375, 0.25, 0))
+
+
 class TestRepertoires:
+    def test_every_one_of_many_types_is_known_for_a_new_pitcher(self, spark):
+        kinds = [
+            {"pitch_type": f"T{n}", "release_speed": str(50 + 8 * (n % 8)), "pfx_z": n // 8 * 1.0} for n in range(40)
+        ]
+        unseen = builders.feed(spark, [{**kind, "pitcher": 99} for kind in kinds])
+        named = repertoires.classify_pitch_types(builders.feed(spark, kinds * 100), unseen)
+        assert named.where("predicted_type = pitch_type").count() == 40
+
     def test_pitchers_of_one_style_are_pooled(self, spark, either_key_size):
         styles = literal_table(spark, [(1, 0), (2, 0), (3, 1)], {"pitcher_id": "bigint", "style": "int"})
         faced = [(1, "double"), (2, None), (3, "single"), (4, "single")] * 10
@@ -389,6 +428,20 @@ class TestBattingOrder:
         assert runs == pytest.approx(batting_order.runs_per_game(tables, order[None])[0, 0])
         assert best - 0.002 <= runs <= best + 1e-6
 
+    def test_a_long_inning_is_played_out_and_an_endless_one_refused(self):
+        def runs(outs: float) -> float:
+            hitters = np.tensordot(np.tile([outs, 0, 0, 0, 1 - outs, 0, 0], (9, 1)), batting_order.plain_moves(), 1)
+            return batting_order.runs_per_game(hitters, np.arange(9)[None])[0, 0]
+
+        assert runs(0.01) == pytest.approx(27 * 99)
+        with pytest.raises(ArithmeticError):
+            runs(0)
+
+    def test_no_lineup_holds_the_stand_in(self, spark, medium_dir):
+        stand_in = query(medium_dir, "SELECT mode(batter_id) AS id FROM at_bats").id[0]
+        fielded = {row.batter_id for row in estimates.optimize_batting_order(spark, medium_dir).collect()}
+        assert len(fielded) > 9 and stand_in not in fielded
+
     def test_every_team_gets_its_busiest_hitters_in_an_order_no_worse(self, spark, data_dir):
         appearances = query(
             data_dir,
@@ -397,6 +450,11 @@ class TestBattingOrder:
                      QUALIFY row_number() OVER (PARTITION BY game_id, player_id ORDER BY batting_order, lineup_id) = 1
                     ) AS entry
                LEFT JOIN at_bats ON at_bats.game_id = entry.game_id AND batter_id = player_id
+               WHERE player_id NOT IN (
+                   SELECT player_id FROM (SELECT player_id, count(DISTINCT team_id) > 1 AS both_sides FROM lineups
+                                          WHERE player_id IS NOT NULL AND batting_order BETWEEN 1 AND 9
+                                          GROUP BY player_id, game_id)
+                   GROUP BY 1 HAVING sum(both_sides::INT) >= 2 AND 10 * sum(both_sides::INT) >= count(*))
                GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY batted DESC, player_id) <= 9""",
         )
         teams = defaultdict(list)

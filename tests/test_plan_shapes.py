@@ -10,9 +10,10 @@ from unittest.mock import patch
 
 import pytest
 
-from pitchlake.operators import skew
+from pitchlake.operators import runs, skew, trends
 from pitchlake.operators.plate_appearances import find_long_games
 from pitchlake.plans import audits, hitters, loads, pitchers, scoring, stages
+from pitchlake.sources.warehouse import scan_table
 from tests.builders import session_settings
 from tests.statements import STATEMENTS
 
@@ -74,7 +75,8 @@ def test_the_search_for_long_games_is_pushed_to_the_scan(spark, small_dir):
         (hitters.situational_splits, 9, None, 2),
         (pitchers.pitcher_batter_matchups, 8, "IsNotNull(pitch_type)", 2),
         (scoring.run_expectancy, 5, "LessThanOrEqual(outs_before,2)", 3),
-        (scoring.run_expectancy_to_inning_end, 10, None, 3),
+        (scoring.run_expectancy_to_inning_end, 10, None, 2),
+        (pitchers.times_through_order, 6, None, 2),
         (loads.derive_at_bats, 16, "IsNotNull(pitcher)", 1),
         (stages.scan_pitch_feed, 33, "GreaterThanOrEqual(game_date,2023-08-01)", 0),
     ],
@@ -86,3 +88,19 @@ def test_table_is_read_once_and_only_as_far_as_needed(planned, plan, columns, pu
     assert read.count(":") == columns
     assert pushed is None or pushed in details
     assert len(re.findall(r"\) Exchange\n", details)) == shuffles
+
+
+def test_plays_are_put_in_order_with_one_shuffle(spark, small_dir):
+    steps = explained(runs.plays_with_state(scan_table(spark, small_dir, "at_bats"), ["batter_id"]), "simple")
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)", steps) == ["game_id"]
+    assert steps.count("Exchange") == 1
+
+
+def test_a_hot_batter_costs_no_further_pass_over_the_table(spark, small_dir):
+    with (
+        session_settings(spark, {skew.HOT_KEY_SETTING: 16}),
+        patch.object(trends, "materialize", wraps=trends.materialize) as stored,
+    ):
+        report = hitters.rolling_trends(spark, small_dir)
+    plans = [*(call.args[0] for call in stored.call_args_list), report]
+    assert ["FileScan" in explained(plan, "simple") for plan in plans] == [True, False, False]

@@ -134,3 +134,45 @@ def test_streams_can_share_their_folders(spark, tmp_path):
     job = job_in(spark, tmp_path)
     assert values(dashboards.keep_rolling_form(job, games=1), "label") == [("hot",)]
     assert values(dashboards.keep_season_totals(job), "hits") == [(1,)]
+
+
+def test_a_file_without_an_id_column_stops_the_ingest(spark, tmp_path):
+    write_file(builders.feed(spark, [{}]), tmp_path / "landing" / "0.parquet")
+    warehouse = feed.ingest_incremental(job_in(spark, tmp_path))
+    write_file(builders.feed(spark, [{"revision": 2}]).drop("pitcher"), tmp_path / "landing" / "1.parquet")
+    with pytest.raises(StreamingQueryException, match="lacks pitcher"):
+        feed.ingest_incremental(job_in(spark, tmp_path))
+    assert warehouse.count(["pitches", "at_bats"]) == {"pitches": 1, "at_bats": 1}
+
+
+def test_a_late_pitch_leaves_the_other_plays_of_its_date_alone(spark, tmp_path):
+    write_file(builders.feed(spark, [{}, {"at_bat_number": 2}]), tmp_path / "landing" / "0.parquet")
+    other_play = values(feed.ingest_incremental(job_in(spark, tmp_path)).read("at_bats").where("at_bat_number = 2"))
+    write_file(builders.feed(spark, [{"pitch_number": "2", "events": "walk"}]), tmp_path / "landing" / "1.parquet")
+    at_bats = feed.ingest_incremental(job_in(spark, tmp_path)).read("at_bats")
+    assert values(at_bats.where("result != 'walk'")) == other_play and at_bats.count() == 2
+
+
+@pytest.mark.parametrize(
+    ("stream", "rows", "partitions"),
+    [
+        (feed.assemble_plate_appearances, builders.feed, 2),
+        (dashboards.keep_season_totals, builders.at_bats, 3),
+        (lambda job: dashboards.keep_rolling_form(job, games=1), builders.at_bats, 2),
+    ],
+    ids=["plate_appearances", "season_totals", "form"],
+)
+def test_a_small_batch_writes_one_partition_of_each_table(spark, tmp_path, stream, rows, partitions):
+    def play(number: int) -> dict:
+        ids = dict.fromkeys(("game_pk", "game_id", "batter", "batter_id"), number)
+        return {**ids, "game_date": DAY - timedelta(200 * number)}
+
+    def files() -> set[Path]:
+        return {file for file in tmp_path.rglob("part-*.parquet") if "=" in file.parent.name}
+
+    write_file(rows(spark, map(play, range(20))), tmp_path / "landing" / "0.parquet")
+    before, old_files = values(stream(job_in(spark, tmp_path))), files()
+    late = {**play(19), "at_bat_id": 99, "at_bat_number": 77}
+    write_file(rows(spark, [late]), tmp_path / "landing" / "1.parquet")
+    assert len(set(values(stream(job_in(spark, tmp_path)))) - set(before)) == 1
+    assert len({file.parent for file in files() ^ old_files}) == partitions
