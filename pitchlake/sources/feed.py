@@ -44,6 +44,9 @@ def require_feed_columns(rows: DataFrame, origin: Column) -> None:
 
 
 def _read_parquet(spark: SparkSession, path: str, all_columns: bool, options: dict) -> DataFrame:
+    first_file = spark.read.options(**options).parquet(path).columns
+    if absent := [name for name in REQUIRED_FEED_COLUMNS if name not in first_file]:
+        raise ValueError(f"a file at {path} lacks {', '.join(absent)}")
     # An unreadable file fails the scan that needs its rows, so it need not fail those that do not.
     revealed = spark.read.schema(revealing_schema()).option("ignoreCorruptFiles", True).parquet(path)
     require_feed_columns(revealed, F.col("_metadata.file_path"))

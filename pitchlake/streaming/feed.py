@@ -28,6 +28,7 @@ PLATE_APPEARANCE_COLUMNS = (
     "last_pitch_number",
     "result",
     "complete",
+    "game_date",
 )
 HEALTH_COLUMNS = {"hour_start": "timestamp", **dict.fromkeys(HEALTH_COUNTS, "bigint")}
 

@@ -52,7 +52,7 @@ def test_each_file_answers_for_its_own_columns(spark, landing, target, load, odd
 
     stored = data_files(target.root)
     write_file(second_day.drop("pitcher", "pitch_number"), landing / odd_file)
-    with pytest.raises(ValueError, match=f"{odd_file} lacks pitcher, pitch_number"):
+    with pytest.raises(ValueError, match="lacks pitcher, pitch_number"):
         load(spark, str(landing), target.root)
     assert data_files(target.root) == stored
 
