@@ -137,24 +137,32 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return with_running(rows, keys, order, {name: running_count()})
 
 
-def trailing_sums(
-    numbered: DataFrame, keys: Sequence[str], position: str, length: int, sums: Mapping[str, str]
+def over_frames(
+    numbered: DataFrame, keys: Sequence[str], position: str, before: int, after: int, aggregates: Mapping[str, Column]
 ) -> DataFrame:
-    """Add sums over each row and the ``length - 1`` before it. ``sums`` maps new names to measures.
+    """Add the named aggregates over each row, the rows ``before`` it and those ``after`` it in its group.
 
-    The last rows of a block are lent to the next one, so that every frame lies within one block.
+    The outer rows of a block are lent to its neighbours, so that every frame lies within one block.
     """
-    block_rows = max(hot_key_rows(numbered.sparkSession), length)
-    own_block, last_block = f"{position} DIV {block_rows}", f"({position} + {length - 1}) DIV {block_rows}"
-    frame = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(1 - length, 0)
+    block_rows = max(hot_key_rows(numbered.sparkSession), before + 1 + after)
+    first, own, last = (f"greatest({position} + {offset}, 0) DIV {block_rows}" for offset in (-after, 0, before))
+    frame = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(-before, after)
     return (
-        numbered.selectExpr("*", f"explode(sequence({own_block}, {last_block})) AS _block")
-        .withColumns({name: F.sum(measure).over(frame) for name, measure in sums.items()})
-        .where(f"_block = {own_block}")
+        numbered.selectExpr("*", f"explode(sequence({first}, {last})) AS _block")
+        .withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
+        .where(f"_block = {own}")
         .drop("_block")
     )
 
 
+def trailing_sums(
+    numbered: DataFrame, keys: Sequence[str], position: str, length: int, sums: Mapping[str, str]
+) -> DataFrame:
+    """Add sums over each row and the ``length - 1`` before it. ``sums`` maps new names to measures."""
+    aggregates = {name: F.sum(measure) for name, measure in sums.items()}
+    return over_frames(numbered, keys, position, length - 1, 0, aggregates)
+
+
 def consecutive_runs(numbered: DataFrame, keys: Sequence[str], position: str, spans: Sequence[str]) -> DataFrame:
     """One row per maximal run of a group's rows with consecutive positions.
 

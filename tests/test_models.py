@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import groupby, permutations
 
 import numpy as np
 import pandas as pd
@@ -145,19 +145,25 @@ class TestOpponentAdjustedOnBase:
 
 class TestNearestNeighbours:
     @staticmethod
-    def brute_force(ids: np.ndarray, points: np.ndarray, k: int = 5) -> list[tuple]:
-        nearest = []
-        for own_id, point in zip(ids, points):
-            others = sorted(zip(((points - point) ** 2).sum(axis=1)[ids != own_id], ids[ids != own_id]))
-            nearest += [(own_id, rank, other, squared) for rank, (squared, other) in enumerate(others[:k], 1)]
-        return sorted(nearest)
-
-    def test_similar_batters_are_the_true_nearest(self, spark, data_dir):
+    def assert_near_brute_force(found: list[tuple], ids: np.ndarray, points: np.ndarray) -> None:
+        """Five different others each, ranked by their true distance, and nine in ten of them among the nearest."""
+        point_of, right = dict(zip(ids, points)), 0
+        assert [row[:2] for row in found] == [(own, rank) for own in sorted(ids) for rank in range(1, 6)]
+        for own, rows in groupby(found, key=lambda row: row[0]):
+            listed = [(squared, other) for _, _, other, squared in rows]
+            true = {(((point_of[own] - point_of[other]) ** 2).sum(), other) for _, other in listed if other != own}
+            assert listed == sorted(true)
+            fifth = np.sort(((points - point_of[own]) ** 2).sum(axis=1))[5]
+            right += sum(squared <= fifth for squared, _ in listed)
+        assert right >= 0.9 * len(found)
+
+    @pytest.mark.parametrize("folder", ["large_dir", "rough_dir"])
+    def test_similar_batters_are_nearly_all_the_true_nearest(self, request, spark, folder):
+        data_dir = request.getfixturevalue(folder)
         lines = query(data_dir, hitters_sql.BATTING_PERFORMANCE).dropna(subset="batting_avg")
         points = (lines[list(neighbours.PROFILE)] * 1000).round().to_numpy(int)
-        nearest = self.brute_force(lines.batter_id.to_numpy(), points)
-        expected = [(*row[:3], math.sqrt(row[3]) / 1000) for row in nearest]
-        assert values(estimates.similar_batters(spark, data_dir)) == expected
+        found = [(*row[:3], round((row[3] * 1000) ** 2)) for row in values(estimates.similar_batters(spark, data_dir))]
+        self.assert_near_brute_force(found, lines.batter_id.to_numpy(), points)
 
     def test_crowds_copies_and_outliers(self, spark, either_key_size):
         draws = np.random.default_rng(1)
@@ -165,7 +171,7 @@ class TestNearestNeighbours:
         points = np.vstack([crowd, copies, draws.integers(0, 1000, (100, 5)), [[0] * 5, [90_000, 0, 0, 0, 7]]])
         ids, axes = draws.permutation(len(points)), list("abcde")
         rows = literal_table(spark, np.column_stack([ids, points]).tolist(), dict.fromkeys(["id", *axes], "bigint"))
-        assert values(neighbours.nearest_neighbours(rows, "id", axes, 5)) == self.brute_force(ids, points)
+        self.assert_near_brute_force(values(neighbours.nearest_neighbours(rows, "id", axes, 5)), ids, points)
 
     def test_fewer_rows_than_neighbours(self, spark):
         rows = literal_table(spark, [(1, 0, 0), (2, 3, 4), (3, 0, 0)], dict.fromkeys(["id", "x", "y"], "bigint"))
@@ -301,26 +307,24 @@ class TestSwings:
             assert found[batter] == pytest.approx((len(own), hits, chances.sum(), luck))
 
 
-class TestLeverage:
-    @pytest.fixture(scope="class")
-    def table(self, spark, medium_dir) -> pd.DataFrame:
-        """The sample plays, and four situations that are added once each."""
-        late = {"inning": 8, "half_inning": "bot", **runners("123")}
-        rare = [
-            late, {**late, "inning": 2, "home_score": 9}, {**late, "inning": 5, "home_score": 2}, {**late, "inning": 9}
-        ]
-        added = builders.at_bats(spark, [{**play, "game_id": -1} for play in rare])
-        found = leverage.leverage_index(scan_table(spark, medium_dir, "at_bats").union(added)).toPandas()
-        return found.set_index(["inning_group", "half_inning", "outs", "base_state", "home_lead"])
+@pytest.fixture(scope="module")
+def stakes(spark, medium_dir) -> pd.DataFrame:
+    """The leverage of the sample plays, and of four situations that are added once each."""
+    rare = [{"inning": 8}, {"inning": 2, "home_score": 9}, {"inning": 5, "home_score": 2}, {"inning": 9}]
+    added = builders.at_bats(spark, [{**play, "game_id": -1, "half_inning": "bot", **runners("123")} for play in rare])
+    found = leverage.leverage_index(scan_table(spark, medium_dir, "at_bats").union(added)).toPandas()
+    return found.set_index(["inning_group", "half_inning", "outs", "base_state", "home_lead"]).sort_index()
 
-    def test_late_and_close_outranks_early_and_lopsided(self, table):
-        loaded = table.leverage[:, "bot", 0, "123"]
+
+class TestLeverage:
+    def test_late_and_close_outranks_early_and_lopsided(self, stakes):
+        loaded = stakes.leverage[:, "bot", 0, "123"]
         assert loaded[9, 0] > 1.5 and loaded[8, 0] > 1.5 > loaded[5, 2] > loaded[2, 4]
-        assert 0.7 < table.leverage[1, "top", 0, "___", 0] < 1
-        assert np.average(table.leverage, weights=table.situations) == pytest.approx(1)
+        assert 0.7 < stakes.leverage[1, "top", 0, "___", 0] < 1
+        assert np.average(stakes.leverage, weights=stakes.situations) == pytest.approx(1)
 
-    def test_the_top_is_decided_by_the_situation_and_not_by_a_lucky_play(self, table):
-        top = table.nlargest(10, "leverage").reset_index()
+    def test_the_top_is_decided_by_the_situation_and_not_by_a_lucky_play(self, stakes):
+        top = stakes.nlargest(10, "leverage").reset_index()
         assert (top.inning_group >= 8).all() and (top.home_lead.abs() <= 2).all() and (top.base_state != "___").all()
 
     def test_a_game_of_home_runs_and_strikeouts_worked_by_hand(self):
