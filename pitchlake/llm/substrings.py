@@ -67,15 +67,16 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         lone_starts, lone_owners = from_lists(docs["lone"])
         shared = np.ones(len(firsts), bool)
         shared[np.searchsorted(firsts, words.bounds[lone_owners] + lone_starts.to_numpy())] = False
-        owners, firsts = owners[shared], firsts[shared]
-        yield pa.record_batch(
-            {
-                "anchor": anchors[shared],
-                "doc_id": docs["doc_id"].take(owners),
-                "start": (firsts - words.bounds[owners]).astype(np.int32),
-                "text": words.excerpts(firsts, windows[shared] + window - 1),
-            }
-        )
+        # A run of one word has a fragment for each window, and so many times its own length.
+        for part in np.array_split(np.flatnonzero(shared), 1 + shared.sum() * window // _SHARD_WORDS):
+            yield pa.record_batch(
+                {
+                    "anchor": anchors[part],
+                    "doc_id": docs["doc_id"].take(owners[part]),
+                    "start": (firsts[part] - words.bounds[owners[part]]).astype(np.int32),
+                    "text": words.excerpts(firsts[part], windows[part] + window - 1),
+                }
+            )
 
 
 def _shards(batches: Iterator[pa.RecordBatch], fragments: int) -> Iterator[pa.Table]:
