@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.tables import one_row_per_id, store, texts_of
+from pitchlake.llm.tables import Scratch, one_row_per_id, store, texts_of
 
 # Hashes in a sketch beyond those a contained item can lack. Each one makes a chance candidate less likely.
 _SPARE_HASHES = 3
@@ -104,13 +104,11 @@ def find_contamination(
     texts = one_row_per_id(texts_of(docs), "doc_id", "text")
     items = benchmark.select("item_id", _words("text").alias("words")).where("size(words) > 0")
     items = items.withColumn("wording", F.unhex(F.md5(F.array_join("words", " "))))
-    wordings = store(_distinct_items(items, shingle_words, share))
-    sketches = store(_sketches(wordings, shingle_words, share))
-    matches = store(_verify(texts, store(_candidates(texts, sketches, shingle_words)), wordings))
-    return matches.join(store(items.select("wording", "item_id").distinct()), "wording").select(
-        "doc_id",
-        "item_id",
-        F.col("size").cast("long").alias("item_shingles"),
-        F.col("shared").alias("shared_shingles"),
-        (F.col("shared") / F.col("size")).alias("containment"),
-    )
+    with Scratch(docs.sparkSession) as scratch:
+        wordings = scratch.store(_distinct_items(items, shingle_words, share))
+        sketches = scratch.store(_sketches(wordings, shingle_words, share))
+        candidates = scratch.store(_candidates(texts, sketches, shingle_words))
+        matches = scratch.store(_verify(texts, candidates, wordings))
+        found = matches.join(scratch.store(items.select("wording", "item_id").distinct()), "wording")
+        figures = "bigint(size) AS item_shingles", "shared AS shared_shingles", "shared / size AS containment"
+        return store(found.selectExpr("doc_id", "item_id", *figures))
