@@ -69,24 +69,27 @@ def _bucket_members(sketches: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _pairs_with_leaders(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each member ``b`` once with each of its leaders ``a``, and whether they met ``among_others``."""
     ranked = members.withColumn("company", F.sum("size").over(Window.partitionBy("doc_id")))
     leaders = ranked.groupBy("bucket").agg(F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("a"))
-    return members.join(scratch.store(leaders), "bucket").selectExpr("a", "doc_id AS b").where("a != b")
+    led = members.join(scratch.store(leaders), "bucket").where("a != doc_id").groupBy("a", F.col("doc_id").alias("b"))
+    return scratch.store(led.agg((F.max("size") > 2).alias("among_others")))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    both = pairs.distinct().join(sets.toDF("b", "b_set"), "b").join(sets.toDF("a", "a_set"), "a")
+    both = pairs.join(sets.toDF("b", "b_set"), "b").join(sets.toDF("a", "a_set"), "a")
     sizes = both.selectExpr(
         "a", "b", "size(a_set) AS a_size", "size(b_set) AS b_size", "size(array_intersect(a_set, b_set)) AS overlap"
     )
     return scratch.store(sizes).where(_enough("overlap", "a_size", "b_size", threshold)).select("a", "b")
 
 
-def _unsettled(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """``doc_id`` and ``group`` of the members of buckets in which two groups have not been compared."""
-    grouped = relabel(members.where("size > 2").withColumn("group", F.col("doc_id")), "group", components)
-    mixed = grouped.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
-    return scratch.store(grouped.join(scratch.store(mixed), "bucket").select("doc_id", "group").distinct())
+def _unsettled(led: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """``doc_id`` and ``group`` of the leaders whose members are not all in their group, and of those members."""
+    followings = led.where("among_others").selectExpr("a AS leader", "explode(array(a, b)) AS doc_id").distinct()
+    grouped = scratch.store(relabel(followings.withColumn("group", F.col("doc_id")), "group", components))
+    mixed = grouped.groupBy("leader").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
+    return scratch.store(grouped.join(scratch.store(mixed), "leader").select("doc_id", "group").distinct())
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
@@ -129,6 +132,7 @@ def _pairs_across_groups(prefixes: DataFrame, threshold: Fraction, scratch: Scra
         met.where("x.group != y.group AND (x.size, x.doc_id) < (y.size, y.doc_id)")
         .where(_enough("least(x.rest, y.rest)", "x.size", "y.size", threshold))
         .selectExpr("x.doc_id AS a", "y.doc_id AS b")
+        .distinct()
     )
 
 
@@ -157,13 +161,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: fl
         worded = sketches.where("n_shingles > 0")
         copies = _exact_copies(worded, scratch)
         members = _bucket_members(worded.join(copies, F.col("doc_id") == F.col("node"), "left_anti"), scratch)
-        compared = texts.join(scratch.store(members.select("doc_id").distinct()), "doc_id")
+        led = _pairs_with_leaders(members, scratch)
+        compared = texts.join(scratch.store(led.selectExpr("explode(array(a, b)) AS doc_id").distinct()), "doc_id")
         sets = scratch.store(
             compared.mapInArrow(partial(_list_shingles, width=shingle_words), "doc_id long, shingles array<long>")
         )
 
-        links = _verify(_pairs_with_leaders(members, scratch), sets, ratio, scratch)
-        unsettled = _unsettled(members, connected_components(links, scratch), scratch)
+        links = _verify(led, sets, ratio, scratch)
+        unsettled = _unsettled(led, connected_components(links, scratch), scratch)
         prefixes = _prefixes(sets.join(unsettled, "doc_id"), ratio, scratch)
         links = links.union(_verify(_pairs_across_groups(prefixes, ratio, scratch), sets, ratio, scratch))
 

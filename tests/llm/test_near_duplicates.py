@@ -53,10 +53,11 @@ def test_groups_match_all_pairs(spark, texts, width, threshold):
 
 
 def test_the_prefix_filter_finds_what_the_leaders_miss(spark, texts):
-    def with_few_pairs(members, scratch, pairs=near_duplicates._pairs_with_leaders):
-        return pairs(members.where("size = 2 OR doc_id % 4 = 0"), scratch)
+    def forgetful(pairs, *arguments, verify=near_duplicates._verify):
+        led = "among_others" in pairs.columns
+        return verify(pairs.where("NOT among_others OR b % 4 = 0") if led else pairs, *arguments)
 
-    with patch.multiple(near_duplicates, _pairs_with_leaders=with_few_pairs, _TILE_ROWS=7):
+    with patch.multiple(near_duplicates, _verify=forgetful, _TILE_ROWS=7):
         assert values(group_near_duplicates(documents(spark, texts), 4)) == brute_force(texts, 4, Fraction(4, 5))
 
 
