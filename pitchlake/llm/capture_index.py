@@ -142,7 +142,7 @@ def look_up_captures(urls: DataFrame, path: str, columns: str, by_prefix: bool =
     """The ``columns`` of the captures whose key is that of a ``url`` in ``urls``, or begins with it.
 
     A key is looked up once, however many URLs have it. Only the list of shards, one row for each task that wrote
-    the index, passes through the driver.
+    the index, is ever gathered in one place.
     """
     spark = urls.sparkSession
     folder, tasks = folder_at(spark, path), full_parallelism(spark)

@@ -145,7 +145,8 @@ class DualTraversal:
         b_first, b_count = self._opened(self.right, b, self.left.radii[a])
         sizes = a_count * b_count
         for pair in np.flatnonzero(sizes >= _MATRIX_PAIRS):
-            yield from self._survivors(a_first[pair] + np.arange(a_count[pair]), b_first[pair] + np.arange(b_count[pair]))
+            siblings = a_first[pair] + np.arange(a_count[pair]), b_first[pair] + np.arange(b_count[pair])
+            yield from self._survivors(*siblings)
         small = np.flatnonzero(sizes < _MATRIX_PAIRS)
         portions = np.cumsum(sizes[small]) * self.left.vectors.shape[1] // _PAIRS_AT_ONCE
         for portion in np.unique(portions):

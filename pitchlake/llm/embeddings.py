@@ -81,8 +81,8 @@ def _meetings(cells: DataFrame, centres: np.ndarray, threshold: float) -> DataFr
     first, second = np.triu_indices(len(centres))
     gaps = np.concatenate([np.linalg.norm(centres[row:] - centre, axis=1) for row, centre in enumerate(centres)])
     level = cells.sparkSession.createDataFrame(pa.table({"a": first, "b": second, "gap": gaps}))
-    sides = [cells.select("length", "cell", "radius", "blocks").toDF("length", s, f"{s}_radius", f"{s}_n") for s in "ab"]
-    near = level.join(sides[0], "a").join(sides[1], ["length", "b"])
+    a_cells, b_cells = (cells.toDF("length", side, f"{side}_radius", f"{side}_n") for side in "ab")
+    near = level.join(a_cells, "a").join(b_cells, ["length", "b"])
     near = near.where(F.col("gap") - F.col("a_radius") - F.col("b_radius") <= float(chord(threshold)) + SLACK)
     blocks = near.withColumn("i", F.expr("explode(sequence(0L, a_n - 1))")).repartition("a", "b", "i")
     blocks = blocks.withColumn("j", F.expr("explode(sequence(if(a = b, i, 0L), b_n - 1))"))

@@ -42,7 +42,8 @@ class Lexicon:
         self._budgets = np.array([budgets[prefix] for prefix in prefixes])
         self._fanouts = np.bincount([node_of[prefix[:-1]] for prefix in prefixes[1:]], minlength=len(prefixes))
         self._first_children = 1 + bounds_of(self._fanouts)
-        self._alphabet, self._letters = np.unique([ord(prefix[-1:] or "\0") for prefix in prefixes], return_inverse=True)
+        last_letters = [ord(prefix[-1:] or "\0") for prefix in prefixes]
+        self._alphabet, self._letters = np.unique(last_letters, return_inverse=True)
         self._words, self._stems = np.full((2, len(prefixes)), NO_TERM)
         for number, term in enumerate(terms):
             (self._stems if term.endswith(ANY_ENDING) else self._words)[node_of[term.removesuffix(ANY_ENDING)]] = number

@@ -26,6 +26,7 @@ from pitchlake.llm.superminhash import band_keys, rows_per_band, shingle_sets, s
 from pitchlake.llm.tables import Scratch, one_row_per_id, store, texts_of
 
 _TILE_ROWS = 1_000
+_MIXED = "min(group) != max(group) AS mixed"
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int, band_rows: int) -> Iterator[pa.RecordBatch]:
@@ -88,7 +89,7 @@ def _unsettled(led: DataFrame, components: DataFrame, scratch: Scratch) -> DataF
     """``doc_id`` and ``group`` of the leaders whose members are not all in their group, and of those members."""
     followings = led.where("among_others").selectExpr("a AS leader", "explode(array(a, b)) AS doc_id").distinct()
     grouped = scratch.store(relabel(followings.withColumn("group", F.col("doc_id")), "group", components))
-    mixed = grouped.groupBy("leader").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
+    mixed = grouped.groupBy("leader").agg(F.expr(_MIXED)).where("mixed")
     return scratch.store(grouped.join(scratch.store(mixed), "leader").select("doc_id", "group").distinct())
 
 
@@ -98,7 +99,7 @@ def _prefixes(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFra
     ``rest`` counts the document's shingles from that one on. Those that no other group has are left out.
     """
     shingles = sets.select("doc_id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    counted = shingles.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("group") != F.max("group")).alias("mixed"))
+    counted = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.expr(_MIXED))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), "shingle")
     ranked = shingles.join(scratch.store(counted.where("mixed")), "shingle").select(
         "shingle", "doc_id", "group", "size", F.row_number().over(commonest_first).alias("rest")

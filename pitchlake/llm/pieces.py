@@ -175,4 +175,4 @@ class Lattice:
             nodes, positions = self._targets[edges], positions + self._lengths[edges]
         starts = np.flatnonzero(chosen >= 0)
         edges, spans = chosen[starts], np.searchsorted(starts, np.column_stack([resumes, stops]))
-        return {text: np.concatenate([prefixes[text], edges[start:stop]]) for text, (start, stop) in zip(prefixes, spans)}
+        return {text: np.append(prefixes[text], edges[start:stop]) for text, (start, stop) in zip(prefixes, spans)}

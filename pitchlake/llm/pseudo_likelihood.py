@@ -106,7 +106,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _learn_coding(counts: DataFrame, reach: int) -> tuple[_Coding, int]:
-    """The coding, and the number of tokens in the corpus. A class's total counts each token, and one unseen, once more."""
+    """The coding and the corpus's tokens. A class's total counts each of its tokens, and an unseen one, once more."""
     class_totals, tokens = np.ones(_OWN_CLASSES + _ENDING_CLASSES), 0
     for ending, n, distinct in counts.groupBy(F.pmod("key", _ENDING_CLASSES)).agg(F.sum("n"), F.count("*")).collect():
         class_totals[_OWN_CLASSES + ending] += n + distinct
@@ -202,4 +202,4 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
         totals = scored.join(credits, "doc_id", "left").selectExpr(
             "doc_id", "n_tokens", "score + coalesce(credit, 0) AS log_pseudo_likelihood"
         )
-        return store(totals.withColumn("pseudo_perplexity", F.expr("exp(try_divide(-log_pseudo_likelihood, n_tokens))")))
+        return store(totals.selectExpr("*", "exp(try_divide(-log_pseudo_likelihood, n_tokens)) AS pseudo_perplexity"))

@@ -126,8 +126,8 @@ def _encode(
         lattice, seeds = Lattice(docs["text"], vocabulary, alpha), docs["seed"].to_numpy().view(np.uint64)
         searches = [_Search(lattice, seed) for seed in seeds.tolist()]
         for turn in range(samples):
-            prefixes = {row: edges for row, search in enumerate(searches) if (edges := search.next_prefix()) is not None}
-            if not prefixes:
+            wanted = (search.next_prefix() for search in searches)
+            if not (prefixes := {row: edges for row, edges in enumerate(wanted) if edges is not None}):
                 break
             for row, path in lattice.complete(prefixes, mix(seeds, turn)).items():
                 searches[row].emit(path)

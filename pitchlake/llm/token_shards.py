@@ -187,9 +187,8 @@ def write_training_order(
         per_wave = max(1, math.ceil(layout.shards / waves))
         for first in range(0, layout.shards, per_wave):
             shards = range(first, min(first + per_wave, layout.shards))
-            parts = stream.mapInArrow(
-                partial(_cut_sequences, layout=layout, shards=shards), "shard long, slot long, start long, tokens binary"
-            )
+            cut = partial(_cut_sequences, layout=layout, shards=shards)
+            parts = stream.mapInArrow(cut, "shard long, slot long, start long, tokens binary")
             # Slots are spread evenly, so the ranges follow from arithmetic and need no sample.
             writers = min(tasks, len(shards))
             ranged = parts.repartitionById(writers, F.expr(f"int((shard - {first}) * {writers} DIV {len(shards)})"))
@@ -204,7 +203,7 @@ def write_training_order(
 def _read_shards(
     batches: Iterator[pa.RecordBatch], folder: Folder, layout: Layout, first_slot: int
 ) -> Iterator[pa.RecordBatch]:
-    step = max(1, _READ_BYTES // layout.stride)
+    step, length = max(1, _READ_BYTES // layout.stride), layout.sequence_length
     with RangeReader(folder) as reader:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             stop = min((shard + 1) * layout.sequences_per_shard, layout.sequences)
@@ -217,8 +216,8 @@ def _read_shards(
                         "slot": slots,
                         "shard": np.full(len(slots), shard),
                         "sequence_no": numbers,
-                        "n_tokens": np.minimum(layout.tokens - numbers * layout.sequence_length, layout.sequence_length),
-                        "token_ids": to_lists(ids.astype(np.int32), np.arange(len(slots) + 1) * layout.sequence_length),
+                        "n_tokens": np.minimum(layout.tokens - numbers * length, length),
+                        "token_ids": to_lists(ids.astype(np.int32), np.arange(len(slots) + 1) * length),
                     }
                 )
 

@@ -20,7 +20,7 @@ AT_WHITESPACE = byte_kinds(WHITESPACE)
 
 @dataclass(frozen=True)
 class Words:
-    """Word i is ``data[starts[i]:stops[i]]``. ``bounds`` divides the words among the texts, ``text_bounds`` the bytes."""
+    """Word i is ``data[starts[i]:stops[i]]``. ``bounds`` divides words among the texts, ``text_bounds`` bytes."""
 
     data: np.ndarray
     text_bounds: np.ndarray

@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "12 345",
     "\x00 nul",
     "Ünï ÇODE İ ß",
-    "a b c\x1fd",
+    "a\u00a0b\u2003c\x1fd",
     "漢字 😀 ▁",
     " edge ",
 ]

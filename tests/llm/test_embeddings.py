@@ -20,7 +20,9 @@ def clustered(dimensions: int, seed: int = 0) -> np.ndarray:
     """Scattered vectors and clusters from very tight to wider than the threshold, at all kinds of lengths."""
     random = np.random.default_rng(seed)
     spreads = np.repeat([1e-9, 0.01, 0.2, 0.35, 0.5, 100, 100], 70)[:, None]
-    vectors = np.repeat(random.normal(size=(7, dimensions)), 70, axis=0) + spreads * random.normal(size=(490, dimensions))
+    vectors = np.repeat(
+        random.normal(size=(7, dimensions)), 70, axis=0
+    ) + spreads * random.normal(size=(490, dimensions))
     return random.permutation(vectors * random.lognormal(0, 3, (490, 1)))
 
 
@@ -60,7 +62,9 @@ def test_unusable_vectors_other_lengths_and_a_tie_at_the_threshold(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, -inf]] * 2
     linked = [[1.0, 0.0, 0.0, 0.0], [9.0, 3.0, 3.0, 1.0], [1e300, 1e300], [1e-320, 1e-320], [1.0, 0.0], [1.0, -0.0]]
     alone = [[9.0, -3.0, -3.0, -1.0000001], [1.0, 0.0, 0.0]]
-    groups = values(group_similar_vectors(embeddings(spark, linked + alone + unusable)), "vec_id", "n_links", "component_id")
+    groups = values(
+        group_similar_vectors(embeddings(spark, linked + alone + unusable)), "vec_id", "n_links", "component_id"
+    )
     assert groups == [(n, 1, n - n % 2) for n in range(6)] + [(n, 0, n) for n in range(6, 20)]
 
 

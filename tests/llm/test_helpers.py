@@ -44,7 +44,9 @@ def test_rows_that_share_an_id_count_once(spark):
 
 
 def test_a_sample_is_bounded_and_keeps_rare_labels_whole(spark):
-    labels = spark.range(20_000).selectExpr("id AS doc_id", "CASE WHEN id < 7 THEN 'rare' WHEN id > 9 THEN 'usual' END l")
+    labels = spark.range(20_000).selectExpr(
+        "id AS doc_id", "CASE WHEN id < 7 THEN 'rare' WHEN id > 9 THEN 'usual' END l"
+    )
     (_, rare), (_, usual) = values(sample_per_label(labels, "l", 500).groupBy("l").count())
     assert rare == 7 and 400 < usual < 600
 

@@ -19,7 +19,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_reac
 def brute_force(texts: list, width: int, threshold: Fraction) -> list[tuple]:
     worded = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(w[start : start + width]) for start in range(max(len(w) - width, 0) + 1) if w} for w in worded]
-    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and len(a & b) >= threshold * len(a | b)]
+    links = [
+        (i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and len(a & b) >= threshold * len(a | b)
+    ]
     groups = smallest_reachable(range(len(texts)), links)
     return [(doc_id, len(sets[doc_id]), group, doc_id == group) for doc_id, group in groups.items()]
 
@@ -28,7 +30,9 @@ def brute_force(texts: list, width: int, threshold: Fraction) -> list[tuple]:
 def texts() -> list:
     """Near copies, a chain, boilerplate and exact ties, many of them close to the threshold on either side."""
     chance = Random(3)
-    original, boilerplate, chain, tie = prose(chance, 150), prose(chance, 80), prose(chance, 500).split(), prose(chance, 43)
+    original, boilerplate, chain, tie = prose(
+        chance, 150
+    ), prose(chance, 80), prose(chance, 500).split(), prose(chance, 43)
     texts = [
         *ODD_TEXTS * 2,
         *["Two Words", "two  words", "É", "é"],
@@ -64,7 +68,9 @@ def test_the_prefix_filter_finds_what_the_leaders_miss(spark, texts):
 def test_large_buckets_cost_few_comparisons(spark):
     chance = Random(4)
     original, boilerplate = prose(chance, 150), prose(chance, 100)
-    texts = [*(edited(chance, original, 1) for _ in range(800)), *(f"{boilerplate} {prose(chance, 16)}" for _ in range(800))]
+    texts = [
+        *(edited(chance, original, 1) for _ in range(800)), *(f"{boilerplate} {prose(chance, 16)}" for _ in range(800))
+    ]
     compared = []
 
     def counting(pairs, *arguments, verify=near_duplicates._verify):

@@ -38,7 +38,9 @@ def test_gradient_matches_finite_differences():
     network = replace(network, weights=random.normal(0, 0.3, len(network.weights)))
     windows, classes = random.integers(6, size=(9, 4)), random.integers(5, size=9)
     for step in random.normal(0, 1e-7, (20, len(network.weights))):
-        up, down = (replace(network, weights=network.weights + s).log_probabilities(windows, classes) for s in (step, -step))
+        up, down = (
+            replace(network, weights=network.weights + s).log_probabilities(windows, classes) for s in (step, -step)
+        )
         assert network.gradient(windows, classes) @ step == pytest.approx((down - up).mean() / 2, rel=1e-4)
 
 
@@ -62,7 +64,9 @@ def test_a_score_is_the_sum_over_all_tokens(spark, model, texts):
 
 def test_either_side_alone_predicts_the_masked_token(model):
     def chance_of_middle(text: str) -> float:
-        return math.exp(model.network.log_probabilities(*model.coding.examples(model.coding.encode(pa.array([text])), [2]))[0])
+        return math.exp(
+            model.network.log_probabilities(*model.coding.examples(model.coding.encode(pa.array([text])), [2]))[0]
+        )
 
     neither = chance_of_middle(". left2 middle1 right3 name1")
     assert chance_of_middle(". left1 middle1 right1 name1") > 0.6

@@ -55,7 +55,8 @@ def test_toxic_documents_are_caught_among_the_held_out(spark, large_dir):
     scored = queries.toxicity(spark, large_dir).where("held_out")
     judged = scored.join(queries.read_table(spark, large_dir, "labels"), "doc_id")
     (_, false_alarms), (_, recall) = values(judged.groupBy("toxic").agg(F.avg("predicted")))
-    assert recall > 0.95 and false_alarms < 0.01
+    # One in twenty of the sample documents that are marked toxic is repetitive junk without any insult to find.
+    assert recall >= 0.95 and false_alarms < 0.01
 
 
 def test_languages_of_the_held_out(spark, medium_dir):
@@ -70,5 +71,7 @@ def test_held_out_labels_change_nothing(spark, small_dir, tmp_path, query):
     def mislabel(rows: list[dict]) -> list[dict]:
         return [row | {"lang": "xx", "toxic": 1} if is_held_out(row.get("doc_id")) else row for row in rows]
 
-    honest, misled = (values(query(spark, folder)) for folder in (small_dir, copy_tables(small_dir, tmp_path, mislabel)))
+    honest, misled = (
+        values(query(spark, folder)) for folder in (small_dir, copy_tables(small_dir, tmp_path, mislabel))
+    )
     assert len(honest) == 200 and misled == [pytest.approx(row) for row in honest]

@@ -38,7 +38,9 @@ def chances(vocabulary, processor) -> dict[tuple, float]:
                 yield from ((piece, *tail) for tail in spellings(rest[length:]))
 
     weights = {
-        ids: math.exp(ALPHA * vocabulary.log_weights[list(ids)].sum()) for ids in spellings(f" {TEXT}".replace(" ", "▁"))
+        ids: math.exp(
+            ALPHA * vocabulary.log_weights[list(ids)].sum()
+        ) for ids in spellings(f" {TEXT}".replace(" ", "▁"))
     }
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
@@ -66,7 +68,9 @@ def test_draws_are_without_replacement_and_inclusion_scores_weigh_them_fairly(sp
 
 
 def test_every_text_comes_back(spark, vocabulary, processor):
-    awkward = ["  two  spaces  ", "<s> <0x41> </s>", "ﬁ\r\n\ttab", "𒀀\U0010ffff", "a" * 5_000, prose(Random(11), 200_000)]
+    awkward = [
+        "  two  spaces  ", "<s> <0x41> </s>", "ﬁ\r\n\ttab", "𒀀\U0010ffff", "a" * 5_000, prose(Random(11), 200_000)
+    ]
     texts = [*ODD_TEXTS, *awkward]
     rows = decode_pieces(sample_segmentations(documents(spark, texts), vocabulary, 3), vocabulary).collect()
     assert {row.doc_id for row in rows} == set(range(len(texts)))
@@ -94,5 +98,7 @@ def test_repeated_rows_null_ids_and_no_rows(spark, vocabulary):
 
 def test_decoding_odd_ids(spark, vocabulary, processor):
     word, broken = processor.piece_to_id(["▁word", "<0xFF>"])
-    rows = spark.sql(f"VALUES (0, NULL), (1, array(1, {word}, NULL, -5, 99999, 2)), (2, array({broken})) t(n, token_ids)")
+    rows = spark.sql(
+        f"VALUES (0, NULL), (1, array(1, {word}, NULL, -5, 99999, 2)), (2, array({broken})) t(n, token_ids)"
+    )
     assert values(decode_pieces(rows, vocabulary), "n", "text") == [(0, None), (1, "word"), (2, "�")]

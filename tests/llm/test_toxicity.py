@@ -26,7 +26,9 @@ def distance(a: str, b: str) -> int:
 
 
 def nearest_term(word: str, terms: list[str]) -> tuple[int, int]:
-    whole = [(distance(word, t), 0, n) for n, t in enumerate(terms) if "*" not in t and distance(word, t) <= allowed_edits(t)]
+    whole = [
+        (distance(word, t), 0, n) for n, t in enumerate(terms) if "*" not in t and distance(word, t) <= allowed_edits(t)
+    ]
     stems = [(0, 99 - len(t), n) for n, t in enumerate(terms) if "*" in t and word.startswith(t[:-1])]
     edits, _, term = min(whole + stems, default=(0, 0, NO_TERM))
     return term, edits
@@ -55,9 +57,9 @@ def model(spark):
 
     toxic = [*(insulting() for _ in range(100)), *[f"marmalade {insulting()}"] * 50]
     clean = [f"{prose(chance, 30, 300)} {'closer' * (n % 9 == 0)} {prose(chance, 5, 300)}" for n in range(600)]
-    verdicts = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
-    odd_verdicts = [(0, 0), (200, None), (None, 1), (9_999, 1), (750, 1)]
-    return train_toxicity_model(documents(spark, [*toxic, *clean, None]), labels(spark, verdicts + odd_verdicts))
+    marks = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    odd_marks = [(0, 0), (200, None), (None, 1), (9_999, 1), (750, 1)]
+    return train_toxicity_model(documents(spark, [*toxic, *clean, None]), labels(spark, marks + odd_marks))
 
 
 def scores(spark, model, texts: list) -> list[float]:
@@ -75,12 +77,16 @@ def test_misspellings_are_caught_and_harmless_neighbours_are_not(spark, model):
 
 
 def test_quotation_is_told_from_abuse(spark, model):
-    texts = ["you nitwit", "that nitwit", 'the word "nitwit" is rude', "it read “what a nitwit” there", "> what a nitwit\nno"]
+    texts = [
+        "you nitwit", "that nitwit", 'the word "nitwit" is rude', "it read “what a nitwit” there", "> what a nitwit\nno"
+    ]
     aimed, plain, *quoted = scores(spark, model, texts)
     assert aimed > plain > 0.3 > max(quoted)
 
 
-@pytest.mark.parametrize(("before", "after"), [('a "title" and a ', ' "again"'), ("it's a ", " isn't it"), ('an "open ', "")])
+@pytest.mark.parametrize(
+    ("before", "after"), [('a "title" and a ', ' "again"'), ("it's a ", " isn't it"), ('an "open ', "")]
+)
 def test_marks_that_enclose_nothing_excuse_nothing(before, after):
     assert context_score(before, after) == 1
 
@@ -99,7 +105,9 @@ def test_odd_rows(spark, model):
 
 def test_known_terms_work_without_labels(spark):
     model = train_toxicity_model(documents(spark, []), labels(spark, []), known_terms=["Nitwit", "dunder*"])
-    assert [score > 0.3 for score in scores(spark, model, ["you nitwit", "dunderheads", "hello"])] == [True, True, False]
+    assert [
+        score > 0.3 for score in scores(spark, model, ["you nitwit", "dunderheads", "hello"])
+    ] == [True, True, False]
 
 
 def test_labels_of_one_kind_teach_no_terms(spark):

@@ -22,7 +22,7 @@ PAGES = [
     (10, None, None),
     (11, "", ""),
     (12, "http://example.org/a b\r\nWARC-Type: forged", "\r\n\r\nWARC/1.1\r\n\r\n"),
-    (13, "no url: at all \x00 é ", "é😀\x00"),
+    (13, "no url: at all \x00 é\u2028", "é😀\x00"),
     (14, "https://blog.example.org/long", "long " * 1_000_000),
     *((100 + n, "http://example.com/hot", f"<p>version {n % 30}</p>") for n in range(60)),
     *((200 + n, f"https://site{n % 7}.example.net/{n}", f"<p>{n}</p>") for n in range(100)),
