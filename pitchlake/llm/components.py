@@ -53,16 +53,15 @@ def connected_components(links: DataFrame, scratch: Scratch, links_per_task: int
 
     Every task joins about ``links_per_task`` links into trees; ranges of links split the node of a large star.
     A node that is in several trees then picks one by lot, and the nodes that picked alike merge into one. The
-    lots are drawn anew each time, so a constant share of the nodes goes whatever the graph's shape.
+    lots are drawn anew each time, so a constant share of the nodes goes whatever the graph's shape, until the links
+    that are left are few enough for one task.
     """
     merges: list[DataFrame] = []
     while True:
         tasks = max(1, math.ceil(links.count() / links_per_task))
-        trees = scratch.store(
-            links.repartitionByRange(tasks, "a", "b").mapInArrow(
-                partial(_local_trees, level=len(merges)), "node long, smallest long, drawn long, lot long"
-            )
-        )
+        dealt = links.coalesce(1) if tasks == 1 else links.repartitionByRange(tasks, "a", "b")
+        grow = partial(_local_trees, level=len(merges))
+        trees = scratch.store(dealt.mapInArrow(grow, "node long, smallest long, drawn long, lot long"))
         if tasks == 1:
             break
         merges.append(scratch.store(trees.groupBy("node").agg(F.min_by("drawn", "lot").alias("component"))))
