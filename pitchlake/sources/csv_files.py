@@ -1,19 +1,17 @@
 """CSV files that keep every value as it is, each read by its own header."""
 
 import csv
-import re
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.text import parse_iso_date, parse_numeral
 from pitchlake.operators.relational import empty_table, stack
-from pitchlake.sources.storage import Location
+from pitchlake.sources.storage import Location, literal_path
 
 # RFC 4180 quoting, and nothing trimmed, so that every text survives.
 _DIALECT = {
@@ -65,7 +63,7 @@ def find_layouts(spark: SparkSession, path: str) -> list[Layout]:
     numbered = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS place")
     files = defaultdict(list)
     for file, line in sorted(numbered.groupBy("file").agg(F.min_by("value", "place")).collect()):
-        files[tuple(next(csv.reader([line.removeprefix("\ufeff")])))].append(unquote(file))
+        files[tuple(next(csv.reader([line.removeprefix("\ufeff")])))].append(file)
     return [Layout(*layout) for layout in files.items()]
 
 
@@ -74,9 +72,9 @@ def read_fields(
 ) -> DataFrame:
     """A layout's records as ``_0``, ``_1`` and so on; a field is text unless ``types`` has its name."""
     schema = ", ".join(f"_{place} {(types or {}).get(name, 'string')}" for place, name in enumerate(layout.header))
-    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file) for file in layout.files]
     # Spark reads any text equal to nullValue as null, by default the empty one. No field holds this value.
-    return spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex, **options).schema(schema).csv(literal_paths)
+    reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex, **options)
+    return reader.schema(schema).csv([literal_path(file) for file in layout.files])
 
 
 def restore_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:

@@ -1,8 +1,9 @@
 """The raw pitch feed: landed Parquet or CSV, downloaded chunks, and the CSV backup."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,7 @@ from pitchlake.operators.deliveries import tag_chunks
 from pitchlake.schemas import FEED_COLUMNS, FEED_FILE_COLUMNS, REQUIRED_FEED_COLUMNS, ddl
 from pitchlake.sources.csv_files import read_csv, restore_csv, write_csv
 from pitchlake.sources.parquet import ParquetTable
+from pitchlake.sources.storage import literal_path
 from pitchlake.sources.warehouse import require_format, table_path
 
 CHUNK_DAYS = 7
@@ -32,24 +34,26 @@ def revealing_schema() -> StructType:
     return schema
 
 
-def require_feed_columns(rows: DataFrame, origin: Column) -> None:
+def _require_columns(present: Sequence[str], where: str) -> None:
+    if absent := [name for name in REQUIRED_FEED_COLUMNS if name not in present]:
+        raise ValueError(f"{where} lacks {', '.join(absent)}")
+
+
+def require_feed_columns(rows: DataFrame, file_column: str) -> None:
     """Raise if any of the rows, read in the ``revealing_schema``, comes from a file that lacks a required column.
 
     The statistics of a sound file rule that out, so the executors read no more than its footer.
     """
-    lacks = {name: f"{name} = {_ABSENT[FEED_COLUMNS[name]]}" for name in REQUIRED_FEED_COLUMNS}
-    findings = F.struct(origin, *(F.expr(f"if({condition}, '{name}', NULL)") for name, condition in lacks.items()))
-    if found := rows.where(" OR ".join(lacks.values())).agg(F.min(findings)).first()[0]:
-        raise ValueError(f"{found[0]} lacks {', '.join(filter(None, found[1:]))}")
+    marked = rows.where(" OR ".join(f"{name} = {_ABSENT[FEED_COLUMNS[name]]}" for name in REQUIRED_FEED_COLUMNS))
+    for (suspect,) in marked.select(file_column).distinct().collect():
+        _require_columns(rows.sparkSession.read.parquet(literal_path(suspect)).columns, suspect)
 
 
 def _read_parquet(spark: SparkSession, path: str, all_columns: bool, options: dict) -> DataFrame:
-    first_file = spark.read.options(**options).parquet(path).columns
-    if absent := [name for name in REQUIRED_FEED_COLUMNS if name not in first_file]:
-        raise ValueError(f"a file at {path} lacks {', '.join(absent)}")
+    _require_columns(spark.read.options(**options).parquet(path).columns, f"the first file at {path}")
     # An unreadable file fails the scan that needs its rows, so it need not fail those that do not.
     revealed = spark.read.schema(revealing_schema()).option("ignoreCorruptFiles", True).parquet(path)
-    require_feed_columns(revealed, F.col("_metadata.file_path"))
+    require_feed_columns(revealed, "_metadata.file_path")
     schema = StructType.fromDDL(ddl(FEED_COLUMNS))
     if all_columns:
         found = spark.read.options(**options, mergeSchema=True).parquet(path).schema

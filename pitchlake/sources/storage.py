@@ -1,13 +1,20 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
 
+import re
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 _NUMBER_BYTES = 8
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form in which its readers take it for that one file."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
+
 class Location:
     """A file or folder, which need not exist."""
 

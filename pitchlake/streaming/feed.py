@@ -66,7 +66,7 @@ def ingest_incremental(job: StreamJob) -> Warehouse:
     warehouse = Warehouse.for_writing(job.spark, job.target)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        require_feed_columns(batch, F.lit(f"a file in {job.landing}"))
+        require_feed_columns(batch, "file")
         afresh = (F.col("first_batch") == batch_id) | job.is_repeated(batch_id)
         dated = filter_valid_rows(batch, not_null=["game_date"]).withColumn("batch_id", F.lit(batch_id))
         filed = pulls.read_partitions(pulls.replace_partitions(pulls.regroup(dated)).partitions)
@@ -79,7 +79,8 @@ def ingest_incremental(job: StreamJob) -> Warehouse:
             late_rows = keep_revisions(filed.where(F.col("batch_id") == batch_id), late)
             _add_late_pitches(warehouse, clean_pitches(late_rows), extended)
 
-    job.run(job.read(revealing_schema()).selectExpr(*kept).fillna({"revision": 1}), load)
+    feed = job.read(revealing_schema()).selectExpr(*kept, "_metadata.file_path AS file")
+    job.run(feed.fillna({"revision": 1}), load)
     return warehouse
 
 

@@ -57,6 +57,11 @@ def test_each_file_answers_for_its_own_columns(spark, landing, target, load, odd
     assert data_files(target.root) == stored
 
 
+def test_an_extreme_value_is_not_taken_for_an_absent_column(spark, landing):
+    write_file(builders.feed(spark, [{"at_bat_number": -(2**31), "batter": None}]), landing / "[a].parquet")
+    assert scan_pitch_feed(spark, str(landing)).count() == 1
+
+
 def test_one_file_and_sixteen_are_stored_alike(spark, small_dir, landing, tmp_path):
     rows = pq.read_table(feed_path(small_dir))
     for part in range(16):
