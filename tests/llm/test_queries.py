@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.llm import queries, queries_sql
+from pitchlake.llm.__main__ import main
 from tests.builders import values
 from tests.comparison import assert_matches_sql
 
@@ -75,3 +76,16 @@ def test_held_out_labels_change_nothing(spark, small_dir, tmp_path, query):
         values(query(spark, folder)) for folder in (small_dir, copy_tables(small_dir, tmp_path, mislabel))
     )
     assert len(honest) == 200 and misled == [pytest.approx(row) for row in honest]
+
+
+@pytest.mark.parametrize(
+    ("name", "condition"),
+    [
+        ("sampled_segmentations", "count(DISTINCT doc_id) = 260 AND bool_and(round_trip)"),
+        ("pseudo_likelihood", "count(*) = 260 AND max(log_pseudo_likelihood) = 0"),
+        ("training_order", "count(DISTINCT sequence_no) = max(slot) + 1 AND count_if(n_tokens < 2048) <= 1"),
+    ],
+)
+def test_query_from_the_command_line(spark, gappy_dir, tmp_path, name, condition):
+    main([name, "--stored", gappy_dir, "--target", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").selectExpr(condition).first()[0]
