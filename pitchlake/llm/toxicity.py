@@ -143,7 +143,7 @@ def _list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _learn_terms(sample: DataFrame, most_terms: int, scratch: Scratch) -> list[str]:
-    contexts = sample.mapInArrow(_list_contexts, "word string, toxic boolean, context int").repartition("word")
+    contexts = sample.mapInArrow(_list_contexts, "word string, toxic boolean, context int")
     counts = scratch.store(
         contexts.distinct().groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count("*").alias("seen"))
     )
