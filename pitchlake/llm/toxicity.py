@@ -191,7 +191,9 @@ def _learn_weights(sample: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return (np.log(ratios / 2) / np.log(_PRIOR_RATIOS[0] / 2)).clip(0, 1)
 
 
-def _list_features(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _list_features(
+    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, weights: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for docs in slices(batches):
         features = _features(docs["text"], lexicon, weights)
         lists = to_lists(features.ravel(), np.arange(len(docs) + 1) * features.shape[1])
@@ -230,11 +232,11 @@ def train_toxicity_model(
     kinds, only the known terms are used.
     """
     spark = docs.sparkSession
-    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
+    judged = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     with Scratch(spark) as scratch:
-        verdicts = scratch.store(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"))
-        drawn = texts.join(F.broadcast(sample_per_label(verdicts, "toxic", docs_per_label)), "doc_id")
+        judged = scratch.store(judged.join(docs.select("doc_id"), "doc_id", "left_semi"))
+        drawn = texts.join(F.broadcast(sample_per_label(judged, "toxic", docs_per_label)), "doc_id")
         sample = scratch.store(drawn.repartition(full_parallelism(spark), "doc_id"))
         known = [
             normal + ANY_ENDING * term.endswith(ANY_ENDING)
@@ -246,10 +248,10 @@ def train_toxicity_model(
         examples = sample.mapInArrow(
             partial(_list_features, lexicon=lexicon, weights=weights), "toxic boolean, features array<double>"
         ).toArrow()
-        labelled = np.array(verdicts.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first())
+        labelled = np.array(judged.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first())
     toxic = examples["toxic"].to_numpy().astype(np.int64)
     # Each example stands for all the labelled documents of its kind, so that scores are not inflated by the sampling.
-    importance = (labelled / np.maximum(np.bincount(toxic, minlength=2), 1) * len(toxic) / max(labelled.sum(), 1))[toxic]
+    importance = labelled[toxic] / np.bincount(toxic)[toxic] * len(toxic) / max(labelled.sum(), 1)
     features = pc.list_flatten(examples["features"]).to_numpy().reshape(len(toxic), len(_PRIOR_COEFFICIENTS))
     return ToxicityModel(lexicon, weights, _fit_coefficients(features, toxic, importance))
 
