@@ -25,6 +25,8 @@ from pitchlake.llm.arrays import bounds_of, from_lists, mix, slices, to_lists
 from pitchlake.llm.pieces import Lattice, PieceVocabulary
 from pitchlake.llm.tables import texts_of
 
+# A lattice takes over a hundred times the memory of its text.
+_LATTICE_BYTES = 2**18
 _SAMPLES = (
     "doc_id long, sample_no long, token_ids array<int>, n_tokens long, log_prob double, log_inclusion double, "
     "round_trip boolean"
@@ -122,7 +124,7 @@ def _log_inclusion(margins: np.ndarray) -> np.ndarray:
 def _encode(
     batches: Iterator[pa.RecordBatch], vocabulary: PieceVocabulary, samples: int, alpha: float
 ) -> Iterator[pa.RecordBatch]:
-    for docs in slices(batches):
+    for docs in slices(batches, size=_LATTICE_BYTES):
         lattice, seeds = Lattice(docs["text"], vocabulary, alpha), docs["seed"].to_numpy().view(np.uint64)
         searches = [_Search(lattice, seed) for seed in seeds.tolist()]
         for turn in range(samples):
