@@ -4,11 +4,13 @@ An item is contained in a document if at least ``threshold`` of its distinct shi
 cannot show that, since a short item resembles a long document hardly at all, so the sketches are asymmetric:
 
 1. Items are partitioned by size, in powers of two. A partition's upper size fixes how many of its smallest
-   shingle hashes stand for an item: more than a contained item can lack, so that no match is lost.
-2. A document is sketched by its hashes up to the largest one in any item's sketch, so its sketch grows with it.
+   shingle hashes stand for an item: more than a contained item can lack, so that no match is lost. Items shorter
+   than a shingle form partitions of their own, with narrower shingles.
+2. A document is sketched by its hashes up to the largest one in any partition, so its sketch grows with it.
 3. A document that holds enough of an item's sketch is a candidate, and is verified on the shingles' actual words.
 
-The items are joined as stored tables, which Spark broadcasts only while they are small.
+The items are joined as stored tables, which Spark broadcasts only while they are small. A bitmap of fixed size
+screens the documents' hashes first, so that even against a large benchmark few of them are shuffled.
 """
 
 from decimal import Decimal
@@ -20,6 +22,8 @@ from pitchlake.llm.tables import Scratch, one_row_per_id, store, texts_of
 
 # Hashes in a sketch beyond those a contained item can lack. Each one makes a chance candidate less likely.
 _SPARE_HASHES = 3
+# Where a hash lies in the bitmap, which has at most 2 ** 20 rows of 64 bits.
+_BITMAP_ROW, _BITMAP_BIT = "shiftright(hash, 6) & 1048575", "shiftleft(1L, int(hash & 63))"
 
 
 def _words(text: str) -> Column:
@@ -66,7 +70,10 @@ def _candidates(texts: DataFrame, sketches: DataFrame, shingle_words: int) -> Da
     hashed = _hashed_shingles(
         worded.select("*", F.inline(widths.cast("array<struct<width: int, ceiling: long>>"))), shingle_words
     )
-    hits = hashed.where("hash <= ceiling").select("doc_id", "hash").join(sketches, "hash")
+    bitmap = sketches.groupBy(F.expr(_BITMAP_ROW).alias("row")).agg(F.expr(f"bit_or({_BITMAP_BIT}) AS bits"))
+    is_set = F.expr(f"row = {_BITMAP_ROW} AND bits & {_BITMAP_BIT} != 0")
+    screened = hashed.where("hash <= ceiling").join(F.broadcast(bitmap), is_set, "left_semi")
+    hits = screened.select("doc_id", "hash").join(sketches, "hash")
     counted = hits.groupBy("doc_id", "wording", "least_hits").agg(F.count_distinct("hash").alias("hits"))
     return counted.where("hits >= least_hits").select("doc_id", "wording")
 
@@ -82,7 +89,8 @@ def _verify(texts: DataFrame, candidates: DataFrame, wordings: DataFrame) -> Dat
         "doc_id", F.explode(F.array_intersect(_shingles("words", "width"), "sought")).alias("shingle")
     )
     found = sought.join(present, ["doc_id", "shingle"], "left_semi")
-    return found.groupBy("doc_id", "wording", "size", "needs").agg(F.count("*").alias("shared")).where("shared >= needs")
+    counted = found.groupBy("doc_id", "wording", "size", "needs").agg(F.count("*").alias("shared"))
+    return counted.where("shared >= needs")
 
 
 def find_contamination(
