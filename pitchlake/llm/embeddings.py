@@ -2,7 +2,9 @@
 
 The coarsest level of the cover is shared: centres that lie far apart, taken from a sample. Every distinct vector
 goes to the cell of its nearest centre, and a cell is dealt into blocks of bounded size, each with a tree of its
-own. Two blocks meet in a task only if the covering radii of their cells leave room for a link.
+own. Consecutive blocks form a panel of bounded size, and a task walks a tile: the trees of one panel against those
+of another. A tree is thus shipped once per panel, not once per block that it meets, and only to those panels for
+which the covering radii of the cells leave room for a link.
 
 The sample only steers the work; the result is exact. How much is pruned depends on the data. Tight groups cost
 nothing per pair, but no exact bound separates directions that are spread evenly over many dimensions, and there
@@ -12,10 +14,11 @@ the work grows with the square of the rows, as matrix products.
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain, combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import coverage, owners_of, ranges
@@ -29,6 +32,8 @@ BLOCK_ROWS = 4_096
 # The shared level has at most this many centres; more rows make more blocks in each cell.
 _MOST_CELLS = 1_024
 _SAMPLED_PER_CELL = 16
+# The vector components of one panel, about 32 MB in single precision. A task holds two panels.
+_PANEL_VALUES = 2**23
 _BLOCK = ["length", "cell", "block"]
 
 
@@ -76,23 +81,52 @@ def _build_tree(block: pa.Table, threshold: float) -> pa.Table:
     return block.select(_BLOCK).slice(0, 1).append_column("tree", pa.array([tree.to_bytes()]))
 
 
-def _meetings(cells: DataFrame, centres: np.ndarray, threshold: float) -> DataFrame:
-    """For each ``meeting`` of two blocks that their cells' radii do not rule out, a row per distinct block."""
+def _lay_out_panels(cells: DataFrame, block_rows: int, tasks: int) -> DataFrame:
+    """Add the number of each cell's ``first`` block, and the ``width`` of a panel in blocks.
+
+    Panels are as wide as memory allows while there is still a tile for every task.
+    """
+    same_length = Window.partitionBy("length")
+    first = F.sum("blocks").over(same_length.orderBy("cell")) - F.col("blocks")
+    fitting = _PANEL_VALUES / block_rows / F.col("length")
+    spreading = F.sum("blocks").over(same_length) / math.sqrt(2 * tasks)
+    return cells.withColumns({"first": first, "width": F.ceil(F.least(fitting, spreading))})
+
+
+def _near_cells(cells: DataFrame, centres: np.ndarray, threshold: float) -> DataFrame:
+    """Each cell as ``own`` with each ``other``, itself included, that their radii do not rule out."""
     first, second = np.triu_indices(len(centres))
     gaps = np.concatenate([np.linalg.norm(centres[row:] - centre, axis=1) for row, centre in enumerate(centres)])
     level = cells.sparkSession.createDataFrame(pa.table({"a": first, "b": second, "gap": gaps}))
-    a_cells, b_cells = (cells.toDF("length", side, f"{side}_radius", f"{side}_n") for side in "ab")
+    a_cells, b_cells = (cells.selectExpr("length", f"cell AS {side}", f"struct(*) AS {side}_cell") for side in "ab")
     near = level.join(a_cells, "a").join(b_cells, ["length", "b"])
-    near = near.where(F.col("gap") - F.col("a_radius") - F.col("b_radius") <= float(chord(threshold)) + SLACK)
-    blocks = near.withColumn("i", F.expr("explode(sequence(0L, a_n - 1))")).repartition("a", "b", "i")
-    blocks = blocks.withColumn("j", F.expr("explode(sequence(if(a = b, i, 0L), b_n - 1))"))
-    return blocks.selectExpr(
-        "struct(length, a, i, b, j) AS meeting",
-        "length",
-        "inline(array_distinct(array(struct(a AS cell, i AS block), struct(b AS cell, j AS block))))",
+    near = near.where(F.expr("gap - a_cell.radius - b_cell.radius") <= float(chord(threshold)) + SLACK)
+    return near.selectExpr("stack(2, a_cell, b_cell, b_cell, a_cell) AS (own, other)")
+
+
+def _routes(near: DataFrame) -> DataFrame:
+    """Each ``tile`` that needs a block, and its ``side`` there: -1 or 1, or 0 where a panel meets itself."""
+    panels = "sequence(other.first div other.width, (other.first + other.blocks - 1) div other.width)"
+    partners = near.selectExpr("own.*", f"explode({panels}) AS partner").distinct()
+    blocks = partners.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+    return blocks.withColumn("panel", F.expr("(first + block) div width")).selectExpr(
+        *_BLOCK,
+        "struct(length, least(panel, partner) AS low, greatest(panel, partner) AS high) AS tile",
+        "int(sign(panel - partner)) AS side",
     )
 
 
+def _traversals(tile: Iterator[pa.RecordBatch], threshold: float) -> Iterator[DualTraversal]:
+    """A traversal for each pair of a tile's trees, of which only two are unpacked at a time."""
+    sides: dict[int, list[bytes]] = {-1: [], 0: [], 1: []}
+    for batch in tile:
+        for side, tree in zip(batch["side"].to_pylist(), batch["tree"].to_pylist()):
+            sides[side].append(tree)
+    for a, b in chain(product(sides[-1], sides[1]), combinations_with_replacement(sides[0], 2)):
+        left = CoverTree.from_bytes(a)
+        yield DualTraversal(left, left if a is b else CoverTree.from_bytes(b), threshold)
+
+
 def _traverse_blocks(
     vectors: DataFrame,
     report: Callable[[DualTraversal], Iterator[pa.RecordBatch]],
@@ -122,12 +156,13 @@ def _traverse_blocks(
         .applyInArrow(lambda block: _build_tree(block, threshold), "length int, cell long, block long, tree binary")
     )
 
-    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = [CoverTree.from_bytes(tree.as_py()) for batch in batches for tree in batch["tree"]]
-        yield from report(DualTraversal(pair[0], pair[-1], threshold))
+    def traverse(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for traversal in _traversals(tile, threshold):
+            yield from report(traversal)
 
-    shipped = trees.join(scratch.store(_meetings(cells, centres, threshold)), _BLOCK).select("meeting", "tree")
-    return shipped.repartition(tasks, "meeting").groupBy("meeting").applyInArrow(traverse, schema)
+    routes = scratch.store(_routes(_near_cells(_lay_out_panels(cells, block_rows, tasks), centres, threshold)))
+    shipped = trees.join(routes, _BLOCK).select("tile", "side", "tree")
+    return shipped.repartition(tasks, "tile").groupBy("tile").applyInArrow(traverse, schema)
 
 
 def _summarize_links(traversal: DualTraversal) -> Iterator[pa.RecordBatch]:

@@ -57,6 +57,15 @@ def test_links_match_the_matrix(spark, dimensions, threshold, block_rows):
     assert values(similar_pairs(rows, threshold, block_rows)) == [link for link in links if link[1] < len(distinct)]
 
 
+@pytest.mark.parametrize("panel_blocks", [1, 3])
+def test_a_crowded_cell_that_spans_panels_meets_every_pair_once(spark, monkeypatch, panel_blocks):
+    monkeypatch.setattr("pitchlake.llm.embeddings._PANEL_VALUES", panel_blocks * 20 * 8)
+    random = np.random.default_rng(1)
+    vectors = np.concatenate([1 + random.normal(0, 0.02, (150, 8)), random.normal(size=(150, 8))])
+    links = np.argwhere(np.triu(directions(vectors) @ directions(vectors).T >= 0.9, 1))
+    assert values(similar_pairs(embeddings(spark, vectors.tolist()), block_rows=20)) == list(map(tuple, links.tolist()))
+
+
 def test_unusable_vectors_other_lengths_and_a_tie_at_the_threshold(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, -inf]] * 2
