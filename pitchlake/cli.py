@@ -20,7 +20,7 @@ from pitchlake.sources.jdbc import JdbcDatabase
 from pitchlake.sources.parquet import SAVE_MODES
 from pitchlake.sources.warehouse import INPUT_FORMATS, Warehouse
 from pitchlake.streaming import dashboards, feed
-from pitchlake.streaming.runner import StreamJob
+from pitchlake.streaming.runner import STATE_BUCKETS, StreamJob
 
 PASSWORD_VARIABLE = "PITCHLAKE_DB_PASSWORD"
 
@@ -124,9 +124,10 @@ def _stream(
     checkpoint: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    buckets: int = STATE_BUCKETS,
 ) -> None:
     """Run a streaming job over the Parquet files that land in the source folder."""
-    STREAMS[stream](StreamJob(spark, source, target, checkpoint, files_per_batch, interval))
+    STREAMS[stream](StreamJob(spark, source, target, checkpoint, files_per_batch, interval, buckets))
 
 
 COMMANDS: dict[str, Callable] = {
@@ -184,6 +185,7 @@ _OPTIONS = {
     "seed": {"type": int},
     "files_per_batch": {"type": int},
     "interval": {"help": "keep watching, with a batch every so often, such as '5 minutes'"},
+    "buckets": {"type": int, "help": "how many partitions a new stream splits its games or batters into"},
 }
 _POSITIONAL = ("query", "stream", "statement")
 

@@ -11,7 +11,7 @@ from pitchlake.operators.plate_appearances import latest_at_bats
 from pitchlake.operators.relational import filter_valid_rows, stack
 from pitchlake.schemas import AT_BAT_KEY, AT_BATS, PITCHES
 from pitchlake.streaming.runner import StreamJob
-from pitchlake.streaming.state import GameIndex, bucket_of, fold_into
+from pitchlake.streaming.state import GameIndex, fold_into
 
 SEASON_TOTAL_COLUMNS = {
     "batter_id": "bigint",
@@ -96,6 +96,7 @@ def keep_rolling_form(job: StreamJob, games: int = trends.FORM_GAMES) -> DataFra
     counts = dict.fromkeys(("pa", "hits", "walks"), "bigint")
     recent = job.private_table("recent_games", {**line, **counts, **_BATCH, **_BUCKET}, ["bucket"])
     latest_first = Window.partitionBy("batter_id").orderBy(*map(F.desc, trends.GAME_ORDER))
+    bucket = job.bucket_of("batter_id")
 
     def latest_lines(lines: DataFrame) -> DataFrame:
         merged = lines.groupBy("bucket", *line).agg(*summed(*counts))
@@ -103,7 +104,7 @@ def keep_rolling_form(job: StreamJob, games: int = trends.FORM_GAMES) -> DataFra
         return merged.withColumn("age", F.row_number().over(latest_first)).where(F.col("age") <= games)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        lines = trends.game_batting_lines(batch).select(*line, *counts, bucket_of("batter_id"))
+        lines = trends.game_batting_lines(batch).select(*line, *counts, bucket)
         buckets = fold_into(recent, batch_id, lines, latest_lines)
         last_game = F.max(F.struct(*trends.GAME_ORDER))
         form = (

@@ -3,7 +3,8 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchlake.operators.relational import stack
@@ -12,6 +13,8 @@ from pitchlake.sources.parquet import ParquetTable
 from pitchlake.sources.storage import Location
 from pitchlake.sources.warehouse import table_path
 
+STATE_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -21,6 +24,9 @@ class StreamJob:
     ``"5 minutes"`` it keeps watching. Spark repeats a batch that was cut short, with the same id and
     files, so every sink in this package gives the same tables when it sees a batch twice. The tables
     belong to their checkpoint: to start over, choose a new folder for both.
+
+    State that is kept per game or batter is split into ``buckets`` partitions, of which a batch reads only its
+    own. The longer the history will grow, the more of them it should begin with.
     """
 
     spark: SparkSession
@@ -29,6 +35,11 @@ class StreamJob:
     checkpoint: str
     files_per_batch: int | None = None
     interval: str | None = None
+    buckets: int = STATE_BUCKETS
+
+    def __post_init__(self) -> None:
+        if self.buckets < 1:
+            raise ValueError("buckets must be at least 1")
 
     def for_stream(self, name: str) -> "StreamJob":
         """The same job with a checkpoint of this stream's own, so that several streams can share folders."""
@@ -52,6 +63,13 @@ class StreamJob:
         """A table that depends on batch ids, and so is kept with the checkpoint that issues them."""
         return ParquetTable(self.spark, table_path(f"{self.checkpoint}/tables", name), columns, partition_by)
 
+    def bucket_of(self, key: str) -> Column:
+        """The ``bucket`` partition that holds a key. A checkpoint keeps the number of buckets that it began with."""
+        note = Location(self.spark, f"{self.checkpoint}/buckets")
+        if not note.read_number(default=0):
+            note.write_number(self.buckets)
+        return F.pmod(F.hash(key), F.lit(note.read_number(default=self.buckets))).alias("bucket")
+
     def run(self, stream: DataFrame, sink: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Hand each micro-batch to ``sink``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

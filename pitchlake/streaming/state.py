@@ -3,20 +3,14 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.operators.relational import distinct_dates, partitions_of, stack
+from pitchlake.session import materialize
 from pitchlake.sources.parquet import ParquetTable
 from pitchlake.streaming.runner import StreamJob
 
-_BUCKETS = 32
-
-
-def bucket_of(key: str) -> Column:
-    """The ``bucket`` partition that holds a key."""
-    return F.pmod(F.hash(key), F.lit(_BUCKETS)).alias("bucket")
-
 
 class GameIndex:
     """The dates under which each game has been seen, and so the only partitions in which its rows can lie."""
@@ -24,13 +18,15 @@ class GameIndex:
     def __init__(self, job: StreamJob):
         columns = {"game_id": "bigint", "game_date": "date", "bucket": "int"}
         self._table = job.private_table("game_index", columns, ["bucket"])
+        self._bucket = job.bucket_of("game_id")
 
     def note(self, rows: DataFrame) -> list[date | None]:
-        """Add the rows' games, and return all dates that they have ever had. Noting rows twice does no harm."""
-        games = rows.select("game_id", "game_date", bucket_of("game_id")).distinct()
-        self._table.write(self._table.regroup(games))
-        known = self._table.read_partitions(partitions_of(games, "bucket"))
-        return distinct_dates(known.join(games, "game_id", "left_semi"))
+        """Add the games and dates that are new, and return all dates that the rows' games have ever had."""
+        games = materialize(rows.select("game_id", "game_date", self._bucket).distinct())
+        known = self._table.read_partitions(partitions_of(games, "bucket")).join(games, "game_id", "left_semi")
+        dates = distinct_dates(stack([known, games]))
+        self._table.write(self._table.regroup(games.subtract(known)))
+        return dates
 
 
 def fold_into(

@@ -1,6 +1,7 @@
 """However the rows are cut into batches, and wherever a run stops, a stream ends at the batch result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pitchlake.plans import streams_sql
 from pitchlake.sources.parquet import ParquetTable
 from pitchlake.streaming import dashboards, feed
 from pitchlake.streaming.runner import StreamJob
+from pitchlake.streaming.state import GameIndex
 from tests import builders
 from tests.builders import DAY, values, write_file
 from tests.comparison import assert_matches_sql
@@ -129,6 +131,17 @@ def test_a_reloaded_play_moves_to_its_new_batter(spark, tmp_path):
         assert values(totals, "batter_id", "plate_appearances", "hits") == [(counted, 1, 1)]
 
 
+def test_the_game_index_holds_each_date_once_and_keeps_its_first_number_of_buckets(spark, tmp_path):
+    def note(buckets: int, games: list[tuple]) -> set:
+        plays = builders.at_bats(spark, [{"game_id": game_id, "game_date": day} for game_id, day in games])
+        return set(GameIndex(replace(job_in(spark, tmp_path), buckets=buckets)).note(plays))
+
+    next_day = DAY + timedelta(1)
+    assert note(3, [(1, None), (2, DAY)]) == {None, DAY}
+    assert note(1_000, [(1, next_day)]) == note(1_000, [(1, None)]) == {None, next_day}
+    assert spark.read.parquet(str(tmp_path / "checkpoint" / "tables" / "game_index.parquet")).count() == 3
+
+
 def test_streams_can_share_their_folders(spark, tmp_path):
     write_file(builders.at_bats(spark, [{"result": "single"}]), tmp_path / "landing" / "0.parquet")
     job = job_in(spark, tmp_path)
@@ -156,13 +169,13 @@ def test_a_late_pitch_leaves_the_other_plays_of_its_date_alone(spark, tmp_path):
 @pytest.mark.parametrize(
     ("stream", "rows", "partitions"),
     [
-        (feed.assemble_plate_appearances, builders.feed, 2),
-        (dashboards.keep_season_totals, builders.at_bats, 3),
+        (feed.assemble_plate_appearances, builders.feed, 1),
+        (dashboards.keep_season_totals, builders.at_bats, 2),
         (lambda job: dashboards.keep_rolling_form(job, games=1), builders.at_bats, 2),
     ],
     ids=["plate_appearances", "season_totals", "form"],
 )
-def test_a_small_batch_writes_one_partition_of_each_table(spark, tmp_path, stream, rows, partitions):
+def test_a_small_batch_writes_at_most_one_partition_of_each_table(spark, tmp_path, stream, rows, partitions):
     def play(number: int) -> dict:
         ids = dict.fromkeys(("game_pk", "game_id", "batter", "batter_id"), number)
         return {**ids, "game_date": DAY - timedelta(200 * number)}
