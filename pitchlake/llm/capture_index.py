@@ -128,10 +128,14 @@ def _search_blocks(batches: Iterator[pa.RecordBatch], folder: Folder) -> Iterato
             return [_key_of(line) for line in lines], lines
 
         def matches() -> Iterator[bytes]:
+            """A block's ranges come in order and each search goes on from the last, so nested ones repeat no line."""
+            searched, stop = None, 0
             for batch in batches:
                 for *extent, low, high in zip(*batch.to_pydict().values()):
                     keys, lines = block(*extent)
-                    yield from lines[bisect_left(keys, low) : bisect_left(keys, high)]
+                    start = bisect_left(keys, low, stop if extent == searched else 0)
+                    searched, stop = extent, bisect_left(keys, high, start)
+                    yield from lines[start:stop]
 
         found = matches()
         while lines := list(islice(found, 10 * BLOCK_LINES)):
@@ -141,8 +145,8 @@ def _search_blocks(batches: Iterator[pa.RecordBatch], folder: Folder) -> Iterato
 def look_up_captures(urls: DataFrame, path: str, columns: str, by_prefix: bool = False) -> DataFrame:
     """The ``columns`` of the captures whose key is that of a ``url`` in ``urls``, or begins with it.
 
-    A key is looked up once, however many URLs have it. Only the list of shards, one row for each task that wrote
-    the index, is ever gathered in one place.
+    A capture is returned once, however many URLs ask for it. Only the list of shards, one row for each task that
+    wrote the index, is ever gathered in one place.
     """
     spark = urls.sparkSession
     folder, tasks = folder_at(spark, path), full_parallelism(spark)
@@ -160,7 +164,7 @@ def look_up_captures(urls: DataFrame, path: str, columns: str, by_prefix: bool =
     )
     lines = (
         blocks.repartition(tasks, "shard", "offset")
-        .sortWithinPartitions("shard", "offset")
+        .sortWithinPartitions("shard", "offset", "low")
         .mapInArrow(partial(_search_blocks, folder=folder), "line string")
     )
     return lines.select(F.inline(F.array(F.from_json(F.split("line", " ", 3)[2], columns))))

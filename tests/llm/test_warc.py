@@ -132,3 +132,11 @@ def test_no_pages_and_no_overwriting(spark, tmp_path):
     assert fetched_ids(spark, tmp_path, "example.org") == []
     with pytest.raises(FileExistsError):
         write_archive(pages(spark, []), str(tmp_path))
+
+
+def test_nested_prefixes_fetch_each_record_once(spark, tmp_path):
+    paths = ["", "a", "a/1", "a/2", "a/2/x", "b", "c"]
+    rows = [(page_id, f"https://example.org/{path}", path) for page_id, path in enumerate(paths)]
+    site = literal_table(spark, rows, {"page_id": "bigint", "url": "string", "html": "string"})
+    write_archive(site, str(tmp_path), block_lines=3)
+    assert values(fetch_records(site, str(tmp_path), by_prefix=True), "page_id") == values(site, "page_id")
