@@ -2,6 +2,7 @@
 
 The automata are simulated with one bit per position in the word (Wu and Manber, 1992), for many words at once.
 A branch of the trie is left as soon as the automaton has no state within the edits that its terms allow.
+An edit adds, drops or changes a letter, or swaps two neighbours (Schulz and Mihov, 2002).
 """
 
 from collections.abc import Sequence
@@ -83,17 +84,22 @@ class Lexicon:
         word, node = np.arange(len(words)), np.zeros(len(words), np.int64)
         # Bit i of states[d]: the word's first i letters are within d edits of the path to the node.
         states = np.tile(np.array([[(2 << d) - 1] for d in range(MOST_EDITS + 1)], np.uint32), len(words))
+        # Bit i of swaps[d]: that of states[d + 1] at the next node, if its letter completes a swap.
+        swaps = np.zeros_like(states[1:])
         found = [np.zeros((4, 0), np.int64)]
         for depth in range(1, self._depth + 1):
             fanouts = self._fanouts[node]
             parents = owners_of(fanouts)
             word, node, before = word[parents], ranges(self._first_children[node], fanouts), states.take(parents, 1)
-            states = before << 1 & masks.take(word * masks.shape[1] + self._letters[node])
+            matching = masks.take(word * masks.shape[1] + self._letters[node])
+            states = before << 1 & matching
+            states[1:] |= swaps.take(parents, 1) & matching << 1
             for d in range(1, MOST_EDITS + 1):
                 states[d] |= before[d - 1] | before[d - 1] << 1 | states[d - 1] << 1
             states &= 2 * finals[word] - 1
             alive = np.flatnonzero((states == 0).sum(axis=0) <= self._budgets[node])
             word, node, states = word[alive], node[alive], states.take(alive, 1)
+            swaps = before[:-1].take(alive, 1) << 2 & matching[alive]
 
             stem = np.flatnonzero((self._stems[node] != NO_TERM) & (states[0] != 0))
             found.append(np.stack(np.broadcast_arrays(word[stem], 0, width - depth, self._stems[node[stem]])))

@@ -23,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.arrays import slices, to_lists
+from pitchlake.llm.arrays import from_binary, slices, to_binary, to_lists
 from pitchlake.llm.lexicon import ANY_ENDING, LONGEST_TERM, MOST_EDITS, NO_TERM, Lexicon
-from pitchlake.llm.tables import Scratch, sample_per_label, texts_of
+from pitchlake.llm.tables import Scratch, one_row_per_id, sample_per_label, texts_of
 from pitchlake.llm.words import WHITESPACE, Words, byte_kinds, gram_hashes, split_words
 from pitchlake.session import full_parallelism
 
@@ -73,12 +73,22 @@ class ToxicityModel:
     coefficients: np.ndarray
 
 
+def _unstretch(words: pa.Array) -> pa.Array:
+    """Cut each run of three or more of one letter from a to z, as in a drawn-out word, down to one."""
+    data, bounds = from_binary(words)
+    thirds = 2 + np.flatnonzero((data[2:] == data[1:-1]) & (data[2:] == data[:-2]))
+    in_one_word = thirds - bounds[np.searchsorted(bounds, thirds, "right") - 1] >= 2
+    thirds = thirds[in_one_word & (data[thirds] >= ord("a")) & (data[thirds] <= ord("z"))]
+    surplus = np.union1d(thirds - 1, thirds)
+    return to_binary(np.delete(data, surplus), bounds - np.searchsorted(surplus, bounds)).view(pa.string())
+
+
 def _normalize(words: pa.Array) -> pa.Array:
     words = pc.utf8_trim(pc.utf8_lower(words), _ORNAMENTS)
     folded = words
     for symbol, letter in _LOOK_ALIKES.items():
         folded = pc.replace_substring(folded, symbol, letter)
-    return pc.if_else(pc.utf8_is_digit(words), words, folded)
+    return pc.if_else(pc.utf8_is_digit(words), words, _unstretch(folded))
 
 
 def _vocabulary(words: Words) -> tuple[pa.Array, np.ndarray]:
@@ -228,8 +238,8 @@ def train_toxicity_model(
     """Learn from about ``docs_per_label`` toxic and as many clean documents; ``labels`` has ``doc_id`` and ``toxic``.
 
     The lexicon holds the ``known_terms`` and up to ``most_terms`` learned ones. Null labels, and labels without a
-    document, teach nothing; a document with several labels is toxic if one says so. Without examples of both
-    kinds, only the known terms are used.
+    document, teach nothing; a document with several labels is toxic if one says so, and rows that share an id
+    count once, with their greatest text. Without examples of both kinds, only the known terms are used.
     """
     spark = docs.sparkSession
     judged = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
@@ -237,7 +247,7 @@ def train_toxicity_model(
     with Scratch(spark) as scratch:
         judged = scratch.store(judged.join(docs.select("doc_id"), "doc_id", "left_semi"))
         drawn = texts.join(F.broadcast(sample_per_label(judged, "toxic", docs_per_label)), "doc_id")
-        sample = scratch.store(drawn.repartition(full_parallelism(spark), "doc_id"))
+        sample = scratch.store(one_row_per_id(drawn, "doc_id", "text").repartition(full_parallelism(spark), "doc_id"))
         known = [
             normal + ANY_ENDING * term.endswith(ANY_ENDING)
             for term in known_terms

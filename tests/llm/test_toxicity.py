@@ -17,11 +17,13 @@ INSULTS = ["nitwit", "dunderhead", "blockhead", "loser"]
 
 
 def distance(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
+    above, row = [], list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
-        above, row = row, [i]
+        two_above, above, row = above, row, [i]
         for j, y in enumerate(b, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+            if i > 1 and j > 1 and (x, y) == (b[j - 2], a[i - 2]):
+                row[j] = min(row[j], two_above[j - 2] + 1)
     return row[-1]
 
 
@@ -72,6 +74,7 @@ def test_only_the_insults_are_learned(model):
 
 def test_misspellings_are_caught_and_harmless_neighbours_are_not(spark, model):
     spellings = ["nitwit", "NITWIT!!", "n1tw1t", "nitwitt", "n*twit", "mitwit", "dunderhed", "blokhead"]
+    spellings += ["niwtit", "intwit", "nitwiiiiit", "bloooockheeeead"]
     assert min(scores(spark, model, [f"what a {spelling} you are" for spelling in spellings])) > 0.3
     assert max(scores(spark, model, ["come a little closer", "what a day it was"])) < 0.05
 
@@ -105,9 +108,16 @@ def test_odd_rows(spark, model):
 
 def test_known_terms_work_without_labels(spark):
     model = train_toxicity_model(documents(spark, []), labels(spark, []), known_terms=["Nitwit", "dunder*"])
-    assert [
-        score > 0.3 for score in scores(spark, model, ["you nitwit", "dunderheads", "hello"])
-    ] == [True, True, False]
+    *abusive, harmless = scores(spark, model, ["you nitwit", "dunderheads", "hello"])
+    assert min(abusive) > 0.3 >= harmless
+
+
+def test_a_repeated_row_is_one_example(spark):
+    def coefficients(copies: int) -> list[float]:
+        docs = documents(spark, ["hello"] + ["you nitwit"] * copies, [0] + [1] * copies)
+        return train_toxicity_model(docs, labels(spark, [(0, 0), (1, 1)]), ["nitwit"]).coefficients.tolist()
+
+    assert coefficients(200) == pytest.approx(coefficients(1))
 
 
 def test_labels_of_one_kind_teach_no_terms(spark):
