@@ -41,7 +41,7 @@ UNLABELLED = {11: text_of(50), 12: "これは 別の 言語です"}
 
 def corpus(spark, labelled: dict, unlabelled: dict):
     rows = [
-        (None, doc_id, text, lang, text and len(text))
+        (None, doc_id, text, lang, None if text is None else len(text))
         for lang, texts in (("xx", labelled), (None, unlabelled))
         for doc_id, text in texts.items()
     ]
@@ -81,6 +81,7 @@ def test_stage_on_odd_rows_and_on_none(spark, folder, name, stage):
     assert stage(spark, docs.limit(0), folder).isEmpty()
 
 
-def test_without_any_label_only_texts_without_letters_go(spark, folder):
-    kept = corpus_pipeline.keep_known_languages(spark, corpus(spark, {}, {1: "word", 2: "42", 3: None}), folder)
+@pytest.mark.parametrize("labelled", [{}, {4: "", 5: "404"}], ids=["no_labels", "labels_without_letters"])
+def test_with_nothing_to_learn_from_only_texts_without_letters_go(spark, folder, labelled):
+    kept = corpus_pipeline.keep_known_languages(spark, corpus(spark, labelled, {1: "word", 2: "42", 3: None}), folder)
     assert values(kept, "doc_id") == [(1,)]
