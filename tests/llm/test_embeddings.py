@@ -20,9 +20,8 @@ def clustered(dimensions: int, seed: int = 0) -> np.ndarray:
     """Scattered vectors and clusters from very tight to wider than the threshold, at all kinds of lengths."""
     random = np.random.default_rng(seed)
     spreads = np.repeat([1e-9, 0.01, 0.2, 0.35, 0.5, 100, 100], 70)[:, None]
-    vectors = np.repeat(
-        random.normal(size=(7, dimensions)), 70, axis=0
-    ) + spreads * random.normal(size=(490, dimensions))
+    centres = np.repeat(random.normal(size=(7, dimensions)), 70, axis=0)
+    vectors = centres + spreads * random.normal(size=(490, dimensions))
     return random.permutation(vectors * random.lognormal(0, 3, (490, 1)))
 
 

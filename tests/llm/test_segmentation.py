@@ -37,11 +37,8 @@ def chances(vocabulary, processor) -> dict[tuple, float]:
             if piece := processor.piece_to_id(rest[:length]):
                 yield from ((piece, *tail) for tail in spellings(rest[length:]))
 
-    weights = {
-        ids: math.exp(
-            ALPHA * vocabulary.log_weights[list(ids)].sum()
-        ) for ids in spellings(f" {TEXT}".replace(" ", "▁"))
-    }
+    marked = f" {TEXT}".replace(" ", "▁")
+    weights = {ids: math.exp(ALPHA * vocabulary.log_weights[list(ids)].sum()) for ids in spellings(marked)}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
