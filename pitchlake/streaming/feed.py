@@ -13,7 +13,7 @@ from pitchlake.operators.plate_appearances import classify_result, derive_at_bat
 from pitchlake.operators.relational import distinct_dates, empty_table, filter_valid_rows, latest_per_key, stack
 from pitchlake.operators.skew import KeySet
 from pitchlake.schemas import AT_BAT_KEY, FEED_COLUMNS, FEED_IDS
-from pitchlake.session import materialize
+from pitchlake.session import materialize, small_splits
 from pitchlake.sources.feed import require_feed_columns, revealing_schema
 from pitchlake.sources.warehouse import Warehouse, scan_table
 from pitchlake.streaming.runner import StreamJob
@@ -88,21 +88,28 @@ def dedupe_deliveries(job: StreamJob) -> DataFrame:
     """Write each distinct feed row once to ``deliveries``, however often it is sent, and return the table.
 
     ``dropDuplicates`` would have to remember every row for ever. A repeat always has the date of its
-    original, so here a batch is compared with just those date partitions of the table itself.
+    original, so here a batch is compared with just those date partitions of the table itself. Only a hash of
+    each row is shuffled at first; the rows whose hash repeats are then compared in full.
     """
     job = job.for_stream("deliveries")
     identity = [name for name in FEED_COLUMNS if name != "landed_at"]
     deliveries = job.table("deliveries", {**FEED_COLUMNS, "batch_id": "bigint"}, ["game_date", "batch_id"])
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.groupBy(*identity).agg(F.min("landed_at").alias("landed_at"))
-        if deliveries.exists():
-            earlier = deliveries.read_partitions(distinct_dates(batch)).where(F.col("batch_id") != batch_id)
-            seen = earlier.select(packed(identity).alias("seen"))
-            distinct = distinct.join(seen, packed(identity) == F.col("seen"), "left_anti")
-        deliveries.replace_partitions(deliveries.regroup(distinct.withColumn("batch_id", F.lit(batch_id))))
-
-    job.run(job.read(FEED_COLUMNS), pass_on)
+        dates = distinct_dates(batch) if deliveries.exists() else []
+        written = deliveries.read_partitions(dates).where(F.col("batch_id") != batch_id)
+        batch = batch.withColumn("batch_id", F.lit(batch_id))
+        arrived, earlier = (rows.withColumn("_hash", F.xxhash64(*identity)) for rows in (batch, written))
+        repeated = KeySet.of(stack([arrived, earlier]).groupBy("_hash").count().where("count > 1"), ["_hash"])
+        suspects, single = repeated.sift(arrived)
+        seen = repeated.members(earlier).select(packed(identity).alias("seen"))
+        distinct = suspects.groupBy(*identity, "batch_id").agg(F.min("landed_at").alias("landed_at"))
+        unseen = distinct.join(seen, packed(identity) == F.col("seen"), "left_anti")
+        new = stack([deliveries.regroup_if_scattered(single, batch), deliveries.regroup(unseen)])
+        deliveries.replace_partitions(new)
+
+    with small_splits(job.spark):
+        job.run(job.read(FEED_COLUMNS), pass_on)
     return deliveries.read_or_empty()
 
 

@@ -20,6 +20,7 @@ from tests import builders
 from tests.builders import DAY, values, write_file
 from tests.comparison import assert_matches_sql
 from tests.failures import Stopped, stop_at
+from tests.shuffles import shuffled_rows
 
 
 def ingested_games(job: StreamJob):
@@ -189,3 +190,16 @@ def test_a_small_batch_writes_at_most_one_partition_of_each_table(spark, tmp_pat
     write_file(rows(spark, [late]), tmp_path / "landing" / "1.parquet")
     assert len(set(values(stream(job_in(spark, tmp_path)))) - set(before)) == 1
     assert len({file.parent for file in files() ^ old_files}) == partitions
+
+
+def test_only_deliveries_that_may_repeat_are_shuffled_whole(spark, tmp_path):
+    sent = [{"at_bat_number": number} for number in range(2, 1002)]
+    # A hash skips nulls, so these two differ although their hashes do not.
+    alike = [{"home_team": "A"}, {"away_team": "A"}]
+    numbers = [{"pfx_x": number} for number in (0.0, -0.0, float("nan"), float("nan"), None)]
+    for number, rows in enumerate(([*sent[:500], *sent[:30], *alike, *numbers], [*sent[470:], *numbers])):
+        write_file(builders.feed(spark, rows), tmp_path / "landing" / f"{number}.parquet")
+    with shuffled_rows(spark, "release_speed") as shuffled:
+        written = deliveries(job_in(spark, tmp_path))
+    assert sum(shuffled) < len(sent) / 2
+    assert values(written, "at_bat_number") == 5 * [(1,)] + [(number,) for number in range(2, 1002)]
