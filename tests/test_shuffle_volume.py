@@ -56,3 +56,15 @@ def test_removing_double_loads_shuffles_little_but_the_copies(spark, tmp_path, t
     assert sum(shuffled) < len(PLAYS) / 2
     assert values(removed, "removed_id", "kept_id") == sorted(2 * [(n, n + 1000) for n in range(1, 31)])
     assert target.count(["pitches", "at_bats"]) == {"pitches": 1000, "at_bats": 1000}
+
+
+def test_a_merge_shuffles_little_but_the_plays_of_the_feed(spark, tmp_path, target):
+    write_file(builders.at_bats(spark, PLAYS), tmp_path / "at_bats.parquet")
+    fed = builders.feed(spark, ({"game_pk": game, "events": "double"} for game in range(70, 110)))
+    source = write_file(fed, tmp_path / "feed.parquet")
+    with shuffled_rows(spark, "pitcher_id") as shuffled:
+        merged = maintenance.upsert_at_bats(spark, source, target.root, str(tmp_path))
+    assert sum(shuffled) < len(PLAYS) / 2
+    assert values(merged.groupBy("outcome").count()) == [("inserted", 10), ("kept", 970), ("updated", 30)]
+    assert values(target.read("at_bats").groupBy("result").count()) == [("double", 40), ("field_out", 970)]
+    assert len(set(values(target.read("at_bats"), "at_bat_id"))) == 1010
