@@ -6,7 +6,10 @@ from unittest.mock import patch
 import pytest
 
 from pitchlake.jobs import maintenance
-from pitchlake.operators import skew
+from pitchlake.operators import skew, wide_rows
+from pitchlake.operators.linking import correct_links, stale_links
+from pitchlake.plans import refreshes
+from pitchlake.schemas import RECORD_SOURCES, TABLES
 from pitchlake.session import small_splits
 from pitchlake.sources.warehouse import Warehouse
 from tests import builders
@@ -68,3 +71,29 @@ def test_a_merge_shuffles_little_but_the_plays_of_the_feed(spark, tmp_path, targ
     assert values(merged.groupBy("outcome").count()) == [("inserted", 10), ("kept", 970), ("updated", 30)]
     assert values(target.read("at_bats").groupBy("result").count()) == [("double", 40), ("field_out", 970)]
     assert len(set(values(target.read("at_bats"), "at_bat_id"))) == 1010
+
+
+def test_a_refresh_shuffles_no_pitch_uncompressed(spark, tmp_path):
+    for name, declared in TABLES.items():
+        rows = builders.pitches(spark, PLAYS) if name == "pitches" else builders.table(spark, declared.columns, [])
+        write_file(rows, tmp_path / f"{name}.parquet")
+    for name, source in RECORD_SOURCES.items():
+        write_file(builders.records(spark, name, []), tmp_path / f"{source}.parquet")
+    fed = builders.feed(spark, ({"game_pk": game, "game_date": DAY + timedelta(1)} for game in range(90, 290)))
+    write_file(fed, tmp_path / "pitch_feed.parquet")
+    with shuffled_rows(spark, "plate_x") as shuffled:
+        dates = refreshes.refresh_warehouse_from_csv(spark, str(tmp_path))
+    assert sum(shuffled) == 0
+    assert values(dates, "loaded_rows", "pitch_rows", "linked_pitches") == [(0, 1000, 10), (200, 200, 200)]
+
+
+@pytest.mark.usefixtures("either_key_size")
+def test_links_reach_pitches_under_any_date(spark):
+    plays = builders.at_bats(spark, [{}, {"at_bat_number": 1, "result": None}, {"at_bat_number": 2}, {"game_id": None}])
+    spread = [{"game_date": day} for day in (DAY, DAY + timedelta(1), None)]
+    odd = [{"at_bat_number": 2, "game_date": None}, {"at_bat_number": None}, {"game_id": None, "at_bat_number": 4}]
+    pitches = builders.pitches(spark, ({"at_bat_id": 99, "plate_x": -0.125, **row} for row in [*4 * spread, *odd]))
+    with patch.object(wide_rows, "_ROWS_PER_GROUP", 2):
+        linked = correct_links(pitches, stale_links(pitches, plays))
+    assert values(linked, "pitch_id", "at_bat_id") == [*((n, 2) for n in range(1, 13)), (13, 3), (14, None), (15, None)]
+    assert values(linked.drop("at_bat_id")) == values(pitches.drop("at_bat_id"))
