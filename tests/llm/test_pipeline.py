@@ -70,13 +70,20 @@ def test_each_stage_removes_its_own_cases(spark, folder):
 def test_the_result_decodes_to_the_kept_texts(spark, folder):
     decoded = decode_pieces(corpus_pipeline.run(spark, folder), PieceVocabulary(tokenizer_file(PIECE_MODEL)))
     kept = {1: TEXTS[1], 4: TEXTS[4], 5: f"{OPENING}\n", 10: TEXTS[10], 11: UNLABELLED[11]}
-    assert values(decoded, "doc_id", "text") == list(kept.items())
+    assert values(decoded, "doc_id", "text") == sorted(2 * list(kept.items()))
+
+
+def test_each_document_gets_two_different_encodings(spark, folder):
+    encoded = corpus_pipeline.encode(spark, corpus(spark, {1: ORIGINAL, 2: PASSAGE}, {}), folder).collect()
+    assert len({tuple(row.token_ids) for row in encoded}) == 4
+    assert sorted((row.doc_id, row.sample_no) for row in encoded) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+    assert all(row.round_trip for row in encoded)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_on_odd_rows_and_on_none(spark, folder, name, stage):
     docs = corpus(spark, {1: ORIGINAL, 2: None, None: PASSAGE}, {})
-    expected = [(1,)] if name == "language_id" else [(1,), (2,)]
+    expected = {"language_id": [(1,)], "sentencepiece": [(1,), (1,), (2,)]}.get(name, [(1,), (2,)])
     assert values(stage(spark, docs.union(docs), folder), "doc_id") == expected
     assert stage(spark, docs.limit(0), folder).isEmpty()
 
